@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.functions.text import empty_as_null, has_form
+from closingbell.functions.text import has_form
 
 HEADERS = (";".join(schemas.LISTINGS.names), ";".join(schemas.QUOTES.names))
 
@@ -18,7 +18,10 @@ INTEGER_FORM = "-?[0-9]{1,18}"
 YEAR_FORM = "[0-9]{4}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^";]*+'
+_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_PLAIN = '[^";]*+'
+_FIELD = f'"{_INSIDE_QUOTES}"|{_PLAIN}'
+_FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|{_PLAIN})"?+;'
 
 
 def strip_line(line: Column) -> Column:
@@ -27,16 +30,15 @@ def strip_line(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a stripped line, still in their quotes; null if its quoting is bad."""
+    """The fields of a stripped line, without enclosing quotes; null if its quoting is bad."""
     well_quoted = has_form(line, f"(?:{_FIELD})(?:;(?:{_FIELD}))*+")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(well_quoted, quoted_fields)
+    contents = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ";")).when(well_quoted, contents)
 
 
-def field_value(field: Column) -> Column:
+def parse_text(field: Column) -> Column:
     """The text that a field from `split_fields` stands for."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), empty_as_null(inner)).otherwise(empty_as_null(field))
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_number(text: Column) -> Column:

@@ -1,21 +1,21 @@
 """Score every quote by how unlike its stock's and its peers' normal quotes it is.
 
-What is normal is learned from medians, which the wrong quotes being looked for do not move:
+What is normal is learned from medians and quartiles, which the wrong quotes do not move:
 
 - The close is compared with the stock's level on the days before and on the days after, both
-  carried along with its sector. Only the nearer of the two counts. A wrong price is far from both;
+  carried along with its peers. Only the nearer of the two counts. A wrong price is far from both;
   a split or a real jump is near one; a move of the whole sector is near both.
 - Volume and the range from low to high are compared with the stock's usual ones.
 
-Differences are measured in the stock's own typical deviation. A short history is blended with the
-deviation of the peers, which are the stocks of the same sector.
+Differences are measured in the stock's own typical deviation. That of a short history is blended
+with that of the peers, which are the stocks of the same sector.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.operators.daily import LARGEST_ORDINARY_RETURN, by_date
+from closingbell.operators.daily import LARGEST_ORDINARY_RETURN, by_date, daily_closes
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.listings import attach_company_left, fill_classification
 from closingbell.operators.quality import impossible_values
@@ -28,8 +28,11 @@ CERTAIN = 100.0
 # The least deviation that is assumed for each aspect, in log units, so that a dormant stock's
 # first small move is no alarm.
 _LEAST_DEVIATION = {"price": 0.005, "volume": 0.5, "range": 0.005}
-_MAD_TO_STDDEV = 1.4826
-_PEER_WEIGHT_DAYS = 20
+# In a normal distribution the quartiles lie this many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+_QUARTILE_ACCURACY = 200
+# The peers' deviation counts as much as this many observations of the stock itself.
+_PEER_WEIGHT = 20
 
 
 def score_suspect_quotes(
@@ -40,72 +43,59 @@ def score_suspect_quotes(
     Scores are in standard deviations. From `threshold` on a quote is `suspect` and has a `reason`:
     a rule that it breaks, or `unusual_price`, `unusual_volume` or `unusual_range`.
     """
-    days = stash(_with_expectations(stash(_typical_days(quotes, listings))))
-    normal = days.drop(*_aspects(), "sector").join(_deviations(days), "ticker")
-    judged = join_lookup(quotes.withColumns(_aspects()), normal, STOCK_DAY, "left").select(
-        *schemas.QUOTES.names,
-        *(
-            (surprise / F.col(f"{aspect}_deviation")).alias(f"{aspect}_score")
-            for aspect, surprise in _surprises().items()
-        ),
+    price = F.col("log_price")
+    surprises = {
+        "price": F.least(F.abs(price - F.col("level_before")), F.abs(price - F.col("level_after"))),
+        **{name: F.abs(habit - F.col(f"usual_{name}")) for name, habit in _habits().items()},
+    }
+    with_norms = join_lookup(
+        join_lookup(quotes, _price_levels(quotes, listings), STOCK_DAY, "left"),
+        stash(_usual_habits(quotes, listings)),
+        ["ticker"],
+        "left",
     )
+    scores = {name: F.col(f"{name}_score") for name in surprises}
     rules = {
         "incomplete": F.isnull("ticker") | F.isnull("date") | F.isnull("close"),
         **impossible_values(),
     }
-    broken_rule = F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
-    scores = {aspect: F.col(f"{aspect}_score") for aspect in _LEAST_DEVIATION}
-    highest = F.greatest(*scores.values(), F.lit(0.0))
-    oddest = F.coalesce(*(F.when(s == highest, f"unusual_{name}") for name, s in scores.items()))
-    score = F.when(broken_rule.isNull(), F.least(highest, F.lit(CERTAIN))).otherwise(CERTAIN)
+    highest, broken_rule = F.col("highest"), F.col("broken_rule")
+    oddest = (F.when(score == highest, f"unusual_{name}") for name, score in scores.items())
     return (
-        judged.withColumn("score", score)
+        with_norms.withColumn("log_price", F.log("close"))
+        .select(
+            *schemas.QUOTES.names,
+            *(
+                (surprise / F.col(f"{name}_deviation")).alias(f"{name}_score")
+                for name, surprise in surprises.items()
+            ),
+        )
+        .withColumn("highest", F.greatest(*scores.values(), F.lit(0.0)))
+        .withColumn("broken_rule", F.coalesce(*(F.when(rule, name) for name, rule in rules.items())))
+        .withColumn("score", F.least(F.when(broken_rule.isNull(), highest), F.lit(CERTAIN)))
         .withColumn("suspect", F.col("score") >= threshold)
-        .withColumn("reason", F.when(F.col("suspect"), F.coalesce(broken_rule, oddest)))
+        .withColumn("reason", F.when(F.col("suspect"), F.coalesce(broken_rule, *oddest)))
+        .drop("highest", "broken_rule")
     )
 
 
-def _aspects() -> dict[str, Column]:
-    """What is judged of a quote, on a log scale; null where the values make no sense."""
-    low, high, volume = F.col("low"), F.col("high"), F.col("volume")
-    return {
-        "log_price": F.log("close"),
-        "log_volume": F.when(volume >= 0, F.log1p(volume)),
-        "log_range": F.when((low > 0) & (high >= low), F.log(high / low)),
-    }
-
-
-def _surprises() -> dict[str, Column]:
-    """How far each aspect is from what is expected."""
-    price = F.col("log_price")
-    return {
-        "price": F.least(F.abs(price - F.col("level_before")), F.abs(price - F.col("level_after"))),
-        "volume": F.abs(F.col("log_volume") - F.col("usual_volume")),
-        "range": F.abs(F.col("log_range") - F.col("usual_range")),
-    }
-
-
-def _typical_days(quotes: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per stock and day, with its sector and its change since the day before."""
-    days = (
-        quotes.dropna(subset=STOCK_DAY)
-        .where(F.col("close") > 0)
-        .groupBy(*STOCK_DAY)
-        .agg(*(F.avg(aspect).alias(name) for name, aspect in _aspects().items()))
-        .withColumn("change", F.col("log_price") - F.lag("log_price").over(by_date()))
+def _price_levels(quotes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per stock and day: the log prices that the days around suggest, and the usual deviation."""
+    change = F.col("log_price") - F.lag("log_price").over(by_date())
+    days = _with_sector(
+        daily_closes(quotes)
+        .withColumn("log_price", F.log("close"))
+        .withColumn("change", F.when(F.abs(change) <= LARGEST_ORDINARY_RETURN, change)),
+        listings,
     )
-    return fill_classification(attach_company_left(days, listings, INDUSTRY)).drop("industry")
-
-
-def _with_expectations(days: DataFrame) -> DataFrame:
-    """Add the price levels that the days around suggest, and the stock's usual volume and range."""
-    change = F.when(F.abs("change") <= LARGEST_ORDINARY_RETURN, F.col("change"))
     sector_days = days.groupBy("sector", "date").agg(
-        F.sum(change).alias("sector_change"), F.count(change).alias("n_changes")
+        F.sum("change").alias("sector_change"),
+        F.count("change").alias("n_changes"),
+        F.stddev_samp("change").alias("peer_deviation"),
     )
     peer_change = F.try_divide(
-        F.col("sector_change") - F.coalesce(change, F.lit(0.0)),
-        F.col("n_changes") - change.isNotNull().cast("int"),
+        F.col("sector_change") - F.coalesce("change", F.lit(0.0)),
+        F.col("n_changes") - F.isnotnull("change").cast("int"),
     )
 
     def level(direction: int) -> Column:
@@ -114,39 +104,68 @@ def _with_expectations(days: DataFrame) -> DataFrame:
         median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
         return F.when(c.isNull(), a).otherwise(median) + F.col("peer_index")
 
-    ever = Window.partitionBy("ticker")
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_deviation = _deviation(_quartiles(F.col("change") - F.col("peer_change")).over(ever))
     return (
         join_lookup(days, stash(sector_days), ["sector", "date"])
-        .withColumn("peer_index", F.sum(F.coalesce(peer_change, F.lit(0.0))).over(by_date()))
+        .withColumn("peer_change", F.coalesce(peer_change, F.lit(0.0)))
+        .withColumn("peer_index", F.sum("peer_change").over(so_far))
         .withColumn("own_price", F.col("log_price") - F.col("peer_index"))
         .select(
             *STOCK_DAY,
-            "sector",
-            *_aspects(),
             level(-1).alias("level_before"),
             level(1).alias("level_after"),
-            F.median("log_volume").over(ever).alias("usual_volume"),
-            F.median("log_range").over(ever).alias("usual_range"),
+            _blend("price", own_deviation, F.count("change").over(ever), F.col("peer_deviation")),
         )
     )
 
 
-def _deviations(days: DataFrame) -> DataFrame:
-    """Per stock, the typical size of a surprise in each aspect."""
-    own = days.groupBy("ticker", "sector").agg(
-        F.count("*").alias("n_days"),
-        *(F.median(surprise).alias(aspect) for aspect, surprise in _surprises().items()),
+def _habits() -> dict[str, Column]:
+    """What a stock keeps to from day to day, on a log scale; null where the values are absurd."""
+    low, high, volume = F.col("low"), F.col("high"), F.col("volume")
+    return {
+        "volume": F.when(volume >= 0, F.log1p(volume)),
+        "range": F.when((low > 0) & (high >= low), F.log(F.try_divide(high, low))),
+    }
+
+
+def _usual_habits(quotes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per stock, the median and the deviation of each of the `_habits`."""
+    habits = _habits()
+    quartiles = (
+        quotes.where(F.col("ticker").isNotNull())
+        .groupBy("ticker")
+        .agg(F.count("*").alias("n"), *(_quartiles(habits[name]).alias(name) for name in habits))
     )
-    own = stash(own)
-    peers = own.groupBy("sector").agg(
-        *(F.percentile_approx(aspect, 0.5).alias(f"peer_{aspect}") for aspect in _LEAST_DEVIATION)
+    stocks = stash(_with_sector(quartiles, listings))
+    peers = stocks.groupBy("sector").agg(
+        *(_quartiles(_deviation(F.col(name)))[1].alias(f"peer_{name}") for name in habits)
+    )
+    return join_lookup(stocks, peers, ["sector"]).select(
+        "ticker",
+        *(F.col(name)[1].alias(f"usual_{name}") for name in habits),
+        *(
+            _blend(name, _deviation(F.col(name)), F.col("n"), F.col(f"peer_{name}"))
+            for name in habits
+        ),
     )
-    trust = F.col("n_days") / (F.col("n_days") + _PEER_WEIGHT_DAYS)
 
-    def deviation(aspect: str) -> Column:
-        blended = trust * F.col(aspect) + (1 - trust) * F.col(f"peer_{aspect}")
-        return F.greatest(_MAD_TO_STDDEV * blended, F.lit(_LEAST_DEVIATION[aspect]))
 
-    return join_lookup(own, peers, ["sector"]).select(
-        "ticker", *(deviation(aspect).alias(f"{aspect}_deviation") for aspect in _LEAST_DEVIATION)
-    )
+def _with_sector(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Unlisted and unclassified stocks are each other's peers."""
+    return fill_classification(attach_company_left(rows, listings, INDUSTRY)).drop("industry")
+
+
+def _quartiles(value: Column) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+
+
+def _deviation(quartiles: Column) -> Column:
+    return (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+
+
+def _blend(aspect: str, own: Column, observations: Column, peers: Column) -> Column:
+    blended = (observations * own + _PEER_WEIGHT * peers) / (observations + _PEER_WEIGHT)
+    known = F.coalesce(blended, own, peers)
+    return F.greatest(known, F.lit(_LEAST_DEVIATION[aspect])).alias(f"{aspect}_deviation")

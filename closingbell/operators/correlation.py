@@ -52,18 +52,22 @@ def comovement_clusters(
     min_days: int = 60,
     block_stocks: int = _BLOCK_STOCKS,
 ) -> DataFrame:
-    """Cluster the stocks of one exchange and sector that chains of correlated returns join."""
+    """Cluster the stocks of one exchange and sector that chains of correlated returns join.
+
+    Every classified company has a row; one without quotes or an exchange is a cluster of its own.
+    """
 
     def link(left: pa.Table, right: pa.Table) -> pa.Table:
         pairs = _strong_pairs(left, right, threshold, min_days)
         return spanning_stars(pairs["ticker_a"], pairs["ticker_b"])
 
-    peers = _peers(listings).drop("industry")
-    series = _pack_series(ordinary_returns(quotes), ["ticker"], min_days).join(peers, "ticker")
+    returns = ordinary_returns(quotes)
+    series = _pack_series(returns, ["ticker"], min_days).join(_peers(listings), "ticker")
     links = _compare_within(
         series, ["exchange", "sector"], block_stocks, link, "node string, parent string"
     )
-    members = group_linked_tickers(peers.select("ticker"), links)
+    classified = filter_classified(dedupe_companies(listings))
+    members = group_linked_tickers(classified.select("ticker"), links)
     sizes = members.groupBy("root").agg(F.count("*").alias("cluster_size"))
     return join_lookup(members, sizes, ["root"]).select(
         "ticker", F.col("root").alias("cluster_ticker"), "cluster_size"

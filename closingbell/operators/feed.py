@@ -6,18 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.functions import feed_fields
 from closingbell.functions.dates import parse_date
+from closingbell.functions.feed_fields import (
+    HEADERS,
+    parse_integer,
+    parse_number,
+    parse_text,
+    parse_year,
+    split_fields,
+    strip_line,
+)
 
 _LISTING_FIELDS = len(schemas.LISTINGS)
 _QUOTE_FIELDS = len(schemas.QUOTES)
 
 # How each field of a quote line after the ticker is read, in the order of the line.
 _QUOTE_PARSERS = {
-    **dict.fromkeys(schemas.PRICES, feed_fields.parse_number),
-    "volume": feed_fields.parse_integer,
+    **dict.fromkeys(schemas.PRICES, parse_number),
+    "volume": parse_integer,
     "date": parse_date,
-    "year": feed_fields.parse_year,
+    "year": parse_year,
 }
 _DEFECT_COLUMNS = ("reason", "n_fields", "bad_column")
 
@@ -35,55 +43,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Listings and quotes have their typed fields. A malformed line keeps its text and has a
     `reason`: `blank`, `bad_quoting`, `field_count`, or `bad_value` with the first `bad_column`.
     """
-    n_fields = F.array_size("fields")
-    quote_texts = {
-        column: F.when(n_fields == _QUOTE_FIELDS, _field(position))
-        for position, column in enumerate(_QUOTE_PARSERS, start=1)
-    }
+    n_fields, kind = F.col("n_fields"), F.col("kind")
+    texts = {name: F.get("fields", at) for at, name in enumerate(_QUOTE_PARSERS, start=1)}
     typed = _compute_once(
-        _split_lines(lines),
-        **{column: parse(quote_texts[column]) for column, parse in _QUOTE_PARSERS.items()},
-    )
-    bad_column = F.coalesce(
-        *(
-            F.when(F.col(column).isNull() & text.isNotNull(), column)
-            for column, text in quote_texts.items()
-        )
+        _split_lines(lines), **{name: parse(texts[name]) for name, parse in _QUOTE_PARSERS.items()}
     )
+    unreadable = [F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items()]
+    bad_column = F.when(n_fields == _QUOTE_FIELDS, F.coalesce(*unreadable))
     reason = (
-        F.when(F.col("is_header"), None)
-        .when(F.col("is_blank"), "blank")
+        F.when(F.col("line") == "", "blank")
         .when(n_fields.isNull(), "bad_quoting")
         .when(~n_fields.isin(_LISTING_FIELDS, _QUOTE_FIELDS), "field_count")
-        .when(bad_column.isNotNull(), "bad_value")
+        .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    kind = (
-        F.when(F.col("is_header"), "header")
+    kinds = (
+        F.when(_is_header(), "header")
         .when(F.col("reason").isNotNull(), "malformed")
         .when(n_fields == _LISTING_FIELDS, "listing")
         .otherwise("quote")
     )
-    judged = _compute_once(typed, reason=reason).withColumn("kind", kind)
-
-    def only_for(kinds: list[str], **columns: Column) -> list[Column]:
-        applies = F.col("kind").isin(kinds)
-        return [F.when(applies, column).alias(name) for name, column in columns.items()]
-
-    details = {name: _field(at) for at, name in enumerate(schemas.LISTING_DETAILS, start=1)}
+    judged = (
+        _compute_once(typed, bad_column=bad_column)
+        .withColumn("reason", reason)
+        .withColumn("kind", kinds)
+    )
+    is_listing, is_quote, is_malformed = (kind == name for name in ("listing", "quote", "malformed"))
     return judged.select(
         "line_id",
         "file_name",
         "kind",
-        *only_for(["listing", "quote"], ticker=_field(0)),
-        *only_for(["listing"], **details),
-        *only_for(["quote"], **{column: F.col(column) for column in _QUOTE_PARSERS}),
-        *only_for(
-            ["malformed"],
-            line_text=F.col("line_text"),
-            reason=F.col("reason"),
-            n_fields=F.when(~F.col("is_blank"), n_fields),
-            bad_column=bad_column,
+        F.when(is_listing | is_quote, parse_text(F.get("fields", 0))).alias("ticker"),
+        *(
+            F.when(is_listing, parse_text(F.get("fields", at))).alias(name)
+            for at, name in enumerate(schemas.LISTING_DETAILS, start=1)
         ),
+        *(F.when(is_quote, F.col(name)).alias(name) for name in _QUOTE_PARSERS),
+        *(F.when(is_malformed, F.col(name)).alias(name) for name in ("line_text", *_DEFECT_COLUMNS)),
     )
 
 
@@ -137,20 +132,17 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     This shows where a few bad values would make a schema-less reader take numbers for text.
     """
-    n_fields = F.array_size("fields")
     values = (
         _split_lines(lines)
-        .where(~F.col("is_header") & n_fields.isin(_LISTING_FIELDS, _QUOTE_FIELDS))
-        .select("file_name", n_fields.alias("n_fields"), F.posexplode("fields").alias("at", "field"))
-        .withColumns(
-            {"position": F.col("at") + 1, "value": feed_fields.field_value(F.col("field"))}
-        )
+        .where(~_is_header() & F.col("n_fields").isin(_LISTING_FIELDS, _QUOTE_FIELDS))
+        .select("file_name", "n_fields", F.posexplode("fields").alias("at", "value"))
+        .withColumn("position", F.col("at") + 1)
     )
     value = F.col("value")
     fit = (
-        F.when(value.isNull(), "null")
-        .when(feed_fields.parse_integer(value).isNotNull(), "integer")
-        .when(feed_fields.parse_number(value).isNotNull(), "number")
+        F.when(value == "", "null")
+        .when(parse_integer(value).isNotNull(), "integer")
+        .when(parse_number(value).isNotNull(), "number")
         .when(parse_date(value).isNotNull(), "date")
         .otherwise("text")
     )
@@ -178,15 +170,13 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 def _split_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return _compute_once(
-        lines.withColumn("line", feed_fields.strip_line(F.col("line_text"))),
-        is_header=line.isin(*feed_fields.HEADERS),
-        is_blank=line == "",
-        fields=feed_fields.split_fields(line),
-    )
+        lines.withColumn("line", strip_line(F.col("line_text"))),
+        fields=F.when(line != "", split_fields(line)),
+    ).withColumn("n_fields", F.array_size("fields"))
 
 
-def _field(position: int) -> Column:
-    return feed_fields.field_value(F.get("fields", position))
+def _is_header() -> Column:
+    return F.col("line").isin(*HEADERS)
 
 
 def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

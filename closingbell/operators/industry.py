@@ -3,6 +3,7 @@
 An industry is identified together with its sector: one name under two sectors is two industries.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,12 @@ def ticker_year_summary(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     return summary_from_years(stock_years(quotes), listings)
 
 
-def summary_from_years(years: DataFrame, listings: DataFrame) -> DataFrame:
+def summary_from_years(years: DataFrame, listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The `ticker_year_summary` from `stock_years`."""
     return (
         fill_classification(attach_company(years, listings, INDUSTRY))
         .withColumnsRenamed({"first_close": "first_close_price", "last_close": "last_close_price"})
-        .select(*TICKER_YEAR_SUMMARY.names)
+        .select(*TICKER_YEAR_SUMMARY.names, *per)
     )
 
 
@@ -49,26 +50,27 @@ def weighted_growth() -> Column:
 def industry_yearly_report(
     quotes: DataFrame, listings: DataFrame, ties: Ties = "first"
 ) -> DataFrame:
-    """Per industry and year: its growth, its fastest-growing and its most-traded stock."""
-    return industry_report_from_summary(ticker_year_summary(quotes, listings), ties)
-
-
-def industry_report_from_summary(summary: DataFrame, ties: Ties = "first") -> DataFrame:
-    """The industry report from a `ticker_year_summary`, leaving out unclassified stocks.
+    """Per industry and year: its growth, its fastest-growing and its most-traded stock.
 
     With `ties="all"` there is a row for each pairing of a growth leader with a volume leader, and
     so none for an industry that lacks either.
     """
-    if _names_all(ties):
-        summary = stash(summary)
-        return pair_leaders(
-            industry_growth(summary),
-            stash(top_growth_stock(summary, ties)),
-            stash(top_volume_stock(summary, ties)),
-        )
+    summary = ticker_year_summary(quotes, listings)
+    if not _names_all(ties):
+        return industry_report_from_summary(summary)
+    summary = stash(summary)
+    return pair_leaders(
+        industry_growth(summary),
+        stash(top_growth_stock(summary, ties)),
+        stash(top_volume_stock(summary, ties)),
+    )
+
+
+def industry_report_from_summary(summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The industry report from a `ticker_year_summary`, leaving out unclassified stocks."""
     return (
         filter_classified(summary)
-        .groupBy(*INDUSTRY_YEAR)
+        .groupBy(*INDUSTRY_YEAR, *per)
         .agg(
             weighted_growth().alias("industry_growth"),
             leader("ticker", stock_growth()).alias("best_grown_stock"),

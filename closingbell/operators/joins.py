@@ -29,8 +29,8 @@ def combine_metrics(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFra
     return reduce(lambda left, right: left.join(right, list(keys)), frames)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames with the same columns."""
+def append_rows(*frames: DataFrame) -> DataFrame:
+    """All rows of frames with the same columns, repeats included."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -45,8 +45,9 @@ def tile_groups(
 
     Both sides are read twice, so pass frames that are stored.
     """
-    sides = union_all(
-        rows.select(*keys, F.lit(block).alias("side")) for rows, block in zip((left, right), TILE)
+    sides = append_rows(
+        left.select(*keys, F.lit(TILE[0]).alias("side")),
+        right.select(*keys, F.lit(TILE[1]).alias("side")),
     )
     block_counts = [
         F.ceil(F.count_if(F.col("side") == block) / block_rows).cast("int").alias(f"{block}s")

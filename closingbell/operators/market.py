@@ -16,17 +16,8 @@ def market_breadth(quotes: DataFrame, listings: DataFrame) -> DataFrame:
 
     `advance_line` is the running sum of advancers less decliners.
     """
-    past_year = Window.partitionBy("ticker").orderBy("day").rangeBetween(-_DAYS_IN_52_WEEKS, -1)
-    days = (
-        daily_closes(quotes)
-        .withColumn("day", F.unix_date("date"))
-        .withColumns(
-            {
-                "previous": F.lag("close").over(Window.partitionBy("ticker").orderBy("day")),
-                "year_high": F.max("close").over(past_year),
-                "year_low": F.min("close").over(past_year),
-            }
-        )
+    days = _with_52_week_range(
+        daily_closes(quotes).withColumn("previous", F.lag("close").over(by_date()))
     )
     close = F.col("close")
     net_advances = F.col("advancers") - F.col("decliners")
@@ -48,6 +39,41 @@ def market_breadth(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def _with_52_week_range(days: DataFrame) -> DataFrame:
+    """Add `year_high` and `year_low`, over the stock's closes of the 364 days before.
+
+    A sliding frame would go through a year of closes for every row. Instead the calendar is cut
+    into blocks of 364 days. The days before a date are then the end of the previous block and the
+    start of its own, and each of the two is a running maximum or minimum.
+    """
+    day, carried = F.unix_date("date"), F.col("carried")
+    block = Window.partitionBy("ticker", "block")
+    end_of_previous = block.orderBy(F.desc("day_in_block"))
+    start_of_own = block.orderBy("day_in_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried_close = F.when(carried == 1, F.col("close"))
+    return (
+        days.withColumn("carried", F.explode(F.lit([0, 1])))
+        .withColumns(
+            {
+                "block": F.floor(day / _DAYS_IN_52_WEEKS) + carried,
+                "day_in_block": F.pmod(day, _DAYS_IN_52_WEEKS),
+            }
+        )
+        .withColumns(
+            {
+                "year_high": F.max(carried_close).over(end_of_previous),
+                "year_low": F.min(carried_close).over(end_of_previous),
+            }
+        )
+        .where(carried == 0)
+        .select(
+            *days.columns,
+            F.greatest("year_high", F.max("close").over(start_of_own)).alias("year_high"),
+            F.least("year_low", F.min("close").over(start_of_own)).alias("year_low"),
+        )
+    )
+
+
 def industry_daily_index(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     """A chained price-weighted index per industry.
 

@@ -1,5 +1,7 @@
 """Figures per stock and year, and the yearly stock report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from closingbell.schemas import STOCK_REPORT, STOCK_YEAR
 from closingbell.sources.scratch import stash
 
 
-def stock_years(quotes: DataFrame) -> DataFrame:
+def stock_years(quotes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every yearly figure of every stock, in one pass over a batch or a stream of quotes.
 
     Select what you need: Spark drops the other aggregates and does not read their columns. The
     year is the one stored with the quote, and growth runs from that year's own first close.
+    `per` names columns that tell several histories in one frame apart.
     """
     return (
         quotes.dropna(subset=STOCK_YEAR)
-        .groupBy(*STOCK_YEAR)
+        .groupBy(*per, *STOCK_YEAR)
         .agg(
             first_price("close").alias("first_close"),
             last_price("close").alias("last_close"),
@@ -66,10 +69,12 @@ def stock_yearly_report(quotes: DataFrame, listings: DataFrame, how: str = "inne
     return stock_report_from_years(stock_years(quotes), listings, how)
 
 
-def stock_report_from_years(years: DataFrame, listings: DataFrame, how: str = "inner") -> DataFrame:
+def stock_report_from_years(
+    years: DataFrame, listings: DataFrame, how: str = "inner", per: Sequence[str] = ()
+) -> DataFrame:
     """The stock report from `stock_years`. Names are joined to years, never to single quotes."""
     named = attach_company(years, listings, ["name"], how)
-    return named.withColumnRenamed("growth", "perc_dif").select(*STOCK_REPORT.names)
+    return named.withColumnRenamed("growth", "perc_dif").select(*STOCK_REPORT.names, *per)
 
 
 def yearly_trading_span(quotes: DataFrame) -> DataFrame:
