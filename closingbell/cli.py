@@ -17,7 +17,7 @@ def run_query(spark: SparkSession, name: str, tables_dir: str, output: str | Non
     """Run a named query on a folder of Parquet tables; write its result as Parquet or show it."""
     result = named_queries()[name](spark, tables_dir)
     if output:
-        result.write.parquet(OutputFolder(spark, output, [tables_dir]).claim(name), mode="overwrite")
+        result.write.parquet(OutputFolder(spark, output, [tables_dir]).renew(name))
     else:
         result.show()
 
@@ -72,7 +72,6 @@ _OPTIONS = {
     "ties": ("--ties", {"choices": ["first", "all"], "help": "which tied leaders to name"}),
     "keep_unlisted": ("--keep-unlisted", {"action": "store_true", "help": "report all tickers"}),
     "allow_leap_day": ("--no-leap-day", {"action": "store_false", "help": "reject 29 February"}),
-    "multiline": ("--multiline", {"action": "store_true", "help": "fields may hold line breaks"}),
     "factors": ("--factors", {"nargs": "+", "type": float, "help": "sizes (default: %(default)s)"}),
     "seed": ("--seed", {"type": int, "help": "seed of the draws (default: %(default)s)"}),
     "year": ("--year", {"type": int, "help": "replace this year alone"}),
@@ -90,8 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
             if name in _OPTIONS:
                 flag, settings = _OPTIONS[name]
                 required = parameter.default is parameter.empty
-                default = None if required else parameter.default
-                options.add_argument(flag, dest=name, required=required, default=default, **settings)
+                options.add_argument(
+                    flag, dest=name, required=required, default=parameter.default, **settings
+                )
     commands.add_parser("queries", help="List the named queries.")
     return parser
 

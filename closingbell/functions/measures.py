@@ -46,7 +46,7 @@ def price_sum(price: str) -> Column:
     """
     exact = F.col(price).try_cast(_EXACT_PRICE)
     rest = F.col(price) - F.coalesce(exact.cast("double"), F.lit(0.0))
-    return F.sum(exact).cast("double") + F.sum(rest)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def whole_part(dividend: Column, divisor: Column | int) -> Column:

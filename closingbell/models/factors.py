@@ -1,6 +1,7 @@
 """The common factors behind the daily returns of the sectors."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from closingbell.sources.scratch import stash
 
 # The covariance matrix is decomposed on one machine, where this many sectors take 32 MB.
 MAX_SECTORS = 2_000
-_LOADINGS = "component int, sector string, loading double, explained_share double"
+_LOADINGS = pa.schema(
+    {"component": "int32", "sector": "string", "loading": "double", "explained_share": "double"}
+)
 
 
 def sector_return_factors(quotes: DataFrame, listings: DataFrame, factors: int = 3) -> DataFrame:
@@ -27,7 +30,7 @@ def sector_return_factors(quotes: DataFrame, listings: DataFrame, factors: int =
         .groupBy("date", "sector")
         .agg(F.avg("log_return").alias("mean_return"))
     )
-    sectors = sorted(sector for (sector,) in cells.select("sector").distinct().take(MAX_SECTORS + 1))
+    sectors = sorted(row.sector for row in cells.select("sector").distinct().take(MAX_SECTORS + 1))
     if len(sectors) > MAX_SECTORS:
         raise ValueError(f"the listings name more than {MAX_SECTORS} sectors")
 
@@ -44,7 +47,8 @@ def sector_return_factors(quotes: DataFrame, listings: DataFrame, factors: int =
         for number, (component, share) in enumerate(zip(components, shares), start=1)
         for sector, loading in zip(sectors, component * np.sign(max(component, key=abs)))
     ]
-    return quotes.sparkSession.createDataFrame(loadings, _LOADINGS)
+    table = pa.Table.from_pylist([dict(zip(_LOADINGS.names, row)) for row in loadings], _LOADINGS)
+    return quotes.sparkSession.createDataFrame(table)
 
 
 def _principal_components(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.nulls import all_present
 from closingbell.operators.daily import LARGEST_ORDINARY_RETURN, by_date, daily_closes
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.listings import attach_company_left, fill_classification
@@ -56,10 +57,11 @@ def score_suspect_quotes(
     )
     scores = {name: F.col(f"{name}_score") for name in surprises}
     rules = {
-        "incomplete": F.isnull("ticker") | F.isnull("date") | F.isnull("close"),
+        "incomplete": ~all_present(*STOCK_DAY, "close"),
         **impossible_values(),
     }
     highest, broken_rule = F.col("highest"), F.col("broken_rule")
+    broken_rules = (F.when(rule, name) for name, rule in rules.items())
     oddest = (F.when(score == highest, f"unusual_{name}") for name, score in scores.items())
     return (
         with_norms.withColumn("log_price", F.log("close"))
@@ -71,7 +73,7 @@ def score_suspect_quotes(
             ),
         )
         .withColumn("highest", F.greatest(*scores.values(), F.lit(0.0)))
-        .withColumn("broken_rule", F.coalesce(*(F.when(rule, name) for name, rule in rules.items())))
+        .withColumn("broken_rule", F.coalesce(*broken_rules))
         .withColumn("score", F.least(F.when(broken_rule.isNull(), highest), F.lit(CERTAIN)))
         .withColumn("suspect", F.col("score") >= threshold)
         .withColumn("reason", F.when(F.col("suspect"), F.coalesce(broken_rule, *oddest)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.measures import leader, percent_change, whole_part
+from closingbell.functions.nulls import all_present
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.ranking import median_by_position, positions
 from closingbell.operators.yearly import stock_years, yearly_stock_growth
@@ -16,7 +17,7 @@ def lifetime_summary(quotes: DataFrame) -> DataFrame:
     growth = F.col("growth")
     total_growth = percent_change(F.min_by("first_close", "year"), F.max_by("last_close", "year"))
     return (
-        stock_years(quotes.dropna(subset=["date", "close"]))
+        stock_years(quotes.where(all_present("date", "close")))
         .groupBy("ticker")
         .agg(
             F.min("year").alias("first_year"),

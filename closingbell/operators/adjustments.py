@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.measures import percent_change
+from closingbell.functions.nulls import all_present
 from closingbell.operators.cleaning import parse_dates
 from closingbell.operators.daily import by_date
 from closingbell.schemas import STOCK_DAY, STOCK_YEAR
@@ -11,7 +12,7 @@ from closingbell.schemas import STOCK_DAY, STOCK_YEAR
 
 def _priced_quotes(raw_quotes: DataFrame) -> DataFrame:
     priced = raw_quotes.where((F.col("close") > 0) & (F.col("adj_close") > 0))
-    return parse_dates(priced).dropna(subset=STOCK_DAY)
+    return parse_dates(priced).where(all_present(*STOCK_DAY))
 
 
 def adjusted_yearly_growth(raw_quotes: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def adjusted_yearly_growth(raw_quotes: DataFrame) -> DataFrame:
 
 
 def suspected_splits(raw_quotes: DataFrame, least_ratio: float = 1.25) -> DataFrame:
-    """The days on which the ratio of close to adjusted close jumps: a `split` or a `reverse` one."""
+    """The days on which close over adjusted close jumps: a `split` or a `reverse` one."""
     factor = F.col("quote.close") / F.col("quote.adj_close")
     ratio = F.lag(factor).over(by_date()) / factor
     kind = F.when(ratio >= least_ratio, "split").when(ratio <= 1 / least_ratio, "reverse")

@@ -109,7 +109,8 @@ def _compare_within(
 def _strong_pairs(left: pa.Table, right: pa.Table, threshold: float, min_days: int) -> pa.Table:
     """The pairs of a tile that correlate well enough over the days that both have."""
     calendar = np.union1d(*(pc.list_flatten(side["days"]).unique() for side in (left, right)))
-    n_days, correlation = _pearson(_as_matrix(left, calendar), _as_matrix(right, calendar), min_days)
+    x, y = _as_matrix(left, calendar), _as_matrix(right, calendar)
+    n_days, correlation = _pearson(x, y, min_days)
     at_left, at_right = np.nonzero(correlation >= threshold)
     one, other = left["ticker"].take(at_left), right["ticker"].take(at_right)
     pairs = pa.table(

@@ -70,7 +70,7 @@ def top_movers(quotes: DataFrame, listings: DataFrame, n: int = 10) -> DataFrame
 
 
 def growth_attribution(summary: DataFrame) -> DataFrame:
-    """Each stock's rank in its industry and year, and its share of the industry's growth in points."""
+    """Each stock's rank in its industry and year, and the points of growth that it adds."""
     members = stash(_priced_members(summary).drop("volume"))
     industries = members.groupBy(*INDUSTRY_YEAR).agg(
         F.count("*").alias("n_stocks"), price_sum("first_close_price").alias("base")
@@ -115,7 +115,7 @@ def volume_concentration(summary: DataFrame) -> DataFrame:
 
 
 def volume_leader_reigns(summary: DataFrame) -> DataFrame:
-    """The unbroken runs of years in which a stock was its industry's most traded, and who followed."""
+    """The runs of years in which a stock was its industry's most traded, and who followed."""
     in_time = Window.partitionBy(*INDUSTRY).orderBy("year")
     year = F.col("year").cast("long")
 

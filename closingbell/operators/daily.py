@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.functions.dates import count_days, is_weekday, weekdays_between
 from closingbell.functions.measures import first_price, last_price, percent_change
+from closingbell.functions.nulls import all_present
 from closingbell.schemas import STOCK_DAY
 
 # A larger daily log return is taken for a split or a wrong price.
@@ -44,7 +45,7 @@ def _daily_series(quotes: DataFrame, measure: str, pick: Callable[[Column], Colu
     day = F.unix_date("date")
     slots = [pick(F.when(F.col("slot") == slot, F.col(measure))) for slot in range(_PACK_DAYS)]
     packs = (
-        quotes.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+        quotes.where(all_present(*STOCK_DAY))
         .withColumn("slot", F.pmod(day, _PACK_DAYS))
         .groupBy("ticker", F.shiftright(day, _PACK_BITS).alias("pack"))
         .agg(F.array(*slots).alias("slots"))
@@ -87,7 +88,7 @@ def compact_quotes(quotes: DataFrame) -> DataFrame:
     precedence = ("close", "open", "low", "high", "volume")
     ranked = F.struct(*(part for name in precedence for part in (F.isnull(name), F.col(name))))
     return (
-        quotes.dropna(subset=STOCK_DAY)
+        quotes.where(all_present(*STOCK_DAY))
         .groupBy(*STOCK_DAY, *schemas.MEASURES)
         .count()
         .groupBy(*STOCK_DAY)
@@ -103,12 +104,12 @@ def compact_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def monthly_bars(quotes: DataFrame) -> DataFrame:
-    """Open, close, low, high and volume per stock and month, and the change since the month before."""
+    """Open, close, low, high and volume per stock and month, and the monthly change."""
     by_month = Window.partitionBy("ticker").orderBy("month")
     follows_on = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
     previous_close = F.when(follows_on, F.lag("close").over(by_month))
     return (
-        quotes.dropna(subset=STOCK_DAY)
+        quotes.where(all_present(*STOCK_DAY))
         .groupBy("ticker", F.trunc("date", "month").alias("month"))
         .agg(
             first_price("open").alias("open"),

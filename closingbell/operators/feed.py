@@ -27,7 +27,7 @@ _QUOTE_PARSERS = {
     "date": parse_date,
     "year": parse_year,
 }
-_DEFECT_COLUMNS = ("reason", "n_fields", "bad_column")
+_DEFECT_COLUMNS = ("line_text", "reason", "n_fields", "bad_column")
 
 
 class Records(NamedTuple):
@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("kind", kinds)
     )
-    is_listing, is_quote, is_malformed = (kind == name for name in ("listing", "quote", "malformed"))
+    is_listing, is_quote, is_malformed = kind == "listing", kind == "quote", kind == "malformed"
     return judged.select(
         "line_id",
         "file_name",
@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             for at, name in enumerate(schemas.LISTING_DETAILS, start=1)
         ),
         *(F.when(is_quote, F.col(name)).alias(name) for name in _QUOTE_PARSERS),
-        *(F.when(is_malformed, F.col(name)).alias(name) for name in ("line_text", *_DEFECT_COLUMNS)),
+        *(F.when(is_malformed, F.col(name)).alias(name) for name in _DEFECT_COLUMNS),
     )
 
 
@@ -99,9 +99,8 @@ def usable_records(parsed: DataFrame) -> DataFrame:
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The lines among the result of `parse_lines` that no report can use, each with the reason."""
-    return parsed.where(F.col("kind") == "malformed").select(
-        *schemas.FEED_LINES.names, *_DEFECT_COLUMNS
-    )
+    malformed = parsed.where(F.col("kind") == "malformed")
+    return malformed.select("line_id", "file_name", *_DEFECT_COLUMNS)
 
 
 def control_totals(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.measures import percent_change, price_sum
+from closingbell.functions.nulls import all_present
 from closingbell.functions.text import empty_as_null, match_key, repair_apostrophes
 from closingbell.operators.components import group_linked_tickers
 from closingbell.operators.joins import join_lookup
@@ -72,7 +73,7 @@ def point_in_time_growth(quotes: DataFrame, listings: DataFrame, updates: DataFr
     )
     day, start, end = F.col("last_close_date"), F.col("valid_from"), F.col("valid_to")
     members = (
-        stock_years(quotes.dropna(subset=["date", "close"]))
+        stock_years(quotes.where(all_present("date", "close")))
         .join(versions, "ticker")
         .where((start.isNull() | (start <= day)) & (end.isNull() | (day < end)))
     )

@@ -26,7 +26,7 @@ def repair_names(listings: DataFrame) -> DataFrame:
 
 def distinct_tickers(listings: DataFrame) -> DataFrame:
     """The set of tickers."""
-    return listings.select("ticker").dropna().distinct()
+    return listings.select("ticker").where(F.col("ticker").isNotNull()).distinct()
 
 
 def dedupe_companies(listings: DataFrame) -> DataFrame:

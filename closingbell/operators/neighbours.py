@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.measures import last_price
+from closingbell.functions.nulls import all_present
 from closingbell.operators.joins import TILE, tile_groups
 from closingbell.schemas import STOCK_DAY, STOCK_YEAR
 from closingbell.sources.scratch import stash
@@ -26,6 +27,8 @@ _CELL_PATHS = 1_000
 _BLOCK_PATHS = 2_000
 # Bounds the broadcast at 9 MB. Beyond it cells grow, and are searched in tiles.
 _MAX_PIVOTS = 100_000
+# With fewer, a second search costs more than it saves.
+_MIN_PIVOTS = 10
 _DISTANCES_AT_ONCE = 4_000_000
 
 _Pivots = dict[int, np.ndarray]
@@ -36,7 +39,7 @@ def monthly_paths(quotes: DataFrame) -> DataFrame:
     closes = F.sort_array(F.collect_list(F.struct("month", "close")))["close"]
     steps = (F.log(F.col("closes")[at] / F.col("closes")[at - 1]) for at in range(1, _MONTHS))
     return (
-        quotes.dropna(subset=STOCK_DAY)
+        quotes.where(all_present(*STOCK_DAY))
         .where(F.col("close") > 0)
         .groupBy("ticker", F.trunc("date", "month").alias("month"))
         .agg(last_price("close").alias("close"))
@@ -56,7 +59,7 @@ def nearest_paths(
     than that share of the radius: it is faster, and no neighbour that it returns is more than
     1 / reach times as far as the true one. Reported distances are always exact.
     """
-    paths = stash(paths)
+    paths = stash(paths).withColumn("radius", F.lit(np.inf))
     pivots = _sample_pivots(paths, cell_paths)
     if not pivots:
         placed = paths.withColumn("cell", F.lit(0))
@@ -77,8 +80,9 @@ def nearest_paths(
     )
     cells = cells_within("year", "path", reach * F.col("radius"))
     travellers = stash(
-        placed.join(radii, list(STOCK_YEAR), "left")
-        .fillna(float("inf"), ["radius"])
+        placed.drop("radius")
+        .join(radii, list(STOCK_YEAR), "left")
+        .fillna(np.inf, ["radius"])
         .withColumn("cell", F.array_remove(cells, F.col("cell")))
     )
     abroad = _search_cells(travellers.withColumn("cell", F.explode("cell")), candidates, k)
@@ -88,7 +92,7 @@ def nearest_paths(
 def _sample_pivots(paths: DataFrame, cell_paths: int) -> _Pivots:
     """A repeatable sample of distinct paths, for the years that are worth dividing."""
     wanted = min(paths.count() // cell_paths, _MAX_PIVOTS)
-    if wanted < 4:
+    if wanted < _MIN_PIVOTS:
         return {}
     sample = paths.select("year", "path").distinct().orderBy(F.xxhash64("year", "path"))
     by_year = defaultdict(list)
@@ -101,7 +105,7 @@ def _candidates(placed: DataFrame, k: int) -> DataFrame:
     """Of stocks with the very same path, such as dormant ones, k + 1 serve every search."""
     same_path = Window.partitionBy("year", "path").orderBy("ticker")
     numbered = placed.withColumn("twin", F.row_number().over(same_path))
-    return numbered.where(F.col("twin") <= k + 1).drop("twin")
+    return numbered.where(F.col("twin") <= k + 1).drop("twin", "radius")
 
 
 def _nearest_first(found: DataFrame, k: int) -> DataFrame:
@@ -112,21 +116,21 @@ def _nearest_first(found: DataFrame, k: int) -> DataFrame:
 
 
 def _search_cells(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Per seeker and tile of its cell, the nearest candidates within its `radius`, if it has one."""
+    """Per seeker and tile of its cell, the nearest candidates within its `radius`."""
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         own, others = _as_matrix(seeking["path"]), _as_matrix(offered["path"])
+        radius = seeking["radius"].to_numpy()
+        squared = _squared_distances(own, others)
+        hopeful = np.flatnonzero(squared.min(axis=1, initial=np.inf) < radius**2)
         # One more than k, as a stock may find itself.
         wanted = min(k + 1, len(others))
-        nearest = np.argpartition(_squared_distances(own, others), wanted - 1)[:, :wanted].ravel()
-        seeker = np.arange(len(own)).repeat(wanted)
+        seeker = hopeful.repeat(wanted)
+        nearest = np.argpartition(squared[hopeful], wanted - 1)[:, :wanted].ravel()
         distance = np.linalg.norm(own[seeker] - others[nearest], axis=1)
         found = seeking.select(STOCK_YEAR).take(seeker)
         found = found.append_column("neighbour", offered["ticker"].take(nearest))
-        found = found.append_column("distance", [distance])
-        if "radius" in seeking.column_names:
-            found = found.filter(distance < seeking["radius"].to_numpy()[seeker])
-        return found
+        return found.append_column("distance", [distance]).filter(distance < radius[seeker])
 
     left, right = (
         side.groupBy("year", "cell", *TILE)
@@ -142,7 +146,7 @@ def _search_cells(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFram
 def _cells_within(
     pivots: _Pivots, year: pd.Series, path: pd.Series, radius: pd.Series
 ) -> Iterator[tuple[int, list[int]]]:
-    """For each row of a divided year: its own cell, then those whose border is within the radius."""
+    """For each row of a divided year: its own cell, then those that begin within the radius."""
     for one_year in pivots.keys() & set(year):
         centres, of_year = pivots[one_year], np.flatnonzero(year == one_year)
         step = _DISTANCES_AT_ONCE // len(centres)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.dates import count_days, date_block, is_weekday
+from closingbell.functions.nulls import all_present
 from closingbell.functions.text import match_key
 from closingbell.operators.cleaning import parse_dates
 from closingbell.operators.listings import flag_listed
@@ -55,11 +56,10 @@ def impossible_values() -> dict[str, Column]:
 
 def quality_audit(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     """Per stored year, how many quotes have each defect. A quote may have several."""
-    incomplete = F.greatest(*(F.isnull(measure) for measure in schemas.MEASURES))
     defects = {
         "no_ticker": F.isnull("ticker"),
         "no_date": F.isnull("date"),
-        "null_measure": incomplete,
+        "null_measure": ~all_present(*schemas.MEASURES),
         **impossible_values(),
         "weekend": ~is_weekday(F.col("date")),
     }
@@ -132,7 +132,7 @@ def reconcile(raw_quotes: DataFrame, history: DataFrame) -> DataFrame:
 
 def _days(quotes: DataFrame, side: str) -> DataFrame:
     return (
-        quotes.dropna(subset=STOCK_DAY)
+        quotes.where(all_present(*STOCK_DAY))
         .groupBy(*STOCK_DAY)
         .agg(F.min("close").alias(f"{side}_close"), F.count("*").alias(f"{side}_rows"))
     )

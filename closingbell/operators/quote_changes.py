@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.nulls import all_present
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.yearly import stock_years
 from closingbell.schemas import STOCK_DAY, STOCK_YEAR
+from closingbell.sources.scratch import stash
 
 LEDGER = schemas.layout(
     *schemas.QUOTES, source=schemas.TEXT, update_id=schemas.LONG, withdrawn=schemas.BOOLEAN
@@ -36,7 +38,7 @@ def live_quotes(ledger: DataFrame) -> DataFrame:
 
 def is_usable_update() -> Column:
     """Whether an update says which stock and day it is about."""
-    return F.col("ticker").isNotNull() & F.col("date").isNotNull()
+    return all_present(*STOCK_DAY)
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -56,17 +58,15 @@ def apply_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     applied = ledger.where(F.col("update_id").isNotNull()).select(
         *STOCK_DAY, F.col("update_id").alias("applied_id")
     )
-    news = (
+    # Stored first, so that Spark knows whether it can join without shuffling the ledger.
+    news = stash(
         newest_updates(updates)
         .join(applied, list(STOCK_DAY), "left")
         .where(F.col("applied_id").isNull() | (F.col("update_id") > F.col("applied_id")))
         .withColumns({"year": F.year("date"), "source": F.lit("update")})
         .select(*LEDGER.names)
     )
-    newest_ids = newest_updates(updates).select(*STOCK_DAY, F.col("update_id").alias("newest_id"))
-    kept = join_lookup(ledger, newest_ids, STOCK_DAY, "left").where(
-        F.col("newest_id").isNull() | (F.col("update_id") >= F.col("newest_id"))
-    )
+    kept = join_lookup(ledger, news.select(*STOCK_DAY), STOCK_DAY, "left_anti")
     return kept.select(*LEDGER.names).unionByName(news)
 
 
@@ -100,11 +100,12 @@ def touched_stock_years(quotes: DataFrame, updates: DataFrame) -> DataFrame:
     return updated_stock_years(updates).unionByName(replaced.select(*STOCK_YEAR)).distinct()
 
 
-def restatements(quotes: DataFrame, updates: DataFrame, touched: DataFrame) -> DataFrame:
+def restatements(quotes: DataFrame, updates: DataFrame) -> DataFrame:
     """The yearly figures that updates add, remove or restate, with the old and new values.
 
     Only the `touched_stock_years` are computed.
     """
+    touched = stash(touched_stock_years(quotes, updates))
     before = join_lookup(quotes, touched, STOCK_YEAR, "left_semi")
     after = live_quotes(apply_updates(as_ledger(before), updates))
     old_figures, new_figures = (

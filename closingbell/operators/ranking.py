@@ -16,7 +16,7 @@ from closingbell.sources.scratch import stash
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], weight: Column
 ) -> DataFrame:
-    """Add `running`, the weight of a group's rows up to and including each, and the group's `total`.
+    """Add `running`, a group's weight up to and including each row, and the group's `total`.
 
     The group columns must not be null, and `order` must tell the rows of a group apart.
     """

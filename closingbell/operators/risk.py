@@ -21,7 +21,7 @@ _CLIPPED_STATS = schemas.layout(
 
 
 def yearly_volatility(quotes: DataFrame) -> DataFrame:
-    """Annualised volatility, best and worst daily return, and days up and down per stock and year."""
+    """Per stock and year: annualised volatility, best and worst return, and days up and down."""
     return (
         close_changes(quotes)
         .groupBy("ticker", F.year("date").alias("year"))

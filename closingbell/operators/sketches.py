@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closingbell.functions.nulls import all_present
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.listings import attach_company, filter_classified
 from closingbell.schemas import INDUSTRY, STOCK_DAY, STOCK_YEAR
@@ -33,7 +34,7 @@ def volume_quantiles(
 def monthly_ticker_sketches(quotes: DataFrame) -> DataFrame:
     """Per month, the number of quotes with trades and a HyperLogLog sketch of their tickers."""
     return (
-        quotes.dropna(subset=STOCK_DAY)
+        quotes.where(all_present(*STOCK_DAY))
         .where(F.col("volume") > 0)
         .groupBy(F.trunc("date", "month").alias("month"))
         .agg(
@@ -67,7 +68,7 @@ def heavy_tickers(quotes: DataFrame, percent: int = 1) -> DataFrame:
     Counts combine to one row per stock and year before the shuffle, so a sketch would save little
     and the estimate is simply the exact count.
     """
-    counts = quotes.dropna(subset=STOCK_YEAR).groupBy(*STOCK_YEAR).count()
+    counts = quotes.where(all_present(*STOCK_YEAR)).groupBy(*STOCK_YEAR).count()
     years = counts.groupBy("year").agg(F.sum("count").alias("year_quotes"))
     return (
         join_lookup(counts, years, ["year"])

@@ -29,8 +29,8 @@ def moving_average_crossings(quotes: DataFrame) -> DataFrame:
     """
 
     def extend(partial_sum: str, days: int, wanted_days: int) -> Column:
-        earlier = (F.lag(partial_sum, lag).over(by_date()) for lag in range(days, wanted_days, days))
-        return sum(earlier, F.col(partial_sum))
+        lags = range(days, wanted_days, days)
+        return sum((F.lag(partial_sum, lag).over(by_date()) for lag in lags), F.col(partial_sum))
 
     short_avg, long_avg = F.col("short_avg"), F.col("long_avg")
     margin = _LEVEL_TOLERANCE * long_avg

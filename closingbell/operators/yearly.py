@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import count_days, date_block
 from closingbell.functions.measures import first_price, last_price, percent_change
+from closingbell.functions.nulls import all_present
 from closingbell.operators.joins import join_in_tiles, join_lookup
 from closingbell.operators.listings import attach_company
 from closingbell.schemas import STOCK_REPORT, STOCK_YEAR
@@ -21,7 +22,7 @@ def stock_years(quotes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     `per` names columns that tell several histories in one frame apart.
     """
     return (
-        quotes.dropna(subset=STOCK_YEAR)
+        quotes.where(all_present(*STOCK_YEAR))
         .groupBy(*per, *STOCK_YEAR)
         .agg(
             first_price("close").alias("first_close"),
@@ -80,7 +81,7 @@ def stock_report_from_years(
 def yearly_trading_span(quotes: DataFrame) -> DataFrame:
     """First and last date, quotes, distinct days and total volume per stock and year."""
     blocks = (
-        quotes.dropna(subset=STOCK_YEAR)
+        quotes.where(all_present(*STOCK_YEAR))
         .groupBy(*STOCK_YEAR, date_block(F.col("date")))
         .agg(
             F.min("date").alias("first_date"),
@@ -99,7 +100,7 @@ def yearly_trading_span(quotes: DataFrame) -> DataFrame:
 
 def boundary_quotes(quotes: DataFrame) -> DataFrame:
     """Every close quoted on the `first` and on the `last` date of each stock's year."""
-    dated = quotes.dropna(subset=[*STOCK_YEAR, "date"]).select(*STOCK_YEAR, "date", "close")
+    dated = quotes.where(all_present(*STOCK_YEAR, "date")).select(*STOCK_YEAR, "date", "close")
     # Stored first, so that Spark knows whether it can join without shuffling the quotes.
     spans = stash(
         dated.groupBy(*STOCK_YEAR).agg(F.min("date").alias("first"), F.max("date").alias("last"))

@@ -1,7 +1,6 @@
 """Batch jobs from start to end: read the inputs, run the operators, store the results.
 
 A job writes into named subfolders of its output folder and never touches its inputs. Running it
-again, after a stop or not, replaces those subfolders and so gives the same results.
-
-Jobs that read quote files take `multiline`; set it if quoted fields there may hold line breaks.
+again, after a stop or not, writes those subfolders afresh and so gives the same results. What was
+there before is kept under `_superseded`.
 """

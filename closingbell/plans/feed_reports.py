@@ -36,7 +36,7 @@ def summarise_feed(spark: SparkSession, paths: Sequence[str], output: str) -> Da
 def industry_report_from_summary(spark: SparkSession, summary_path: str, output: str) -> DataFrame:
     """Second pass: write `industry_report` from a stored summary and nothing else."""
     folder = OutputFolder(spark, output, [summary_path])
-    summary = read_curated_csv(spark, summary_path, schemas.TICKER_YEAR_SUMMARY, multiline=True)
+    summary = read_curated_csv(spark, summary_path, schemas.TICKER_YEAR_SUMMARY)
     report = industry.industry_report_from_summary(summary)
     written = write_report(report, folder, "industry_report", layouts.INDUSTRY_TEXT)
     return written.toDF(*layouts.INDUSTRY_TEXT.columns)
@@ -59,5 +59,5 @@ def _records(
     """Parse the feed once, set its malformed lines aside, and lend out the rest."""
     lines = feed.parse_lines(read_data_lines(spark, paths))
     with stashed(spark, lines, partition_by=["kind"]) as parsed:
-        write_csv(feed.malformed_records(parsed), folder.claim("malformed"), mode="overwrite")
+        write_csv(feed.malformed_records(parsed), folder.renew("malformed"))
         yield feed.route_records(parsed)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.nulls import all_present
 from closingbell.operators import cleaning, listing_changes, quote_changes
 from closingbell.operators.daily import compact_quotes
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.sketches import monthly_ticker_sketches
 from closingbell.operators.yearly import stock_yearly_report
 from closingbell.schemas import STOCK_YEAR
-from closingbell.sources.folders import OutputFolder
+from closingbell.sources.folders import OutputFolder, SharedPath
 from closingbell.sources.scratch import stashed
 from closingbell.sources.stored import StoredTable
 
@@ -39,7 +40,7 @@ class QuoteHistory:
             self.ledger.replace(quote_changes.as_ledger(quotes))
 
     def quotes(self) -> DataFrame:
-        """The current quotes, each with its `source` and, if it came by message, its `update_id`."""
+        """The current quotes, each with its `source` and the `update_id` of any message."""
         return quote_changes.live_quotes(self.ledger.read())
 
     def merge_download(self, raw_quotes: DataFrame, listings: DataFrame, delivery: str) -> None:
@@ -60,7 +61,7 @@ class QuoteHistory:
         self.ledger.replace(quote_changes.apply_updates(self.ledger.read(years), updates), years)
 
     def _quarantine(self, rows: DataFrame, name: str) -> None:
-        rows.write.parquet(self._folder.claim(name), mode="overwrite")
+        rows.write.parquet(self._folder.renew(name))
 
 
 class StoredStockReport:
@@ -131,12 +132,12 @@ def compact_history(quotes: DataFrame, output: str, year: int | None = None) ->
     path = folder.claim("daily_quotes")
     days = compact_quotes(quotes)
     if year is None:
-        unplaced = quotes.where(F.isnull("ticker") | F.isnull("date"))
-        unplaced.write.parquet(folder.claim("quarantine"), mode="overwrite")
-        days.write.partitionBy("year").parquet(path, mode="overwrite")
+        unplaced = quotes.where(~all_present(*schemas.STOCK_DAY))
+        unplaced.write.parquet(folder.renew("quarantine"))
+        days.write.partitionBy("year").parquet(folder.renew("daily_quotes"))
     else:
         of_year = days.where(F.col("year") == year).drop("year")
-        of_year.write.parquet(f"{path}/year={year:d}", mode="overwrite")
+        of_year.write.parquet(SharedPath(spark, path).vacate(f"year={year:d}"))
     return spark.read.schema(days.schema).parquet(path).select(*days.columns)
 
 

@@ -18,62 +18,51 @@ def validate_download(
     output: str,
     *,
     allow_leap_day: bool = True,
-    multiline: bool = False,
 ) -> Validated:
     """Write the quotes that pass to `reduced` and the others to `quarantine`, in the raw layout."""
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
     valid, rejected = cleaning.validate_prices(
-        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES, multiline=multiline),
+        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
         _read_listings(spark, listings_path),
         allow_leap_day,
     )
     return Validated(
-        write_csv(valid, folder.claim("reduced"), RAW_SEPARATOR, mode="overwrite"),
-        write_csv(rejected, folder.claim("quarantine"), RAW_SEPARATOR, mode="overwrite"),
+        write_csv(valid, folder.renew("reduced"), RAW_SEPARATOR),
+        write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
     )
 
 
 def adjust_quote_files(
-    spark: SparkSession,
-    quotes_path: str,
-    output: str,
-    schema: StructType | None = None,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, quotes_path: str, output: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Write unchecked quotes to `quotes` in the curated layout. Without a schema, infer the types."""
+    """Write unchecked `quotes` in the curated layout. Without a schema, infer the types."""
     folder = OutputFolder(spark, output, [quotes_path])
-    adjusted = cleaning.adjust_columns(read_raw_csv(spark, quotes_path, schema, multiline=multiline))
-    return write_csv(adjusted, folder.claim("quotes"), mode="overwrite")
+    adjusted = cleaning.adjust_columns(read_raw_csv(spark, quotes_path, schema))
+    return write_csv(adjusted, folder.renew("quotes"))
 
 
 def repair_listing_files(spark: SparkSession, listings_path: str, output: str) -> DataFrame:
     """Write the listings with repaired names to `listings` as semicolon files."""
     folder = OutputFolder(spark, output, [listings_path])
     repaired = repair_names(_read_listings(spark, listings_path))
-    return write_csv(repaired, folder.claim("listings"), mode="overwrite")
+    return write_csv(repaired, folder.renew("listings"))
 
 
 def prepare_download(
-    spark: SparkSession,
-    listings_path: str,
-    quotes_path: str,
-    output: str,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, listings_path: str, quotes_path: str, output: str
 ) -> Prepared:
     """Write the curated `quotes` and `listings` that the reports read, and a `quarantine`."""
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
     quotes, listings, rejected = cleaning.prepare_dataset(
-        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES, multiline=multiline),
+        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
         _read_listings(spark, listings_path),
     )
     return Prepared(
-        write_csv(quotes, folder.claim("quotes"), mode="overwrite"),
-        write_csv(listings, folder.claim("listings"), mode="overwrite"),
-        write_csv(rejected, folder.claim("quarantine"), RAW_SEPARATOR, mode="overwrite"),
+        write_csv(quotes, folder.renew("quotes")),
+        write_csv(listings, folder.renew("listings")),
+        write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
     )
 
 
 def _read_listings(spark: SparkSession, path: str) -> DataFrame:
-    return read_raw_csv(spark, path, schemas.LISTINGS, multiline=True)
+    return read_raw_csv(spark, path, schemas.LISTINGS)

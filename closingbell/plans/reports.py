@@ -24,7 +24,7 @@ class Reports(NamedTuple):
 def write_report(report: DataFrame, folder: OutputFolder, name: str, layout: Layout) -> DataFrame:
     """Write a report as headed text in a layout, and return it as it reads back."""
     laid_out = layouts.report_layout(report, layout)
-    return write_csv(laid_out, folder.claim(name), layout.separator, mode="overwrite")
+    return write_csv(laid_out, folder.renew(name), layout.separator)
 
 
 def stock_report(
@@ -35,11 +35,10 @@ def stock_report(
     *,
     keep_unlisted: bool = False,
     layout: Layout = layouts.STOCK_TABLE,
-    multiline: bool = False,
 ) -> DataFrame:
-    """The sorted stock report. Shows its first rows, and writes `stock_report` to any output."""
+    """Make the sorted stock report, show its first rows and write it to any output."""
     report = yearly.stock_yearly_report(
-        *_read_curated(spark, listings_path, quotes_path, multiline),
+        *_read_curated(spark, listings_path, quotes_path),
         how="left" if keep_unlisted else "inner",
     )
     report = _sort_and_show(report, schemas.STOCK_YEAR)
@@ -57,11 +56,10 @@ def industry_report(
     *,
     ties: Ties = "first",
     layout: Layout = layouts.INDUSTRY_TABLE,
-    multiline: bool = False,
 ) -> DataFrame:
-    """The sorted industry report. Shows its first rows, and writes `industry_report` to any output."""
+    """Make the sorted industry report, show its first rows and write it to any output."""
     report = industry.industry_yearly_report(
-        *_read_curated(spark, listings_path, quotes_path, multiline), ties
+        *_read_curated(spark, listings_path, quotes_path), ties
     )
     report = _sort_and_show(report, schemas.INDUSTRY_YEAR)
     if output:
@@ -71,18 +69,11 @@ def industry_report(
 
 
 def reports_from_download(
-    spark: SparkSession,
-    listings_path: str,
-    quotes_path: str,
-    output: str,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, listings_path: str, quotes_path: str, output: str
 ) -> Reports:
     """Prepare a raw download, then write both reports from one scan of the curated quotes."""
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
-    quotes, listings, _ = prepare_download(
-        spark, listings_path, quotes_path, output, multiline=multiline
-    )
+    quotes, listings, _ = prepare_download(spark, listings_path, quotes_path, output)
     with stashed(spark, yearly.stock_years(quotes)) as years:
         stocks = yearly.stock_report_from_years(years, listings)
         summary = industry.summary_from_years(years, listings)
@@ -94,11 +85,11 @@ def reports_from_download(
 
 
 def _read_curated(
-    spark: SparkSession, listings_path: str, quotes_path: str, multiline: bool
+    spark: SparkSession, listings_path: str, quotes_path: str
 ) -> tuple[DataFrame, DataFrame]:
     return (
-        read_curated_csv(spark, quotes_path, schemas.QUOTES, multiline=multiline),
-        read_curated_csv(spark, listings_path, schemas.LISTINGS, multiline=True),
+        read_curated_csv(spark, quotes_path, schemas.QUOTES),
+        read_curated_csv(spark, listings_path, schemas.LISTINGS),
     )
 
 

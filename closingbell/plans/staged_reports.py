@@ -37,12 +37,11 @@ def stock_report_tables(
     database: str = "stock_reports",
     resume: bool = False,
     from_step: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Build the `STOCK_STEPS`. The report has the stock-years that have a dated close."""
     tables = Database(spark, database, output, [listings_path, quotes_path])
     pending = _pending_steps(tables, STOCK_STEPS, resume, from_step)
-    _load_inputs(tables, pending, listings_path, quotes_path, multiline)
+    _load_inputs(tables, pending, listings_path, quotes_path)
     if "stock_growth" in pending:
         with tables.scratch_table(stock_years(tables.table("quotes")), "stock_years") as years:
             if "price_ranges" in pending:
@@ -68,12 +67,11 @@ def industry_report_tables(
     database: str = "industry_reports",
     resume: bool = False,
     from_step: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Build the `INDUSTRY_STEPS`. The report names every tied leader."""
     tables = Database(spark, database, output, [listings_path, quotes_path])
     pending = _pending_steps(tables, INDUSTRY_STEPS, resume, from_step)
-    _load_inputs(tables, pending, listings_path, quotes_path, multiline)
+    _load_inputs(tables, pending, listings_path, quotes_path)
 
     def step(name: str, rows: DataFrame) -> DataFrame:
         return tables.materialize(rows, name) if name in pending else tables.table(name)
@@ -110,9 +108,9 @@ def _pending_steps(
 
 
 def _load_inputs(
-    tables: Database, pending: Sequence[str], listings_path: str, quotes_path: str, multiline: bool
+    tables: Database, pending: Sequence[str], listings_path: str, quotes_path: str
 ) -> None:
     if "listings" in pending:
-        tables.load_table(listings_path, "listings", schemas.LISTINGS, multiline=True)
+        tables.load_table(listings_path, "listings", schemas.LISTINGS)
     if "quotes" in pending:
-        tables.load_table(quotes_path, "quotes", schemas.QUOTES, multiline=multiline)
+        tables.load_table(quotes_path, "quotes", schemas.QUOTES)

@@ -13,23 +13,19 @@ from closingbell.plans.maintenance import (
 from closingbell.sources.delimited import read_curated_csv, read_raw_csv
 
 
-def create_store(
-    spark: SparkSession, listings_path: str, quotes_path: str, store: str, *, multiline: bool = False
-) -> None:
+def create_store(spark: SparkSession, listings_path: str, quotes_path: str, store: str) -> None:
     """Start a store from curated listing and quote files. A started store keeps its data."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS, multiline=True)
-    quotes = read_curated_csv(spark, quotes_path, schemas.QUOTES, multiline=multiline)
+    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
+    quotes = read_curated_csv(spark, quotes_path, schemas.QUOTES)
     CurrentListings(spark, store).load(listings)
     QuoteHistory(spark, store).load(quotes)
     _rebuild_report(spark, store)
 
 
-def merge_download(
-    spark: SparkSession, quotes_path: str, store: str, delivery: str, *, multiline: bool = False
-) -> None:
+def merge_download(spark: SparkSession, quotes_path: str, store: str, delivery: str) -> None:
     """Validate raw quote files, merge them into the store's history and rebuild its report."""
     history, listings = _open(spark, store)
-    raw_quotes = read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES, multiline=multiline)
+    raw_quotes = read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES)
     history.merge_download(raw_quotes, listings.listings(), delivery)
     _rebuild_report(spark, store)
 

@@ -105,7 +105,8 @@ mentions AS (
           UNION ALL SELECT ticker, name FROM listing_updates)
     WHERE ticker IS NOT NULL),
 links AS (
-    SELECT DISTINCT a.ticker AS one, b.ticker AS other FROM mentions a JOIN mentions b USING (name)),
+    SELECT DISTINCT a.ticker AS one, b.ticker AS other
+    FROM mentions a JOIN mentions b USING (name)),
 reach AS (
     SELECT ticker, ticker AS reached FROM mentions
     UNION

@@ -16,7 +16,7 @@ def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About how many stocks traded per month, per year and overall, from stored monthly sketches."""
+    """About how many stocks traded per month, per year and overall, from stored sketches."""
     stored = store_ticker_sketches(Tables(spark, tables_dir).quotes, scratch_path(spark))
     return sketches.active_tickers(stored)
 

@@ -24,7 +24,7 @@ def industry_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each industry's yearly growth and its two leading stocks, from semicolon files."""
     tables = Tables(spark, tables_dir)
     files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return reports.industry_report(spark, *files, multiline=True)
+    return reports.industry_report(spark, *files)
 
 
 INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} FROM industry_report"
@@ -34,7 +34,7 @@ def industry_report_all_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report with every tied leader, as the last of a series of stored tables."""
     tables = Tables(spark, tables_dir)
     files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return staged_reports.industry_report_tables(spark, *files, scratch_path(spark), multiline=True)
+    return staged_reports.industry_report_tables(spark, *files, scratch_path(spark))
 
 
 INDUSTRY_REPORT_ALL_TIES_SQL = f"""

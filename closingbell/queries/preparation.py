@@ -13,12 +13,10 @@ from closingbell.sources.tables import Tables
 
 
 def validate_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw quote, from the reduced files and the quarantine, with the reason for the latter."""
+    """Every raw quote, from the reduced files or, with its reason, from the quarantine."""
     tables = Tables(spark, tables_dir)
     files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    valid, rejected = preparation.validate_download(
-        spark, *files, scratch_path(spark), multiline=True
-    )
+    valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark))
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -30,9 +28,7 @@ SELECT * EXCLUDE (well_formed, day) FROM checked"""
 def adjust_quote_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes, unchecked, rewritten with a year and without the adjusted close."""
     files = as_raw_files(Tables(spark, tables_dir).raw_quotes)
-    return preparation.adjust_quote_files(
-        spark, files, scratch_path(spark), schemas.RAW_QUOTES, multiline=True
-    )
+    return preparation.adjust_quote_files(spark, files, scratch_path(spark), schemas.RAW_QUOTES)
 
 
 ADJUST_QUOTE_COLUMNS_SQL = f"""
@@ -56,7 +52,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, typed quotes that the reports read."""
     tables = Tables(spark, tables_dir)
     files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    return preparation.prepare_download(spark, *files, scratch_path(spark), multiline=True).quotes
+    return preparation.prepare_download(spark, *files, scratch_path(spark)).quotes
 
 
 PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_RAW} FROM curated"
@@ -66,7 +62,7 @@ def raw_to_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go from the raw download to both yearly reports, and return the stock report."""
     tables = Tables(spark, tables_dir)
     files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    return reports.reports_from_download(spark, *files, scratch_path(spark), multiline=True).stocks
+    return reports.reports_from_download(spark, *files, scratch_path(spark)).stocks
 
 
 RAW_TO_YEARLY_REPORTS_SQL = f"""
@@ -115,7 +111,7 @@ UNKNOWN_TICKER_ROWS_SQL = "FROM raw_quotes ANTI JOIN stock_listings USING (ticke
 def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes as read from comma-separated files with no schema given."""
     files = as_raw_files(Tables(spark, tables_dir).raw_quotes)
-    return delimited.read_raw_csv(spark, files, multiline=True)
+    return delimited.read_raw_csv(spark, files)
 
 
 READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
@@ -124,7 +120,7 @@ READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
 def cast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as read from semicolon files as text, with its numeric columns then typed."""
     files = as_curated_files(Tables(spark, tables_dir).quotes)
-    return cleaning.cast_prices(delimited.read_curated_csv(spark, files, multiline=True))
+    return cleaning.cast_prices(delimited.read_curated_csv(spark, files))
 
 
 CAST_PRICES_SQL = f"WITH {sql.CURATED_FILES} SELECT * REPLACE (date::TEXT AS date) FROM quotes"

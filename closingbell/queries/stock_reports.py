@@ -14,10 +14,10 @@ _WITH_STOCK_YEARS = f"WITH {sql.STORED_INPUTS}, {sql.STOCK_YEARS}"
 
 
 def stock_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listed stock's yearly price change, price range and mean volume, from semicolon files."""
+    """Each listed stock's yearly change, price range and mean volume, from semicolon files."""
     tables = Tables(spark, tables_dir)
     files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return reports.stock_report(spark, *files, multiline=True)
+    return reports.stock_report(spark, *files)
 
 
 STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM stock_report"
@@ -27,7 +27,7 @@ def stock_report_staged_tables(spark: SparkSession, tables_dir: str) -> DataFram
     """The stock report as the last of a series of stored tables."""
     tables = Tables(spark, tables_dir)
     files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return staged_reports.stock_report_tables(spark, *files, scratch_path(spark), multiline=True)
+    return staged_reports.stock_report_tables(spark, *files, scratch_path(spark))
 
 
 STOCK_REPORT_STAGED_TABLES_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.operators import quality, quote_changes
 from closingbell.plans.maintenance import QuoteHistory, StoredStockReport, compact_history
 from closingbell.queries import shared_sql as sql
-from closingbell.sources.scratch import scratch_path, stash
+from closingbell.sources.scratch import scratch_path
 from closingbell.sources.tables import Tables
 
 _UPDATED_HISTORY = f"""{sql.NEWEST_UPDATES},
@@ -66,8 +66,7 @@ FROM stock_report r"""
 def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly figures that the updates change, with old and new values."""
     tables = Tables(spark, tables_dir)
-    touched = stash(quote_changes.touched_stock_years(tables.quotes, tables.quote_updates))
-    return quote_changes.restatements(tables.quotes, tables.quote_updates, touched)
+    return quote_changes.restatements(tables.quotes, tables.quote_updates)
 
 
 REPORT_RESTATEMENTS_SQL = f"""

@@ -29,7 +29,6 @@ _LISTING_TYPES = dict.fromkeys(("ticker", *LISTING_DETAILS), TEXT)
 
 LISTINGS = layout(**_LISTING_TYPES)
 QUOTES = layout(ticker=TEXT, **_MEASURE_TYPES, date=DATE, year=INT)
-QUOTES_WITH_TEXT_DATES = layout(ticker=TEXT, **_MEASURE_TYPES, date=TEXT, year=INT)
 RAW_QUOTES = layout(
     ticker=TEXT,
     open=DOUBLE,

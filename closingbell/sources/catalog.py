@@ -39,19 +39,18 @@ class Database:
         """The rows of a table."""
         return self._spark.table(self._qualified(name))
 
-    def load_table(
-        self, path: str, name: str, schema: StructType, *, multiline: bool = False
-    ) -> DataFrame:
+    def load_table(self, path: str, name: str, schema: StructType) -> DataFrame:
         """Make semicolon files a typed table, in place of any earlier one."""
-        rows = read_curated_csv(self._spark, path, schema, multiline=multiline)
-        return self.materialize(rows, name)
+        return self.materialize(read_curated_csv(self._spark, path, schema), name)
 
-    def materialize(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def materialize(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store the rows as a table, in place of any earlier one."""
-        return self._save(rows, name, self._folder.claim(name), partition_by)
+        return self._save(rows, name, self._folder.renew(name), partition_by)
 
     def stored_at(self, name: str) -> int | None:
-        """When the table's folder was completed; None if it is missing or its writer was stopped."""
+        """When the table's folder was completed; None if it is missing or unfinished."""
         return SharedPath(self._spark, self._folder.claim(name)).completed_at()
 
     def attach(self, name: str) -> None:
@@ -73,7 +72,7 @@ class Database:
         self, rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         self._drop(name)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", path)
+        writer = rows.write.format("parquet").option("path", path)
         writer.saveAsTable(self._qualified(name), partitionBy=list(partition_by) or None)
         return self.table(name)
 

@@ -1,29 +1,30 @@
 """Headed, delimited text files: commas in raw downloads, semicolons in curated data.
 
 In these files an empty field is null and nothing else is, so the ticker `NA` and the sector `N/A`
-stay text. White space is kept, and fields are quoted where they need it.
-
-The readers take one record per line, which lets Spark split a file of any size among its tasks.
-Pass `multiline=True` where quoted fields may hold line breaks; Spark then works file by file.
+stay text. White space is kept, and a quoted field may hold separators, quotes and line breaks.
+A value that does not fit the type of its column is read as null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from closingbell import schemas
+from closingbell.sources.folders import SharedPath
 
 RAW_SEPARATOR = ","
 CURATED_SEPARATOR = ";"
 
-# About one input split of quotes, so that written files are read in parallel even one by one.
-ROWS_PER_FILE = 2_000_000
+# A file up to this size is fair work for one task. Written files stay well below it.
+_WHOLE_FILE_BYTES = 256 * 2**20
+_ROWS_PER_FILE = 1_000_000
 
 _ALWAYS_TEXT = {*schemas.LISTINGS.names, "date"}
 
 
-def read_options(sep: str, multiline: bool = False) -> dict[str, str | bool]:
+def read_options(sep: str, whole_files: bool) -> dict[str, str | bool]:
     """The reader options for this library's files.
 
     The header is checked against the schema, since raw and curated quotes both have eight fields
@@ -33,54 +34,40 @@ def read_options(sep: str, multiline: bool = False) -> dict[str, str | bool]:
         "sep": sep,
         "header": True,
         "escape": '"',
-        "multiLine": multiline,
+        "multiLine": whole_files,
         "enforceSchema": False,
     }
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    sep: str = RAW_SEPARATOR,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = RAW_SEPARATOR
 ) -> DataFrame:
     """Read a download. Without a schema, one more scan infers the types from all values.
 
     Identifiers and unchecked dates stay text even then: the ticker `0700` is not the number 700.
     """
-    options = read_options(sep, multiline)
+    reader = _reader(spark, path, sep)
     if schema is None:
-        inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
         schema = StructType(
             [
                 StructField(field.name, schemas.TEXT) if field.name in _ALWAYS_TEXT else field
-                for field in inferred
+                for field in reader.csv(path, inferSchema=True).schema
             ]
         )
-    return spark.read.options(**options).csv(path, schema)
+    return reader.csv(path, schema)
 
 
-def read_curated_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = False
-) -> DataFrame:
+def read_curated_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read semicolon files: typed with a schema, all text without."""
-    return spark.read.options(**read_options(CURATED_SEPARATOR, multiline)).csv(path, schema)
+    return _reader(spark, path, CURATED_SEPARATOR).csv(path, schema)
 
 
 def write_csv(
-    rows: DataFrame,
-    path: str,
-    sep: str = CURATED_SEPARATOR,
-    *,
-    mode: str = "errorifexists",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, path: str, sep: str = CURATED_SEPARATOR, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a folder of headed files and return the rows as they read back from it."""
-    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    """Write a new folder of headed files and return the rows as they read back from it."""
+    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
         path,
-        mode=mode,
         sep=sep,
         header=True,
         escape='"',
@@ -88,5 +75,29 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    reader = rows.sparkSession.read.options(**read_options(sep, multiline=True))
+    reader = rows.sparkSession.read.options(**read_options(sep, whole_files=True))
     return reader.csv(path, rows.schema)
+
+
+def _reader(spark: SparkSession, path: str, sep: str) -> DataFrameReader:
+    """A reader that splits large files among tasks, unless that could cut a record in two.
+
+    Spark understands a line break inside quotes only if one task reads the whole file.
+    """
+    split = _has_large_file(spark, path) and not _has_open_quote(spark, path)
+    return spark.read.options(**read_options(sep, whole_files=not split))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    total = SharedPath(spark, path).total_bytes()
+    fair_share = max(_WHOLE_FILE_BYTES, total // spark.sparkContext.defaultParallelism)
+    if total <= fair_share:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > fair_share).isEmpty()
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    unbalanced = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return spark.read.text(path).where(unbalanced).count() > 0

@@ -23,11 +23,18 @@ def as_curated_files(rows: DataFrame) -> str:
 def as_feed_files(lines: DataFrame) -> str:
     """Write the text of feed lines."""
     path = f"{scratch_path(lines.sparkSession)}/files"
-    lines.select("line_text").write.text(path, lineSep=LINE_END)
+    _on_all_cores(lines.select("line_text")).write.text(path, lineSep=LINE_END)
     return path
 
 
 def _as_delimited_files(rows: DataFrame, sep: str) -> str:
     path = f"{scratch_path(rows.sparkSession)}/files"
-    write_csv(rows, path, sep)
+    write_csv(_on_all_cores(rows), path, sep)
     return path
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table of few splits, as text takes far longer to write and parse than Parquet."""
+    if rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.hint("rebalance", *rows.columns)

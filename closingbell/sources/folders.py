@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _OWNER_MARK = "_closingbell"
+_SUPERSEDED = "_superseded"
 _PLAIN_NAME = re.compile(r"\w[\w.+-]*")
 
 
@@ -38,6 +40,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def total_bytes(self) -> int:
+        """The size of everything that the path, which may be a pattern, names."""
+        matches = self._files.globStatus(self._path) or ()
+        return sum(self._files.getContentSummary(each.getPath()).getLength() for each in matches)
+
     def completed_at(self) -> int | None:
         """When Spark finished writing this folder, in epoch milliseconds; None if it never did."""
         marker = self / "_SUCCESS"
@@ -64,6 +71,21 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was written by another job")
 
+    def vacate(self, name: str) -> str:
+        """Free the subfolder `name` for a new result and return its path.
+
+        What an earlier run left there is not deleted, but kept under `_superseded`, which Spark's
+        readers ignore.
+        """
+        target = self / name
+        if target.exists():
+            attic = self / _SUPERSEDED
+            self._files.mkdirs(attic._path)
+            kept = attic / f"{name}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}"
+            if not self._files.rename(target._path, kept._path):
+                raise OSError(f"could not move {target.uri} to {kept.uri}")
+        return target.uri
+
 
 class ScratchFolder(SharedPath):
     """A new, uniquely named folder that lasts until `discard` or the end of the application."""
@@ -80,7 +102,7 @@ class ScratchFolder(SharedPath):
 
 
 class OutputFolder:
-    """The folder in which a job keeps its results, each in a subfolder that a rerun replaces."""
+    """The folder in which a job keeps its results, each in a subfolder of its own."""
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = ()) -> None:
         self._folder = SharedPath(spark, path)
@@ -104,3 +126,8 @@ class OutputFolder:
                 raise FileExistsError(f"{target.uri} exists and was not written by this library")
             mark.publish_text("")
         return target.uri
+
+    def renew(self, name: str) -> str:
+        """Like `claim`, for a result that every run writes afresh."""
+        self.claim(name)
+        return self._folder.vacate(name)

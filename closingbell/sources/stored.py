@@ -98,7 +98,7 @@ class StoredTable:
             self.replace(kept.unionByName(rows), partitions)
 
     def unused_folders(self) -> list[str]:
-        """Folders that only older versions or stopped changes use, for a retention job to expire."""
+        """Folders that only older versions or stopped changes use, which may be expired."""
         in_use = set(self._current().folders.values())
         return [
             f"{self._root.uri}/{folder}"
@@ -124,7 +124,7 @@ class StoredTable:
 
 
 class BatchedTable:
-    """An append-only table with a folder per micro-batch, so a replayed batch adds nothing twice."""
+    """An append-only table with a folder per micro-batch, so that a replay adds nothing twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
@@ -132,9 +132,10 @@ class BatchedTable:
         self._schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a micro-batch, in place of any that an earlier try of it left."""
-        folder = self._root / f"batch={batch_id}"
-        rows.select(*self._schema.names).write.parquet(folder.uri, mode="overwrite")
+        """Add the rows of a micro-batch, unless an earlier try of it has added all of them."""
+        name = f"batch={batch_id}"
+        if (self._root / name).completed_at() is None:
+            rows.select(*self._schema.names).write.parquet(self._root.vacate(name))
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

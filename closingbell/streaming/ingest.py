@@ -54,7 +54,7 @@ class QuotePreparation(StreamJob):
 
 
 class FeedIngest(StreamJob):
-    """Append arriving feed lines to `listings`, `quotes` or `quarantine`, and count them per file."""
+    """Append arriving feed lines to `listings`, `quotes` or `quarantine`, with totals per file."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)

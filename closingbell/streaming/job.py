@@ -38,7 +38,7 @@ class StreamJob(ABC):
         """What the job has made of the rows so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as "1 minute", or else until the input is used up."""
+        """Start or resume: at an interval such as "1 minute", or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.aggregate(stream)
@@ -73,10 +73,14 @@ def arriving_files(
 ) -> DataFrame:
     """The files that land in a folder: headed text with a separator, Parquet without."""
     reader = _reader(spark, files_per_batch).schema(schema)
-    return reader.options(**read_options(sep)).csv(folder) if sep else reader.parquet(folder)
+    if sep is None:
+        return reader.parquet(folder)
+    return reader.options(**read_options(sep, whole_files=True)).csv(folder)
 
 
-def arriving_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_feed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the feed files that land in a folder."""
     return name_lines(_reader(spark, files_per_batch).text(folder, lineSep=LINE_END))
 

@@ -56,7 +56,7 @@ class LatestQuoteBoard(StreamJob):
     """Keep each stock's latest quote that has not been withdrawn in `board`.
 
     A withdrawal brings back an earlier day, so `days` holds the newest update of every stock and
-    day. `quarters` holds a board per quarter, from which the board is made without reading old days.
+    day. `quarters` holds a board per quarter, so that old days need not be read again.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -181,7 +181,8 @@ class RevisionAlerts(StreamJob):
             .agg(F.min("close").alias("stored_close"))
         )
         change = percent_change(F.col("stored_close"), F.col("new_close"))
-        kind = F.when(F.col("withdrawn"), "withdrawn").when(F.abs(change) > self._percent, "revised")
+        moved = F.abs(change) > self._percent
+        kind = F.when(F.col("withdrawn"), "withdrawn").when(moved, "revised")
         return (
             join_lookup(updates, stored, STOCK_DAY)
             .withColumns({"kind": kind, "perc_change": change})

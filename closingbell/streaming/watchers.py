@@ -24,7 +24,7 @@ def watch_raw_quotes(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Validate arriving raw quote files against a raw listing file."""
-    listings = read_raw_csv(spark, listings_path, schemas.LISTINGS, multiline=True)
+    listings = read_raw_csv(spark, listings_path, schemas.LISTINGS)
     quotes = arriving_files(spark, inbox, schemas.RAW_QUOTES, RAW_SEPARATOR)
     QuotePreparation(spark, output, listings).start(quotes, every).awaitTermination()
 
@@ -38,7 +38,7 @@ def watch_stock_report(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Keep the stock report current from arriving curated quote files."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS, multiline=True)
+    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
     quotes = arriving_files(spark, inbox, schemas.QUOTES, CURATED_SEPARATOR)
     LiveStockReport(spark, output, listings).start(quotes, every).awaitTermination()
 
@@ -47,7 +47,7 @@ def watch_industry_report(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Keep the industry report current from arriving curated quote files."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS, multiline=True)
+    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
     quotes = arriving_files(spark, inbox, schemas.QUOTES, CURATED_SEPARATOR)
     LiveIndustryReport(spark, output, listings).start(quotes, every).awaitTermination()
 

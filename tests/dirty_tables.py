@@ -48,11 +48,11 @@ TEXT_DATES = [
     *("２024-01-05", "12024-01-05", "+024-01-05", "unknown", "", None),
 ]
 FEED_FIELDS = {
-    "ticker": ["S0", "S1", "S1", "S1X", "NA", '"S0"', '"A;B"', '"Q""T"', '""""', "ticker", "", '""'],
+    "ticker": ["S0", "S1", "S1X", "NA", '"S0"', '"A;B"', '"Q""T"', '""""', "ticker", "", '""'],
     "text": ["TECH", "TECH", '"TECH"', "N/A", '"a;""b"";"', '";"', "in\rside", " x, y", "", '""'],
     "price": [*["1.5", "2", "8.25"] * 8, "0", "-1", "1.5e+01", '"9.5"', "", "NaN", "12,5", ".5"],
     "volume": [*["100"] * 8, "3000000000", "-5", '"7"', "", "1.2M", "9" * 19, "+1"],
-    "date": [*["2014-1-2", "2014-10-01", "2015-12-31"] * 3, '"2014-02-03"', "", "2013-02-30", "2014"],
+    "date": [*["2014-1-2", "2014-10-01", "2015-12-31"] * 3, '"2014-2-3"', "", "2013-02-30", "2014"],
     "year": [*["2014", "2015"] * 4, '"2014"', "", "14"],
 }
 BROKEN_LINES = [

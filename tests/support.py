@@ -1,10 +1,13 @@
 """Helpers for building small inputs and comparing results. All companies and quotes are made up."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from closingbell.sources.tables import TABLE_SCHEMAS
 
+# Keeps small inputs spread over many tasks and joined by shuffles, as large ones are.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -50,9 +59,9 @@ def listing(ticker, name="Made-up Co", sector="TECH", industry="CHIPS", exchange
     return ticker, exchange, name, sector, industry
 
 
-def weekdays(start: str, count: int) -> list[date]:
-    days = (day(start) + timedelta(offset) for offset in range(2 * count + 7))
-    return [each for each in days if each.weekday() < 5][:count]
+def weekdays(start: str, n: int) -> list[date]:
+    days = (day(start) + timedelta(offset) for offset in range(2 * n + 7))
+    return [each for each in days if each.weekday() < 5][:n]
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -116,7 +125,8 @@ def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
 
 def written_lines(folder: Path) -> list[str]:
     """The lines of the text files that Spark wrote to a folder, in file order."""
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
+    files = sorted(folder.glob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]
 
 
 @contextmanager
@@ -133,3 +143,29 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int = 1) -> Iterator[None]:
+    """Raise `Stop` in place of the n-th call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def maybe_stop(*args, **kwargs):
+        if next(calls) == at_call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, maybe_stop):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
