@@ -32,6 +32,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "reports-from-download": reports.reports_from_download,
     "stock-tables": staged_reports.stock_report_tables,
     "industry-tables": staged_reports.industry_report_tables,
+    "split-feed": feed_reports.split_feed,
     "feed-stock-report": feed_reports.stock_report_from_feed,
     "feed-summary": feed_reports.summarise_feed,
     "feed-industry-report": feed_reports.industry_report_from_feed,

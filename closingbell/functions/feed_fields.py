@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.functions.text import has_form
 
+# The header lines of listing files and of quote files.
 HEADERS = (";".join(schemas.LISTINGS.names), ";".join(schemas.QUOTES.names))
 
 # The forms that the numeric fields of a quote line must have.

@@ -2,7 +2,7 @@
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which shorten long chains in few passes. Before each pass every task
-also contracts the links that it happens to hold, which usually leaves little to do.
+also collapses the links that it happens to hold, which usually leaves little to do.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from closingbell.operators.joins import join_lookup
 from closingbell.sources.scratch import stash
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
+# A task collapses this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
@@ -27,9 +27,9 @@ def group_linked_tickers(tickers: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    edges = _contract(edges)
+    edges = _collapse(edges)
     while not _is_settled(edges):
-        edges = _contract(_small_star(stash(_large_star(edges))))
+        edges = _collapse(_small_star(stash(_large_star(edges))))
     roots = edges.distinct().toDF("ticker", "root")
     return tickers.join(roots, "ticker", "left").withColumn("root", F.coalesce("root", "ticker"))
 
@@ -64,13 +64,13 @@ def _is_settled(edges: DataFrame) -> bool:
     return claims.distinct().groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     # Rebalancing brings the links of a parent together, but splits those of a hot one.
     balanced = edges.hint("rebalance", "parent")
-    return stash(balanced.mapInArrow(_contract_batches, "node string, parent string"))
+    return stash(balanced.mapInArrow(_collapse_batches, "node string, parent string"))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(held)
         yield from spanning_stars(edges["node"], edges["parent"]).to_batches()

@@ -90,13 +90,6 @@ def route_records(parsed: DataFrame) -> Records:
     )
 
 
-def usable_records(parsed: DataFrame) -> DataFrame:
-    """The two data sets of `route_records` in one frame, told apart by `kind`."""
-    return parsed.where(F.col("kind").isin("listing", "quote")).select(
-        "line_id", "kind", *schemas.LISTINGS.names, *_QUOTE_PARSERS
-    )
-
-
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The lines among the result of `parse_lines` that no report can use, each with the reason."""
     malformed = parsed.where(F.col("kind") == "malformed")

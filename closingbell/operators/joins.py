@@ -19,7 +19,8 @@ def join_lookup(
     `spark.sql.autoBroadcastJoinThreshold`; otherwise both sides are shuffled and adaptive execution
     splits each oversized partition among many tasks. It can do so only where the join reads both
     sides straight from a shuffle, which a lookup just aggregated by its key is not. Rebalancing
-    the lookup restores that shape.
+    the lookup restores that shape. For the same reason, do not group the result by the join keys:
+    aggregate before the join instead.
     """
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 

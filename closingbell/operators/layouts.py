@@ -19,6 +19,7 @@ class Layout:
     separator: str = ";"
 
 
+# The column orders, headings and separators in which the reports are delivered.
 STOCK_TABLE = Layout(schemas.STOCK_REPORT.names)
 STOCK_TEXT = Layout(
     schemas.STOCK_REPORT.names,

@@ -34,7 +34,7 @@ def dedupe_companies(listings: DataFrame) -> DataFrame:
     return _pick_listing(listings)
 
 
-def review_listings(listings: DataFrame) -> DataFrame:
+def audit_listings(listings: DataFrame) -> DataFrame:
     """Each ticker's listing with gaps labelled, and how many rows and versions competed for it."""
     versions = listings.groupBy("ticker", *LISTING_DETAILS).count()
     picked = _pick_listing(

@@ -103,19 +103,26 @@ def touched_stock_years(quotes: DataFrame, updates: DataFrame) -> DataFrame:
 def restatements(quotes: DataFrame, updates: DataFrame) -> DataFrame:
     """The yearly figures that updates add, remove or restate, with the old and new values.
 
-    Only the `touched_stock_years` are computed.
+    Only the `touched_stock_years` are computed, before and after in one aggregate.
     """
     touched = stash(touched_stock_years(quotes, updates))
-    before = join_lookup(quotes, touched, STOCK_YEAR, "left_semi")
-    after = live_quotes(apply_updates(as_ledger(before), updates))
-    old_figures, new_figures = (
-        stock_years(rows).select(*STOCK_YEAR, F.struct(*_RESTATED_FIGURES).alias(side))
-        for rows, side in ((before, "old"), (after, "new"))
+    newest = newest_updates(updates)
+    stored = join_lookup(
+        join_lookup(quotes, touched, STOCK_YEAR, "left_semi"),
+        newest.select(*STOCK_DAY, "update_id"),
+        STOCK_DAY,
+        "left",
     )
+    sides = F.when(F.isnull("update_id"), F.lit(["old", "new"])).otherwise(F.lit(["old"]))
+    added = live_quotes(newest).withColumns({"year": F.year("date"), "side": F.lit("new")})
+    both_sides = stored.withColumn("side", F.explode(sides)).unionByName(added)
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("restated")
     return (
-        old_figures.join(new_figures, list(STOCK_YEAR), "full")
+        stock_years(both_sides, per=["side"])
+        .groupBy(*STOCK_YEAR)
+        .pivot("side", ["old", "new"])
+        .agg(F.first(F.struct(*_RESTATED_FIGURES)))
         .where(~old.eqNullSafe(new))
         .select(
             *STOCK_YEAR,

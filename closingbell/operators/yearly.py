@@ -120,11 +120,8 @@ def boundary_price_pairs(quotes: DataFrame) -> DataFrame:
 
     Equal closes are counted before the two ends meet, so repeats multiply `n_pairs`, not rows.
     """
-    closes = stash(
-        boundary_quotes(quotes.where(F.col("close").isNotNull()))
-        .groupBy(*STOCK_YEAR, "edge", "close")
-        .count()
-    )
+    boundaries = stash(boundary_quotes(quotes.where(F.col("close").isNotNull())))
+    closes = stash(boundaries.groupBy(*STOCK_YEAR, "edge", "close").count())
     first, last = (
         closes.where(F.col("edge") == edge).select(
             *STOCK_YEAR, F.col("close").alias(f"{edge}_close"), F.col("count").alias(f"n_{edge}")

@@ -1,6 +1,6 @@
 """The yearly reports as text, from files that mix listing lines and quote lines.
 
-Malformed lines stop nothing: each job writes them to `malformed`, with the reason.
+Malformed lines stop nothing: each report job writes them to `malformed`, with the reason.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +17,18 @@ from closingbell.sources.folders import OutputFolder, SharedPath
 from closingbell.sources.scratch import stashed
 
 
+def split_feed(spark: SparkSession, paths: Sequence[str], output: str) -> feed.Records:
+    """Write the feed's listings, quotes and malformed lines as typed data sets under `records`."""
+    return write_records(read_data_lines(spark, paths), OutputFolder(spark, output, paths))
+
+
+def write_records(lines: DataFrame, folder: OutputFolder) -> feed.Records:
+    """Parse lines in one pass into a Parquet folder per kind, and return the two usable kinds."""
+    parsed, path = feed.parse_lines(lines), folder.renew("records")
+    parsed.write.partitionBy("kind").parquet(path)
+    return feed.route_records(lines.sparkSession.read.schema(parsed.schema).parquet(path))
+
+
 def stock_report_from_feed(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
     """Write `stock_report` as comma-and-space text. Unlisted tickers stay, without a name."""
     folder = OutputFolder(spark, output, paths)

@@ -1,4 +1,8 @@
-"""Turn a raw download, comma-separated files of quotes and listings, into curated data."""
+"""Turn a raw download, comma-separated files of quotes and listings, into curated data.
+
+The good and the rejected quotes are written by two scans of the download, which spares keeping a
+whole checked copy of it in between.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

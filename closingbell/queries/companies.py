@@ -27,7 +27,7 @@ FILTER_CLASSIFIED_SQL = f"FROM stock_listings WHERE {sql.CLASSIFIED}"
 
 def dedupe_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One listing per ticker, with missing classifications labelled and conflicts counted."""
-    return listings.review_listings(Tables(spark, tables_dir).listings)
+    return listings.audit_listings(Tables(spark, tables_dir).listings)
 
 
 DEDUPE_LISTINGS_SQL = f"""

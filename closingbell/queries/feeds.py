@@ -1,11 +1,13 @@
 """Queries over the archive of mixed text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.operators import feed
 from closingbell.plans import feed_reports
 from closingbell.queries import shared_sql as sql
-from closingbell.sources.exports import as_feed_files
+from closingbell.sources.exports import feed_files
+from closingbell.sources.folders import OutputFolder
 from closingbell.sources.scratch import scratch_path
 from closingbell.sources.tables import Tables
 
@@ -54,8 +56,14 @@ quotes AS (
 
 
 def route_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing lines and quote lines as typed records."""
-    return feed.usable_records(feed.parse_lines(Tables(spark, tables_dir).feed_lines))
+    """Split the feed into typed listings and typed quotes, and return both, marked by `kind`."""
+    lines = Tables(spark, tables_dir).feed_lines
+    records = feed_reports.write_records(lines, OutputFolder(spark, scratch_path(spark)))
+    listings, quotes = (
+        rows.select("line_id", F.lit(kind).alias("kind"), *rows.drop("line_id").columns)
+        for kind, rows in zip(("listing", "quote"), records)
+    )
+    return listings.unionByName(quotes, allowMissingColumns=True)
 
 
 ROUTE_FEED_RECORDS_SQL = f"WITH {SORTED_LINES} FROM listings UNION ALL BY NAME FROM quotes"
@@ -108,8 +116,8 @@ GROUP BY file_name, n_fields, position"""
 
 def stock_report_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly stock report as text from the feed, unlisted tickers included."""
-    files = as_feed_files(Tables(spark, tables_dir).feed_lines)
-    return feed_reports.stock_report_from_feed(spark, [files], scratch_path(spark))
+    with feed_files(Tables(spark, tables_dir).feed_lines) as files:
+        return feed_reports.stock_report_from_feed(spark, files, scratch_path(spark))
 
 
 STOCK_REPORT_FROM_FEED_SQL = f"""
@@ -120,8 +128,8 @@ FROM stock_years LEFT JOIN companies USING (ticker)"""
 
 def ticker_year_summary_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored summary per stock and year that the first pass over the feed leaves."""
-    files = as_feed_files(Tables(spark, tables_dir).feed_lines)
-    return feed_reports.summarise_feed(spark, [files], scratch_path(spark))
+    with feed_files(Tables(spark, tables_dir).feed_lines) as files:
+        return feed_reports.summarise_feed(spark, files, scratch_path(spark))
 
 
 TICKER_YEAR_SUMMARY_FROM_FEED_SQL = f"WITH {SORTED_LINES}, {sql.SUMMARY} FROM summary"
@@ -129,8 +137,8 @@ TICKER_YEAR_SUMMARY_FROM_FEED_SQL = f"WITH {SORTED_LINES}, {sql.SUMMARY} FROM su
 
 def industry_report_two_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report from the feed, by way of the stored summary."""
-    files = as_feed_files(Tables(spark, tables_dir).feed_lines)
-    return feed_reports.industry_report_from_feed(spark, [files], scratch_path(spark))
+    with feed_files(Tables(spark, tables_dir).feed_lines) as files:
+        return feed_reports.industry_report_from_feed(spark, files, scratch_path(spark))
 
 
 INDUSTRY_REPORT_TWO_PASS_SQL = f"WITH {SORTED_LINES}, {sql.INDUSTRY_REPORT} FROM industry_report"

@@ -6,7 +6,7 @@ from closingbell.operators import industry, listing_changes
 from closingbell.plans import reports, staged_reports
 from closingbell.queries import shared_sql as sql
 from closingbell.sources.catalog import register_views
-from closingbell.sources.exports import as_curated_files
+from closingbell.sources.exports import curated_files
 from closingbell.sources.scratch import scratch_path, stash
 from closingbell.sources.tables import Tables
 
@@ -23,8 +23,8 @@ volume_leaders AS (
 def industry_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each industry's yearly growth and its two leading stocks, from semicolon files."""
     tables = Tables(spark, tables_dir)
-    files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return reports.industry_report(spark, *files)
+    with curated_files(tables.listings, tables.quotes) as files:
+        return reports.industry_report(spark, *files)
 
 
 INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} FROM industry_report"
@@ -33,8 +33,8 @@ INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} F
 def industry_report_all_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report with every tied leader, as the last of a series of stored tables."""
     tables = Tables(spark, tables_dir)
-    files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return staged_reports.industry_report_tables(spark, *files, scratch_path(spark))
+    with curated_files(tables.listings, tables.quotes) as files:
+        return staged_reports.industry_report_tables(spark, *files, scratch_path(spark))
 
 
 INDUSTRY_REPORT_ALL_TIES_SQL = f"""

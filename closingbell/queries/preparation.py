@@ -7,16 +7,16 @@ from closingbell.operators import cleaning, listings
 from closingbell.plans import preparation, reports
 from closingbell.queries import shared_sql as sql
 from closingbell.sources import delimited
-from closingbell.sources.exports import as_curated_files, as_raw_files
-from closingbell.sources.scratch import scratch_path
+from closingbell.sources.exports import curated_files, raw_files
+from closingbell.sources.scratch import scratch_path, stash
 from closingbell.sources.tables import Tables
 
 
 def validate_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw quote, from the reduced files or, with its reason, from the quarantine."""
     tables = Tables(spark, tables_dir)
-    files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark))
+    with raw_files(tables.listings, tables.raw_quotes) as files:
+        valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark))
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -27,8 +27,8 @@ SELECT * EXCLUDE (well_formed, day) FROM checked"""
 
 def adjust_quote_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes, unchecked, rewritten with a year and without the adjusted close."""
-    files = as_raw_files(Tables(spark, tables_dir).raw_quotes)
-    return preparation.adjust_quote_files(spark, files, scratch_path(spark), schemas.RAW_QUOTES)
+    with raw_files(Tables(spark, tables_dir).raw_quotes) as [path]:
+        return preparation.adjust_quote_files(spark, path, scratch_path(spark), schemas.RAW_QUOTES)
 
 
 ADJUST_QUOTE_COLUMNS_SQL = f"""
@@ -39,8 +39,8 @@ FROM raw"""
 
 def repair_listing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listings, rewritten as semicolon files with their apostrophes restored."""
-    files = as_raw_files(Tables(spark, tables_dir).listings)
-    return preparation.repair_listing_files(spark, files, scratch_path(spark))
+    with raw_files(Tables(spark, tables_dir).listings) as files:
+        return preparation.repair_listing_files(spark, *files, scratch_path(spark))
 
 
 REPAIR_LISTING_NAMES_SQL = f"""
@@ -51,8 +51,8 @@ SELECT * REPLACE (replace(name, '&#39;', '''') AS name) FROM listings"""
 def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, typed quotes that the reports read."""
     tables = Tables(spark, tables_dir)
-    files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    return preparation.prepare_download(spark, *files, scratch_path(spark)).quotes
+    with raw_files(tables.listings, tables.raw_quotes) as files:
+        return preparation.prepare_download(spark, *files, scratch_path(spark)).quotes
 
 
 PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_RAW} FROM curated"
@@ -61,8 +61,8 @@ PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_
 def raw_to_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go from the raw download to both yearly reports, and return the stock report."""
     tables = Tables(spark, tables_dir)
-    files = as_raw_files(tables.listings), as_raw_files(tables.raw_quotes)
-    return reports.reports_from_download(spark, *files, scratch_path(spark)).stocks
+    with raw_files(tables.listings, tables.raw_quotes) as files:
+        return reports.reports_from_download(spark, *files, scratch_path(spark)).stocks
 
 
 RAW_TO_YEARLY_REPORTS_SQL = f"""
@@ -110,8 +110,8 @@ UNKNOWN_TICKER_ROWS_SQL = "FROM raw_quotes ANTI JOIN stock_listings USING (ticke
 
 def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes as read from comma-separated files with no schema given."""
-    files = as_raw_files(Tables(spark, tables_dir).raw_quotes)
-    return delimited.read_raw_csv(spark, files)
+    with raw_files(Tables(spark, tables_dir).raw_quotes) as files:
+        return stash(delimited.read_raw_csv(spark, *files))
 
 
 READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
@@ -119,8 +119,8 @@ READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
 
 def cast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as read from semicolon files as text, with its numeric columns then typed."""
-    files = as_curated_files(Tables(spark, tables_dir).quotes)
-    return cleaning.cast_prices(delimited.read_curated_csv(spark, files))
+    with curated_files(Tables(spark, tables_dir).quotes) as files:
+        return stash(cleaning.cast_prices(delimited.read_curated_csv(spark, *files)))
 
 
 CAST_PRICES_SQL = f"WITH {sql.CURATED_FILES} SELECT * REPLACE (date::TEXT AS date) FROM quotes"

@@ -6,7 +6,7 @@ from closingbell.operators import layouts, yearly
 from closingbell.plans import reports, staged_reports
 from closingbell.queries import shared_sql as sql
 from closingbell.schemas import STOCK_YEAR
-from closingbell.sources.exports import as_curated_files
+from closingbell.sources.exports import curated_files
 from closingbell.sources.scratch import scratch_path
 from closingbell.sources.tables import Tables
 
@@ -16,8 +16,8 @@ _WITH_STOCK_YEARS = f"WITH {sql.STORED_INPUTS}, {sql.STOCK_YEARS}"
 def stock_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed stock's yearly change, price range and mean volume, from semicolon files."""
     tables = Tables(spark, tables_dir)
-    files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return reports.stock_report(spark, *files)
+    with curated_files(tables.listings, tables.quotes) as files:
+        return reports.stock_report(spark, *files)
 
 
 STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM stock_report"
@@ -26,8 +26,8 @@ STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM st
 def stock_report_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock report as the last of a series of stored tables."""
     tables = Tables(spark, tables_dir)
-    files = as_curated_files(tables.listings), as_curated_files(tables.quotes)
-    return staged_reports.stock_report_tables(spark, *files, scratch_path(spark))
+    with curated_files(tables.listings, tables.quotes) as files:
+        return staged_reports.stock_report_tables(spark, *files, scratch_path(spark))
 
 
 STOCK_REPORT_STAGED_TABLES_SQL = f"""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closingbell.sources.delimited import read_curated_csv
-from closingbell.sources.folders import OutputFolder, ScratchFolder, SharedPath
-from closingbell.sources.scratch import shared_folder
+from closingbell.sources.folders import OutputFolder, SharedPath
+from closingbell.sources.scratch import scratch_folder
 
 
 def register_views(**frames: DataFrame) -> None:
@@ -61,12 +61,11 @@ class Database:
     @contextmanager
     def scratch_table(self, rows: DataFrame, name: str) -> Iterator[DataFrame]:
         """Store the rows as a table that is dropped, with its data, when the block ends."""
-        folder = ScratchFolder(self._spark, shared_folder(self._spark))
-        try:
-            yield self._save(rows, name, (folder / name).uri)
-        finally:
-            self._drop(name)
-            folder.discard()
+        with scratch_folder(self._spark) as folder:
+            try:
+                yield self._save(rows, name, f"{folder}/{name}")
+            finally:
+                self._drop(name)
 
     def _save(
         self, rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()

@@ -34,6 +34,7 @@ def read_options(sep: str, whole_files: bool) -> dict[str, str | bool]:
         "sep": sep,
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": whole_files,
         "enforceSchema": False,
     }

@@ -1,36 +1,44 @@
 """Tables as the files in which such data is delivered, so that the file jobs can run on them.
 
-The rows are written unchanged, to a scratch folder whose path is returned.
+Each function lends a `with` block one path per table. The rows are written unchanged, to a scratch
+folder that is removed when the block ends.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame
 
-from closingbell.sources.delimited import CURATED_SEPARATOR, RAW_SEPARATOR, write_csv
+from closingbell.sources.delimited import RAW_SEPARATOR, write_csv
 from closingbell.sources.feed import LINE_END
-from closingbell.sources.scratch import scratch_path
+from closingbell.sources.scratch import scratch_folder
 
 
-def as_raw_files(rows: DataFrame) -> str:
-    """Write headed comma-separated files."""
-    return _as_delimited_files(rows, RAW_SEPARATOR)
+def raw_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
+    """Headed comma-separated files."""
+    return _exported(tables, lambda rows, path: write_csv(rows, path, RAW_SEPARATOR))
 
 
-def as_curated_files(rows: DataFrame) -> str:
-    """Write headed semicolon files."""
-    return _as_delimited_files(rows, CURATED_SEPARATOR)
+def curated_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
+    """Headed semicolon files."""
+    return _exported(tables, write_csv)
 
 
-def as_feed_files(lines: DataFrame) -> str:
-    """Write the text of feed lines."""
-    path = f"{scratch_path(lines.sparkSession)}/files"
-    _on_all_cores(lines.select("line_text")).write.text(path, lineSep=LINE_END)
-    return path
+def feed_files(lines: DataFrame) -> AbstractContextManager[list[str]]:
+    """The text of feed lines."""
+    text = lines.select("line_text")
+    return _exported([text], lambda rows, path: rows.write.text(path, lineSep=LINE_END))
 
 
-def _as_delimited_files(rows: DataFrame, sep: str) -> str:
-    path = f"{scratch_path(rows.sparkSession)}/files"
-    write_csv(_on_all_cores(rows), path, sep)
-    return path
+@contextmanager
+def _exported(
+    tables: Sequence[DataFrame], write: Callable[[DataFrame, str], object]
+) -> Iterator[list[str]]:
+    with scratch_folder(tables[0].sparkSession) as folder:
+        paths = [f"{folder}/table_{number}" for number in range(len(tables))]
+        for rows, path in zip(tables, paths):
+            write(_on_all_cores(rows), path)
+        yield paths
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,16 @@ def scratch_path(spark: SparkSession) -> str:
     return ScratchFolder(spark, shared_folder(spark)).uri
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new empty folder in the shared folder, removed when the block ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    try:
+        yield folder.uri
+    finally:
+        folder.discard()
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as Parquet in a scratch folder, and go on from those files.
 
@@ -42,11 +52,8 @@ def stashed(
     spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """Like `stash`, for rows that are needed only inside the block. `spark` reads them back."""
-    folder = ScratchFolder(spark, shared_folder(spark))
-    try:
-        yield _through_parquet(spark, rows, folder.uri, partition_by)
-    finally:
-        folder.discard()
+    with scratch_folder(spark) as folder:
+        yield _through_parquet(spark, rows, folder, partition_by)
 
 
 def _through_parquet(

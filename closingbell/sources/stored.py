@@ -38,6 +38,7 @@ class StoredTable:
         self._root = SharedPath(spark, path)
         self._schema = schema
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
         """Whether any change has taken effect."""
@@ -83,9 +84,8 @@ class StoredTable:
         version = _Version(
             current.number + 1, folders, current.batch_id if batch_id is None else batch_id
         )
-        (self._root / f"versions/{version.number:08d}.json").publish_text(
-            json.dumps(asdict(version))
-        )
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        self._last_seen = version
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> None:
         """Delete the rows that have a key of `stale`, by default of `rows`, and add `rows`.
@@ -116,11 +116,15 @@ class StoredTable:
         }
 
     def _current(self) -> _Version:
-        versions = self._root / "versions"
-        published = [name for name in versions.names() if name.endswith(".json")]
-        if not published:
-            return _Version()
-        return _Version(**json.loads((versions / published[-1]).read_text()))
+        """The newest version. The folder is listed only if somebody else has added to it."""
+        if self._version_file(self._last_seen.number + 1).exists():
+            versions = self._root / "versions"
+            newest = max(name for name in versions.names() if name.endswith(".json"))
+            self._last_seen = _Version(**json.loads((versions / newest).read_text()))
+        return self._last_seen
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._root / f"versions/{number:08d}.json"
 
 
 class BatchedTable:

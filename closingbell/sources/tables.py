@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell import schemas
+from closingbell.sources.arrivals import arriving_files
 
 TABLE_SCHEMAS = {
     "stock_listings": schemas.LISTINGS,
@@ -31,7 +32,7 @@ class Tables:
         """A table as a stream of its files."""
         # A file stream wants a folder or a pattern; the braces make a pattern of a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return arriving_files(self.spark, pattern, TABLE_SCHEMAS[name])
 
     @property
     def listings(self) -> DataFrame:

@@ -8,7 +8,7 @@ from closingbell.operators import cleaning, feed
 from closingbell.schemas import DATE, INT, LONG, TEXT
 from closingbell.sources.feed import identify_lines
 from closingbell.sources.stored import BatchedTable
-from closingbell.streaming.job import StreamJob, cached
+from closingbell.streaming.job import StreamJob
 
 CURATED_QUOTES = schemas.layout(*schemas.QUOTES, raw_date=TEXT)
 MALFORMED_LINES = schemas.layout(*schemas.FEED_LINES, reason=TEXT, n_fields=INT, bad_column=TEXT)
@@ -38,11 +38,10 @@ class QuotePreparation(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         raw_quotes = cleaning.nullify_empty_text(batch)
-        with cached(cleaning.check_quotes(raw_quotes, self._listings)) as checked:
-            valid, rejected = cleaning.split_checked(checked)
-            dated = cleaning.parse_dates(valid.withColumn("raw_date", F.col("date")))
-            self.curated.append(cleaning.add_year(dated), batch_id)
-            self.quarantine.append(rejected, batch_id)
+        valid, rejected = cleaning.validate_prices(raw_quotes, self._listings)
+        dated = cleaning.parse_dates(valid.withColumn("raw_date", F.col("date")))
+        self.curated.append(cleaning.add_year(dated), batch_id)
+        self.quarantine.append(rejected, batch_id)
 
     def result(self) -> DataFrame:
         """Both tables in one, with `outcome` either `curated` or the reason."""
@@ -64,12 +63,15 @@ class FeedIngest(StreamJob):
         self._totals = BatchedTable(spark, self.folder.claim("control_totals"), CONTROL_TOTALS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.parse_lines(identify_lines(batch))) as parsed:
+        parsed = feed.parse_lines(identify_lines(batch)).persist()
+        try:
             listings, quotes = feed.route_records(parsed)
             self.listings.append(listings, batch_id)
             self.quotes.append(quotes, batch_id)
             self.quarantine.append(feed.malformed_records(parsed), batch_id)
             self._totals.append(feed.control_totals(parsed), batch_id)
+        finally:
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         """The control totals of each file, over however many batches its lines came in."""

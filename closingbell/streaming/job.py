@@ -1,15 +1,10 @@
-"""What all streaming jobs share: a checkpoint, a way to start, and sources of arriving files."""
+"""What all streaming jobs share: an output folder, a checkpoint and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from closingbell.sources.delimited import read_options
-from closingbell.sources.feed import LINE_END, name_lines
 from closingbell.sources.folders import OutputFolder
 
 
@@ -53,38 +48,3 @@ class StreamJob(ABC):
         """Process everything that has arrived and return the `result`."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch in memory while it is written to several places."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def arriving_files(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    sep: str | None = None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files that land in a folder: headed text with a separator, Parquet without."""
-    reader = _reader(spark, files_per_batch).schema(schema)
-    if sep is None:
-        return reader.parquet(folder)
-    return reader.options(**read_options(sep, whole_files=True)).csv(folder)
-
-
-def arriving_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the feed files that land in a folder."""
-    return name_lines(_reader(spark, files_per_batch).text(folder, lineSep=LINE_END))
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import industry, yearly
-from closingbell.operators.joins import join_lookup
 from closingbell.operators.listings import filter_classified
 from closingbell.schemas import INDUSTRY_YEAR, STOCK_YEAR
 from closingbell.sources.scratch import stashed
@@ -70,8 +69,9 @@ class LiveIndustryReport(StreamJob):
             self._summary.upsert(changed, STOCK_YEAR)
             stale = changed.select(*INDUSTRY_YEAR).distinct()
             of_years = self._summary.read(self._summary.partitions_of(changed))
-            members = join_lookup(of_years, stale, INDUSTRY_YEAR, "left_semi")
-            self.report.upsert(industry.industry_report_from_summary(members), INDUSTRY_YEAR, stale)
+            industries = industry.industry_report_from_summary(of_years)
+            fresh = industries.join(stale, list(INDUSTRY_YEAR), "left_semi")
+            self.report.upsert(fresh, INDUSTRY_YEAR, stale)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.measures import percent_change
+from closingbell.operators.daily import daily_closes
 from closingbell.operators.joins import join_lookup
 from closingbell.operators.quote_changes import is_usable_update, newest_updates
 from closingbell.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STOCK_DAY, TEXT
@@ -155,7 +156,7 @@ class RevisionAlerts(StreamJob):
         self, spark: SparkSession, output: str, history: DataFrame, percent: float = 5
     ) -> None:
         super().__init__(spark, output)
-        self._closes = history.where(F.col("close") > 0)
+        self._history = history
         self._percent = percent
         self.alerts = BatchedTable(spark, self.folder.claim("alerts"), ALERTS)
 
@@ -171,15 +172,13 @@ class RevisionAlerts(StreamJob):
             ).first()
             since = F.date_from_unix_date(F.lit(first_day).cast("int"))
             raised = self.alerts.read(batch_id).where(F.col("update_id") >= F.lit(lowest_id))
-            alerts = self._judge(updates, self._closes.where(F.col("date") >= since))
+            alerts = self._judge(updates, self._history.where(F.col("date") >= since))
             self.alerts.append(alerts.join(raised, "update_id", "left_anti"), batch_id)
 
-    def _judge(self, updates: DataFrame, closes: DataFrame) -> DataFrame:
-        stored = (
-            join_lookup(closes, updates.select(*STOCK_DAY).distinct(), STOCK_DAY, "left_semi")
-            .groupBy(*STOCK_DAY)
-            .agg(F.min("close").alias("stored_close"))
-        )
+    def _judge(self, updates: DataFrame, history: DataFrame) -> DataFrame:
+        days = updates.select(*STOCK_DAY).distinct()
+        concerned = join_lookup(history, days, STOCK_DAY, "left_semi")
+        stored = daily_closes(concerned).withColumnRenamed("close", "stored_close")
         change = percent_change(F.col("stored_close"), F.col("new_close"))
         moved = F.abs(change) > self._percent
         kind = F.when(F.col("withdrawn"), "withdrawn").when(moved, "revised")

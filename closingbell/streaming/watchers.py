@@ -7,6 +7,7 @@ and returns, or, given an interval in `every`, keeps running.
 from pyspark.sql import SparkSession
 
 from closingbell import schemas
+from closingbell.sources.arrivals import arriving_feed, arriving_files
 from closingbell.sources.delimited import (
     CURATED_SEPARATOR,
     RAW_SEPARATOR,
@@ -15,7 +16,6 @@ from closingbell.sources.delimited import (
 )
 from closingbell.sources.scratch import stash
 from closingbell.streaming.ingest import FeedIngest, QuotePreparation
-from closingbell.streaming.job import arriving_feed, arriving_files
 from closingbell.streaming.reports import LiveIndustryReport, LiveStockReport
 from closingbell.streaming.updates import LatestQuoteBoard, RevisionAlerts, UpdateActivity
 

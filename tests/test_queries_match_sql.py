@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the columns, types and rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from closingbell.queries.names import equivalent_sql, named_queries
@@ -8,6 +10,27 @@ from tests.support import assert_matches_sql
 STATED_IN_SQL = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL.values(), ids=STATED_IN_SQL)
-def test_query_matches_its_sql(spark, tables_dir, query):
-    assert_matches_sql(query(spark, tables_dir), equivalent_sql(query), tables_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables_dir):
+    """The selected comparisons, run a few at a time, as one small query leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, tables_dir), equivalent_sql(query), tables_dir)
+
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    }
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(compare, query)
+            for name, query in STATED_IN_SQL.items()
+            if name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -21,7 +21,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, sep):
     rng = random.Random(1)
 
     def text():
-        return "".join(rng.choices("a \"';,\n\r\t\\#é\ufeff\U0001f600", k=rng.randint(1, 5)))
+        return "".join(rng.choices("a \"';,\n\r\t\0\\#é\ufeff\U0001f600", k=rng.randint(1, 5)))
 
     rows = [
         (text(), rng.random() * 10 ** rng.randint(-30, 30), rng.getrandbits(63), text())

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from closingbell import schemas
 from closingbell.queries import streams
+from closingbell.sources.arrivals import arriving_files
 from closingbell.sources.tables import TABLE_SCHEMAS, Tables
 from closingbell.streaming.ingest import FeedIngest, QuotePreparation
-from closingbell.streaming.job import arriving_files
 from closingbell.streaming.reports import LiveIndustryReport, LiveStockReport
 from closingbell.streaming.updates import LatestQuoteBoard, RevisionAlerts, UpdateActivity
 from tests.support import Stop, arrow_table, assert_matches_sql, frame, listing, quote, update
