@@ -1,4 +1,10 @@
-"""What the adjusted closes of a raw download reveal about splits and payouts."""
+"""Splits and payouts, which the plain reports show as losses.
+
+A raw download gives them away through its adjusted closes. The history has none, so there splits
+are inferred from the closes alone.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +12,14 @@ from pyspark.sql import functions as F
 from closingbell.functions.measures import percent_change
 from closingbell.functions.nulls import all_present
 from closingbell.operators.cleaning import parse_dates
-from closingbell.operators.daily import by_date
+from closingbell.operators.daily import by_date, daily_closes
 from closingbell.schemas import STOCK_DAY, STOCK_YEAR
 
+# New shares per old share in the usual splits. A reverse split has the inverse of one of these.
+COMMON_SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 10.0, 20.0)
+# How far a stock's own move may take a day's jump from the ratio, as a log return.
+_SPLIT_TOLERANCE = 0.08
+
 
 def _priced_quotes(raw_quotes: DataFrame) -> DataFrame:
     priced = raw_quotes.where((F.col("close") > 0) & (F.col("adj_close") > 0))
@@ -58,3 +69,57 @@ def suspected_splits(raw_quotes: DataFrame, least_ratio: float = 1.25) -> DataFr
         )
         .where(F.col("kind").isNotNull())
     )
+
+
+def inferred_splits(quotes: DataFrame) -> DataFrame:
+    """The days on which a close jumps by a common split ratio and stays there.
+
+    A wrong price jumps too, but jumps back. A stock that truly halves overnight cannot be told from
+    a split by its closes, and is reported as one.
+    """
+    return (
+        _with_split_ratios(quotes)
+        .where(F.col("split_ratio").isNotNull())
+        .select(*STOCK_DAY, "split_ratio", "previous_close", "close")
+    )
+
+
+def split_adjusted_growth(quotes: DataFrame) -> DataFrame:
+    """Growth per stock and calendar year, as quoted and with the `inferred_splits` undone."""
+    # A split on the year's first day is already in its first close.
+    within_year = F.year("previous_date") == F.year("date")
+    ratio = F.when(within_year, F.col("split_ratio"))
+    first, last = F.min_by("close", "date"), F.max_by("close", "date")
+    shares = F.coalesce(F.product(ratio), F.lit(1.0))
+    return (
+        _with_split_ratios(quotes)
+        .groupBy("ticker", F.year("date").alias("year"))
+        .agg(
+            F.count(ratio).alias("n_splits"),
+            percent_change(first, last).alias("growth"),
+            percent_change(first, last * shares).alias("adjusted_growth"),
+        )
+    )
+
+
+def _with_split_ratios(quotes: DataFrame) -> DataFrame:
+    def close(days_later: int) -> Column:
+        return F.lead("close", days_later).over(by_date())
+
+    def fits(ratio: float) -> Column:
+        on_the_day = F.abs(F.col("jump") - math.log(ratio)) <= _SPLIT_TOLERANCE
+        return on_the_day & (F.abs(F.col("lasting_jump") - math.log(ratio)) <= 2 * _SPLIT_TOLERANCE)
+
+    ratios = (*COMMON_SPLIT_RATIOS, *(1 / ratio for ratio in COMMON_SPLIT_RATIOS))
+    return (
+        daily_closes(quotes)
+        .withColumns(
+            {
+                "previous_date": F.lag("date").over(by_date()),
+                "previous_close": close(-1),
+                "jump": F.log(close(-1) / F.col("close")),
+                "lasting_jump": F.log(close(-2) / close(1)),
+            }
+        )
+        .withColumn("split_ratio", F.coalesce(*(F.when(fits(ratio), ratio) for ratio in ratios)))
+    )

@@ -152,7 +152,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _compute_once(values, fit=fit)
+        values.withColumn("fit", fit)
         .groupBy("file_name", "n_fields", "position")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select("file_name", "n_fields", "position", inferred_type.alias("inferred_type"), *counts)

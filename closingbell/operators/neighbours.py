@@ -154,8 +154,8 @@ def _cells_within(
             squared = _squared_distances(np.stack(path.values[rows]), centres)
             home = squared.argmin(axis=1)
             # The border to another cell is the plane halfway between the two pivots.
-            apart = np.sqrt(_squared_distances(centres[home], centres))
-            border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-6)
+            apart = np.sqrt(_squared_distances(centres[home], centres).clip(min=1e-12))
+            border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
             border[np.arange(len(rows)), home] = np.inf
             for row, own, borders in zip(rows, home, border):
                 yield row, [own, *np.flatnonzero(borders < radius.values[row])]
@@ -166,7 +166,7 @@ def _as_matrix(paths: pa.ChunkedArray) -> np.ndarray:
 
 
 def _squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    squared = these @ (-2 * those.T)
-    squared += (these**2).sum(axis=1, keepdims=True)
-    squared += (those**2).sum(axis=1)
-    return squared.clip(min=0, out=squared)
+    """|a|^2 - 2ab + |b|^2 for all rows a and b, as a single matrix product."""
+    left = np.column_stack([(these**2).sum(axis=1), these, np.ones(len(these))])
+    right = np.column_stack([np.ones(len(those)), -2 * those, (those**2).sum(axis=1)])
+    return left @ right.T

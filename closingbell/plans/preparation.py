@@ -27,7 +27,7 @@ def validate_download(
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
     valid, rejected = cleaning.validate_prices(
         read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
-        _read_listings(spark, listings_path),
+        read_raw_csv(spark, listings_path, schemas.LISTINGS),
         allow_leap_day,
     )
     return Validated(
@@ -48,7 +48,7 @@ def adjust_quote_files(
 def repair_listing_files(spark: SparkSession, listings_path: str, output: str) -> DataFrame:
     """Write the listings with repaired names to `listings` as semicolon files."""
     folder = OutputFolder(spark, output, [listings_path])
-    repaired = repair_names(_read_listings(spark, listings_path))
+    repaired = repair_names(read_raw_csv(spark, listings_path, schemas.LISTINGS))
     return write_csv(repaired, folder.renew("listings"))
 
 
@@ -59,14 +59,10 @@ def prepare_download(
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
     quotes, listings, rejected = cleaning.prepare_dataset(
         read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
-        _read_listings(spark, listings_path),
+        read_raw_csv(spark, listings_path, schemas.LISTINGS),
     )
     return Prepared(
         write_csv(quotes, folder.renew("quotes")),
         write_csv(listings, folder.renew("listings")),
         write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
     )
-
-
-def _read_listings(spark: SparkSession, path: str) -> DataFrame:
-    return read_raw_csv(spark, path, schemas.LISTINGS)

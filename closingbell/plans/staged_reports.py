@@ -38,7 +38,10 @@ def stock_report_tables(
     resume: bool = False,
     from_step: str | None = None,
 ) -> DataFrame:
-    """Build the `STOCK_STEPS`. The report has the stock-years that have a dated close."""
+    """Build the stock report as stored tables, for the stock-years that have a dated close.
+
+    The steps are listings, quotes, price_ranges, stock_growth and stock_report.
+    """
     tables = Database(spark, database, output, [listings_path, quotes_path])
     pending = _pending_steps(tables, STOCK_STEPS, resume, from_step)
     _load_inputs(tables, pending, listings_path, quotes_path)
@@ -68,7 +71,11 @@ def industry_report_tables(
     resume: bool = False,
     from_step: str | None = None,
 ) -> DataFrame:
-    """Build the `INDUSTRY_STEPS`. The report names every tied leader."""
+    """Build the industry report as stored tables, naming every tied leader.
+
+    The steps are listings, quotes, stock_summary, industry_growth, growth_leaders, volume_leaders
+    and industry_report.
+    """
     tables = Database(spark, database, output, [listings_path, quotes_path])
     pending = _pending_steps(tables, INDUSTRY_STEPS, resume, from_step)
     _load_inputs(tables, pending, listings_path, quotes_path)

@@ -249,3 +249,45 @@ SELECT ticker, day AS date, CASE WHEN split_ratio > 1 THEN 'split' ELSE 'reverse
        split_ratio, previous_date, previous_close, close
 FROM ratios
 WHERE split_ratio >= 1.25 OR split_ratio <= 0.8"""
+
+
+def inferred_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share splits in the history, inferred from lasting jumps of the close."""
+    return adjustments.inferred_splits(Tables(spark, tables_dir).quotes)
+
+
+INFERRED_SPLITS_SQL = f"""
+WITH {sql.DAILY_CLOSES},
+ratios AS (
+    SELECT unnest([r, 1 / r]) AS split_ratio FROM unnest([1.5, 2, 3, 4, 5, 10, 20]::DOUBLE[]) t(r)),
+jumps AS (
+    SELECT *, lag(close) OVER stock AS previous_close,
+           lag(close, 2) OVER stock / lead(close) OVER stock AS lasting
+    FROM daily_closes
+    WINDOW stock AS (PARTITION BY ticker ORDER BY date))
+SELECT ticker, date, split_ratio, previous_close, close
+FROM jumps JOIN ratios
+  ON abs(ln(previous_close / close / split_ratio)) <= 0.08
+ AND abs(ln(lasting / split_ratio)) <= 0.16"""
+
+
+def split_adjusted_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's yearly growth in the history, as quoted and with inferred splits undone."""
+    return adjustments.split_adjusted_growth(Tables(spark, tables_dir).quotes)
+
+
+SPLIT_ADJUSTED_GROWTH_SQL = f"""
+WITH {sql.DAILY_CLOSES},
+years AS (
+    SELECT ticker, year(date)::INT AS year, min(date) AS first_date, max(date) AS last_date,
+           arg_min(close, date) AS first_close, arg_max(close, date) AS last_close
+    FROM daily_closes
+    GROUP BY 1, 2)
+SELECT y.ticker, year, count(split_ratio) AS n_splits,
+       100 * (last_close - first_close) / first_close AS growth,
+       100 * (last_close * coalesce(product(split_ratio), 1) - first_close) / first_close
+           AS adjusted_growth
+FROM years y
+LEFT JOIN ({INFERRED_SPLITS_SQL}) s
+       ON s.ticker = y.ticker AND s.date > first_date AND s.date <= last_date
+GROUP BY y.ticker, year, first_close, last_close"""

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_OWNER_MARK = "_closingbell"
+_CLAIMS = "_claimed"
 _SUPERSEDED = "_superseded"
 _PLAIN_NAME = re.compile(r"\w[\w.+-]*")
 
@@ -111,8 +111,8 @@ class OutputFolder:
     def claim(self, name: str) -> str:
         """The path for the result `name`, once it is certain that writing there harms nothing.
 
-        A subfolder is refused if it overlaps an input, or if it exists without the mark that is
-        left beside it on the first claim, because then it holds somebody else's data.
+        A subfolder is refused if it overlaps an input, or if it exists without the mark that the
+        first claim leaves in `_claimed`, because then it holds somebody else's data.
         """
         if not _PLAIN_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot name a subfolder")
@@ -120,7 +120,7 @@ class OutputFolder:
         for source in self._inputs:
             if target.holds(source) or source.holds(target):
                 raise ValueError(f"output {target.uri} overlaps input {source.uri}")
-        mark = self._folder / f"{_OWNER_MARK}.{name}"
+        mark = self._folder / f"{_CLAIMS}/{name}"
         if not mark.exists():
             if target.exists():
                 raise FileExistsError(f"{target.uri} exists and was not written by this library")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.models import forecasts, sectors, suspects
-from closingbell.operators import sketches
+from closingbell.operators import adjustments, cleaning, sketches
 from closingbell.queries import estimates
 from closingbell.queries import shared_sql as sql
 from closingbell.sources.tables import Tables
@@ -180,6 +180,26 @@ def test_sector_factors_are_the_leading_eigenvectors(spark, tables_dir):
     assert_same_rows(estimates.sector_return_factors(spark, tables_dir), expected)
 
 
+def test_inferred_splits_are_those_that_adjusted_closes_confirm(spark, sample_tables):
+    raw_quotes = Tables(spark, sample_tables).raw_quotes
+    suspected = adjustments.suspected_splits(raw_quotes).collect()
+    confirmed = {row[:2]: row.split_ratio for row in suspected}
+
+    inferred = adjustments.inferred_splits(cleaning.curate(raw_quotes)).collect()
+
+    hits = [row.split_ratio == pytest.approx(confirmed.get(row[:2], 0), 0.02) for row in inferred]
+    assert sum(hits) >= 0.8 * len(inferred) and sum(hits) >= 0.7 * len(confirmed)
+
+
+def test_a_split_is_undone_but_a_wrong_price_is_no_split(spark):
+    closes = [100.0, 100.0, 50.0, 50.0, 500.0, 50.0, 51.0, 17.0, 17.0]
+    quotes = [quote("A", day, close) for day, close in zip(weekdays("2019-12-30", 9), closes)]
+
+    growth = adjustments.split_adjusted_growth(frame(spark, quotes, schemas.QUOTES))
+
+    assert_same_rows(growth, [("A", 2019, 0, 0.0, 0.0), ("A", 2020, 1, -66.0, 2.0)])
+
+
 def test_every_quote_is_scored_once(spark, dirty_tables):
     scored = estimates.score_suspect_quotes(spark, dirty_tables).collect()
 
