@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closingbell import schemas
+from closingbell.concurrency import together
 from closingbell.operators import cleaning
 from closingbell.operators.cleaning import Prepared, Validated
 from closingbell.operators.listings import repair_names
@@ -30,10 +31,12 @@ def validate_download(
         read_raw_csv(spark, listings_path, schemas.LISTINGS),
         allow_leap_day,
     )
-    return Validated(
-        write_csv(valid, folder.renew("reduced"), RAW_SEPARATOR),
-        write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
+    written = together(
+        spark,
+        lambda: write_csv(valid, folder.renew("reduced"), RAW_SEPARATOR),
+        lambda: write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
     )
+    return Validated(*written)
 
 
 def adjust_quote_files(
@@ -61,8 +64,10 @@ def prepare_download(
         read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
         read_raw_csv(spark, listings_path, schemas.LISTINGS),
     )
-    return Prepared(
-        write_csv(quotes, folder.renew("quotes")),
-        write_csv(listings, folder.renew("listings")),
-        write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
+    written = together(
+        spark,
+        lambda: write_csv(quotes, folder.renew("quotes")),
+        lambda: write_csv(listings, folder.renew("listings")),
+        lambda: write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
     )
+    return Prepared(*written)

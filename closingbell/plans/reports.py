@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell import schemas
+from closingbell.concurrency import together
 from closingbell.operators import industry, layouts, yearly
 from closingbell.operators.industry import Ties
 from closingbell.operators.layouts import Layout
@@ -78,10 +79,12 @@ def reports_from_download(
         stocks = yearly.stock_report_from_years(years, listings)
         summary = industry.summary_from_years(years, listings)
         industries = industry.industry_report_from_summary(summary)
-        return Reports(
-            write_report(stocks, folder, "stock_report", layouts.STOCK_TABLE),
-            write_report(industries, folder, "industry_report", layouts.INDUSTRY_TABLE),
+        written = together(
+            spark,
+            lambda: write_report(stocks, folder, "stock_report", layouts.STOCK_TABLE),
+            lambda: write_report(industries, folder, "industry_report", layouts.INDUSTRY_TABLE),
         )
+    return Reports(*written)
 
 
 def _read_curated(

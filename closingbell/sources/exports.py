@@ -6,9 +6,11 @@ folder that is removed when the block ends.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from closingbell.concurrency import together
 from closingbell.sources.delimited import RAW_SEPARATOR, write_csv
 from closingbell.sources.feed import LINE_END
 from closingbell.sources.scratch import scratch_folder
@@ -34,10 +36,11 @@ def feed_files(lines: DataFrame) -> AbstractContextManager[list[str]]:
 def _exported(
     tables: Sequence[DataFrame], write: Callable[[DataFrame, str], object]
 ) -> Iterator[list[str]]:
-    with scratch_folder(tables[0].sparkSession) as folder:
+    spark = tables[0].sparkSession
+    with scratch_folder(spark) as folder:
         paths = [f"{folder}/table_{number}" for number in range(len(tables))]
-        for rows, path in zip(tables, paths):
-            write(_on_all_cores(rows), path)
+        writes = (partial(write, _on_all_cores(rows), path) for rows, path in zip(tables, paths))
+        together(spark, *writes)
         yield paths
 
 

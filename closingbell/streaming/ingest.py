@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.concurrency import together
 from closingbell.operators import cleaning, feed
 from closingbell.schemas import DATE, INT, LONG, TEXT
 from closingbell.sources.feed import identify_lines
@@ -64,12 +65,15 @@ class FeedIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_lines(identify_lines(batch)).persist()
+        listings, quotes = feed.route_records(parsed)
         try:
-            listings, quotes = feed.route_records(parsed)
-            self.listings.append(listings, batch_id)
-            self.quotes.append(quotes, batch_id)
-            self.quarantine.append(feed.malformed_records(parsed), batch_id)
-            self._totals.append(feed.control_totals(parsed), batch_id)
+            together(
+                self.spark,
+                lambda: self.quotes.append(quotes, batch_id),
+                lambda: self.listings.append(listings, batch_id),
+                lambda: self.quarantine.append(feed.malformed_records(parsed), batch_id),
+                lambda: self._totals.append(feed.control_totals(parsed), batch_id),
+            )
         finally:
             parsed.unpersist()
 

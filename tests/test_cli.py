@@ -14,6 +14,8 @@ from tests.support import arrow_table, assert_same_rows, day, listing, update, w
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+DOWNLOAD = ",".join(schemas.RAW_QUOTES.names) + "\nQ,4,4,4,4,4,100,2024-1-2\n"
+
 
 def run(command: str, **options) -> None:
     cli.main([command, *(f"--{name}={value}" for name, value in options.items())])
@@ -50,7 +52,7 @@ def test_a_named_query_to_parquet(spark, dirty_tables, tmp_path):
 def test_the_daily_routine_on_a_store(spark, tmp_path):
     listings, quotes = example.write_files(tmp_path)
     store, download = tmp_path / "store", tmp_path / "download.csv"
-    download.write_text(",".join(schemas.RAW_QUOTES.names) + "\nQ,4,4,4,4,4,100,2024-1-2\n")
+    download.write_text(DOWNLOAD)
     message = update(1, "Q", "2024-01-03", 5.0)
     renaming = (1, day("2024-01-01"), *listing("Q", "Quoted"))
     pq.write_table(arrow_table([message], schemas.QUOTE_UPDATES), tmp_path / "messages.parquet")
@@ -67,6 +69,8 @@ def test_the_daily_routine_on_a_store(spark, tmp_path):
         StoredStockReport(spark, str(store)).table.read().drop("refreshed"),
         [*example.STOCK_REPORT, ("Q", "Quoted", 2024, 25.0, 4.0, 5.0, 100.0)],
     )
+    run("compact", store=store, output=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/daily_quotes/year=2024").count() == 2
 
 
 def test_watching_text_files_arrive(spark, tmp_path):
@@ -82,3 +86,42 @@ def test_watching_text_files_arrive(spark, tmp_path):
     assert_same_rows(report.read(), example.STOCK_REPORT)
     totals = FeedIngest(spark, f"{tmp_path}/feed").result()
     assert totals.select("file_name", "n_headers", "n_quotes").collect() == [("quotes.csv", 1, 17)]
+
+
+def test_splitting_a_feed(spark, tmp_path):
+    cli.main(["split-feed", "--feed", *example.write_files(tmp_path), f"--output={tmp_path}"])
+
+    kinds = spark.read.parquet(f"{tmp_path}/records").groupBy("kind").count()
+    assert dict(kinds.collect()) == {"listing": 9, "quote": 17}
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("watch-latest-quotes", "board"),
+        ("watch-update-activity", "activity"),
+        ("watch-revisions", "alerts"),
+    ],
+)
+def test_watching_update_messages_arrive(tmp_path, command, table):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    message = update(1, "A", "2020-01-02", 20.0)
+    pq.write_table(arrow_table([message], schemas.QUOTE_UPDATES), inbox / "1.parquet")
+    history = {"quotes": example.write_files(tmp_path)[1]} if table == "alerts" else {}
+
+    run(command, inbox=inbox, output=tmp_path, **history)
+
+    assert sum(len(pq.read_table(file)) for file in (tmp_path / table).rglob("*.parquet")) == 1
+
+
+def test_watching_raw_quotes_arrive(spark, tmp_path):
+    inbox, listings = tmp_path / "inbox", tmp_path / "listings.csv"
+    inbox.mkdir()
+    listings.write_text(",".join(schemas.LISTINGS.names) + "\nQ,X,Quoted,TECH,CHIPS\n")
+    (inbox / "1.csv").write_text(DOWNLOAD)
+
+    run("watch-raw-quotes", listings=listings, inbox=inbox, output=tmp_path)
+
+    curated = spark.read.parquet(f"{tmp_path}/curated")
+    assert curated.select("ticker", "date").collect() == [("Q", day("2024-01-02"))]
