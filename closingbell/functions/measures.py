@@ -15,21 +15,20 @@ def percent_change(before: Column, after: Column) -> Column:
     return F.try_divide(100 * (after - before), before)
 
 
-def first_price(price: str) -> Column:
+def first_price(price: str, date: str = "date") -> Column:
     """Aggregate: the lowest price on the earliest date that has one."""
-    return F.min(_dated(F.col(price)))["price"]
+    return F.min(_dated(F.col(price), F.col(date)))["price"]
 
 
-def last_price(price: str) -> Column:
+def last_price(price: str, date: str = "date") -> Column:
     """Aggregate: the lowest price on the latest date that has one.
 
     The lowest wins at both ends, so that a period of one day shows no change.
     """
-    return -F.max(_dated(-F.col(price)))["price"]
+    return -F.max(_dated(-F.col(price), F.col(date)))["price"]
 
 
-def _dated(price: Column) -> Column:
-    date = F.col("date")
+def _dated(price: Column, date: Column) -> Column:
     return F.when(date.isNotNull() & price.isNotNull(), F.struct(date, price.alias("price")))
 
 

@@ -21,19 +21,45 @@ def stock_years(quotes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     year is the one stored with the quote, and growth runs from that year's own first close.
     `per` names columns that tell several histories in one frame apart.
     """
+    close_date = F.when(F.col("close").isNotNull(), F.col("date"))
     return (
         quotes.where(all_present(*STOCK_YEAR))
-        .groupBy(*per, *STOCK_YEAR)
+        .groupBy(*STOCK_YEAR, *per)
         .agg(
             first_price("close").alias("first_close"),
             last_price("close").alias("last_close"),
-            F.max(F.when(F.col("close").isNotNull(), F.col("date"))).alias("last_close_date"),
+            F.min(close_date).alias("first_close_date"),
+            F.max(close_date).alias("last_close_date"),
             F.min("low").alias("min_price"),
             F.max("high").alias("max_price"),
             F.sum("volume").alias("volume"),
-            F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume"),
+            F.count("volume").alias("n_volumes"),
         )
-        .withColumn("growth", percent_change(F.col("first_close"), F.col("last_close")))
+        .transform(_with_ratios)
+    )
+
+
+def merge_stock_years(parts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The `stock_years` of a history from those of its disjoint parts."""
+    return (
+        parts.groupBy(*STOCK_YEAR, *per)
+        .agg(
+            first_price("first_close", "first_close_date").alias("first_close"),
+            last_price("last_close", "last_close_date").alias("last_close"),
+            *(F.min(name).alias(name) for name in ("first_close_date", "min_price")),
+            *(F.max(name).alias(name) for name in ("last_close_date", "max_price")),
+            *(F.sum(name).alias(name) for name in ("volume", "n_volumes")),
+        )
+        .transform(_with_ratios)
+    )
+
+
+def _with_ratios(years: DataFrame) -> DataFrame:
+    return years.withColumns(
+        {
+            "growth": percent_change(F.col("first_close"), F.col("last_close")),
+            "avg_volume": F.try_divide("volume", "n_volumes"),
+        }
     )
 
 
