@@ -4,20 +4,29 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.plans import feed_reports, preparation, replicas, reports, staged_reports, store
 from closingbell.queries.names import named_queries
 from closingbell.session import build_session
 from closingbell.sources.folders import OutputFolder
+from closingbell.sources.stored import read_stored
 from closingbell.streaming import watchers
 
 
 def run_query(spark: SparkSession, name: str, tables_dir: str, output: str | None = None) -> None:
     """Run a named query on a folder of Parquet tables; write its result as Parquet or show it."""
-    result = named_queries()[name](spark, tables_dir)
+    _deliver(named_queries()[name](spark, tables_dir), name, tables_dir, output)
+
+
+def read_table(spark: SparkSession, table_path: str, output: str | None = None) -> None:
+    """Show a versioned table, such as a live report, or write it as plain Parquet to `snapshot`."""
+    _deliver(read_stored(spark, table_path), "snapshot", table_path, output)
+
+
+def _deliver(result: DataFrame, name: str, source: str, output: str | None) -> None:
     if output:
-        result.write.parquet(OutputFolder(spark, output, [tables_dir]).renew(name))
+        result.write.parquet(OutputFolder(result.sparkSession, output, [source]).renew(name))
     else:
         result.show()
 
@@ -51,6 +60,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "watch-latest-quotes": watchers.watch_latest_quotes,
     "watch-update-activity": watchers.watch_update_activity,
     "watch-revisions": watchers.watch_revisions,
+    "read-table": read_table,
     "query": run_query,
 }
 
@@ -63,6 +73,7 @@ _OPTIONS = {
     "updates_path": ("--updates", {"help": "Parquet file or folder of updates"}),
     "inbox": ("--inbox", {"help": "folder in which files arrive"}),
     "tables_dir": ("--tables", {"help": "folder of Parquet tables"}),
+    "table_path": ("--table", {"help": "folder of a versioned table"}),
     "name": ("--name", {"choices": list(named_queries()), "metavar": "QUERY"}),
     "store": ("--store", {"help": "folder of the stored history, listings and report"}),
     "output": ("--output", {"help": "folder for the results"}),

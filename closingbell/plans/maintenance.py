@@ -1,6 +1,6 @@
 """Keep a stored quote history, its listings and its stock report up to date.
 
-Every change is a `StoredTable` change: a stop loses nothing, and running it again completes it.
+The three are `StoredTable`s: a stop in mid-change loses nothing, and a rerun completes the change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,14 +130,15 @@ def compact_history(quotes: DataFrame, output: str, year: int | None = None) ->
     spark = quotes.sparkSession
     folder = OutputFolder(spark, output)
     path = folder.claim("daily_quotes")
-    days = compact_quotes(quotes)
     if year is None:
+        days = compact_quotes(quotes)
         unplaced = quotes.where(~all_present(*schemas.STOCK_DAY))
         unplaced.write.parquet(folder.renew("quarantine"))
         days.write.partitionBy("year").parquet(folder.renew("daily_quotes"))
     else:
-        of_year = days.where(F.col("year") == year).drop("year")
-        of_year.write.parquet(SharedPath(spark, path).vacate(f"year={year:d}"))
+        in_year = F.col("date").between(f"{year:04d}-01-01", f"{year:04d}-12-31")
+        days = compact_quotes(quotes.where(in_year))
+        days.drop("year").write.parquet(SharedPath(spark, path).vacate(f"year={year:d}"))
     return spark.read.schema(days.schema).parquet(path).select(*days.columns)
 
 

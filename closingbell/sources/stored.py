@@ -20,6 +20,15 @@ class _Version:
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
+    schema: dict | None = None
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of any `StoredTable`."""
+    schema = _newest_version(SharedPath(spark, path)).schema
+    if schema is None:
+        raise FileNotFoundError(f"{path} holds no stored table")
+    return StoredTable(spark, path, StructType.fromJson(schema)).read()
 
 
 class StoredTable:
@@ -81,9 +90,8 @@ class StoredTable:
             if strays := folders.keys() - set(partitions):
                 raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
             folders |= {name: at for name, at in current.folders.items() if name not in partitions}
-        version = _Version(
-            current.number + 1, folders, current.batch_id if batch_id is None else batch_id
-        )
+        last_batch = current.batch_id if batch_id is None else batch_id
+        version = _Version(current.number + 1, folders, last_batch, self._schema.jsonValue())
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         self._last_seen = version
 
@@ -116,11 +124,10 @@ class StoredTable:
         }
 
     def _current(self) -> _Version:
-        """The newest version. The folder is listed only if somebody else has added to it."""
-        if self._version_file(self._last_seen.number + 1).exists():
-            versions = self._root / "versions"
-            newest = max(name for name in versions.names() if name.endswith(".json"))
-            self._last_seen = _Version(**json.loads((versions / newest).read_text()))
+        """The newest version. The folder is listed again only if somebody else has added to it."""
+        seen = self._last_seen.number
+        if seen == 0 or self._version_file(seen + 1).exists():
+            self._last_seen = _newest_version(self._root)
         return self._last_seen
 
     def _version_file(self, number: int) -> SharedPath:
@@ -151,5 +158,13 @@ class BatchedTable:
         return rows.select(*self._schema.names)
 
 
+def _newest_version(table: SharedPath) -> _Version:
+    versions = table / "versions"
+    published = [name for name in versions.names() if name.endswith(".json")]
+    if not published:
+        return _Version()
+    return _Version(**json.loads((versions / published[-1]).read_text()))
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

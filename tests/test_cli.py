@@ -7,7 +7,6 @@ import pytest
 
 from closingbell import cli, schemas
 from closingbell.plans.maintenance import StoredStockReport
-from closingbell.sources.stored import StoredTable
 from closingbell.streaming.ingest import FeedIngest
 from tests import worked_example as example
 from tests.support import arrow_table, assert_same_rows, day, listing, update, written_lines
@@ -82,8 +81,8 @@ def test_watching_text_files_arrive(spark, tmp_path):
     run("watch-stock-report", listings=listings, inbox=inbox, output=tmp_path / "live")
     run("watch-feed", inbox=inbox, output=tmp_path / "feed")
 
-    report = StoredTable(spark, f"{tmp_path}/live/stock_report", schemas.STOCK_REPORT)
-    assert_same_rows(report.read(), example.STOCK_REPORT)
+    run("read-table", table=tmp_path / "live" / "stock_report", output=tmp_path)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot"), example.STOCK_REPORT)
     totals = FeedIngest(spark, f"{tmp_path}/feed").result()
     assert totals.select("file_name", "n_headers", "n_quotes").collect() == [("quotes.csv", 1, 17)]
 

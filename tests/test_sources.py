@@ -21,6 +21,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, sep):
     rng = random.Random(1)
 
     def text():
+        # Made-up text of the characters that delimited files find hardest.
         return "".join(rng.choices("a \"';,\n\r\t\0\\#é\ufeff\U0001f600", k=rng.randint(1, 5)))
 
     rows = [
@@ -142,6 +143,16 @@ class TestStoredTable:
         unused = [Path(urlparse(folder).path).name for folder in table.unused_folders()]
         assert unused == ["part=2021", "part=2022"]
 
+    def test_a_new_reader_needs_only_the_newest_version(self, spark, table, tmp_path):
+        table.replace(frame(spark, self.ROWS[:1], self.LAYOUT))
+        min((tmp_path / "versions").glob("*.json")).unlink()
+
+        reader = StoredTable(spark, str(tmp_path), StructType.fromDDL(self.LAYOUT))
+
+        assert_same_rows(reader.read(), self.ROWS[:1])
+        table.replace(frame(spark, self.ROWS[1:], self.LAYOUT))
+        assert_same_rows(reader.read(), self.ROWS[1:])
+
     def test_a_stopped_change_leaves_the_table_as_it_was(self, table):
         with stopping(SharedPath, "publish_text"), pytest.raises(Stop):
             table.replace(table.read().withColumn("close", F.lit(0.0)))
