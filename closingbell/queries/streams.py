@@ -47,7 +47,7 @@ def stream_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly stock report, kept current while the quotes arrive."""
     tables = Tables(spark, tables_dir)
     job = LiveStockReport(spark, scratch_path(spark), tables.listings)
-    return job.catch_up(tables.stream("stock_quotes"))
+    return job.catch_up(tables.stream("stock_quotes"), spark.sparkContext.defaultParallelism)
 
 
 STREAM_STOCK_REPORT_SQL = f"WITH {sql.STORED_INPUTS}, {sql.STOCK_REPORT} FROM stock_report"
@@ -57,7 +57,7 @@ def stream_industry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly industry report, kept current while the quotes arrive."""
     tables = Tables(spark, tables_dir)
     job = LiveIndustryReport(spark, scratch_path(spark), tables.listings)
-    return job.catch_up(tables.stream("stock_quotes"))
+    return job.catch_up(tables.stream("stock_quotes"), spark.sparkContext.defaultParallelism)
 
 
 STREAM_INDUSTRY_REPORT_SQL = f"WITH {sql.STORED_INPUTS}, {sql.INDUSTRY_REPORT} FROM industry_report"

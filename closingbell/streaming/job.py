@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closingbell.sources.folders import OutputFolder
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one output folder.
@@ -32,19 +34,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of the rows so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as "1 minute", or until the input is used up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at an interval such as "1 minute", or until the input is used up.
+
+        `partitions` replaces the session's number of shuffle partitions for this stream. On the
+        first start it fixes the number of state stores, each of which writes files in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.aggregate(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", self.folder.claim("checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        if partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the `result`."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()

@@ -83,6 +83,17 @@ def test_a_late_quote_unseats_a_leader(spark, inbox):
     assert leader_after(quote("A", "2020-01-02", 40.0)) == ("B", 50.0)
 
 
+def test_a_stream_has_its_own_number_of_state_stores(spark, dirty_tables, tmp_path):
+    tables = Tables(spark, dirty_tables)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+
+    job = LiveStockReport(spark, str(tmp_path), tables.listings)
+    job.catch_up(tables.stream("stock_quotes"), partitions=3)
+
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_withdrawal_brings_back_the_day_before_and_at_last_clears_the_board(spark, inbox):
     job = LatestQuoteBoard(spark, f"{inbox.parent}/out")
 
