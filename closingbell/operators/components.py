@@ -1,4 +1,4 @@
-"""Groups of tickers that are joined by chains of links: connected components.
+"""Groups of nodes, such as tickers, that are joined by chains of links: connected components.
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which shorten long chains in few passes. Before each pass every task
@@ -15,22 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.joins import join_lookup
-from closingbell.sources.scratch import stash
+from closingbell.sources.scratch import Relay
 
 # A task collapses this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
-def group_linked_tickers(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `root` to each ticker: the smallest one that it reaches over the two-column links."""
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` of the two-column links with its `root`, the smallest node that it reaches.
+
+    The roots themselves have no row.
+    """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    edges = _collapse(edges)
+    passes = Relay()
+    edges = passes.stash(_collapse(edges))
     while not _is_settled(edges):
-        edges = _collapse(_small_star(stash(_large_star(edges))))
-    roots = edges.distinct().toDF("ticker", "root")
+        edges = passes.stash(_collapse(_small_star(passes.stash(_large_star(edges)))))
+    return edges.distinct().toDF("node", "root")
+
+
+def group_linked_tickers(tickers: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `root` to each ticker: the smallest one that it reaches over the two-column links."""
+    roots = connected_components(links).toDF("ticker", "root")
     return tickers.join(roots, "ticker", "left").withColumn("root", F.coalesce("root", "ticker"))
 
 
@@ -67,7 +76,7 @@ def _is_settled(edges: DataFrame) -> bool:
 def _collapse(edges: DataFrame) -> DataFrame:
     # Rebalancing brings the links of a parent together, but splits those of a hot one.
     balanced = edges.hint("rebalance", "parent")
-    return stash(balanced.mapInArrow(_collapse_batches, "node string, parent string"))
+    return balanced.mapInArrow(_collapse_batches, edges.schema.toNullable())
 
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,38 @@ def stashed(
         yield _through_parquet(spark, rows, folder, partition_by)
 
 
+class Relay:
+    """Stashes the successive states of an iteration and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._held: ScratchFolder | None = None
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Like `stash`. The frame that the previous call returned can no longer be read."""
+        spark = rows.sparkSession
+        folder = ScratchFolder(spark, shared_folder(spark))
+        stored = _through_parquet(spark, rows, folder.uri)
+        if self._held:
+            self._held.discard()
+        self._held = folder
+        return stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they wait for a garbage collection, and a job that stashes step after step needs disk
+    for the shuffles of all its steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _through_parquet(
     spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
