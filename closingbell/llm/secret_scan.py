@@ -64,10 +64,11 @@ def trigram_index(documents: DataFrame, trigrams: Collection[str] | None = None)
     scan reads only the postings that its rules ask for.
     """
     shape = r"[\x00-\x7F]{3}" if trigrams is None else _shape_of(trigrams)
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?=({shape}))"), 1))
-    found = F.array_distinct(F.transform(found, F.lower))
-    if trigrams is not None:
-        found = F.filter(found, lambda trigram: trigram.isin(sorted(trigrams)))
+    found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?=({shape}))"), 1)
+    if trigrams is None:
+        found = F.array_distinct(found)
+    else:
+        found = F.array_intersect(found, F.lit(sorted(trigrams)))
     texts = documents.select(F.xxhash64("text").alias("text_key"), found.alias("found"))
     # Unlike `explode`, the outer form makes Spark infer no filter that would search a second time.
     return texts.select(F.explode_outer("found").alias("trigram"), "text_key").dropna()
@@ -108,10 +109,9 @@ def find_secrets(
 
 
 def _shape_of(trigrams: Collection[str]) -> str:
-    """Three classes that all the trigrams fit in either case: far faster than alternatives."""
-    places = ("".join(characters) for characters in zip(*trigrams))
-    members = (sorted(set(place + place.upper())) for place in places)
-    return "".join("[" + "".join(rf"\x{ord(each):02x}" for each in own) + "]" for own in members)
+    """Three character classes that all the trigrams fit: far faster to find than alternatives."""
+    places = (sorted(set(characters)) for characters in zip(*trigrams))
+    return "".join("[" + "".join(rf"\x{ord(each):02x}" for each in place) + "]" for place in places)
 
 
 def _candidates(postings: DataFrame, queries: dict[int, Query]) -> DataFrame:
