@@ -1,8 +1,12 @@
 """Small helpers for frames whose columns and size are not known in advance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 _UNIT_BITS = 53
 
 
@@ -23,6 +27,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a step makes of the documents, in the documents' own columns.
+
+    Columns beyond the usual ones travel under spare names, so no result of the step replaces them.
+    """
+    spares = spare_names(documents, *(f"extra{at}" for at in range(len(documents.columns))))
+    names = [own if own in DOCUMENT_COLUMNS else spare for own, spare in zip(documents.columns, spares)]
+    return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,13 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import decontamination, mixing, secret_scan, sharding
+from closingbell.llm import (
+    decontamination,
+    jaccard,
+    language,
+    mixing,
+    pii,
+    quality,
+    search,
+    secret_scan,
+    sharding,
+    toxicity,
+)
+from closingbell.llm.pii_patterns import PATTERN_KINDS
+from closingbell.llm.pii_surrogates import surrogate_examples
 from closingbell.llm.tables import Corpus
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def minimax_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +44,13 @@ def minimax_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles at a similarity of 0.9."""
+    documents = Corpus(spark, sf_dir).documents
+    groups = jaccard.jaccard_groups(documents, shingle_words=3, similarity=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets in each document, with counts and a digest of the three general kinds."""
     found = secret_scan.find_secrets(Corpus(spark, sf_dir).documents)
@@ -37,6 +59,12 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(general, F.col("secrets"), kinds))
 
 
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each web page, with a text model learned from all documents."""
+    corpus = Corpus(spark, sf_dir)
+    return language.identify_languages(corpus.pages, language.fit_languages(corpus.documents))
+
+
 def planned_mix(documents: DataFrame) -> DataFrame:
     """The mix of the sources at the standard weights, budget and limit on repeats."""
     weights = mixing.cycled_weights(documents, SOURCE_WEIGHTS)
@@ -51,6 +79,37 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels that are not held out."""
+    corpus = Corpus(spark, sf_dir)
+    model = toxicity.fit_toxicity(corpus.documents, corpus.labels.where(~_is_held_out()))
+    return _score_report(toxicity.score_toxicity(corpus.documents, model), MIN_TOXICITY)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth id, the five highest inner products, in steps of 1/256 a component."""
+
+    def quantised(component: Column) -> Column:
+        scaled = 256 * component.cast("double")
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    vector = F.transform("embedding", quantised)
+    vectors = Corpus(spark, sf_dir).embeddings.select("vec_id", vector.alias("vector"))
+    return search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def scored_for_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with their `score`, trusting the good labels that are not held out."""
+    trusted = labels.where((F.col("quality") == 1) & ~_is_held_out())
+    return quality.score_quality(documents, quality.fit_quality(documents, trusted))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned from good examples and the unlabelled corpus."""
+    corpus = Corpus(spark, sf_dir)
+    return _score_report(scored_for_quality(corpus.documents, corpus.labels), MIN_QUALITY)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats ten-word windows of the benchmark, and of which items."""
     corpus = Corpus(spark, sf_dir)
@@ -64,6 +123,24 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of what the patterns found."""
+    documents = Corpus(spark, sf_dir).documents
+    found = pii.find_pii(documents, pii.fit_pii(surrogate_examples(documents)))
+    by_pattern = F.filter("pii", lambda span: span["by_pattern"])
+    return found.select("doc_id", *_span_report(by_pattern, F.col("pii"), PATTERN_KINDS))
+
+
+def _is_held_out() -> Column:
+    """Marks the fixed fifth of the ids whose labels no model sees, so that they can measure it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def _score_report(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def _span_report(base: Column, everything: Column, kinds: Sequence[str]) -> list[Column]:
     """Counts by kind and a digest of the `base` spans, then all spans as text."""
 

@@ -53,7 +53,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key, place, lane, offset = spare_names(documents, "key", "place", "lane", "offset")
+    working = spare_names(documents, "key", "place", "shard", "lane", "offset")
+    key, place, shard, lane, offset = working
     size = F.octet_length("text") + 1 if size is None else size
     text_hash = F.xxhash64(F.lit(seed), F.isnull("text"), "text")
     # A lane is a range of places within a shard, small enough for one task to number.
@@ -71,14 +72,14 @@ def assign_shards(
     outline = keyed.select(F.col(key).alias("key"), F.col(lane).alias("lane"), "size")
     with stashed(documents.sparkSession, outline) as outline:
         first_keys = _minimax_cuts(outline, shards)
-        offsets = stash(_lane_offsets(outline, first_keys).toDF("shard", lane, offset))
-    in_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy(place, "doc_id"))
+        offsets = stash(_lane_offsets(outline, first_keys).toDF(shard, lane, offset))
+    in_lane = F.row_number().over(Window.partitionBy(shard, lane).orderBy(place, "doc_id"))
     return (
-        keyed.withColumn("shard", _shard_of(F.col(key), first_keys))
+        keyed.withColumn(shard, _shard_of(F.col(key), first_keys))
         # One row for each lane, whose number follows from the shards and shuffle partitions.
-        .join(F.broadcast(offsets), ["shard", lane])
-        .withColumn("slot", F.col(offset) + in_lane - 1)
-        .drop(key, place, lane, offset)
+        .join(F.broadcast(offsets), [shard, lane])
+        .withColumns({"shard": F.col(shard), "slot": F.col(offset) + in_lane - 1})
+        .drop(*working)
     )
 
 
