@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.frames import bounded_sample
 from closingbell.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from closingbell.llm.skip_chain import FEATURE_BITS, Field, Graph, fit_field
+from closingbell.llm.skip_chain import Field, Graph, fit_field
 from closingbell.llm.words import byte_class, hash_strings, over_texts, scramble, split_words
 
 KINDS = (*PATTERN_KINDS, "person", "address")
@@ -55,20 +55,22 @@ def fit_pii(
     return fit_field(tokens.graph(), labels[tokens.nodes], len(KINDS) + 1)
 
 
-def find_pii(documents: DataFrame, field: Field) -> DataFrame:
+def find_pii(documents: DataFrame, field: Field, min_chance: float = 0.8) -> DataFrame:
     """Add `pii`: the `kind`, `start` and exclusive `end` of each finding, in characters from 0.
 
     Findings are ordered by kind as in `KINDS`, then by start. `by_pattern` tells those of the
-    patterns, which always stay and may overlap across kinds, from those that the field adds. Null
-    and empty texts have none, repeated rows each get theirs, and an empty table stays empty.
+    patterns, which always stay and may overlap across kinds, from those that the field adds because
+    it gives them at least `min_chance`. Null and empty texts have none, repeated rows each get
+    theirs, and an empty table stays empty.
     """
-    return documents.withColumn("pii", over_texts(partial(_findings, field), _FINDINGS))
+    return documents.withColumn("pii", over_texts(partial(_findings, field, min_chance), _FINDINGS))
 
 
-def _findings(field: Field, texts: pa.Array) -> pa.Array:
+def _findings(field: Field, min_chance: float, texts: pa.Array) -> pa.Array:
     tokens = _Tokens(texts)
     labels = np.zeros_like(tokens.by_pattern)
-    labels[tokens.nodes] = field.marginals(tokens.graph()).argmax(axis=1)
+    chances = field.marginals(tokens.graph())
+    labels[tokens.nodes] = chances.argmax(axis=1) * (chances.max(axis=1) >= min_chance)
     found = [[(*span, True) for span in spans] for spans in tokens.matches]
     for text, span in tokens.spans_of(np.where(tokens.by_pattern > 0, 0, labels)):
         found[text].append((*span, False))
@@ -168,12 +170,12 @@ class _Tokens:
             (shape[-1], gap[-1], shape[0], gap[1], shape[1]),
             (shape[0], gap[1], shape[1], gap[2], shape[2]),
         ]
-        features = np.empty((len(nodes), len(templates)), np.int64, order="F")
+        features = np.empty((len(nodes), len(templates)), np.uint64, order="F")
         for number, parts in enumerate(templates):
             digest = np.full(len(nodes), number + 1, np.uint64)
             for part in parts:
                 digest = scramble(digest) + part.astype(np.uint64)
-            features[:, number] = scramble(digest) >> (64 - FEATURE_BITS)
+            features[:, number] = digest
         return features
 
 

@@ -35,7 +35,10 @@ _PHRASES = (
     ),
     (
         None,
-        "in {last}|near {last}|Lake {last}|{first} {last} Ltd|{last} GmbH|the {first} {last}|{last}",
+        (
+            "{last}|in {last}|near {last}|Lake {last}|Mt. {last}|St. {last}|No. {last}|So. {last}|"
+            "{first} {last} Ltd|{last} GmbH|the {first} {last}"
+        ),
         "{last}|{last}|{last},|\n{last}|. {last}|{first} {last}|{capitals}",
     ),
     (

@@ -5,18 +5,19 @@ are alike however far apart they are. Together they form loops, so the marginals
 belief propagation, in training as in use.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from closingbell.llm.descent import descend
-
-FEATURE_BITS = 18
+from closingbell.llm.words import sorted_distinct
 
 _MAX_SWEEPS = 50
 _TOLERANCE = 0.02
-_MIN_TEXTS = 3
-_PENALTY = 0.1
+_MIN_TEXTS = 5
+_PENALTY = 0.3
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,18 @@ class Graph:
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials: by feature and label, and by kind of edge and the labels of its ends."""
+    """Log potentials: by feature and label, and by kind of edge and the labels of its ends.
+
+    `by_feature` has a row for each of the sorted `features`, and a last one for all others.
+    """
 
+    features: np.ndarray
     by_feature: np.ndarray
     by_edge: np.ndarray
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The chance of each label at each node."""
-        return _softmax(self._propagate(graph)[0]).T
+        return _softmax(self._propagate(_numbered(graph, self.features))[0]).T
 
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log beliefs by label and node, and for each kind of edge the messages to either end.
@@ -48,7 +53,7 @@ class Field:
         A node sends again only after its belief has moved, so work goes where the evidence
         spreads, and no text's result depends on the other texts of the graph.
         """
-        beliefs = sum(self.by_feature[column] for column in graph.features.T).T.copy()
+        beliefs = sum(self.by_feature.take(rows, axis=0) for rows in graph.features.T).T.copy()
         messages = [np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges]
         sending = np.ones(len(graph.owners), bool)
         for _ in range(_MAX_SWEEPS):
@@ -87,24 +92,27 @@ class Field:
 def fit_field(graph: Graph, labels: np.ndarray, n_labels: int) -> Field:
     """Maximise the penalised likelihood. Features that very few texts have get no weight."""
     seen, numbers = np.unique(graph.features, return_inverse=True)
-    compact = Graph(numbers.reshape(graph.features.shape), graph.owners, graph.edges)
-    in_texts = np.unique(graph.owners[:, None] << 32 | compact.features) & 0xFFFFFFFF
-    is_common = np.bincount(in_texts, minlength=len(seen)) >= _MIN_TEXTS
-    n_edge_rows = len(graph.edges) * n_labels
+    in_texts = sorted_distinct((graph.owners[:, None] << 32 | numbers).ravel()) & 0xFFFFFFFF
+    features = seen[np.bincount(in_texts, minlength=len(seen)) >= _MIN_TEXTS]
+    graph, n_edge_rows = _numbered(graph, features), len(graph.edges) * n_labels
 
     def unpack(weights: np.ndarray) -> Field:
-        return Field(weights[n_edge_rows:], weights[:n_edge_rows].reshape(-1, n_labels, n_labels))
+        by_edge = weights[:n_edge_rows].reshape(-1, n_labels, n_labels)
+        return Field(features, weights[n_edge_rows:], by_edge)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        by_feature, by_edge = unpack(weights)._slopes(compact, labels)
-        slopes = np.vstack([by_edge.reshape(-1, n_labels), by_feature * is_common[:, None]])
-        return slopes + _PENALTY * weights
-
-    start = np.zeros((n_edge_rows + len(seen), n_labels), np.float32)
-    fitted = unpack(descend(gradient, start, steps=80, rate=0.3))
-    by_feature = np.zeros((1 << FEATURE_BITS, n_labels), np.float32)
-    by_feature[seen] = fitted.by_feature
-    return Field(by_feature, fitted.by_edge)
+        by_feature, by_edge = unpack(weights)._slopes(graph, labels)
+        by_feature[-1] = 0
+        return np.vstack([by_edge.reshape(-1, n_labels), by_feature]) + _PENALTY * weights
+
+    start = np.zeros((n_edge_rows + len(features) + 1, n_labels), np.float32)
+    return unpack(descend(gradient, start, steps=60, rate=0.4))
+
+
+def _numbered(graph: Graph, features: np.ndarray) -> Graph:
+    """The graph with each feature replaced by its row in `Field.by_feature`."""
+    rows = pc.index_in(graph.features.ravel("F"), pa.array(features)).fill_null(len(features))
+    return replace(graph, features=rows.to_numpy().reshape(graph.features.shape, order="F"))
 
 
 def _softmax(logs: np.ndarray) -> np.ndarray:
