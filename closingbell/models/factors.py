@@ -1,10 +1,15 @@
-"""The common factors behind the daily returns of the sectors."""
+"""The common factors behind the daily returns of the sectors.
+
+Sector names are free text, so there can be any number of them, while the calendar bounds the days.
+The sectors therefore stay distributed, each as a sparse series, and the decomposition is done on
+the side of the days: a block Lanczos iteration in which Spark computes each product.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.daily import ordinary_returns
@@ -12,51 +17,100 @@ from closingbell.operators.listings import attach_company, filter_classified
 from closingbell.schemas import INDUSTRY
 from closingbell.sources.scratch import stash
 
-# The covariance matrix is decomposed on one machine, where this many sectors take 32 MB.
-MAX_SECTORS = 2_000
-_LOADINGS = pa.schema(
-    {"component": "int32", "sector": "string", "loading": "double", "explained_share": "double"}
-)
+_BLOCK = 32
+# Anything this small beside the largest variance is rounding noise.
+_NOISE = 1e-11
 
 
 def sector_return_factors(quotes: DataFrame, listings: DataFrame, factors: int = 3) -> DataFrame:
     """The leading principal components of the sectors' mean daily returns.
 
     A sector without a return on a day counts as flat. Each component has unit length and is
-    signed so that its largest entry is positive.
+    signed so that its largest entry is positive. Where no variance is left, any further axes do.
     """
-    cells = stash(
+    series = stash(
         filter_classified(attach_company(ordinary_returns(quotes), listings, INDUSTRY))
-        .groupBy("date", "sector")
-        .agg(F.avg("log_return").alias("mean_return"))
+        .groupBy("sector", F.unix_date("date").alias("day"))
+        .agg(F.avg("log_return").alias("value"))
+        .groupBy("sector")
+        .agg(F.collect_list(F.struct("day", "value")).alias("returns"))
     )
-    sectors = sorted(row.sector for row in cells.select("sector").distinct().take(MAX_SECTORS + 1))
-    if len(sectors) > MAX_SECTORS:
-        raise ValueError(f"the listings name more than {MAX_SECTORS} sectors")
-
-    by_sector = F.map_from_entries(F.collect_list(F.struct("sector", "mean_return")))
-    returns = [F.coalesce(F.col("by_sector")[sector], F.lit(0.0)) for sector in sectors]
-    days = (
-        cells.groupBy("date")
-        .agg(by_sector.alias("by_sector"))
-        .select(F.array(*returns).cast("array<double>").alias("returns"))
+    calendar = series.select(F.explode("returns.day").alias("day")).distinct()
+    days = np.sort(calendar.toArrow()["day"].to_numpy())
+    first_sectors = [row.sector for row in series.select("sector").orderBy("sector").take(factors)]
+    variances, directions, total = _leading_directions(series, days, len(first_sectors))
+    weights = directions / np.sqrt(variances)
+
+    @F.arrow_udf("array<double>")
+    def loadings_of(returns: pa.Array) -> pa.Array:
+        return pa.array([own @ weights for own in _centred(returns, days)], pa.list_(pa.float64()))
+
+    loadings = stash(series.select("sector", loadings_of("returns").alias("loadings")))
+    spare = _spare_axes(loadings, first_sectors, len(variances))
+    entries = loadings.select("sector", F.posexplode(F.concat("loadings", spare)).alias("at", "x"))
+    largest = F.max_by("x", F.struct(F.abs("x"), "sector"))
+    signs = [sign for _, sign in sorted(entries.groupBy("at").agg(F.signum(largest)).collect())]
+    explained = F.coalesce(_entry(variances.tolist()), F.lit(0.0))
+    return entries.select(
+        (F.col("at") + 1).alias("component"),
+        "sector",
+        (F.col("x") * _entry(signs)).alias("loading"),
+        F.try_divide(explained, F.lit(total)).alias("explained_share"),
     )
-    components, shares = _principal_components(days, len(sectors), min(factors, len(sectors)))
-    loadings = [
-        (number, sector, float(loading), share)
-        for number, (component, share) in enumerate(zip(components, shares), start=1)
-        for sector, loading in zip(sectors, component * np.sign(max(component, key=abs)))
-    ]
-    table = pa.Table.from_pylist([dict(zip(_LOADINGS.names, row)) for row in loadings], _LOADINGS)
-    return quotes.sparkSession.createDataFrame(table)
-
-
-def _principal_components(
-    days: DataFrame, width: int, wanted: int
-) -> tuple[np.ndarray, list[float | None]]:
-    """The components and their shares of the variance. Without variance, any axes will do."""
-    if len(days.distinct().take(2)) < 2:
-        return np.eye(wanted, width), [None] * wanted
-    vectors = days.select(array_to_vector(F.col("returns")).alias("returns"))
-    model = PCA(k=wanted, inputCol="returns").fit(vectors)
-    return model.pc.toArray().T, model.explainedVariance.toArray().tolist()
+
+
+def _entry(values: list[float]) -> Column:
+    return F.get(F.lit(values).cast("array<double>"), "at")
+
+
+def _centred(returns: pa.Array, days: np.ndarray) -> Iterator[np.ndarray]:
+    """Each sparse series as deviations from its mean on all days, one at a time."""
+    for own in returns:
+        day, value = (field.to_numpy() for field in own.values.flatten())
+        yield np.bincount(np.searchsorted(days, day), value, len(days)) - value.sum() / len(days)
+
+
+def _leading_directions(
+    series: DataFrame, days: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The largest positive eigenvalues of the days' Gram matrix, their vectors, and its trace."""
+    basis = images = np.zeros((len(days), 0))
+    if len(days) < 2:
+        return np.zeros(0), basis, 0.0
+    block = np.random.default_rng(0).normal(size=(len(days), max(_BLOCK, wanted)))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        image, trace = _times_gram(series, days, block)
+        basis, images, block = np.hstack([basis, block]), np.hstack([images, image]), image
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        values, mixes = values[::-1][:wanted], mixes[:, ::-1][:, :wanted]
+        error = np.linalg.norm(images @ mixes - basis @ mixes * values)
+        if error <= _NOISE * values[0] or basis.shape[1] == len(days):
+            is_real = values > _NOISE * values[0]
+            return values[is_real], basis @ mixes[:, is_real], trace
+
+
+def _times_gram(series: DataFrame, days: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, float]:
+    """The Gram matrix times a block of vectors, and the matrix's trace, as sums over the sectors."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(block.size + 1)
+        for batch in batches:
+            for own in _centred(batch["returns"], days):
+                sums += np.append(np.outer(own, own @ block), own @ own)
+        yield pa.record_batch({"at": np.arange(len(sums)), "value": sums})
+
+    partial_sums = series.select("returns").mapInArrow(add_up, "at long, value double")
+    sums = partial_sums.groupBy("at").agg(F.sum("value")).toArrow().sort_by("at")[1].to_numpy()
+    return sums[:-1].reshape(block.shape), float(sums[-1])
+
+
+def _spare_axes(loadings: DataFrame, sectors: list[str], n_found: int) -> Column:
+    """Entries of unit vectors on these sectors that are at right angles to the components found."""
+    if n_found == len(sectors):
+        return F.array().cast("array<double>")
+    known = loadings.where(F.col("sector").isin(sectors)).orderBy("sector").collect()
+    axes, _ = np.linalg.qr(np.array([row.loadings for row in known]), mode="complete")
+    at = F.array_position(F.lit(sectors), F.col("sector")).cast("int") - 1
+    entries = (F.get(F.lit(axis.tolist()), at) for axis in axes.T[n_found:])
+    return F.array(*(F.coalesce(entry, F.lit(0.0)) for entry in entries))

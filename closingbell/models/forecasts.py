@@ -2,7 +2,8 @@
 
 Both are linear in means over several horizons, since both quantities drift slowly around a level
 of their own and the last value alone is a noisy guide to it. Each result has the `actual` value,
-the `naive` forecast that repeats the last one, and the `predicted` one.
+the `naive` forecast that repeats the last one, and the `predicted` one. Only a history without any
+example before its latest year leaves nothing to fit; the forecast is then the recent mean.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,6 @@ _WEEK_DAYS = 5
 _VOLATILITY_HISTORY_MONTHS = 3
 _MIN_RETURNS_PER_MONTH = 10
 
-_MIN_TRAINING_ROWS = 100
 _RIDGE = 1e-4
 # Weights are rounded so that the order in which tasks are summed does not show in the forecasts.
 _WEIGHT_DECIMALS = 6
@@ -78,9 +78,9 @@ def _latest_year(quotes: DataFrame) -> int | None:
 def _backtest(
     examples: DataFrame, time: str, test_year: int | None, features: Sequence[str], fallback: str
 ) -> DataFrame:
-    """Score the test year with a model of the years before, or with `fallback` if those are few."""
+    """Score the test year with a model of the years before, or with `fallback` if there are none."""
     training = examples.where(F.year(time) < F.lit(test_year))
-    forecast = _fit(training, features) if training.count() >= _MIN_TRAINING_ROWS else fallback
+    forecast = fallback if training.isEmpty() else _fit(training, features)
     return examples.where(F.year(time) == F.lit(test_year)).select(
         "ticker", time, "actual", "naive", F.greatest(forecast, F.lit(0.0)).alias("predicted")
     )

@@ -31,7 +31,10 @@ CERTAIN = 100.0
 _LEAST_DEVIATION = {"price": 0.005, "volume": 0.5, "range": 0.005}
 # In a normal distribution the quartiles lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
-_QUARTILE_ACCURACY = 200
+_QUARTILES = (0.25, 0.5, 0.75)
+# Values are counted in bins that are each about a hundredth wider than the one before.
+_BINS_PER_LOG_UNIT = 100
+_SMALLEST_BIN = 1e-4
 # The peers' deviation counts as much as this many observations of the stock itself.
 _PEER_WEIGHT = 20
 
@@ -108,7 +111,8 @@ def _price_levels(quotes: DataFrame, listings: DataFrame) -> DataFrame:
 
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own_deviation = _deviation(_quartiles(F.col("change") - F.col("peer_change")).over(ever))
+    own_change = F.col("change") - F.col("peer_change")
+    own_deviation = _deviation(F.percentile(own_change, _QUARTILES).over(ever))
     return (
         join_lookup(days, stash(sector_days), ["sector", "date"])
         .withColumn("peer_change", F.coalesce(peer_change, F.lit(0.0)))
@@ -135,15 +139,10 @@ def _habits() -> dict[str, Column]:
 def _usual_habits(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     """Per stock, the median and the deviation of each of the `_habits`."""
     habits = _habits()
-    quartiles = (
-        quotes.where(F.col("ticker").isNotNull())
-        .groupBy("ticker")
-        .agg(F.count("*").alias("n"), *(_quartiles(habits[name]).alias(name) for name in habits))
-    )
+    quartiles = _quartiles(quotes.where(F.col("ticker").isNotNull()), "ticker", habits)
     stocks = stash(_with_sector(quartiles, listings))
-    peers = stocks.groupBy("sector").agg(
-        *(_quartiles(_deviation(F.col(name)))[1].alias(f"peer_{name}") for name in habits)
-    )
+    peers = _quartiles(stocks, "sector", {name: _deviation(F.col(name)) for name in habits})
+    peers = peers.select("sector", *(F.col(name)[1].alias(f"peer_{name}") for name in habits))
     return join_lookup(stocks, peers, ["sector"]).select(
         "ticker",
         *(F.col(name)[1].alias(f"usual_{name}") for name in habits),
@@ -159,8 +158,33 @@ def _with_sector(rows: DataFrame, listings: DataFrame) -> DataFrame:
     return fill_classification(attach_company_left(rows, listings, INDUSTRY)).drop("industry")
 
 
-def _quartiles(value: Column) -> Column:
-    return F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+def _quartiles(rows: DataFrame, group: str, values: dict[str, Column]) -> DataFrame:
+    """Per group, its `n` rows and the quartiles of each value, which must not be negative.
+
+    They come from counts in fixed bins, which add up to the same in any order.
+    """
+    logs = (F.log1p(value / _SMALLEST_BIN) for value in values.values())
+    bins = F.array(*(F.rint(_BINS_PER_LOG_UNIT * each) for each in logs))
+    counted = F.when(F.col("bin").isNotNull(), F.col("count"))
+    of_value = Window.partitionBy(group, "at")
+    reached = F.sum(counted).over(of_value.orderBy("bin")) / F.sum(counted).over(of_value)
+
+    def quartile(at: int, share: float) -> Column:
+        first_bin = F.min(F.when((F.col("at") == at) & (F.col("reached") >= share), F.col("bin")))
+        return _SMALLEST_BIN * F.expm1(first_bin / _BINS_PER_LOG_UNIT)
+
+    quartiles = (
+        F.array(*(quartile(at, share) for share in _QUARTILES)).alias(name)
+        for at, name in enumerate(values)
+    )
+    return (
+        rows.select(group, F.posexplode(bins).alias("at", "bin"))
+        .groupBy(group, "at", "bin")
+        .count()
+        .withColumn("reached", reached)
+        .groupBy(group)
+        .agg((F.sum("count") / len(values)).alias("n"), *quartiles)
+    )
 
 
 def _deviation(quartiles: Column) -> Column:

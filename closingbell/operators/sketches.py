@@ -1,6 +1,6 @@
 """Summaries of bounded size for questions about very many quotes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.nulls import all_present
@@ -9,6 +9,7 @@ from closingbell.operators.listings import attach_company, filter_classified
 from closingbell.schemas import INDUSTRY, STOCK_DAY, STOCK_YEAR
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_DOUBLES = 2**53
 # 2**14 HyperLogLog buckets: 16 KB per month and a standard error below one percent.
 _HLL_PRECISION = 14
 
@@ -22,12 +23,22 @@ def volume_quantiles(
     """
     traded = quotes.where(F.col("year").isNotNull() & (F.col("volume") >= 0))
     estimates = F.percentile_approx("volume", list(_QUANTILES.values()), round(1 / rank_error))
+    # The sketch works in doubles, which round the very largest volumes. As volumes add up within
+    # 64 bits, there are at most 1,024 of those, and they are kept beside it.
+    huge = F.sort_array(F.collect_list(F.when(F.col("volume") >= _EXACT_DOUBLES, F.col("volume"))))
+
+    def quantile(at: int, share: float) -> Column:
+        estimate, n = F.col("estimates")[at], F.col("n_quotes")
+        among_huge = F.greatest(F.ceil(share * n) - (n - F.size("huge")), F.lit(1))
+        exact = F.try_element_at("huge", among_huge.cast("int"))
+        return F.when(estimate < _EXACT_DOUBLES, estimate).otherwise(exact)
+
     return (
         filter_classified(attach_company(traded, listings, INDUSTRY))
         .groupBy("sector", "year")
-        .agg(F.count("*").alias("n_quotes"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(_QUANTILES)})
-        .drop("estimates")
+        .agg(F.count("*").alias("n_quotes"), estimates.alias("estimates"), huge.alias("huge"))
+        .withColumns({name: quantile(at, _QUANTILES[name]) for at, name in enumerate(_QUANTILES)})
+        .drop("estimates", "huge")
     )
 
 

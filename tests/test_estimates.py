@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.models import forecasts, sectors, suspects
+from closingbell.models import factors, forecasts, sectors, suspects
 from closingbell.operators import adjustments, cleaning, sketches
 from closingbell.queries import estimates
 from closingbell.queries import shared_sql as sql
@@ -36,6 +36,17 @@ def test_volume_quantiles_are_within_their_rank_error(spark, tables_dir):
     assert not groups
 
 
+def test_volumes_too_large_for_a_double_come_back_whole(spark):
+    volumes = {2020: [2**53 + 1], 2021: [*range(60), *range(2**53, 2**53 + 40)]}
+    quotes = [quote("A", f"{year}-01-05", 1.0, each) for year in volumes for each in volumes[year]]
+
+    result = sketches.volume_quantiles(
+        frame(spark, quotes, schemas.QUOTES), frame(spark, [listing("A")], schemas.LISTINGS)
+    )
+
+    assert [row[3:] for row in rows_of(result)] == [(2**53 + 1,) * 3, (49, 2**53 + 29, 2**53 + 38)]
+
+
 def test_active_tickers_are_close_to_the_true_counts(spark, tables_dir):
     counts = """
         SELECT period, count(*), count(DISTINCT ticker)
@@ -148,6 +159,18 @@ def test_a_dormant_market_is_forecast_to_stay_so(spark, start):
     assert [pytest.approx(math.log(100))] == list(predicted)
 
 
+@pytest.mark.parametrize("n_examples", [1, 50])
+def test_a_model_is_fitted_to_however_few_examples(spark, n_examples):
+    days = [day for day in weekdays("2019-01-01", 300) if day.year == 2019][-20 - n_examples :]
+    days += weekdays("2020-01-01", 10)
+    quotes = [quote("A", day, 5.0, 9 if at % 2 else 999) for at, day in enumerate(days)]
+
+    rows = forecasts.forecast_next_volume(frame(spark, quotes, schemas.QUOTES)).collect()
+
+    learned = [row.actual if n_examples > 1 else math.log(1000) for row in rows]
+    assert [row.predicted for row in rows] == pytest.approx(learned, abs=0.01)
+
+
 def test_segments_are_tight_and_stable(spark, sample_tables):
     profiles = f"""{WITH_RETURNS}
         SELECT ticker, year(date), stddev_samp(log_return),
@@ -180,6 +203,26 @@ def test_sector_factors_are_the_leading_eigenvectors(spark, tables_dir):
     assert_same_rows(estimates.sector_return_factors(spark, tables_dir), expected)
 
 
+@pytest.mark.parametrize(("n_sectors", "n_days"), [(2_001, 70), (4, 2), (2, 1), (0, 0)])
+def test_factors_of_very_many_sectors_and_of_very_few_days(spark, n_sectors, n_days):
+    returns = np.random.default_rng(1).normal(0, 0.01, (n_sectors, n_days))
+    closes, days = np.exp(np.pad(returns, ((0, 0), (1, 0))).cumsum(axis=1)), weekdays("2020-01-01", 99)
+    names = [f"S{at:04d}" for at in range(n_sectors)]
+    quotes = [quote(name, *each) for name, own in zip(names, closes) for each in zip(days, own)]
+    listings = frame(spark, [listing(name, sector=name) for name in names], schemas.LISTINGS)
+
+    rows = rows_of(factors.sector_return_factors(frame(spark, quotes, schemas.QUOTES), listings))
+
+    wanted = min(3, n_sectors)
+    components = np.array([row[2] for row in rows]).reshape(wanted, n_sectors)
+    assert components @ components.T == pytest.approx(np.eye(wanted), abs=1e-9)
+    if n_days > 1:
+        _, spreads, axes = np.linalg.svd(returns.T - returns.mean(axis=1), full_matrices=False)
+        for at in range(min(wanted, n_days - 1)):
+            assert abs(components[at] @ axes[at]) == pytest.approx(1)
+            assert rows[at * n_sectors][3] == pytest.approx(spreads[at] ** 2 / (spreads**2).sum())
+
+
 def test_inferred_splits_are_those_that_adjusted_closes_confirm(spark, sample_tables):
     raw_quotes = Tables(spark, sample_tables).raw_quotes
     suspected = adjustments.suspected_splits(raw_quotes).collect()
@@ -208,6 +251,12 @@ def test_every_quote_is_scored_once(spark, dirty_tables):
     assert all(row.suspect == (row.reason is not None) for row in scored)
 
 
+def test_scores_do_not_depend_on_how_the_quotes_are_spread(spark, sample_tables):
+    tables = Tables(spark, sample_tables)
+    spread = tables.quotes.repartition(7)
+    assert_same_rows(*(suspects.score_suspect_quotes(each, tables.listings) for each in (tables.quotes, spread)))
+
+
 def test_planted_errors_are_suspect_but_a_split_and_a_sector_dip_are_not(spark):
     rng, days = random.Random(6), weekdays("2020-01-01", 120)
     rows = {}
