@@ -1,37 +1,29 @@
 """For every stock and year, the stocks of the whole market whose price took the most similar path.
 
-The search follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce"
-(2012). Sampled pivots divide a year's paths into cells. A stock first searches its own cell, which
-gives it a radius, and then every other cell whose border lies within reach. No number of cells or
-candidates is fixed beforehand.
+A year's paths are divided into cells at the means of the months in which they vary most, and cells
+that are still too large are divided again, level after level. A stock first searches its own cell,
+which gives it a radius, and then every other cell that lies within reach. The divisions are tables,
+so no number of cells or candidates is fixed beforehand, and the method is the same at every size.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.measures import last_price
 from closingbell.functions.nulls import all_present
-from closingbell.operators.joins import TILE, tile_groups
+from closingbell.operators.joins import TILE, join_lookup, tile_groups
 from closingbell.schemas import STOCK_DAY, STOCK_YEAR
-from closingbell.sources.scratch import stash
+from closingbell.sources.scratch import Relay, stash
 
 _MONTHS = 12
-_CELL_PATHS = 1_000
-_BLOCK_PATHS = 2_000
-# Bounds the broadcast at 9 MB. Beyond it cells grow, and are searched in tiles.
-_MAX_PIVOTS = 100_000
-# With fewer, a second search costs more than it saves.
-_MIN_PIVOTS = 10
-_DISTANCES_AT_ONCE = 4_000_000
-
-_Pivots = dict[int, np.ndarray]
+_CELL_PATHS = 4_000
+_BLOCK_PATHS = 4_000
+_SEEKERS_AT_ONCE = 500
+_CELL = ("year", "cell")
+_FOUND = "ticker string, year int, neighbour string, distance double"
 
 
 def monthly_paths(quotes: DataFrame) -> DataFrame:
@@ -55,50 +47,93 @@ def nearest_paths(
 ) -> DataFrame:
     """The k nearest other stocks of the same year, by Euclidean distance between paths.
 
-    With a `reach` of 1 the result is exact. A smaller one skips the cells whose border is farther
+    With a `reach` of 1 the result is exact. A smaller one skips the cells that are farther away
     than that share of the radius: it is faster, and no neighbour that it returns is more than
     1 / reach times as far as the true one. Reported distances are always exact.
     """
-    paths = stash(paths).withColumn("radius", F.lit(np.inf))
-    pivots = _sample_pivots(paths, cell_paths)
-    if not pivots:
-        placed = paths.withColumn("cell", F.lit(0))
-        return _nearest_first(_search_cells(placed, _candidates(placed, k), k), k)
-
-    shared_pivots = paths.sparkSession.sparkContext.broadcast(pivots)
-
-    @F.pandas_udf("array<int>")
-    def cells_within(year: pd.Series, path: pd.Series, radius: pd.Series) -> pd.Series:
-        cells = dict(_cells_within(shared_pivots.value, year, path, radius))
-        return pd.Series([cells.get(row, [0]) for row in range(len(year))])
-
-    placed = stash(paths.withColumn("cell", cells_within("year", "path", F.lit(0.0))[0]))
-    candidates = stash(_candidates(placed, k))
+    paths = stash(paths).withColumns({"cell": F.lit(""), "radius": F.lit(np.inf)})
+    candidates, levels = _divide(_candidates(paths, k), max(cell_paths, k + 1))
+    placed = stash(_cells_within(paths, levels, F.lit(0.0)))
     at_home = stash(_nearest_first(_search_cells(placed, candidates, k), k))
     radii = at_home.where(F.col("position") == k).select(
         *STOCK_YEAR, F.col("distance").alias("radius")
     )
-    cells = cells_within("year", "path", reach * F.col("radius"))
-    travellers = stash(
+    seekers = (
         placed.drop("radius")
         .join(radii, list(STOCK_YEAR), "left")
         .fillna(np.inf, ["radius"])
-        .withColumn("cell", F.array_remove(cells, F.col("cell")))
+        .withColumns({"home": F.col("cell"), "cell": F.lit("")})
     )
-    abroad = _search_cells(travellers.withColumn("cell", F.explode("cell")), candidates, k)
+    travellers = _cells_within(seekers, levels, reach * F.col("radius"))
+    travellers = stash(travellers.where(F.col("cell") != F.col("home")).drop("home"))
+    abroad = _search_cells(travellers, candidates, k)
     return _nearest_first(at_home.drop("position").unionByName(abroad), k)
 
 
-def _sample_pivots(paths: DataFrame, cell_paths: int) -> _Pivots:
-    """A repeatable sample of distinct paths, for the years that are worth dividing."""
-    wanted = min(paths.count() // cell_paths, _MAX_PIVOTS)
-    if wanted < _MIN_PIVOTS:
-        return {}
-    sample = paths.select("year", "path").distinct().orderBy(F.xxhash64("year", "path"))
-    by_year = defaultdict(list)
-    for year, path in sample.take(wanted):
-        by_year[year].append(path)
-    return {year: np.array(pivots) for year, pivots in by_year.items() if len(pivots) > 1}
+def _divide(candidates: DataFrame, cell_paths: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The candidates in their final cells, and for each level the `cuts` of the cells it divides.
+
+    Every year is cut at least twice. A cell is cut in as many months as it takes to halve it down
+    to `cell_paths`.
+    """
+    n, is_year = F.col("n"), F.col("cell") == ""
+    n_cuts = F.greatest(F.ceil(F.log2(n / cell_paths)), F.when(is_year, 2)).cast("int")
+
+    def cut(month: int) -> Column:
+        value = F.col("path")[month]
+        # Decimal sums do not depend on the order of rows. The cut lies above the lowest value and
+        # not above the highest, so it parts any paths that differ in this month.
+        mean, square = (F.avg(each.cast("decimal(24,12)")).cast("double") for each in (value, value**2))
+        lowest, highest = F.min(value), F.max(value)
+        border = F.when((mean > lowest) & (mean <= highest), mean).otherwise(highest)
+        ranking = (lowest < highest).alias("divides"), (square - mean**2).alias("variance")
+        return F.struct(*ranking, F.lit(month).alias("month"), border.alias("border"))
+
+    placements, levels = Relay(), []
+    while True:
+        candidates = placements.stash(candidates)
+        months = F.sort_array(F.array(*map(cut, range(_MONTHS - 1))), asc=False)
+        level = stash(
+            candidates.groupBy(*_CELL)
+            .agg(F.count("*").alias("n"), months.alias("months"))
+            .where(is_year | (n > cell_paths))
+            .select(*_CELL, F.slice("months", 1, n_cuts).alias("cuts"))
+        )
+        if level.isEmpty():
+            return candidates, levels
+        levels.append(level)
+        candidates = _cells_within(candidates, [level], F.lit(0.0))
+
+
+def _cells_within(paths: DataFrame, levels: list[DataFrame], radius: Column) -> DataFrame:
+    """Each path once for its own `cell`, and once for every other that is nearer than the radius.
+
+    The squared distance to a cell is at least the sum of the squared distances to the cuts that
+    must be crossed on one level, so cells behind several cuts drop out early.
+    """
+
+    def part(number: Column, gap: Column) -> Column:
+        return F.struct(number.alias("number"), gap.alias("gap"))
+
+    def with_cut(parts: Column, cut: Column) -> Column:
+        offset = F.col("path")[cut["month"]] - cut["border"]
+        side = (offset >= 0).cast("int")
+        near = F.transform(parts, lambda own: part(2 * own["number"] + side, own["gap"]))
+        far = F.transform(
+            F.filter(parts, lambda own: own["gap"] + offset**2 < radius**2),
+            lambda own: part(2 * own["number"] + 1 - side, own["gap"] + offset**2),
+        )
+        return F.concat(near, far)
+
+    parts = F.aggregate("cuts", F.array(part(F.lit(0), F.lit(0.0))), with_cut)
+    for level in levels:
+        paths = (
+            join_lookup(paths, level, _CELL, "left")
+            .select(*paths.columns, F.explode_outer(parts["number"]).alias("part"))
+            .withColumn("cell", F.concat_ws("/", "cell", "part"))
+            .drop("part")
+        )
+    return paths
 
 
 def _candidates(placed: DataFrame, k: int) -> DataFrame:
@@ -119,7 +154,13 @@ def _search_cells(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFram
     """Per seeker and tile of its cell, the nearest candidates within its `radius`."""
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        own, others = _as_matrix(seeking["path"]), _as_matrix(offered["path"])
+        others = _as_matrix(offered["path"])
+        starts = range(0, max(len(seeking), 1), _SEEKERS_AT_ONCE)
+        some = (seeking.slice(start, _SEEKERS_AT_ONCE) for start in starts)
+        return pa.concat_tables([search_for(each, others, offered["ticker"]) for each in some])
+
+    def search_for(seeking: pa.Table, others: np.ndarray, tickers: pa.ChunkedArray) -> pa.Table:
+        own = _as_matrix(seeking["path"])
         radius = seeking["radius"].to_numpy()
         squared = _squared_distances(own, others)
         hopeful = np.flatnonzero(squared.min(axis=1, initial=np.inf) < radius**2)
@@ -129,38 +170,20 @@ def _search_cells(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFram
         nearest = np.argpartition(squared[hopeful], wanted - 1)[:, :wanted].ravel()
         distance = np.linalg.norm(own[seeker] - others[nearest], axis=1)
         found = seeking.select(STOCK_YEAR).take(seeker)
-        found = found.append_column("neighbour", offered["ticker"].take(nearest))
+        found = found.append_column("neighbour", tickers.take(nearest))
         return found.append_column("distance", [distance]).filter(distance < radius[seeker])
 
     left, right = (
-        side.groupBy("year", "cell", *TILE)
-        for side in tile_groups(seekers, candidates, ["year", "cell"], _BLOCK_PATHS)
+        side.groupBy(*_CELL, *TILE)
+        for side in tile_groups(seekers, candidates, _CELL, _BLOCK_PATHS)
     )
     return (
         left.cogroup(right)
-        .applyInArrow(search, "ticker string, year int, neighbour string, distance double")
+        .applyInArrow(search, _FOUND)
         .where(F.col("neighbour") != F.col("ticker"))
     )
 
 
-def _cells_within(
-    pivots: _Pivots, year: pd.Series, path: pd.Series, radius: pd.Series
-) -> Iterator[tuple[int, list[int]]]:
-    """For each row of a divided year: its own cell, then those that begin within the radius."""
-    for one_year in pivots.keys() & set(year):
-        centres, of_year = pivots[one_year], np.flatnonzero(year == one_year)
-        step = _DISTANCES_AT_ONCE // len(centres)
-        for rows in np.split(of_year, range(step, len(of_year), step)):
-            squared = _squared_distances(np.stack(path.values[rows]), centres)
-            home = squared.argmin(axis=1)
-            # The border to another cell is the plane halfway between the two pivots.
-            apart = np.sqrt(_squared_distances(centres[home], centres).clip(min=1e-12))
-            border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
-            border[np.arange(len(rows)), home] = np.inf
-            for row, own, borders in zip(rows, home, border):
-                yield row, [own, *np.flatnonzero(borders < radius.values[row])]
-
-
 def _as_matrix(paths: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(paths).to_numpy().reshape(len(paths), _MONTHS - 1)
 

@@ -55,7 +55,7 @@ GROUP BY ticker"""
 def similar_stock_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every stock and year, the five stocks whose monthly price path was most alike.
 
-    In a market large enough to be searched by cells, this reach finds over 99 percent of them.
+    The search skips distant cells, which costs about one in a hundred of the true neighbours.
     """
     paths = neighbours.monthly_paths(Tables(spark, tables_dir).quotes)
     return neighbours.nearest_paths(paths, reach=0.6)

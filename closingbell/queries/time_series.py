@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closingbell.operators import adjustments, daily, market, risk, trend
+from closingbell.operators import adjustments, backtests, daily, market, risk, trend
 from closingbell.queries import shared_sql as sql
 from closingbell.sources.tables import Tables
 
@@ -291,3 +291,32 @@ FROM years y
 LEFT JOIN ({INFERRED_SPLITS_SQL}) s
        ON s.ticker = y.ticker AND s.date > first_date AND s.date <= last_date
 GROUP BY y.ticker, year, first_close, last_close"""
+
+
+def breakout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's trades from buying at a 50-day high and selling a tenth below the peak."""
+    return backtests.breakout_trades(Tables(spark, tables_dir).quotes)
+
+
+def daily_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's one-day 99 percent value at risk, and how often the real loss exceeded it."""
+    return backtests.value_at_risk(Tables(spark, tables_dir).quotes)
+
+
+DAILY_VALUE_AT_RISK_SQL = f"""
+WITH {sql.DAILY_CLOSES},
+losses AS (
+    SELECT ticker, date, 100 * (lag(close) OVER days - close) / lag(close) OVER days AS loss
+    FROM daily_closes
+    WINDOW days AS (PARTITION BY ticker ORDER BY date)
+    QUALIFY loss IS NOT NULL),
+estimates AS (
+    SELECT *, list_reverse_sort(list(loss) OVER earlier)[1:3] AS worst
+    FROM losses
+    WINDOW earlier AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = 250)
+SELECT ticker, date, loss, worst[3] AS var_99, list_avg(worst) AS shortfall,
+       loss > worst[3] AS breach,
+       count(*) FILTER (loss > worst[3]) OVER (PARTITION BY ticker ORDER BY date ROWS 249 PRECEDING)
+           AS recent_breaches
+FROM estimates"""

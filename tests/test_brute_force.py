@@ -163,3 +163,19 @@ def test_the_search_by_cells_finds_the_nearest_paths(spark, monkeypatch, reach,
     found = neighbours.nearest_paths(source, reach=reach, cell_paths=25)
 
     assert share_of_true_neighbours(found, paths) >= least_share
+
+
+def test_breakout_backtest(spark, tables_dir):
+    expected = []
+    for ticker, days in daily_series(tables_dir).items():
+        capital, entry, peak = 100.0, None, 0.0
+        for at, (day, close) in enumerate(days):
+            if entry is None and at >= 50 and close > max(old for _, old in days[at - 50 : at]):
+                entry, peak = (day, close), close
+            peak = max(peak, close)
+            if entry and ((sold := close <= 0.9 * peak) or at == len(days) - 1):
+                capital *= close / entry[1]
+                growth = 100 * (close - entry[1]) / entry[1]
+                expected.append((ticker, *entry, day, close, sold, growth, capital))
+                entry = None
+    assert_same_rows(time_series.breakout_backtest(spark, tables_dir), expected)
