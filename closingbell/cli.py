@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, table_path: str, output: str | None = None)
 
 def _deliver(result: DataFrame, name: str, source: str, output: str | None) -> None:
     if output:
-        result.write.parquet(OutputFolder(result.sparkSession, output, [source]).renew(name))
+        OutputFolder(result.sparkSession, output, [source]).publish(result, name)
     else:
         result.show()
 
@@ -39,9 +39,11 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stock-report": reports.stock_report,
     "industry-report": reports.industry_report,
     "reports-from-download": reports.reports_from_download,
+    "audited-reports": feed_reports.reports_with_line_audit,
     "stock-tables": staged_reports.stock_report_tables,
     "industry-tables": staged_reports.industry_report_tables,
     "split-feed": feed_reports.split_feed,
+    "recover-feed": feed_reports.recover_feed,
     "feed-stock-report": feed_reports.stock_report_from_feed,
     "feed-summary": feed_reports.summarise_feed,
     "feed-industry-report": feed_reports.industry_report_from_feed,
@@ -52,6 +54,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "apply-updates": store.apply_updates,
     "update-listings": store.update_listings,
     "compact": store.compact,
+    "export-history": store.export_history,
     "compare-replicas": store.compare_replicas,
     "watch-raw-quotes": watchers.watch_raw_quotes,
     "watch-feed": watchers.watch_feed,
@@ -75,7 +78,7 @@ _OPTIONS = {
     "tables_dir": ("--tables", {"help": "folder of Parquet tables"}),
     "table_path": ("--table", {"help": "folder of a versioned table"}),
     "name": ("--name", {"choices": list(named_queries()), "metavar": "QUERY"}),
-    "store": ("--store", {"help": "folder of the stored history, listings and report"}),
+    "store": ("--store", {"help": "folder of the stored history, listings and reports"}),
     "output": ("--output", {"help": "folder for the results"}),
     "delivery": ("--delivery", {"help": "a name for this delivery's quarantine, such as its date"}),
     "database": ("--database", {"help": "catalog database (default: %(default)s)"}),
@@ -84,6 +87,7 @@ _OPTIONS = {
     "ties": ("--ties", {"choices": ["first", "all"], "help": "which tied leaders to name"}),
     "keep_unlisted": ("--keep-unlisted", {"action": "store_true", "help": "report all tickers"}),
     "allow_leap_day": ("--no-leap-day", {"action": "store_false", "help": "reject 29 February"}),
+    "multiline": ("--multiline", {"action": "store_true", "help": "allow quoted line breaks"}),
     "factors": ("--factors", {"nargs": "+", "type": float, "help": "sizes (default: %(default)s)"}),
     "seed": ("--seed", {"type": int, "help": "seed of the draws (default: %(default)s)"}),
     "year": ("--year", {"type": int, "help": "replace this year alone"}),

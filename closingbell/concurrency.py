@@ -1,7 +1,8 @@
 """Run independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,15 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     A small write then uses the cores that a large one leaves idle, instead of waiting its turn. If
     an action fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run the action while the block runs. The block ends when both have, with either's error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()

@@ -1,10 +1,13 @@
-"""The line format of the semicolon feed.
+"""The line format of the feed and of the other delimited files.
 
-Semicolons separate the fields. A field either has no double quote or is wholly enclosed in them;
-inside, a semicolon is text and a doubled quote stands for one. An empty field is null.
+A semicolon or a comma separates the fields. A field either has no double quote or is wholly
+enclosed in them; inside, the separator is text and a doubled quote stands for one. An empty field
+is null.
 """
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -20,9 +23,6 @@ YEAR_FORM = "[0-9]{4}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-_PLAIN = '[^";]*+'
-_FIELD = f'"{_INSIDE_QUOTES}"|{_PLAIN}'
-_FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|{_PLAIN})"?+;'
 
 
 def strip_line(line: Column) -> Column:
@@ -30,11 +30,35 @@ def strip_line(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\n"))
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, sep: str = ";") -> Column:
     """The fields of a stripped line, without enclosing quotes; null if its quoting is bad."""
-    well_quoted = has_form(line, f"(?:{_FIELD})(?:;(?:{_FIELD}))*+")
-    contents = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD_CONTENT), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(well_quoted, contents)
+    mark = re.escape(sep)
+    content = f'"?+((?<="){_INSIDE_QUOTES}|[^"{mark}]*+)"?+{mark}'
+    contents = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(content), 1)
+    plain = F.when(~line.contains('"'), F.split(line, mark))
+    return plain.when(has_form(line, _record_form(mark)), contents)
+
+
+def split_records(text: Column, sep: str) -> Column:
+    """The lines of a file, except that a well-formed record may run over several."""
+    record = _record_form(re.escape(sep), never_unquoted=r"\n")
+    pattern = rf"(?:\A\uFEFF)?+(?!\z)({record}\r?|[^\n]*+)(?:\n|\z)"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def _record_form(mark: str, never_unquoted: str = "") -> str:
+    field = f'(?:"{_INSIDE_QUOTES}"|[^"{mark}{never_unquoted}]*+)'
+    return f"{field}(?:{mark}{field})*+"
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark copies the expression of an ordinary column into every filter that uses it, and would
+    split each line dozens of times. It does not look through a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def parse_text(field: Column) -> Column:
@@ -52,6 +76,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(has_form(text, INTEGER_FORM), text.try_cast("long"))
 
 
+def without_zero_decimals(text: Column) -> Column:
+    """`1200.0` as `1200`. Tools that hold a column with gaps as floats write whole numbers so."""
+    return F.regexp_replace(text, r"(?<=[0-9])\.0+\z", "")
+
+
 def parse_year(text: Column) -> Column:
     """The text as an int if it is four digits, else null."""
     return F.when(has_form(text, YEAR_FORM), text.try_cast("int"))

@@ -63,7 +63,7 @@ def add_year(quotes: DataFrame) -> DataFrame:
 
 def adjust_columns(raw_quotes: DataFrame) -> DataFrame:
     """Bring raw quotes into the column layout of the reports, without checking anything."""
-    return add_year(drop_adj_close(cast_prices(raw_quotes))).select(*schemas.QUOTES.names)
+    return add_year(drop_adj_close(raw_quotes)).select(*schemas.QUOTES.names)
 
 
 def filter_valid_dates(raw_quotes: DataFrame, allow_leap_day: bool = True) -> DataFrame:
@@ -101,7 +101,7 @@ def validate_prices(
 
 def curate(valid_quotes: DataFrame) -> DataFrame:
     """Turn raw quotes that passed validation into typed quotes."""
-    return adjust_columns(parse_dates(valid_quotes))
+    return adjust_columns(cast_prices(parse_dates(valid_quotes)))
 
 
 def prepare_dataset(raw_quotes: DataFrame, listings: DataFrame) -> Prepared:

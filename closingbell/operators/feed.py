@@ -1,5 +1,7 @@
 """Sort the lines of a mixed text feed into listings, quotes, headers and malformed lines."""
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +11,18 @@ from closingbell import schemas
 from closingbell.functions.dates import parse_date
 from closingbell.functions.feed_fields import (
     HEADERS,
+    compute_once,
     parse_integer,
     parse_number,
     parse_text,
     parse_year,
     split_fields,
     strip_line,
+    without_zero_decimals,
 )
+from closingbell.functions.nulls import all_present
+from closingbell.operators.joins import join_lookup
+from closingbell.operators.listings import dedupe_companies, is_known
 
 _LISTING_FIELDS = len(schemas.LISTINGS)
 _QUOTE_FIELDS = len(schemas.QUOTES)
@@ -37,15 +44,22 @@ class Records(NamedTuple):
     quotes: DataFrame
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, expected_fields: Column | None = None, decimal_volumes: bool = False
+) -> DataFrame:
     """One row per line, with its `kind`: `header`, `listing`, `quote` or `malformed`.
 
     Listings and quotes have their typed fields. A malformed line keeps its text and has a
     `reason`: `blank`, `bad_quoting`, `field_count`, or `bad_value` with the first `bad_column`.
+    Where it is known what a line's file holds, `expected_fields` says how many it must have. With
+    `decimal_volumes`, a volume may be written like `1200.0`.
     """
     n_fields, kind = F.col("n_fields"), F.col("kind")
     texts = {name: F.get("fields", at) for at, name in enumerate(_QUOTE_PARSERS, start=1)}
-    typed = _compute_once(
+    if decimal_volumes:
+        texts["volume"] = without_zero_decimals(texts["volume"])
+    widths = [_LISTING_FIELDS, _QUOTE_FIELDS] if expected_fields is None else [expected_fields]
+    typed = compute_once(
         _split_lines(lines), **{name: parse(texts[name]) for name, parse in _QUOTE_PARSERS.items()}
     )
     unreadable = [F.when(F.isnull(name) & (text != ""), name) for name, text in texts.items()]
@@ -53,7 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line") == "", "blank")
         .when(n_fields.isNull(), "bad_quoting")
-        .when(~n_fields.isin(_LISTING_FIELDS, _QUOTE_FIELDS), "field_count")
+        .when(~n_fields.isin(*widths), "field_count")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     kinds = (
@@ -63,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("quote")
     )
     judged = (
-        _compute_once(typed, bad_column=bad_column)
+        compute_once(typed, bad_column=bad_column)
         .withColumn("reason", reason)
         .withColumn("kind", kinds)
     )
@@ -96,6 +110,66 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return malformed.select("line_id", "file_name", *_DEFECT_COLUMNS)
 
 
+def recover_quotes(malformed: DataFrame) -> DataFrame:
+    """Add to each of the `malformed_records` whether it is `recovered`, the `repairs` and the quote.
+
+    Three repairs undo a missing preparation, in this order: `separator` reads commas as semicolons
+    in a line without any, `layout` turns the raw layout into the curated one, and `volume` reads
+    `1200.0` as 1200. A line that is no quote even then has nulls in all but `recovered`.
+    """
+    line, given, fields = strip_line(F.col("line_text")), F.col("given"), F.col("fields")
+    has_commas = ~line.contains(";")
+    separated = F.when(has_commas, F.replace(line, F.lit(","), F.lit(";"))).otherwise(line)
+    raw = {name: F.get(given, at) for at, name in enumerate(schemas.RAW_QUOTES.names)}
+    raw["year"] = F.substring(raw["date"], 1, 4)
+    is_raw = parse_date(raw["date"]).isNotNull()
+    curated = F.when(is_raw, F.array(*map(raw.get, schemas.QUOTES.names))).otherwise(given)
+    texts = {name: F.get(fields, at) for at, name in enumerate(schemas.QUOTES.names)}
+    whole = texts | {"volume": without_zero_decimals(texts["volume"])}
+    typed = compute_once(
+        compute_once(compute_once(malformed, given=split_fields(separated)), fields=curated),
+        ticker=parse_text(texts["ticker"]),
+        **{name: parse(whole[name]) for name, parse in _QUOTE_PARSERS.items()},
+    )
+    readable = (F.isnotnull(name) | (texts[name] == "") for name in _QUOTE_PARSERS)
+    is_quote = reduce(and_, readable, F.array_size(given).eqNullSafe(_QUOTE_FIELDS))
+    applied = {"separator": has_commas, "layout": is_raw, "volume": whole["volume"] != texts["volume"]}
+    repairs = F.concat_ws(",", *(F.when(flag, name) for name, flag in applied.items()))
+    results = {"repairs": repairs, **{name: F.col(name) for name in schemas.QUOTES.names}}
+    return compute_once(typed, recovered=is_quote).select(
+        *malformed.columns,
+        "recovered",
+        *(F.when(F.col("recovered"), value).alias(name) for name, value in results.items()),
+    )
+
+
+def audit_lines(parsed: DataFrame) -> DataFrame:
+    """The `outcome` of each line of `parse_lines` for the yearly reports.
+
+    It is `header`, `listing` or the reason of a malformed line. A quote is `used` by both reports,
+    `unclassified` and so only in the stock report, or in neither as `no_key` or `unlisted`.
+    """
+    companies = dedupe_companies(route_records(parsed).listings)
+    classified = (is_known("sector") & is_known("industry")).alias("classified")
+    is_quote = F.col("kind") == "quote"
+    outcome = (
+        F.when(~is_quote, F.coalesce("reason", "kind"))
+        .when(~all_present(*schemas.STOCK_YEAR), "no_key")
+        .when(F.isnull("classified"), "unlisted")
+        .when(F.col("classified"), "used")
+        .otherwise("unclassified")
+    )
+    return join_lookup(parsed, companies.select("ticker", classified), ["ticker"], "left").select(
+        "file_name",
+        F.col("line_id").alias("line_number"),
+        outcome.alias("outcome"),
+        F.when(is_quote, F.col("ticker")).alias("ticker"),
+        "year",
+        "volume",
+        strip_line(F.col("line_text")).alias("rejected_text"),
+    )
+
+
 def control_totals(parsed: DataFrame) -> DataFrame:
     """Per file, the lines of each kind and the volume and dates of its quotes."""
     return parsed.groupBy("file_name").agg(
@@ -161,7 +235,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
 def _split_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
-    return _compute_once(
+    return compute_once(
         lines.withColumn("line", strip_line(F.col("line_text"))),
         fields=F.when(line != "", split_fields(line)),
     ).withColumn("n_fields", F.array_size("fields"))
@@ -169,13 +243,3 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 
 def _is_header() -> Column:
     return F.col("line").isin(*HEADERS)
-
-
-def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    Spark copies the expression of an ordinary column into every filter that uses it, and would
-    split each line dozens of times. It does not look through a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))

@@ -18,6 +18,7 @@ from closingbell.sources.scratch import stash
 
 # Among tied leaders, name the smallest ticker or name them all.
 Ties = Literal["first", "all"]
+_LEADING_SCORES = {"best_grown_stock": "stock_growth", "best_volume_stock": "volume"}
 
 
 def ticker_year_summary(quotes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -59,11 +60,8 @@ def industry_yearly_report(
     if not _names_all(ties):
         return industry_report_from_summary(summary)
     summary = stash(summary)
-    return pair_leaders(
-        industry_growth(summary),
-        stash(top_growth_stock(summary, ties)),
-        stash(top_volume_stock(summary, ties)),
-    )
+    figures = stash(industry_figures(summary))
+    return pair_leaders(figures, *map(stash, tied_leaders(summary, figures)))
 
 
 def industry_report_from_summary(summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +79,11 @@ def industry_report_from_summary(summary: DataFrame, per: Sequence[str] = ()) ->
     )
 
 
+def industry_figures(summary: DataFrame) -> DataFrame:
+    """The `industry_growth` and the `industry_maxima`, from one aggregate."""
+    return industry_report_from_summary(summary).drop(*_LEADING_SCORES)
+
+
 def industry_growth(summary: DataFrame) -> DataFrame:
     """The price-weighted growth per industry and year."""
     return industry_report_from_summary(summary).select(*INDUSTRY_YEAR, "industry_growth")
@@ -93,29 +96,41 @@ def industry_maxima(summary: DataFrame) -> DataFrame:
 
 def top_growth_stock(summary: DataFrame, ties: Ties = "first") -> DataFrame:
     """The fastest-growing stock of each industry and year that has one, even if it fell."""
-    return _leaders(summary, "best_grown_stock", "stock_growth", ties)
+    return _leaders(summary, "best_grown_stock", ties)
 
 
 def top_volume_stock(summary: DataFrame, ties: Ties = "first") -> DataFrame:
     """The most-traded stock of each industry and year that has one, even at a volume of 0."""
-    return _leaders(summary, "best_volume_stock", "volume", ties)
+    return _leaders(summary, "best_volume_stock", ties)
+
+
+def tied_leaders(summary: DataFrame, figures: DataFrame) -> list[DataFrame]:
+    """All growth leaders and all volume leaders, given the summary's `industry_figures`."""
+    return [_all_reaching(summary, figures, stock) for stock in _LEADING_SCORES]
 
 
 def pair_leaders(
-    growth: DataFrame, growth_leaders: DataFrame, volume_leaders: DataFrame
+    figures: DataFrame, growth_leaders: DataFrame, volume_leaders: DataFrame
 ) -> DataFrame:
     """The report that names all tied leaders, from its three stored parts."""
+    growth = figures.select(*INDUSTRY_YEAR, "industry_growth")
     with_growth = join_lookup(growth_leaders, growth, INDUSTRY_YEAR)
     return join_in_tiles(with_growth, volume_leaders, INDUSTRY_YEAR).select(*INDUSTRY_REPORT.names)
 
 
-def _leaders(summary: DataFrame, stock: str, score: str, ties: Ties) -> DataFrame:
-    best = industry_report_from_summary(summary).where(F.col(score).isNotNull())
+def _leaders(summary: DataFrame, stock: str, ties: Ties) -> DataFrame:
+    best, score = industry_report_from_summary(summary), _LEADING_SCORES[stock]
     if _names_all(ties):
-        keys = [*INDUSTRY_YEAR, score]
-        candidates = summary.withColumns({"stock_growth": stock_growth(), stock: F.col("ticker")})
-        best = join_lookup(candidates, best.select(*keys), keys, "left_semi")
-    return best.select(*INDUSTRY_YEAR, stock, score)
+        return _all_reaching(summary, best, stock)
+    return best.where(F.col(score).isNotNull()).select(*INDUSTRY_YEAR, stock, score)
+
+
+def _all_reaching(summary: DataFrame, best: DataFrame, stock: str) -> DataFrame:
+    score = _LEADING_SCORES[stock]
+    keys = [*INDUSTRY_YEAR, score]
+    candidates = summary.withColumns({"stock_growth": stock_growth(), stock: F.col("ticker")})
+    reaching = join_lookup(candidates, best.select(*keys), keys, "left_semi")
+    return reaching.select(*INDUSTRY_YEAR, stock, score)
 
 
 def _names_all(ties: Ties) -> bool:

@@ -18,6 +18,7 @@ from closingbell.sources.scratch import stash
 LEDGER = schemas.layout(
     *schemas.QUOTES, source=schemas.TEXT, update_id=schemas.LONG, withdrawn=schemas.BOOLEAN
 )
+NEWEST_UPDATES = schemas.layout(*(each for each in schemas.QUOTE_UPDATES if each.name != "sent_at"))
 _RESTATED_FIGURES = ("first_close", "last_close", "volume")
 
 
@@ -90,13 +91,13 @@ def updated_stock_years(updates: DataFrame) -> DataFrame:
 
 
 def touched_stock_years(quotes: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stock-years whose figures the updates can change.
+    """The stock-years whose figures updates, or new quotes for the same stock-days, can change.
 
     Besides the years of their dates, these are the years under which a replaced quote was stored,
     in the rare case that this is not the year of its date.
     """
     misfiled = quotes.where(F.col("year") != F.year("date")).select(*STOCK_DAY, "year").distinct()
-    replaced = misfiled.join(newest_updates(updates), list(STOCK_DAY), "left_semi")
+    replaced = misfiled.join(updates.select(*STOCK_DAY).distinct(), list(STOCK_DAY), "left_semi")
     return updated_stock_years(updates).unionByName(replaced.select(*STOCK_YEAR)).distinct()
 
 

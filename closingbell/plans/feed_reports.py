@@ -1,32 +1,86 @@
 """The yearly reports as text, from files that mix listing lines and quote lines.
 
-Malformed lines stop nothing: each report job writes them to `malformed`, with the reason.
+Malformed lines stop nothing: each report job writes them to `malformed`, with their file, their
+line number and the reason.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.concurrency import alongside, together
 from closingbell.operators import feed, industry, layouts, yearly
-from closingbell.plans.reports import write_report
-from closingbell.sources.delimited import read_curated_csv, write_csv
+from closingbell.plans.reports import write_both_reports, write_report
+from closingbell.sources.delimited import publish_csv, read_curated_csv
 from closingbell.sources.feed import read_data_lines
 from closingbell.sources.folders import OutputFolder, SharedPath
+from closingbell.sources.lines import identify_lines, read_lines, renumbered
 from closingbell.sources.scratch import stashed
 
 
 def split_feed(spark: SparkSession, paths: Sequence[str], output: str) -> feed.Records:
     """Write the feed's listings, quotes and malformed lines as typed data sets under `records`."""
-    return write_records(read_data_lines(spark, paths), OutputFolder(spark, output, paths))
+    with read_data_lines(spark, paths) as lines:
+        return write_records(lines, OutputFolder(spark, output, paths))
 
 
 def write_records(lines: DataFrame, folder: OutputFolder) -> feed.Records:
     """Parse lines in one pass into a Parquet folder per kind, and return the two usable kinds."""
-    parsed, path = feed.parse_lines(lines), folder.renew("records")
-    parsed.write.partitionBy("kind").parquet(path)
-    return feed.route_records(lines.sparkSession.read.schema(parsed.schema).parquet(path))
+    return feed.route_records(folder.publish(feed.parse_lines(lines), "records", ["kind"]))
+
+
+def recover_feed(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
+    """Repair the malformed quote lines of a feed that only lack preparation."""
+    with read_data_lines(spark, paths) as lines:
+        return write_recovered(lines, OutputFolder(spark, output, paths))
+
+
+def write_recovered(lines: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Write the `recovered` quotes as curated files and the other bad lines to `quarantine`.
+
+    `attempts`, which is returned, says for every malformed line what became of it.
+    """
+    malformed = feed.malformed_records(feed.parse_lines(lines))
+    attempts = folder.publish(feed.recover_quotes(malformed), "attempts")
+    quotes = attempts.where("recovered").select(*schemas.QUOTES.names)
+    rest = attempts.where(~F.col("recovered")).select(*malformed.columns)
+    together(
+        lines.sparkSession,
+        lambda: publish_csv(quotes, folder, "recovered"),
+        lambda: publish_csv(rest, folder, "quarantine"),
+    )
+    return attempts
+
+
+def reports_with_line_audit(
+    spark: SparkSession, listings_path: str, quotes_path: str, output: str
+) -> DataFrame:
+    """Write both reports from files as delivered, and an `audit` of what became of every line.
+
+    Rejected lines also go to `quarantine`. The audit is returned.
+    """
+    folder = OutputFolder(spark, output, [listings_path, quotes_path])
+    listings, quotes = (
+        read_lines(spark, [path]).withColumn("width", F.lit(len(layout)))
+        for path, layout in ((listings_path, schemas.LISTINGS), (quotes_path, schemas.QUOTES))
+    )
+    with (
+        stashed(spark, identify_lines(listings.unionByName(quotes))) as lines,
+        renumbered(lines, lines) as lines,
+        stashed(spark, feed.parse_lines(lines, F.col("width"), decimal_volumes=True), ["kind"]) as parsed,
+    ):
+        records = feed.route_records(parsed)
+        audit, _ = together(
+            spark,
+            lambda: folder.publish(feed.audit_lines(parsed), "audit"),
+            lambda: write_both_reports(records.quotes, records.listings, folder),
+        )
+    rejected = audit.where(F.isnotnull("rejected_text")).withColumnRenamed("outcome", "reason")
+    publish_csv(rejected.drop("ticker", "year", "volume"), folder, "quarantine")
+    return audit
 
 
 def stock_report_from_feed(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
@@ -59,7 +113,7 @@ def industry_report_from_feed(
 ) -> DataFrame:
     """Run both passes. With `resume`, a complete summary is reused and the feed is not read."""
     summary = SharedPath(spark, output) / "summary"
-    if not resume or summary.completed_at() is None:
+    if not (resume and summary.is_complete()):
         summarise_feed(spark, paths, output)
     return industry_report_from_summary(spark, summary.uri, output)
 
@@ -69,7 +123,9 @@ def _records(
     spark: SparkSession, paths: Sequence[str], folder: OutputFolder
 ) -> Iterator[feed.Records]:
     """Parse the feed once, set its malformed lines aside, and lend out the rest."""
-    lines = feed.parse_lines(read_data_lines(spark, paths))
-    with stashed(spark, lines, partition_by=["kind"]) as parsed:
-        write_csv(feed.malformed_records(parsed), folder.renew("malformed"))
+    with (
+        read_data_lines(spark, paths) as lines,
+        stashed(spark, feed.parse_lines(lines), partition_by=["kind"]) as parsed,
+        alongside(spark, lambda: publish_csv(feed.malformed_records(parsed), folder, "malformed")),
+    ):
         yield feed.route_records(parsed)

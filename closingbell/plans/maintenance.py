@@ -1,28 +1,39 @@
-"""Keep a stored quote history, its listings and its stock report up to date.
+"""Keep a stored quote history, its listings and its yearly reports up to date.
 
-The three are `StoredTable`s: a stop in mid-change loses nothing, and a rerun completes the change.
+All are `StoredTable`s: a stop in mid-change loses nothing, and a rerun completes the change.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.concurrency import together
 from closingbell.functions.nulls import all_present
-from closingbell.operators import cleaning, listing_changes, quote_changes
+from closingbell.operators import cleaning, industry, listing_changes, quote_changes, yearly
 from closingbell.operators.daily import compact_quotes
-from closingbell.operators.joins import join_lookup
+from closingbell.operators.joins import append_rows, join_lookup
+from closingbell.operators.listings import attach_company_left, distinct_tickers, filter_classified
 from closingbell.operators.sketches import monthly_ticker_sketches
-from closingbell.operators.yearly import stock_yearly_report
-from closingbell.schemas import STOCK_YEAR
+from closingbell.schemas import BOOLEAN, DOUBLE, INDUSTRY, INDUSTRY_YEAR, INT, LONG, STOCK_YEAR, TEXT
 from closingbell.sources.folders import OutputFolder, SharedPath
 from closingbell.sources.scratch import stashed
-from closingbell.sources.stored import StoredTable
+from closingbell.sources.stored import NO_VALUE, StoredTable
 
-REFRESHED_STOCK_REPORT = schemas.layout(*schemas.STOCK_REPORT, refreshed=schemas.BOOLEAN)
+_FIGURES = ("first_close", "last_close", "growth", "min_price", "max_price", "avg_volume")
+_STOCK_YEARS = schemas.layout(ticker=TEXT, year=INT, volume=LONG, **dict.fromkeys(_FIGURES, DOUBLE))
+_STALE = schemas.layout(ticker=TEXT, year=INT, industry=TEXT, sector=TEXT, requoted=BOOLEAN)
 
 
 class QuoteHistory:
-    """The quotes in `<folder>/history`. A change rewrites only the years that it has dates in.
+    """The quotes in `<folder>/history`, and the updates not yet folded into it in `pending_updates`.
+
+    Updates may be dated in any year, so they are kept apart and applied on reading: a delivery of
+    them never rewrites the history. A download rewrites the years that it has dates in. The few
+    quotes without a date, or stored under another year than that of their date, share a partition
+    that is read along with any year.
 
     What a delivery contains that cannot be used goes to a quarantine folder of the delivery's name.
     """
@@ -30,8 +41,13 @@ class QuoteHistory:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = OutputFolder(spark, folder)
+        year = F.year("date")
+        agreed_year = F.when(F.coalesce("year", year) == year, year)
         self.ledger = StoredTable(
-            spark, self._folder.claim("history"), quote_changes.LEDGER, F.year("date")
+            spark, self._folder.claim("history"), quote_changes.LEDGER, agreed_year
+        )
+        self.pending = StoredTable(
+            spark, self._folder.claim("pending_updates"), quote_changes.NEWEST_UPDATES, year
         )
 
     def load(self, quotes: DataFrame) -> None:
@@ -39,66 +55,64 @@ class QuoteHistory:
         if not self.ledger.exists():
             self.ledger.replace(quote_changes.as_ledger(quotes))
 
-    def quotes(self) -> DataFrame:
-        """The current quotes, each with its `source` and the `update_id` of any message."""
-        return quote_changes.live_quotes(self.ledger.read())
+    def quotes(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The current quotes, or those of some years, with `source` and any `update_id`."""
+        ledger = self.ledger.read(None if years is None else [*map(str, years), NO_VALUE])
+        if self.pending.partitions():
+            ledger = quote_changes.apply_updates(ledger, self.pending.read())
+        quotes = quote_changes.live_quotes(ledger)
+        return quotes if years is None else quotes.where(F.col("year").isin(*years))
 
-    def merge_download(self, raw_quotes: DataFrame, listings: DataFrame, delivery: str) -> None:
-        """Validate a download and let it replace the stock-days that it covers."""
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stock-years that updates or a download would change. Ask before applying them."""
+        return quote_changes.touched_stock_years(self.ledger.read([NO_VALUE]), changes)
+
+    @contextmanager
+    def validated(
+        self, raw_quotes: DataFrame, listings: DataFrame, delivery: str
+    ) -> Iterator[DataFrame]:
+        """Quarantine the raw quotes that fail validation, and lend out the others as quotes."""
         with stashed(self._spark, cleaning.check_quotes(raw_quotes, listings)) as checked:
             valid, rejected = cleaning.split_checked(checked)
-            self._quarantine(rejected, f"rejected_quotes_{delivery}")
-            download = cleaning.curate(valid)
-            years = self.ledger.partitions_of(download)
-            merged = quote_changes.merge_download(self.ledger.read(years), download)
-            self.ledger.replace(merged, years)
+            self._folder.publish(rejected, f"rejected_quotes_{delivery}")
+            yield cleaning.curate(valid)
+
+    def replace_days(self, download: DataFrame) -> None:
+        """Let validated quotes replace the stock-days that they cover."""
+        years = self.ledger.partitions_of(download)
+        self._rewrite(years, lambda ledger: quote_changes.merge_download(ledger, download))
+
+    def merge_download(self, raw_quotes: DataFrame, listings: DataFrame, delivery: str) -> None:
+        """Validate a download and let it replace the stock-days that it covers."""
+        with self.validated(raw_quotes, listings, delivery) as download:
+            self.replace_days(download)
 
     def apply_updates(self, updates: DataFrame, delivery: str) -> None:
         """Upsert new and corrected quotes and delete withdrawn ones."""
         usable = quote_changes.is_usable_update()
-        self._quarantine(updates.where(~usable), f"rejected_updates_{delivery}")
-        years = self.ledger.partitions_of(updates.where(usable))
-        self.ledger.replace(quote_changes.apply_updates(self.ledger.read(years), updates), years)
 
-    def _quarantine(self, rows: DataFrame, name: str) -> None:
-        rows.write.parquet(self._folder.renew(name))
+        def keep_newest() -> None:
+            years = self.pending.partitions_of(updates.where(usable))
+            known = self.pending.read(years)
+            arrived = known.unionByName(updates.select(*known.columns))
+            self.pending.replace(quote_changes.newest_updates(arrived), years)
 
+        def quarantine() -> None:
+            self._folder.publish(updates.where(~usable), f"rejected_updates_{delivery}")
 
-class StoredStockReport:
-    """The stock report in `<folder>/stock_report`, with a flag on the rows that updates reached."""
+        together(self._spark, keep_newest, quarantine)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        path = OutputFolder(spark, folder).claim("stock_report")
-        self.table = StoredTable(spark, path, REFRESHED_STOCK_REPORT, F.col("year"))
-
-    def build(self, quotes: DataFrame, listings: DataFrame) -> None:
-        """Store the report of a whole history."""
-        report = stock_yearly_report(quotes, listings)
-        self.table.replace(report.withColumn("refreshed", F.lit(False)))
-
-    def refresh(self, ledger: DataFrame, updates: DataFrame, listings: DataFrame) -> None:
-        """Recompute the stock-years that the updates touch, and delete those left without quotes.
-
-        `ledger` is the history that the report stands for. Refresh before the updates are applied
-        to it, while it still shows which quotes they replace.
-        """
-        touched = quote_changes.touched_stock_years(ledger, updates)
-        with stashed(self._spark, touched) as stale:
-            years = self.table.partitions_of(stale)
-            of_years = ledger.where(F.col("year").isin([int(year) for year in years]))
-            affected = join_lookup(of_years, stale, STOCK_YEAR, "left_semi")
-            quotes = quote_changes.live_quotes(quote_changes.apply_updates(affected, updates))
-            flagged = (
-                self.table.read(years)
-                .where("refreshed")
-                .select(*STOCK_YEAR)
-                .unionByName(quote_changes.updated_stock_years(updates))
-                .distinct()
-                .withColumn("refreshed", F.lit(True))
-            )
-            fresh = stock_yearly_report(quotes, listings).join(flagged, list(STOCK_YEAR), "left")
-            self.table.upsert(fresh.fillna(False, ["refreshed"]), STOCK_YEAR, stale)
+    def fold_updates(self) -> None:
+        """Write the pending updates into the history, so that reading need not apply them."""
+        self._rewrite(self.pending.partitions(), lambda ledger: ledger)
+
+    def _rewrite(self, years: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold in the years' updates and make a change. A folded update left pending does nothing."""
+        if years:
+            parts, pending = [*years, NO_VALUE], self.pending.read(years)
+            folded = quote_changes.apply_updates(self.ledger.read(parts), pending)
+            self.ledger.replace(change(folded), parts)
+            self.pending.replace(pending.limit(0), years)
 
 
 class CurrentListings:
@@ -122,6 +136,107 @@ class CurrentListings:
         return self.table.read().drop("change_id")
 
 
+class Store:
+    """A history, its listings and both yearly reports in one folder.
+
+    The figures of every stock and year are stored too, so that a delivery recomputes only what it
+    touches, and a change of listings reads no quotes. What it touches is noted in `stale` before
+    anything changes. After a stop the earlier reports stay readable, and the next delivery, be it
+    the same or another, brings them up to date.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.history = QuoteHistory(spark, folder)
+        self.companies = CurrentListings(spark, folder)
+        claim, year = OutputFolder(spark, folder).claim, F.col("year")
+        self._stale = StoredTable(spark, claim("stale"), _STALE)
+        self._years = StoredTable(spark, claim("stock_years"), _STOCK_YEARS, year)
+        self.stock_report = StoredTable(spark, claim("stock_report"), schemas.STOCK_REPORT, year)
+        self.industry_report = StoredTable(spark, claim("industry_report"), schemas.INDUSTRY_REPORT)
+
+    def exists(self) -> bool:
+        """Whether `create` has run to its end."""
+        return self._stale.exists()
+
+    def create(self, quotes: DataFrame, listings: DataFrame) -> None:
+        """Start the store, unless it has been started before."""
+        if self.exists():
+            return
+        together(self._spark, lambda: self.history.load(quotes), lambda: self.companies.load(listings))
+        self._years.replace(yearly.stock_years(self.history.quotes()))
+        years = self._years.read()
+        together(
+            self._spark,
+            lambda: self.stock_report.replace(self._stock_rows(years)),
+            lambda: self.industry_report.replace(industry.industry_report_from_summary(self._summary(years))),
+        )
+        self._stale.replace(self._stale.read())
+
+    def update_listings(self, updates: DataFrame) -> None:
+        """Apply dated changes of listings. A ticker's newest listing holds for all its years."""
+        touched = self._years.read().join(distinct_tickers(updates), "ticker", "left_semi")
+        with self._changing(touched, requoted=False):
+            self.companies.upsert(updates)
+
+    def merge_download(self, raw_quotes: DataFrame, delivery: str) -> None:
+        """Check a download against the current listings, and let it replace the days it covers."""
+        with (
+            self.history.validated(raw_quotes, self.companies.listings(), delivery) as download,
+            self._changing(self.history.touched_by(download), requoted=True),
+        ):
+            self.history.replace_days(download)
+
+    def apply_updates(self, updates: DataFrame, delivery: str) -> None:
+        """Apply messages with new, corrected and withdrawn quotes."""
+        with self._changing(self.history.touched_by(updates), requoted=True):
+            self.history.apply_updates(updates, delivery)
+
+    @contextmanager
+    def _changing(self, touched: DataFrame, requoted: bool) -> Iterator[None]:
+        """Note stock-years as stale under their industry so far, and refresh them after the block."""
+        notes = self._classified(touched).withColumn("requoted", F.lit(requoted))
+        self._stale.replace(self._stale.read().unionByName(notes))
+        yield
+        stale = self._stale.read()
+        self._refresh_figures(stale.where("requoted").select(*STOCK_YEAR))
+        years = self._years.read(self._years.partitions_of(stale))
+        together(
+            self._spark,
+            lambda: self._refresh_stocks(years, stale.select(*STOCK_YEAR)),
+            lambda: self._refresh_industries(years, stale),
+        )
+        self._stale.replace(stale.limit(0))
+
+    def _refresh_figures(self, stale: DataFrame) -> None:
+        if years := [int(year) for year in self._years.partitions_of(stale)]:
+            quotes = join_lookup(self.history.quotes(years), stale, STOCK_YEAR, "left_semi")
+            self._years.upsert(yearly.stock_years(quotes)[_STOCK_YEARS.names], STOCK_YEAR, stale)
+
+    def _refresh_stocks(self, years: DataFrame, stale: DataFrame) -> None:
+        fresh = self._stock_rows(years.join(stale, list(STOCK_YEAR), "left_semi"))
+        self.stock_report.upsert(fresh, STOCK_YEAR, stale)
+
+    def _refresh_industries(self, years: DataFrame, stale: DataFrame) -> None:
+        old_and_new = append_rows(stale.drop("requoted"), self._classified(stale))
+        groups = filter_classified(old_and_new).select(*INDUSTRY_YEAR).distinct()
+        with stashed(self._spark, groups) as groups:
+            members = join_lookup(self._summary(years), groups, INDUSTRY_YEAR, "left_semi")
+            fresh = industry.industry_report_from_summary(members)
+            self.industry_report.upsert(fresh, INDUSTRY_YEAR, groups)
+
+    def _classified(self, stock_years: DataFrame) -> DataFrame:
+        return attach_company_left(stock_years.select(*STOCK_YEAR), self.companies.listings(), INDUSTRY)
+
+    def _stock_rows(self, years: DataFrame) -> DataFrame:
+        return yearly.stock_report_from_years(years, self.companies.listings())
+
+    def _summary(self, years: DataFrame) -> DataFrame:
+        """An empty ticker can name no leader and belongs to no industry, as in reports from files."""
+        named = years.where(F.col("ticker") != "")
+        return industry.summary_from_years(named, self.companies.listings())
+
+
 def compact_history(quotes: DataFrame, output: str, year: int | None = None) -> DataFrame:
     """Write `daily_quotes`, one quote per stock and day in a folder per year, and return it.
 
@@ -133,12 +248,13 @@ def compact_history(quotes: DataFrame, output: str, year: int | None = None) ->
     if year is None:
         days = compact_quotes(quotes)
         unplaced = quotes.where(~all_present(*schemas.STOCK_DAY))
-        unplaced.write.parquet(folder.renew("quarantine"))
-        days.write.partitionBy("year").parquet(folder.renew("daily_quotes"))
+        folder.publish(unplaced, "quarantine")
+        folder.publish(days, "daily_quotes", ["year"])
     else:
         in_year = F.col("date").between(f"{year:04d}-01-01", f"{year:04d}-12-31")
         days = compact_quotes(quotes.where(in_year))
-        days.drop("year").write.parquet(SharedPath(spark, path).vacate(f"year={year:d}"))
+        with SharedPath(spark, path).replacing(f"year={year:d}") as draft:
+            days.drop("year").write.parquet(draft)
     return spark.read.schema(days.schema).parquet(path).select(*days.columns)
 
 

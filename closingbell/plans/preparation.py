@@ -1,9 +1,12 @@
 """Turn a raw download, comma-separated files of quotes and listings, into curated data.
 
 The good and the rejected quotes are written by two scans of the download, which spares keeping a
-whole checked copy of it in between.
+whole checked copy of it in between. Lines that are no quote or listing at all go to `malformed`,
+with their file, their line number, their text and the reason.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,7 +15,7 @@ from closingbell.concurrency import together
 from closingbell.operators import cleaning
 from closingbell.operators.cleaning import Prepared, Validated
 from closingbell.operators.listings import repair_names
-from closingbell.sources.delimited import RAW_SEPARATOR, read_raw_csv, write_csv
+from closingbell.sources.delimited import RAW_SEPARATOR, infer_schema, intake, publish_csv
 from closingbell.sources.folders import OutputFolder
 
 
@@ -23,51 +26,62 @@ def validate_download(
     output: str,
     *,
     allow_leap_day: bool = True,
+    multiline: bool = False,
 ) -> Validated:
     """Write the quotes that pass to `reduced` and the others to `quarantine`, in the raw layout."""
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
-    valid, rejected = cleaning.validate_prices(
-        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
-        read_raw_csv(spark, listings_path, schemas.LISTINGS),
-        allow_leap_day,
-    )
-    written = together(
-        spark,
-        lambda: write_csv(valid, folder.renew("reduced"), RAW_SEPARATOR),
-        lambda: write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
-    )
+    with _download(spark, listings_path, quotes_path, folder, multiline) as inputs:
+        valid, rejected = cleaning.validate_prices(*inputs, allow_leap_day)
+        written = together(
+            spark,
+            lambda: publish_csv(valid, folder, "reduced", RAW_SEPARATOR),
+            lambda: publish_csv(rejected, folder, "quarantine", RAW_SEPARATOR),
+        )
     return Validated(*written)
 
 
 def adjust_quote_files(
-    spark: SparkSession, quotes_path: str, output: str, schema: StructType | None = None
+    spark: SparkSession,
+    quotes_path: str,
+    output: str,
+    schema: StructType | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write unchecked `quotes` in the curated layout. Without a schema, infer the types."""
     folder = OutputFolder(spark, output, [quotes_path])
-    adjusted = cleaning.adjust_columns(read_raw_csv(spark, quotes_path, schema))
-    return write_csv(adjusted, folder.renew("quotes"))
+    schema = schema or infer_schema(spark, quotes_path, RAW_SEPARATOR, multiline)
+    with intake(spark, [(quotes_path, schema)], RAW_SEPARATOR, folder, multiline) as [quotes]:
+        return publish_csv(cleaning.adjust_columns(quotes), folder, "quotes")
 
 
-def repair_listing_files(spark: SparkSession, listings_path: str, output: str) -> DataFrame:
+def repair_listing_files(
+    spark: SparkSession, listings_path: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Write the listings with repaired names to `listings` as semicolon files."""
     folder = OutputFolder(spark, output, [listings_path])
-    repaired = repair_names(read_raw_csv(spark, listings_path, schemas.LISTINGS))
-    return write_csv(repaired, folder.renew("listings"))
+    inputs = [(listings_path, schemas.LISTINGS)]
+    with intake(spark, inputs, RAW_SEPARATOR, folder, multiline) as [listings]:
+        return publish_csv(repair_names(listings), folder, "listings")
 
 
 def prepare_download(
-    spark: SparkSession, listings_path: str, quotes_path: str, output: str
+    spark: SparkSession, listings_path: str, quotes_path: str, output: str, multiline: bool = False
 ) -> Prepared:
     """Write the curated `quotes` and `listings` that the reports read, and a `quarantine`."""
     folder = OutputFolder(spark, output, [listings_path, quotes_path])
-    quotes, listings, rejected = cleaning.prepare_dataset(
-        read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES),
-        read_raw_csv(spark, listings_path, schemas.LISTINGS),
-    )
-    written = together(
-        spark,
-        lambda: write_csv(quotes, folder.renew("quotes")),
-        lambda: write_csv(listings, folder.renew("listings")),
-        lambda: write_csv(rejected, folder.renew("quarantine"), RAW_SEPARATOR),
-    )
+    with _download(spark, listings_path, quotes_path, folder, multiline) as inputs:
+        quotes, listings, rejected = cleaning.prepare_dataset(*inputs)
+        written = together(
+            spark,
+            lambda: publish_csv(quotes, folder, "quotes"),
+            lambda: publish_csv(listings, folder, "listings"),
+            lambda: publish_csv(rejected, folder, "quarantine", RAW_SEPARATOR),
+        )
     return Prepared(*written)
+
+
+def _download(
+    spark: SparkSession, listings_path: str, quotes_path: str, folder: OutputFolder, multiline: bool
+) -> AbstractContextManager[list[DataFrame]]:
+    inputs = [(quotes_path, schemas.RAW_QUOTES), (listings_path, schemas.LISTINGS)]
+    return intake(spark, inputs, RAW_SEPARATOR, folder, multiline)

@@ -1,5 +1,9 @@
-"""The two yearly reports from listing and quote files."""
+"""The two yearly reports from listing and quote files.
 
+Malformed lines stop nothing. They go to `malformed` in the output folder, or else to the log.
+"""
+
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +14,7 @@ from closingbell.operators import industry, layouts, yearly
 from closingbell.operators.industry import Ties
 from closingbell.operators.layouts import Layout
 from closingbell.plans.preparation import prepare_download
-from closingbell.sources.delimited import read_curated_csv, write_csv
+from closingbell.sources.delimited import CURATED_SEPARATOR, intake, publish_csv
 from closingbell.sources.folders import OutputFolder
 from closingbell.sources.scratch import stash, stashed
 
@@ -25,7 +29,7 @@ class Reports(NamedTuple):
 def write_report(report: DataFrame, folder: OutputFolder, name: str, layout: Layout) -> DataFrame:
     """Write a report as headed text in a layout, and return it as it reads back."""
     laid_out = layouts.report_layout(report, layout)
-    return write_csv(laid_out, folder.renew(name), layout.separator)
+    return publish_csv(laid_out, folder, name, layout.separator)
 
 
 def stock_report(
@@ -36,15 +40,14 @@ def stock_report(
     *,
     keep_unlisted: bool = False,
     layout: Layout = layouts.STOCK_TABLE,
+    multiline: bool = False,
 ) -> DataFrame:
     """Make the sorted stock report, show its first rows and write it to any output."""
-    report = yearly.stock_yearly_report(
-        *_read_curated(spark, listings_path, quotes_path),
-        how="left" if keep_unlisted else "inner",
-    )
-    report = _sort_and_show(report, schemas.STOCK_YEAR)
-    if output:
-        folder = OutputFolder(spark, output, [listings_path, quotes_path])
+    folder = OutputFolder(spark, output, [listings_path, quotes_path]) if output else None
+    with _curated(spark, listings_path, quotes_path, folder, multiline) as inputs:
+        report = yearly.stock_yearly_report(*inputs, how="left" if keep_unlisted else "inner")
+        report = _sort_and_show(report, schemas.STOCK_YEAR)
+    if folder:
         write_report(report, folder, "stock_report", layout)
     return report
 
@@ -57,24 +60,29 @@ def industry_report(
     *,
     ties: Ties = "first",
     layout: Layout = layouts.INDUSTRY_TABLE,
+    multiline: bool = False,
 ) -> DataFrame:
     """Make the sorted industry report, show its first rows and write it to any output."""
-    report = industry.industry_yearly_report(
-        *_read_curated(spark, listings_path, quotes_path), ties
-    )
-    report = _sort_and_show(report, schemas.INDUSTRY_YEAR)
-    if output:
-        folder = OutputFolder(spark, output, [listings_path, quotes_path])
+    folder = OutputFolder(spark, output, [listings_path, quotes_path]) if output else None
+    with _curated(spark, listings_path, quotes_path, folder, multiline) as inputs:
+        report = industry.industry_yearly_report(*inputs, ties)
+        report = _sort_and_show(report, schemas.INDUSTRY_YEAR)
+    if folder:
         write_report(report, folder, "industry_report", layout)
     return report
 
 
 def reports_from_download(
-    spark: SparkSession, listings_path: str, quotes_path: str, output: str
+    spark: SparkSession, listings_path: str, quotes_path: str, output: str, multiline: bool = False
 ) -> Reports:
     """Prepare a raw download, then write both reports from one scan of the curated quotes."""
-    folder = OutputFolder(spark, output, [listings_path, quotes_path])
-    quotes, listings, _ = prepare_download(spark, listings_path, quotes_path, output)
+    quotes, listings, _ = prepare_download(spark, listings_path, quotes_path, output, multiline)
+    return write_both_reports(quotes, listings, OutputFolder(spark, output, [listings_path, quotes_path]))
+
+
+def write_both_reports(quotes: DataFrame, listings: DataFrame, folder: OutputFolder) -> Reports:
+    """Write `stock_report` and `industry_report` from one scan of the quotes."""
+    spark = quotes.sparkSession
     with stashed(spark, yearly.stock_years(quotes)) as years:
         stocks = yearly.stock_report_from_years(years, listings)
         summary = industry.summary_from_years(years, listings)
@@ -87,13 +95,15 @@ def reports_from_download(
     return Reports(*written)
 
 
-def _read_curated(
-    spark: SparkSession, listings_path: str, quotes_path: str
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_curated_csv(spark, quotes_path, schemas.QUOTES),
-        read_curated_csv(spark, listings_path, schemas.LISTINGS),
-    )
+def _curated(
+    spark: SparkSession,
+    listings_path: str,
+    quotes_path: str,
+    folder: OutputFolder | None,
+    multiline: bool,
+) -> AbstractContextManager[list[DataFrame]]:
+    inputs = [(quotes_path, schemas.QUOTES), (listings_path, schemas.LISTINGS)]
+    return intake(spark, inputs, CURATED_SEPARATOR, folder, multiline)
 
 
 def _sort_and_show(report: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -2,19 +2,24 @@
 
 By default every step runs and replaces its table. With `resume=True` the steps that an earlier run
 finished are kept, and `from_step` keeps only those before the one it names. The input files are
-not needed once they are loaded.
+not needed once they are loaded. Steps that do not depend on each other run side by side.
 """
 
+import json
 from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.concurrency import together
 from closingbell.operators import industry
 from closingbell.operators.joins import combine_metrics
 from closingbell.operators.yearly import stock_report_from_years, stock_years
 from closingbell.sources.catalog import Database
+from closingbell.sources.folders import OutputFolder, SharedPath
 
 STOCK_STEPS = ("listings", "quotes", "price_ranges", "stock_growth", "stock_report")
 INDUSTRY_STEPS = (
@@ -37,28 +42,25 @@ def stock_report_tables(
     database: str = "stock_reports",
     resume: bool = False,
     from_step: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Build the stock report as stored tables, for the stock-years that have a dated close.
 
     The steps are listings, quotes, price_ranges, stock_growth and stock_report.
     """
     tables = Database(spark, database, output, [listings_path, quotes_path])
-    pending = _pending_steps(tables, STOCK_STEPS, resume, from_step)
-    _load_inputs(tables, pending, listings_path, quotes_path)
-    if "stock_growth" in pending:
+    run = _Run(spark, tables, output, STOCK_STEPS, resume, from_step)
+    run.load(listings_path, quotes_path, multiline)
+    if run.pending.keys() & {"price_ranges", "stock_growth"}:
         with tables.scratch_table(stock_years(tables.table("quotes")), "stock_years") as years:
-            if "price_ranges" in pending:
-                ranges = stock_report_from_years(years, tables.table("listings")).drop("perc_dif")
-                tables.materialize(ranges, "price_ranges")
+            ranges = stock_report_from_years(years, tables.table("listings")).drop("perc_dif")
             growth = years.where(F.col("first_close").isNotNull()).select(
                 *schemas.STOCK_YEAR, F.col("growth").alias("perc_dif")
             )
-            tables.materialize(growth, "stock_growth")
-    if "stock_report" in pending:
-        parts = [tables.table("price_ranges"), tables.table("stock_growth")]
-        report = combine_metrics(parts, schemas.STOCK_YEAR).select(*schemas.STOCK_REPORT.names)
-        tables.materialize(report, "stock_report")
-    return tables.table("stock_report")
+            run.store(price_ranges=ranges, stock_growth=growth)
+    parts = [tables.table("price_ranges"), tables.table("stock_growth")]
+    report = combine_metrics(parts, schemas.STOCK_YEAR).select(*schemas.STOCK_REPORT.names)
+    return run.store(stock_report=report)[0]
 
 
 def industry_report_tables(
@@ -70,6 +72,7 @@ def industry_report_tables(
     database: str = "industry_reports",
     resume: bool = False,
     from_step: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Build the industry report as stored tables, naming every tied leader.
 
@@ -77,47 +80,64 @@ def industry_report_tables(
     and industry_report.
     """
     tables = Database(spark, database, output, [listings_path, quotes_path])
-    pending = _pending_steps(tables, INDUSTRY_STEPS, resume, from_step)
-    _load_inputs(tables, pending, listings_path, quotes_path)
-
-    def step(name: str, rows: DataFrame) -> DataFrame:
-        return tables.materialize(rows, name) if name in pending else tables.table(name)
-
+    run = _Run(spark, tables, output, INDUSTRY_STEPS, resume, from_step)
+    run.load(listings_path, quotes_path, multiline)
     inputs = tables.table("quotes"), tables.table("listings")
-    summary = step("stock_summary", industry.ticker_year_summary(*inputs))
-    report = industry.pair_leaders(
-        step("industry_growth", industry.industry_growth(summary)),
-        step("growth_leaders", industry.top_growth_stock(summary, "all")),
-        step("volume_leaders", industry.top_volume_stock(summary, "all")),
-    )
-    return step("industry_report", report)
+    [summary] = run.store(stock_summary=industry.ticker_year_summary(*inputs))
+    [figures] = run.store(industry_growth=industry.industry_figures(summary))
+    growth_leaders, volume_leaders = industry.tied_leaders(summary, figures)
+    leaders = run.store(growth_leaders=growth_leaders, volume_leaders=volume_leaders)
+    return run.store(industry_report=industry.pair_leaders(figures, *leaders))[0]
 
 
-def _pending_steps(
-    tables: Database, steps: Sequence[str], resume: bool, from_step: str | None
-) -> Sequence[str]:
-    """Attach the steps that can be kept and return the others.
+class _Run:
+    """The steps of a job, of which the finished ones are attached and the others are `pending`.
 
-    A step older than the one before it is left over from an earlier run and cannot be kept.
+    The folder `run` names a stamp for each step, and a step is finished once its table bears that
+    stamp. A step that is to run again gets a new one, so a table of an older run is never kept.
     """
-    if from_step is not None and from_step not in steps:
-        raise ValueError(f"unknown step {from_step!r}; the steps are {', '.join(steps)}")
-    if not resume and from_step is None:
-        return steps
-    previous_time = 0
-    for at, step in enumerate(steps):
-        time = tables.stored_at(step)
-        if step == from_step or time is None or time < previous_time:
-            return steps[at:]
-        tables.attach(step)
-        previous_time = time
-    return ()
-
-
-def _load_inputs(
-    tables: Database, pending: Sequence[str], listings_path: str, quotes_path: str
-) -> None:
-    if "listings" in pending:
-        tables.load_table(listings_path, "listings", schemas.LISTINGS)
-    if "quotes" in pending:
-        tables.load_table(quotes_path, "quotes", schemas.QUOTES)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Database,
+        output: str,
+        steps: Sequence[str],
+        resume: bool,
+        from_step: str | None,
+    ) -> None:
+        if from_step is not None and from_step not in steps:
+            raise ValueError(f"unknown step {from_step!r}; the steps are {', '.join(steps)}")
+        self._spark, self._tables = spark, tables
+        folder = OutputFolder(spark, output)
+        stamps = {step: uuid4().hex for step in steps}
+        record = SharedPath(spark, folder.claim("run")) / "stamps.json"
+        if (resume or from_step) and record.exists():
+            earlier = json.loads(record.read_text())
+            kept = steps[: steps.index(from_step)] if from_step else steps
+            stamps |= {step: earlier[step] for step in kept if step in earlier}
+        with folder.replacing("run") as draft:
+            (SharedPath(spark, draft) / "stamps.json").publish_text(json.dumps(stamps))
+        self.pending = {step: own for step, own in stamps.items() if tables.stamp_of(step) != own}
+        for step in stamps.keys() - self.pending.keys():
+            tables.attach(step)
+
+    def load(self, listings_path: str, quotes_path: str, multiline: bool) -> None:
+        """Load those of the input files whose steps are pending."""
+        inputs = (listings_path, "listings", schemas.LISTINGS), (quotes_path, "quotes", schemas.QUOTES)
+        loads = (
+            partial(self._tables.load_table, path, step, schema, multiline, self.pending[step])
+            for path, step, schema in inputs
+            if step in self.pending
+        )
+        together(self._spark, *loads)
+
+    def store(self, **steps: DataFrame) -> list[DataFrame]:
+        """Store those of the steps that are pending, and return the tables of all."""
+        writes = (
+            partial(self._tables.materialize, rows, step, stamp=self.pending[step])
+            for step, rows in steps.items()
+            if step in self.pending
+        )
+        together(self._spark, *writes)
+        return [self._tables.table(step) for step in steps]

@@ -1,71 +1,69 @@
-"""The daily routine on a store: one folder with the history, the listings and the stock report."""
+"""The daily routine on a store: one folder with the history, the listings and both reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell import schemas
 from closingbell.plans import replicas
-from closingbell.plans.maintenance import (
-    CurrentListings,
-    QuoteHistory,
-    StoredStockReport,
-    compact_history,
-)
-from closingbell.sources.delimited import read_curated_csv, read_raw_csv
+from closingbell.plans.maintenance import Store, compact_history
+from closingbell.sources.delimited import CURATED_SEPARATOR, RAW_SEPARATOR, intake
+from closingbell.sources.folders import OutputFolder
 
 
-def create_store(spark: SparkSession, listings_path: str, quotes_path: str, store: str) -> None:
+def create_store(
+    spark: SparkSession, listings_path: str, quotes_path: str, store: str, multiline: bool = False
+) -> None:
     """Start a store from curated listing and quote files. A started store keeps its data."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
-    quotes = read_curated_csv(spark, quotes_path, schemas.QUOTES)
-    CurrentListings(spark, store).load(listings)
-    QuoteHistory(spark, store).load(quotes)
-    _rebuild_report(spark, store)
+    inputs = [(quotes_path, schemas.QUOTES), (listings_path, schemas.LISTINGS)]
+    folder = OutputFolder(spark, store, [listings_path, quotes_path])
+    with intake(spark, inputs, CURATED_SEPARATOR, folder, multiline) as [quotes, listings]:
+        Store(spark, store).create(quotes, listings)
 
 
-def merge_download(spark: SparkSession, quotes_path: str, store: str, delivery: str) -> None:
-    """Validate raw quote files, merge them into the store's history and rebuild its report."""
-    history, listings = _open(spark, store)
-    raw_quotes = read_raw_csv(spark, quotes_path, schemas.RAW_QUOTES)
-    history.merge_download(raw_quotes, listings.listings(), delivery)
-    _rebuild_report(spark, store)
+def merge_download(
+    spark: SparkSession, quotes_path: str, store: str, delivery: str, multiline: bool = False
+) -> None:
+    """Validate raw quote files, merge them into the store's history and refresh its reports."""
+    opened, folder = _open(spark, store), OutputFolder(spark, store, [quotes_path])
+    inputs, name = [(quotes_path, schemas.RAW_QUOTES)], f"malformed_{delivery}"
+    with intake(spark, inputs, RAW_SEPARATOR, folder, multiline, name) as [raw_quotes]:
+        opened.merge_download(raw_quotes, delivery)
 
 
 def apply_updates(spark: SparkSession, updates_path: str, store: str, delivery: str) -> None:
-    """Apply Parquet files of update messages to the store's report and history."""
-    history, listings = _open(spark, store)
+    """Apply Parquet files of update messages to the store's history and refresh its reports."""
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(updates_path)
-    StoredStockReport(spark, store).refresh(history.ledger.read(), updates, listings.listings())
-    history.apply_updates(updates, delivery)
+    _open(spark, store).apply_updates(updates, delivery)
 
 
 def update_listings(spark: SparkSession, updates_path: str, store: str) -> None:
-    """Apply Parquet files of listing changes to the store and rebuild its report."""
-    _, listings = _open(spark, store)
-    listings.upsert(spark.read.schema(schemas.LISTING_UPDATES).parquet(updates_path))
-    _rebuild_report(spark, store)
+    """Apply Parquet files of listing changes to the store and refresh its reports."""
+    updates = spark.read.schema(schemas.LISTING_UPDATES).parquet(updates_path)
+    _open(spark, store).update_listings(updates)
 
 
 def compact(spark: SparkSession, store: str, output: str, year: int | None = None) -> DataFrame:
-    """Write the store's history, or one year of it, with one quote per stock and day."""
-    history, _ = _open(spark, store)
+    """Fold pending updates into the history, and write it with one quote per stock and day."""
+    history = _open(spark, store).history
+    history.fold_updates()
     return compact_history(history.quotes().select(*schemas.QUOTES.names), output, year)
 
 
+def export_history(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write the store's current quotes, pending updates included, as plain Parquet to `quotes`."""
+    quotes = _open(spark, store).history.quotes()
+    return OutputFolder(spark, output).publish(quotes, "quotes", ["year"])
+
+
 def compare_replicas(spark: SparkSession, store: str, output: str) -> None:
     """Write both reports for the store's history at six sizes, and show how far they differ."""
-    history, listings = _open(spark, store)
-    quotes = history.quotes().select(*schemas.QUOTES.names)
-    comparison = replicas.reports_across_replicas(quotes, listings.listings(), output)
+    opened = _open(spark, store)
+    quotes = opened.history.quotes().select(*schemas.QUOTES.names)
+    comparison = replicas.reports_across_replicas(quotes, opened.companies.listings(), output)
     comparison.orderBy("report", "scale").show()
 
 
-def _open(spark: SparkSession, store: str) -> tuple[QuoteHistory, CurrentListings]:
-    history = QuoteHistory(spark, store)
-    if not history.ledger.exists():
-        raise FileNotFoundError(f"{store} holds no quote history")
-    return history, CurrentListings(spark, store)
-
-
-def _rebuild_report(spark: SparkSession, store: str) -> None:
-    history, listings = _open(spark, store)
-    StoredStockReport(spark, store).build(history.quotes(), listings.listings())
+def _open(spark: SparkSession, store: str) -> Store:
+    opened = Store(spark, store)
+    if not opened.exists():
+        raise FileNotFoundError(f"{store} holds no complete store; create-store makes or finishes it")
+    return opened

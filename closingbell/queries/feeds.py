@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closingbell.operators import feed
 from closingbell.plans import feed_reports
 from closingbell.queries import shared_sql as sql
+from closingbell.schemas import QUOTES
 from closingbell.sources.exports import feed_files
 from closingbell.sources.folders import OutputFolder
 from closingbell.sources.scratch import scratch_path
@@ -15,25 +16,31 @@ _NUMBER = r"'-?[0-9]{1,18}(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?'"
 _INTEGER = "'-?[0-9]{1,18}'"
 _DATE = "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'"
 
+_FIELDS = """
+    CASE WHEN regexp_full_match(line || ';', '(("([^"]|"")*"|[^";]*);)+') THEN [
+        nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+        FOR x IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] END"""
+_BAD_COLUMN = f"""
+    CASE WHEN len(f) = 8 THEN CASE
+        WHEN NOT regexp_full_match(f[2], {_NUMBER}) THEN 'open'
+        WHEN NOT regexp_full_match(f[3], {_NUMBER}) THEN 'close'
+        WHEN NOT regexp_full_match(f[4], {_NUMBER}) THEN 'low'
+        WHEN NOT regexp_full_match(f[5], {_NUMBER}) THEN 'high'
+        WHEN NOT regexp_full_match(f[6], {_INTEGER}) THEN 'volume'
+        WHEN NOT regexp_full_match(f[7], {_DATE}) THEN 'date'
+        WHEN f[7] IS NOT NULL AND try_cast(f[7] AS DATE) IS NULL THEN 'date'
+        WHEN NOT regexp_full_match(f[8], '[0-9]{{4}}') THEN 'year' END END"""
+_WITH_WHOLE_VOLUME = r"f[1:5] || [regexp_replace(f[6], '^(-?[0-9]+)\.0+$', '\1')] || f[7:]"
+
 SORTED_LINES = f"""
 split_lines AS (
     SELECT *, trim(line_text, ' ' || chr(9) || chr(10) || chr(13)) AS line,
            line IN ('ticker;exchange;name;sector;industry',
                     'ticker;open;close;low;high;volume;date;year') AS is_header,
-           CASE WHEN regexp_full_match(line || ';', '(("([^"]|"")*"|[^";]*);)+') THEN [
-               nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
-               FOR x IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] END AS f
+           {_FIELDS} AS f
     FROM feed_lines),
 sorted_lines AS (
-    SELECT *, CASE WHEN len(f) = 8 THEN CASE
-               WHEN NOT regexp_full_match(f[2], {_NUMBER}) THEN 'open'
-               WHEN NOT regexp_full_match(f[3], {_NUMBER}) THEN 'close'
-               WHEN NOT regexp_full_match(f[4], {_NUMBER}) THEN 'low'
-               WHEN NOT regexp_full_match(f[5], {_NUMBER}) THEN 'high'
-               WHEN NOT regexp_full_match(f[6], {_INTEGER}) THEN 'volume'
-               WHEN NOT regexp_full_match(f[7], {_DATE}) THEN 'date'
-               WHEN f[7] IS NOT NULL AND try_cast(f[7] AS DATE) IS NULL THEN 'date'
-               WHEN NOT regexp_full_match(f[8], '[0-9]{{4}}') THEN 'year' END END AS bad_column,
+    SELECT *, {_BAD_COLUMN} AS bad_column,
            CASE WHEN is_header THEN 'header'
                 WHEN line = '' THEN 'blank'
                 WHEN f IS NULL THEN 'bad_quoting'
@@ -142,3 +149,67 @@ def industry_report_two_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INDUSTRY_REPORT_TWO_PASS_SQL = f"WITH {SORTED_LINES}, {sql.INDUSTRY_REPORT} FROM industry_report"
+
+
+def recover_malformed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each malformed line, the quote that it becomes once prepared, if it becomes one."""
+    lines = Tables(spark, tables_dir).feed_lines
+    attempts = feed_reports.write_recovered(lines, OutputFolder(spark, scratch_path(spark)))
+    return attempts.select("line_id", "recovered", "repairs", *QUOTES.names)
+
+
+RECOVER_MALFORMED_QUOTES_SQL = f"""
+WITH {SORTED_LINES},
+separated AS (
+    SELECT line_id, NOT contains(s.line, ';') AS commas,
+           CASE WHEN commas THEN replace(s.line, ',', ';') ELSE s.line END AS line
+    FROM sorted_lines s
+    WHERE kind NOT IN ('header', 'listing', 'quote')),
+laid_out AS (
+    SELECT *, regexp_full_match(g[8], {_DATE}) AND try_cast(g[8] AS DATE) IS NOT NULL AS is_raw,
+           CASE WHEN is_raw THEN g[1:3] || g[5:8] || [g[8][1:4]] ELSE g END AS f
+    FROM (SELECT *, {_FIELDS} AS g FROM separated)
+    WHERE len(g) = 8),
+repaired AS (
+    FROM (SELECT * REPLACE ({_WITH_WHOLE_VOLUME} AS f), f[6] AS given_volume FROM laid_out)
+    WHERE {_BAD_COLUMN} IS NULL)
+SELECT line_id, f IS NOT NULL AS recovered,
+       nullif(concat_ws(',', if(r.commas, 'separator', NULL), if(is_raw, 'layout', NULL),
+                        if(f[6] <> given_volume, 'volume', NULL)), '') AS repairs,
+       f[1] AS ticker, f[2]::DOUBLE AS open, f[3]::DOUBLE AS close, f[4]::DOUBLE AS low,
+       f[5]::DOUBLE AS high, f[6]::BIGINT AS volume, f[7]::DATE AS date, f[8]::INT AS year
+FROM separated LEFT JOIN repaired r USING (line_id)"""
+
+
+def reports_with_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both reports on the archive's files, and say what became of every line."""
+    lines, is_listings = Tables(spark, tables_dir).feed_lines, F.col("file_name").startswith("listings")
+    with feed_files(lines.where(is_listings), lines.where(~is_listings)) as files:
+        return feed_reports.reports_with_line_audit(spark, *files, scratch_path(spark))
+
+
+REPORTS_WITH_LINE_AUDIT_SQL = f"""
+WITH {SORTED_LINES},
+judged AS (
+    SELECT *, CASE WHEN kind IN ('header', 'blank', 'bad_quoting') THEN kind
+                   WHEN n <> if(file_name LIKE 'listings%', 5, 8) THEN 'field_count'
+                   WHEN n = 5 THEN 'listing'
+                   WHEN {_BAD_COLUMN} IS NOT NULL THEN 'bad_value' END AS fate,
+           CASE WHEN fate IS NULL THEN f END AS q
+    FROM (SELECT * REPLACE ({_WITH_WHOLE_VOLUME} AS f), len(s.f) AS n FROM sorted_lines s)),
+companies AS (
+    SELECT DISTINCT ON (f[1]) f[1] AS listed,
+           f[4] NOT IN ('N/A', 'Sector:None', 'Industry:None')
+               AND f[5] NOT IN ('N/A', 'Sector:None', 'Industry:None') AS classified
+    FROM judged
+    WHERE fate = 'listing'
+    ORDER BY f[1], f[3] DESC NULLS LAST, f[4] DESC NULLS LAST, f[5] DESC NULLS LAST)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_number,
+       CASE WHEN fate IS NOT NULL THEN fate
+            WHEN q[1] IS NULL OR q[8] IS NULL THEN 'no_key'
+            WHEN listed IS NULL THEN 'unlisted'
+            WHEN classified THEN 'used'
+            ELSE 'unclassified' END AS outcome,
+       q[1] AS ticker, q[8]::INT AS year, q[6]::BIGINT AS volume,
+       CASE WHEN fate NOT IN ('header', 'listing') THEN line END AS rejected_text
+FROM judged LEFT JOIN companies ON listed = q[1]"""

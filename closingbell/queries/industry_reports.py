@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.operators import industry, listing_changes
 from closingbell.plans import reports, staged_reports
 from closingbell.queries import shared_sql as sql
-from closingbell.sources.catalog import register_views
+from closingbell.sources.catalog import register_views, unused_database_name
 from closingbell.sources.exports import curated_files
 from closingbell.sources.scratch import scratch_path, stash
 from closingbell.sources.tables import Tables
@@ -24,7 +24,7 @@ def industry_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each industry's yearly growth and its two leading stocks, from semicolon files."""
     tables = Tables(spark, tables_dir)
     with curated_files(tables.listings, tables.quotes) as files:
-        return reports.industry_report(spark, *files)
+        return reports.industry_report(spark, *files, multiline=True)
 
 
 INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} FROM industry_report"
@@ -32,9 +32,9 @@ INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} F
 
 def industry_report_all_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report with every tied leader, as the last of a series of stored tables."""
-    tables = Tables(spark, tables_dir)
+    tables, database = Tables(spark, tables_dir), unused_database_name("industry_reports")
     with curated_files(tables.listings, tables.quotes) as files:
-        return staged_reports.industry_report_tables(spark, *files, scratch_path(spark))
+        return staged_reports.industry_report_tables(spark, *files, scratch_path(spark), database=database, multiline=True)
 
 
 INDUSTRY_REPORT_ALL_TIES_SQL = f"""

@@ -16,7 +16,7 @@ def validate_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw quote, from the reduced files or, with its reason, from the quarantine."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark))
+        valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark), multiline=True)
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -28,7 +28,7 @@ SELECT * EXCLUDE (well_formed, day) FROM checked"""
 def adjust_quote_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes, unchecked, rewritten with a year and without the adjusted close."""
     with raw_files(Tables(spark, tables_dir).raw_quotes) as [path]:
-        return preparation.adjust_quote_files(spark, path, scratch_path(spark), schemas.RAW_QUOTES)
+        return preparation.adjust_quote_files(spark, path, scratch_path(spark), schemas.RAW_QUOTES, multiline=True)
 
 
 ADJUST_QUOTE_COLUMNS_SQL = f"""
@@ -40,7 +40,7 @@ FROM raw"""
 def repair_listing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listings, rewritten as semicolon files with their apostrophes restored."""
     with raw_files(Tables(spark, tables_dir).listings) as files:
-        return preparation.repair_listing_files(spark, *files, scratch_path(spark))
+        return preparation.repair_listing_files(spark, *files, scratch_path(spark), multiline=True)
 
 
 REPAIR_LISTING_NAMES_SQL = f"""
@@ -52,7 +52,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, typed quotes that the reports read."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        return preparation.prepare_download(spark, *files, scratch_path(spark)).quotes
+        return preparation.prepare_download(spark, *files, scratch_path(spark), multiline=True).quotes
 
 
 PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_RAW} FROM curated"
@@ -62,7 +62,7 @@ def raw_to_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go from the raw download to both yearly reports, and return the stock report."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        return reports.reports_from_download(spark, *files, scratch_path(spark)).stocks
+        return reports.reports_from_download(spark, *files, scratch_path(spark), multiline=True).stocks
 
 
 RAW_TO_YEARLY_REPORTS_SQL = f"""
@@ -111,7 +111,7 @@ UNKNOWN_TICKER_ROWS_SQL = "FROM raw_quotes ANTI JOIN stock_listings USING (ticke
 def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes as read from comma-separated files with no schema given."""
     with raw_files(Tables(spark, tables_dir).raw_quotes) as files:
-        return stash(delimited.read_raw_csv(spark, *files))
+        return stash(delimited.read_raw_csv(spark, *files, multiline=True))
 
 
 READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
@@ -120,7 +120,7 @@ READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
 def cast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as read from semicolon files as text, with its numeric columns then typed."""
     with curated_files(Tables(spark, tables_dir).quotes) as files:
-        return stash(cleaning.cast_prices(delimited.read_curated_csv(spark, *files)))
+        return stash(cleaning.cast_prices(delimited.read_curated_csv(spark, *files, multiline=True)))
 
 
 CAST_PRICES_SQL = f"WITH {sql.CURATED_FILES} SELECT * REPLACE (date::TEXT AS date) FROM quotes"

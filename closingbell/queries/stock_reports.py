@@ -6,6 +6,7 @@ from closingbell.operators import layouts, yearly
 from closingbell.plans import reports, staged_reports
 from closingbell.queries import shared_sql as sql
 from closingbell.schemas import STOCK_YEAR
+from closingbell.sources.catalog import unused_database_name
 from closingbell.sources.exports import curated_files
 from closingbell.sources.scratch import scratch_path
 from closingbell.sources.tables import Tables
@@ -17,7 +18,7 @@ def stock_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed stock's yearly change, price range and mean volume, from semicolon files."""
     tables = Tables(spark, tables_dir)
     with curated_files(tables.listings, tables.quotes) as files:
-        return reports.stock_report(spark, *files)
+        return reports.stock_report(spark, *files, multiline=True)
 
 
 STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM stock_report"
@@ -25,9 +26,9 @@ STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM st
 
 def stock_report_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock report as the last of a series of stored tables."""
-    tables = Tables(spark, tables_dir)
+    tables, database = Tables(spark, tables_dir), unused_database_name("stock_reports")
     with curated_files(tables.listings, tables.quotes) as files:
-        return staged_reports.stock_report_tables(spark, *files, scratch_path(spark))
+        return staged_reports.stock_report_tables(spark, *files, scratch_path(spark), database=database, multiline=True)
 
 
 STOCK_REPORT_STAGED_TABLES_SQL = f"""

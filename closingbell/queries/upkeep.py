@@ -1,10 +1,13 @@
 """Queries that maintain and check the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.operators import quality, quote_changes
-from closingbell.plans.maintenance import QuoteHistory, StoredStockReport, compact_history
+from closingbell.plans.maintenance import QuoteHistory, Store, compact_history
 from closingbell.queries import shared_sql as sql
+from closingbell.queries.companies import UPSERT_LISTINGS_SQL
+from closingbell.schemas import STOCK_REPORT, STOCK_YEAR
 from closingbell.sources.scratch import scratch_path
 from closingbell.sources.tables import Tables
 
@@ -49,10 +52,12 @@ APPLY_QUOTE_UPDATES_SQL = f"WITH {_UPDATED_HISTORY} FROM updated_history"
 def refresh_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stored stock report after the stock-years that updates touch have been recomputed."""
     tables = Tables(spark, tables_dir)
-    report = StoredStockReport(spark, scratch_path(spark))
-    report.build(tables.quotes, tables.listings)
-    report.refresh(quote_changes.as_ledger(tables.quotes), tables.quote_updates, tables.listings)
-    return report.table.read()
+    store = Store(spark, scratch_path(spark))
+    store.create(tables.quotes, tables.listings)
+    store.apply_updates(tables.quote_updates, delivery="latest")
+    updated = quote_changes.updated_stock_years(tables.quote_updates).withColumn("found", F.lit(1))
+    flagged = store.stock_report.read().join(updated, list(STOCK_YEAR), "left")
+    return flagged.select(*STOCK_REPORT.names, F.isnotnull("found").alias("refreshed"))
 
 
 REFRESH_STOCK_REPORT_SQL = f"""
@@ -63,6 +68,32 @@ SELECT *, EXISTS (FROM quote_updates u WHERE u.ticker = r.ticker AND year(u.date
 FROM stock_report r"""
 
 
+def update_store_and_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A store's industry report after listing changes, the download and the quote updates."""
+    tables = Tables(spark, tables_dir)
+    store = Store(spark, scratch_path(spark))
+    store.create(tables.quotes, tables.listings)
+    store.update_listings(tables.listing_updates)
+    store.merge_download(tables.raw_quotes, delivery="latest")
+    store.apply_updates(tables.quote_updates, delivery="latest")
+    return store.industry_report.read()
+
+
+DELIVERED_INPUTS = f"""
+listings AS ({UPSERT_LISTINGS_SQL}), raw AS (FROM raw_quotes), {sql.CHECKED_RAW}, {sql.NEWEST_UPDATES},
+merged AS (FROM curated UNION ALL FROM stock_quotes ANTI JOIN curated USING (ticker, date)),
+delivered AS (
+    FROM merged ANTI JOIN newest_updates USING (ticker, date)
+    UNION ALL
+    SELECT ticker, open, close, low, high, volume, date, year(date)::INT
+    FROM newest_updates
+    WHERE NOT withdrawn)"""
+
+UPDATE_STORE_AND_REPORTS_SQL = f"""
+WITH {DELIVERED_INPUTS}, quotes AS (FROM delivered WHERE ticker <> ''), {sql.INDUSTRY_REPORT}
+FROM industry_report"""
+
+
 def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly figures that the updates change, with old and new values."""
     tables = Tables(spark, tables_dir)

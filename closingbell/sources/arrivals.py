@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from closingbell.sources.delimited import read_options
-from closingbell.sources.feed import LINE_END, name_lines
+from closingbell.sources.delimited import parse_records, well_formed_rows
+from closingbell.sources.lines import LINE_END, name_lines
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -18,17 +18,20 @@ def arriving_files(
     sep: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of arriving files: headed text with a separator, Parquet without."""
-    reader = _reader(spark, files_per_batch).schema(schema)
+    """The rows of arriving files: headed text with a separator, Parquet without.
+
+    Malformed lines are not among them; `streaming.ingest.MalformedLines` reports those.
+    """
     if sep is None:
-        return reader.parquet(folder)
-    return reader.options(**read_options(sep, whole_files=True)).csv(folder)
+        return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+    lines = arriving_lines(spark, folder, files_per_batch)
+    return well_formed_rows(parse_records(lines, schema, sep))
 
 
-def arriving_feed(
+def arriving_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of arriving feed files."""
+    """The lines of arriving text files. A large file is split among tasks."""
     return name_lines(_reader(spark, files_per_batch).text(folder, lineSep=LINE_END))
 
 

@@ -2,13 +2,20 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closingbell.sources.delimited import read_curated_csv
+from closingbell.sources.delimited import CURATED_SEPARATOR, intake
 from closingbell.sources.folders import OutputFolder, SharedPath
-from closingbell.sources.scratch import scratch_folder
+
+_STAMP = "_stamp"
+
+
+def unused_database_name(purpose: str) -> str:
+    """A name for the database of a run that must leave all other tables alone."""
+    return f"{purpose}_{uuid4().hex}"
 
 
 def register_views(**frames: DataFrame) -> None:
@@ -21,7 +28,8 @@ class Database:
     """A catalog database whose tables are Parquet folders inside `folder`.
 
     The folders are what counts. A session without a lasting metastore finds the tables again by
-    `attach`, and dropping a table from the catalog leaves its data.
+    `attach`, and dropping a table from the catalog leaves its data. A table of the same name that
+    is stored anywhere else belongs to somebody else, and is refused rather than replaced.
     """
 
     def __init__(
@@ -29,59 +37,91 @@ class Database:
     ) -> None:
         self._spark = spark
         self._name = name
+        self._root = SharedPath(spark, folder)
         self._folder = OutputFolder(spark, folder, inputs)
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": name, "location": (SharedPath(spark, folder) / "_catalog").uri},
+            args={"name": name, "location": (self._root / "_catalog").uri},
         )
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table."""
         return self._spark.table(self._qualified(name))
 
-    def load_table(self, path: str, name: str, schema: StructType) -> DataFrame:
-        """Make semicolon files a typed table, in place of any earlier one."""
-        return self.materialize(read_curated_csv(self._spark, path, schema), name)
+    def load_table(
+        self, path: str, name: str, schema: StructType, multiline: bool = False, stamp: str = ""
+    ) -> DataFrame:
+        """`materialize` semicolon files, and write their bad lines to `malformed_<name>`."""
+        files = intake(
+            self._spark, [(path, schema)], CURATED_SEPARATOR, self._folder, multiline, f"malformed_{name}"
+        )
+        with self._replacing(name, schema, stamp) as draft, files as [rows]:
+            rows.write.parquet(draft)
+        return self.table(name)
 
     def materialize(
-        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), stamp: str = ""
     ) -> DataFrame:
-        """Store the rows as a table, in place of any earlier one."""
-        return self._save(rows, name, self._folder.renew(name), partition_by)
+        """Store the rows as a table. An earlier one stays readable until they are complete."""
+        with self._replacing(name, rows.schema, stamp, partition_by) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft)
+        return self.table(name)
 
-    def stored_at(self, name: str) -> int | None:
-        """When the table's folder was completed; None if it is missing or unfinished."""
-        return SharedPath(self._spark, self._folder.claim(name)).completed_at()
+    def stamp_of(self, name: str) -> str | None:
+        """The stamp with which the table was stored; None if it has not been."""
+        stamp = SharedPath(self._spark, self._folder.claim(name)) / _STAMP
+        return stamp.read_text() if stamp.exists() else None
 
     def attach(self, name: str) -> None:
         """Enter an unpartitioned table that an earlier session stored into the catalog."""
-        self._drop(name)
-        self._spark.catalog.createTable(self._qualified(name), self._folder.claim(name), "parquet")
+        path = self._folder.claim(name)
+        self._refuse_foreign(name)
+        self._enter(name, path, self._spark.read.parquet(path).schema)
 
     @contextmanager
     def scratch_table(self, rows: DataFrame, name: str) -> Iterator[DataFrame]:
         """Store the rows as a table that is dropped, with its data, when the block ends."""
-        with scratch_folder(self._spark) as folder:
+        self._refuse_foreign(name)
+        with self._root.drafting() as folder:
+            rows.write.parquet((folder / name).uri)
+            self._enter(name, (folder / name).uri, rows.schema)
             try:
-                yield self._save(rows, name, f"{folder}/{name}")
+                yield self.table(name)
             finally:
-                self._drop(name)
-
-    def _save(
-        self, rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        self._drop(name)
-        writer = rows.write.format("parquet").option("path", path)
-        writer.saveAsTable(self._qualified(name), partitionBy=list(partition_by) or None)
-        return self.table(name)
+                self._sql("DROP TABLE IDENTIFIER(:table)", name)
 
-    def _drop(self, name: str) -> None:
-        table = self._qualified(name)
-        if not self._spark.catalog.tableExists(table):
+    @contextmanager
+    def _replacing(
+        self, name: str, schema: StructType, stamp: str, partition_by: Sequence[str] = ()
+    ) -> Iterator[str]:
+        self._refuse_foreign(name)
+        with self._folder.replacing(name) as draft:
+            yield draft
+            (SharedPath(self._spark, draft) / _STAMP).publish_text(stamp)
+        self._enter(name, self._folder.claim(name), schema, partition_by)
+
+    def _enter(
+        self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        layout = f"({schema.toNullable().toDDL()}) USING parquet"
+        if partition_by:
+            layout += f" PARTITIONED BY ({', '.join(partition_by)})"
+        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", name)
+        self._sql(f"CREATE TABLE IDENTIFIER(:table) {layout} LOCATION :path", name, path=path)
+        if partition_by:
+            self._spark.catalog.recoverPartitions(self._qualified(name))
+
+    def _refuse_foreign(self, name: str) -> None:
+        if not self._spark.catalog.tableExists(self._qualified(name)):
             return
-        if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise FileExistsError(f"{table} exists and was not written by this library")
-        self._spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+        described = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", name).collect()
+        details = {row.col_name: row.data_type for row in described}
+        is_external = details.get("Type") == "EXTERNAL"
+        if not (is_external and self._root.holds(SharedPath(self._spark, details["Location"]))):
+            raise FileExistsError(f"{self._qualified(name)} exists and is not this job's table")
+
+    def _sql(self, statement: str, name: str, **values: str) -> DataFrame:
+        return self._spark.sql(statement, args={"table": self._qualified(name), **values})
 
     def _qualified(self, name: str) -> str:
         return f"{self._name}.{name}"

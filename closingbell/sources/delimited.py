@@ -1,72 +1,176 @@
 """Headed, delimited text files: commas in raw downloads, semicolons in curated data.
 
 In these files an empty field is null and nothing else is, so the ticker `NA` and the sector `N/A`
-stay text. White space is kept, and a quoted field may hold separators, quotes and line breaks.
-A value that does not fit the type of its column is read as null.
+stay text. White space is kept, and a quoted field may hold separators and quotes.
+
+Each line is one record, whether it ends in LF or CRLF. Files of any size are therefore split among
+tasks, and damage to a line never reaches the next. With `multiline`, a quoted field may hold line
+breaks as well; then one task reads each file, and ids count records instead of lines.
+
+No line is ever lost: it is a header, a row, or malformed for a `reason`. `intake` reports the
+malformed ones and carries on, and the plain readers stop at the first.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from closingbell import schemas
-from closingbell.sources.folders import SharedPath
+from closingbell.concurrency import alongside
+from closingbell.functions.dates import parse_date
+from closingbell.functions.feed_fields import (
+    compute_once,
+    parse_text,
+    split_fields,
+    split_records,
+    without_zero_decimals,
+)
+from closingbell.operators.joins import append_rows
+from closingbell.sources.folders import OutputFolder
+from closingbell.sources.lines import identify_lines, numbered_defects, read_lines
 
 RAW_SEPARATOR = ","
 CURATED_SEPARATOR = ";"
 
-# A file up to this size is fair work for one task. Written files stay well below it.
-_WHOLE_FILE_BYTES = 256 * 2**20
-_ROWS_PER_FILE = 1_000_000
+# Keeps a written file small enough for one task to read whole.
+_ROWS_PER_FILE = 500_000
+_USUAL_TYPES = {
+    field.name: field.dataType for field in (*schemas.QUOTES, *schemas.RAW_QUOTES, *schemas.LISTINGS)
+}
+
+_log = logging.getLogger(__name__)
 
-_ALWAYS_TEXT = {*schemas.LISTINGS.names, "date"}
 
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    sep: str = RAW_SEPARATOR,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read a download, with the types of `infer_schema` if no schema is given."""
+    schema = schema or infer_schema(spark, path, sep, multiline)
+    return _rows_or_error(_read_records(spark, path, schema, sep, multiline))
 
-def read_options(sep: str, whole_files: bool) -> dict[str, str | bool]:
-    """The reader options for this library's files.
 
-    The header is checked against the schema, since raw and curated quotes both have eight fields
-    and would otherwise be mistaken for each other.
+def read_curated_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+) -> DataFrame:
+    """Read semicolon files: typed with a schema, all text without."""
+    schema = schema or _text_schema(spark, path, CURATED_SEPARATOR)
+    return _rows_or_error(_read_records(spark, path, schema, CURATED_SEPARATOR, multiline))
+
+
+@contextmanager
+def intake(
+    spark: SparkSession,
+    inputs: Sequence[tuple[str, StructType]],
+    sep: str,
+    folder: OutputFolder | None,
+    multiline: bool = False,
+    name: str = "malformed",
+) -> Iterator[list[DataFrame]]:
+    """Lend out the rows of each path, while a second scan writes the malformed lines to `name`.
+
+    Without a folder, their number and the first of them are logged as a warning.
     """
-    return {
-        "sep": sep,
-        "header": True,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "multiLine": whole_files,
-        "enforceSchema": False,
+    records = [_read_records(spark, path, schema, sep, multiline) for path, schema in inputs]
+
+    def report() -> None:
+        with numbered_defects(append_rows(*(each.drop("row") for each in records))) as lines:
+            if folder:
+                publish_csv(lines, folder, name)
+            elif first := lines.orderBy("file_name", "line_id").take(3):
+                _log.warning("%d malformed lines were left out, such as %s", lines.count(), first)
+
+    with alongside(spark, report):
+        yield [well_formed_rows(each) for each in records]
+
+
+def infer_schema(spark: SparkSession, path: str, sep: str, multiline: bool = False) -> StructType:
+    """For each column the first type that all values fit: its usual one, long, double or text.
+
+    Identifiers and unchecked dates are usually text, so the ticker `0700` is not the number 700.
+    """
+    as_text = _text_schema(spark, path, sep)
+    kinds = {
+        name: (_USUAL_TYPES.get(name, schemas.LONG), schemas.LONG, schemas.DOUBLE, schemas.TEXT)
+        for name in as_text.names
     }
 
+    def first_fit(name: str) -> Column:
+        text = F.col("row")[name]
+        fits = (F.when(_typed(text, kind).isNotNull(), at) for at, kind in enumerate(kinds[name]))
+        return F.max(F.coalesce(*fits))
 
-def read_raw_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = RAW_SEPARATOR
-) -> DataFrame:
-    """Read a download. Without a schema, one more scan infers the types from all values.
+    records = _read_records(spark, path, as_text, sep, multiline).where(F.isnull("reason"))
+    found = records.agg(*map(first_fit, kinds)).first()
+    return schemas.layout(**{name: kinds[name][at or 0] for name, at in zip(kinds, found)})
+
+
+def parse_records(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
+    """Add to each line of a batch or stream its `row`, or else the `reason`; a header has neither.
 
-    Identifiers and unchecked dates stay text even then: the ticker `0700` is not the number 700.
+    The reason is `blank`, `bad_quoting`, `field_count`, or `bad_value` with the first `bad_column`.
+    A header of another layout is an error, since raw and curated quotes both have eight fields and
+    their rows could be mistaken for each other.
     """
-    reader = _reader(spark, path, sep)
-    if schema is None:
-        schema = StructType(
-            [
-                StructField(field.name, schemas.TEXT) if field.name in _ALWAYS_TEXT else field
-                for field in reader.csv(path, inferSchema=True).schema
-            ]
-        )
-    return reader.csv(path, schema)
-
-
-def read_curated_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read semicolon files: typed with a schema, all text without."""
-    return _reader(spark, path, CURATED_SEPARATOR).csv(path, schema)
+    line = F.rtrim("line_text", F.lit("\r"))
+    fields, n_fields, row = F.col("fields"), F.array_size("fields"), F.col("row")
+    texts = {name: F.get(fields, at) for at, name in enumerate(schema.names)}
+    values = (_typed(texts[field.name], field.dataType).alias(field.name) for field in schema)
+    typed = compute_once(compute_once(lines, fields=split_fields(line, sep)), row=F.struct(*values))
+
+    unreadable = (F.when(row[name].isNull() & (text != ""), name) for name, text in texts.items())
+    bad_column = F.when(n_fields == len(schema), F.coalesce(*unreadable))
+    is_all_text = all(field.dataType == schemas.TEXT for field in schema)
+    may_be_header = n_fields == len(schema) if is_all_text else bad_column.isNotNull()
+    verdict = (
+        F.when(F.when(may_be_header, _is_header(fields, schema)), "header")
+        .when(n_fields.isNull(), "bad_quoting")
+        .when(n_fields != len(schema), F.when(line == "", "blank").otherwise("field_count"))
+        .when(bad_column.isNotNull(), "bad_value")
+    )
+    return compute_once(typed, verdict=verdict).select(
+        *lines.columns,
+        F.nullif("verdict", F.lit("header")).alias("reason"),
+        F.when(F.col("verdict") != "blank", n_fields).alias("n_fields"),
+        bad_column.alias("bad_column"),
+        F.when(F.isnull("verdict"), row).alias("row"),
+    )
+
+
+def well_formed_rows(records: DataFrame) -> DataFrame:
+    """The rows among the result of `parse_records`."""
+    return records.where(F.col("row").isNotNull()).select("row.*")
 
 
 def write_csv(
     rows: DataFrame, path: str, sep: str = CURATED_SEPARATOR, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a new folder of headed files and return the rows as they read back from it."""
+    _write(rows, path, sep, partition_by)
+    return _read_back(rows, path, sep)
+
+
+def publish_csv(
+    rows: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    sep: str = CURATED_SEPARATOR,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Like `write_csv`, for a result that replaces an earlier one once it is complete."""
+    with folder.replacing(name) as draft:
+        _write(rows, draft, sep, partition_by)
+    return _read_back(rows, folder.claim(name), sep)
+
+
+def _write(rows: DataFrame, path: str, sep: str, partition_by: Sequence[str]) -> None:
     rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
         path,
         sep=sep,
@@ -76,29 +180,52 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    reader = rows.sparkSession.read.options(**read_options(sep, whole_files=True))
-    return reader.csv(path, rows.schema)
 
 
-def _reader(spark: SparkSession, path: str, sep: str) -> DataFrameReader:
-    """A reader that splits large files among tasks, unless that could cut a record in two.
+def _read_back(rows: DataFrame, path: str, sep: str) -> DataFrame:
+    """Files just written are well-formed and bounded, so Spark's own parser can take them whole."""
+    return rows.sparkSession.read.csv(
+        path, rows.schema, sep, header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True
+    )
+
+
+def _read_records(
+    spark: SparkSession, path: str, schema: StructType, sep: str, multiline: bool
+) -> DataFrame:
+    lines = read_lines(spark, [path], whole_files=multiline)
+    if multiline:
+        lines = lines.withColumn("line_text", F.explode(split_records(F.col("line_text"), sep)))
+    return parse_records(identify_lines(lines), schema, sep)
 
-    Spark understands a line break inside quotes only if one task reads the whole file.
-    """
-    split = _has_large_file(spark, path) and not _has_open_quote(spark, path)
-    return spark.read.options(**read_options(sep, whole_files=not split))
 
+def _rows_or_error(records: DataFrame) -> DataFrame:
+    complaint = F.format_string("malformed line (%s) in %s: %s", "reason", "file_name", "line_text")
+    row = F.when(F.col("reason").isNotNull(), F.raise_error(complaint)).otherwise(F.col("row"))
+    return well_formed_rows(compute_once(records, checked=row).select(F.col("checked").alias("row")))
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    total = SharedPath(spark, path).total_bytes()
-    fair_share = max(_WHOLE_FILE_BYTES, total // spark.sparkContext.defaultParallelism)
-    if total <= fair_share:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > fair_share).isEmpty()
 
+def _text_schema(spark: SparkSession, path: str, sep: str) -> StructType:
+    return spark.read.csv(path, sep=sep, header=True, escape='"').schema
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    unbalanced = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(unbalanced).count() > 0
+
+def _is_header(fields: Column, schema: StructType) -> Column:
+    names, stated = F.lit([name.lower() for name in schema.names]), F.transform(fields, F.lower)
+    complaint = F.format_string(
+        f"header in %s does not conform to {schema.names}: %s", "file_name", "line_text"
+    )
+    is_other_header = 2 * F.size(F.array_intersect(stated, names)) > len(schema)
+    return F.when(stated == names, True).when(is_other_header, F.raise_error(complaint))
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """The value that a field stands for; null if it is empty or does not fit."""
+    if kind == schemas.TEXT:
+        return parse_text(text)
+    if kind == schemas.DATE:
+        return parse_date(text)
+    if kind == schemas.DOUBLE:
+        # The cast alone would also take `NaN`, `Infinity`, `2d` and `2f`.
+        return F.when(F.substring(text, -1, 1) <= "9", text.try_cast(kind))
+    if kind in (schemas.LONG, schemas.INT):
+        return F.coalesce(text.try_cast(kind), without_zero_decimals(text).try_cast(kind))
+    return text.try_cast(kind)

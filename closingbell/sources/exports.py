@@ -1,7 +1,8 @@
 """Tables as the files in which such data is delivered, so that the file jobs can run on them.
 
 Each function lends a `with` block one path per table. The rows are written unchanged, to a scratch
-folder that is removed when the block ends.
+folder that is removed when the block ends. A table's text may hold line breaks, so read delimited
+exports with `multiline`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,24 +13,30 @@ from pyspark.sql import DataFrame
 
 from closingbell.concurrency import together
 from closingbell.sources.delimited import RAW_SEPARATOR, write_csv
-from closingbell.sources.feed import LINE_END
+from closingbell.sources.lines import LINE_END
 from closingbell.sources.scratch import scratch_folder
 
 
 def raw_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
     """Headed comma-separated files."""
-    return _exported(tables, lambda rows, path: write_csv(rows, path, RAW_SEPARATOR))
+    return _exported(tables, lambda rows, path: write_csv(_on_all_cores(rows), path, RAW_SEPARATOR))
 
 
 def curated_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
     """Headed semicolon files."""
-    return _exported(tables, write_csv)
+    return _exported(tables, lambda rows, path: write_csv(_on_all_cores(rows), path))
 
 
-def feed_files(lines: DataFrame) -> AbstractContextManager[list[str]]:
-    """The text of feed lines."""
-    text = lines.select("line_text")
-    return _exported([text], lambda rows, path: rows.write.text(path, lineSep=LINE_END))
+def feed_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
+    """The files that feed lines came from, with their names and order, each in one or more parts."""
+
+    def write(lines: DataFrame, path: str) -> None:
+        order = ("file_name", "line_id")
+        ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        text = ordered.select("file_name", "line_text")
+        text.write.partitionBy("file_name").text(path, lineSep=LINE_END)
+
+    return _exported(tables, write)
 
 
 @contextmanager
@@ -39,7 +46,7 @@ def _exported(
     spark = tables[0].sparkSession
     with scratch_folder(spark) as folder:
         paths = [f"{folder}/table_{number}" for number in range(len(tables))]
-        writes = (partial(write, _on_all_cores(rows), path) for rows, path in zip(tables, paths))
+        writes = (partial(write, rows, path) for rows, path in zip(tables, paths))
         together(spark, *writes)
         yield paths
 

@@ -1,31 +1,25 @@
 """Text files that mix listing lines and quote lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.feed_fields import HEADERS, strip_line
-
-# Only a line feed ends a line. A stray carriage return inside a line is part of its text.
-LINE_END = "\n"
-
-
-def name_lines(text: DataFrame) -> DataFrame:
-    """Turn what Spark's text source reads, as a batch or a stream, into file_name and line_text."""
-    return text.select("_metadata.file_name", F.col("value").alias("line_text"))
-
-
-def identify_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that have no line_id one that is unique among them."""
-    if "line_id" in lines.columns:
-        return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+from closingbell.sources.lines import identify_lines, read_lines, renumbered
+from closingbell.sources.scratch import stashed
 
 
+@contextmanager
 def read_data_lines(
     spark: SparkSession, paths: Sequence[str], headers: Sequence[str] = HEADERS
-) -> DataFrame:
-    """Read files or folders as one feed, without the header lines, wherever those stand."""
-    lines = identify_lines(name_lines(spark.read.text(list(paths), lineSep=LINE_END)))
-    return lines.where(~strip_line(F.col("line_text")).isin(*headers))
+) -> Iterator[DataFrame]:
+    """Lend out files or folders as one feed, without the header lines, wherever those stand.
+
+    A line's `line_id` is its number in its file, headers included.
+    """
+    with stashed(spark, identify_lines(read_lines(spark, paths))) as lines:
+        data = lines.where(~strip_line(F.col("line_text")).isin(*headers))
+        with renumbered(data, lines) as numbered:
+            yield numbered

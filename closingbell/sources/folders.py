@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CLAIMS = "_claimed"
+_DRAFTS = "_drafts"
 _SUPERSEDED = "_superseded"
 _PLAIN_NAME = re.compile(r"\w[\w.+-]*")
 
@@ -40,17 +42,9 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def total_bytes(self) -> int:
-        """The size of everything that the path, which may be a pattern, names."""
-        matches = self._files.globStatus(self._path) or ()
-        return sum(self._files.getContentSummary(each.getPath()).getLength() for each in matches)
-
-    def completed_at(self) -> int | None:
-        """When Spark finished writing this folder, in epoch milliseconds; None if it never did."""
-        marker = self / "_SUCCESS"
-        if not marker.exists():
-            return None
-        return self._files.getFileStatus(marker._path).getModificationTime()
+    def is_complete(self) -> bool:
+        """Whether Spark finished writing this folder."""
+        return (self / "_SUCCESS").exists()
 
     def read_text(self) -> str:
         """The contents of a small file."""
@@ -71,30 +65,45 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was written by another job")
 
-    def vacate(self, name: str) -> str:
-        """Free the subfolder `name` for a new result and return its path.
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Lend out a new path, and make what the block writes there the subfolder `name`.
 
-        What an earlier run left there is not deleted, but kept under `_superseded`, which Spark's
-        readers ignore.
+        Until the block has ended without an error, an earlier result stays in place. It is then
+        not deleted, but kept under `_superseded`, which Spark's readers ignore.
         """
-        target = self / name
-        if target.exists():
-            attic = self / _SUPERSEDED
-            self._files.mkdirs(attic._path)
-            kept = attic / f"{name}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}"
-            if not self._files.rename(target._path, kept._path):
-                raise OSError(f"could not move {target.uri} to {kept.uri}")
-        return target.uri
+        with self.drafting() as drafts:
+            draft, target = drafts / "draft", self / name
+            yield draft.uri
+            if target.exists():
+                stamp = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}"
+                target._move_to(self / f"{_SUPERSEDED}/{name}-{stamp}")
+            draft._move_to(target)
+
+    def drafting(self) -> ScratchFolder:
+        """A scratch folder inside this one, which Spark's readers ignore."""
+        return ScratchFolder(self._spark, (self / _DRAFTS).uri)
+
+    def _move_to(self, target: SharedPath) -> None:
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
 
 
 class ScratchFolder(SharedPath):
-    """A new, uniquely named folder that lasts until `discard` or the end of the application."""
+    """A new, uniquely named folder. `discard` removes it, as does the end of its block or the run."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/closingbell-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
@@ -127,7 +136,13 @@ class OutputFolder:
             mark.publish_text("")
         return target.uri
 
-    def renew(self, name: str) -> str:
-        """Like `claim`, for a result that every run writes afresh."""
+    def replacing(self, name: str) -> AbstractContextManager[str]:
+        """Like `claim`, for a result that every run writes afresh: see `SharedPath.replacing`."""
         self.claim(name)
-        return self._folder.vacate(name)
+        return self._folder.replacing(name)
+
+    def publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the Parquet result `name`, and return them as they read back."""
+        with self.replacing(name) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.claim(name))[rows.columns]

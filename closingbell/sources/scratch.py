@@ -32,11 +32,8 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new empty folder in the shared folder, removed when the block ends."""
-    folder = ScratchFolder(spark, shared_folder(spark))
-    try:
+    with ScratchFolder(spark, shared_folder(spark)) as folder:
         yield folder.uri
-    finally:
-        folder.discard()
 
 
 def stash(rows: DataFrame) -> DataFrame:

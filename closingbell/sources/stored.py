@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from closingbell.sources.folders import SharedPath
 
 _PARTITION = "part"
-_NO_VALUE = "none"
+# The partition of the rows for which the partition expression is null.
+NO_VALUE = "none"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class StoredTable:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = schema
-        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
+        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_VALUE))
         self._last_seen = _Version()
 
     def exists(self) -> bool:
@@ -58,6 +59,10 @@ class StoredTable:
         applied = self._current().batch_id
         return applied is not None and applied >= batch_id
 
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return list(self._current().folders)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
         return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
@@ -145,8 +150,9 @@ class BatchedTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, unless an earlier try of it has added all of them."""
         name = f"batch={batch_id}"
-        if (self._root / name).completed_at() is None:
-            rows.select(*self._schema.names).write.parquet(self._root.vacate(name))
+        if not (self._root / name).is_complete():
+            with self._root.replacing(name) as draft:
+                rows.select(*self._schema.names).write.parquet(draft)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

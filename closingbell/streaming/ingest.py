@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closingbell import schemas
 from closingbell.concurrency import together
 from closingbell.operators import cleaning, feed
 from closingbell.schemas import DATE, INT, LONG, TEXT
-from closingbell.sources.feed import identify_lines
+from closingbell.sources.delimited import parse_records
+from closingbell.sources.lines import identify_lines, numbered_defects, renumbered
 from closingbell.sources.stored import BatchedTable
 from closingbell.streaming.job import StreamJob
 
@@ -53,8 +55,28 @@ class QuotePreparation(StreamJob):
         return curated.unionByName(rejected, allowMissingColumns=True)
 
 
+class MalformedLines(StreamJob):
+    """Append the lines of arriving delimited files that are no rows of their layout to `lines`."""
+
+    def __init__(self, spark: SparkSession, output: str, schema: StructType, sep: str) -> None:
+        super().__init__(spark, output)
+        self._layout = schema, sep
+        self.lines = BatchedTable(spark, self.folder.claim("lines"), MALFORMED_LINES)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        records = parse_records(identify_lines(batch), *self._layout)
+        with numbered_defects(records.drop("row")) as malformed:
+            self.lines.append(malformed, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.lines.read()
+
+
 class FeedIngest(StreamJob):
-    """Append arriving feed lines to `listings`, `quotes` or `quarantine`, with totals per file."""
+    """Append arriving feed lines to `listings`, `quotes` or `quarantine`, with totals per file.
+
+    Lines that come without a `line_id` get their number in their file.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
@@ -64,7 +86,15 @@ class FeedIngest(StreamJob):
         self._totals = BatchedTable(spark, self.folder.claim("control_totals"), CONTROL_TOTALS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_lines(identify_lines(batch)).persist()
+        if "line_id" in batch.columns:
+            self._route(batch, batch_id)
+        else:
+            identified = identify_lines(batch)
+            with renumbered(identified, identified) as lines:
+                self._route(lines, batch_id)
+
+    def _route(self, lines: DataFrame, batch_id: int) -> None:
+        parsed = feed.parse_lines(lines).persist()
         listings, quotes = feed.route_records(parsed)
         try:
             together(

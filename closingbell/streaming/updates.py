@@ -1,8 +1,8 @@
 """Follow the stream of update messages: a board of latest quotes, an hourly monitor, and alerts.
 
 A message may be delivered again or superseded at any later time. What has been seen therefore grows
-without end, and is kept in tables partitioned by time rather than in Spark's state. A batch reads
-and rewrites only the partitions that its messages fall into.
+without end, and is kept in tables partitioned by time and ticker rather than in Spark's state. A
+batch reads and rewrites only the partitions that its messages fall into.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,18 @@ from closingbell import schemas
 from closingbell.functions.measures import percent_change
 from closingbell.operators.daily import daily_closes
 from closingbell.operators.joins import join_lookup
-from closingbell.operators.quote_changes import is_usable_update, newest_updates
+from closingbell.operators.quote_changes import NEWEST_UPDATES, is_usable_update, newest_updates
 from closingbell.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STOCK_DAY, TEXT
 from closingbell.sources.scratch import stashed
 from closingbell.sources.stored import BatchedTable, StoredTable
 from closingbell.streaming.job import StreamJob
 
+# Part of the layout of the stored tables, so it cannot change once a job has run.
+_TICKER_BUCKETS = 8
+
 _QUOTE = [schemas.QUOTE_UPDATES[name] for name in (*STOCK_DAY, "update_id", *schemas.MEASURES)]
-_DAYS = schemas.layout(*_QUOTE, withdrawn=BOOLEAN)
 BOARD = schemas.layout(*_QUOTE, n_live_days=LONG)
+_QUARTER_BOARDS = schemas.layout(*BOARD, quarter=INT)
 
 _RECEIPTS = schemas.layout(
     update_id=LONG,
@@ -42,6 +45,7 @@ HOURLY_ACTIVITY = schemas.layout(
     n_tickers=LONG,
     max_age_days=INT,
 )
+_CLOSES = schemas.layout(ticker=TEXT, date=DATE, close=DOUBLE)
 ALERTS = schemas.layout(
     update_id=LONG,
     ticker=TEXT,
@@ -53,6 +57,18 @@ ALERTS = schemas.layout(
 )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_BUCKETS))
+
+
+def _quarter() -> Column:
+    return 10 * F.year("date") + F.quarter("date")
+
+
+def _quarter_and_bucket() -> Column:
+    return _quarter().cast("long") * _TICKER_BUCKETS + _bucket()
+
+
 class LatestQuoteBoard(StreamJob):
     """Keep each stock's latest quote that has not been withdrawn in `board`.
 
@@ -62,30 +78,37 @@ class LatestQuoteBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._quarter = 10 * F.year("date") + F.quarter("date")
-        self._days = StoredTable(spark, self.folder.claim("days"), _DAYS, self._quarter)
-        self._quarters = StoredTable(spark, self.folder.claim("quarters"), BOARD, self._quarter)
-        self.board = StoredTable(spark, self.folder.claim("board"), BOARD)
+        claim = self.folder.claim
+        self._days = StoredTable(spark, claim("days"), NEWEST_UPDATES, _quarter_and_bucket())
+        self._quarters = StoredTable(spark, claim("quarters"), _QUARTER_BOARDS, _bucket())
+        self.board = StoredTable(spark, claim("board"), BOARD, _bucket())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with stashed(self.spark, newest_updates(batch)) as arrived:
-            quarters = self._days.partitions_of(arrived)
-            known = self._days.read(quarters)
-            self._days.replace(newest_updates(known.unionByName(arrived)), quarters)
+            parts = self._days.partitions_of(arrived)
+            newest = newest_updates(self._days.read(parts).unionByName(arrived))
+            self._days.replace(_gathered(newest), parts)
 
-            live = self._days.read(quarters).where(~F.col("withdrawn"))
-            single_days = live.withColumn("n_live_days", F.lit(1))
-            self._quarters.replace(_latest(single_days, self._quarter), quarters)
+            days = self._days.read(parts).withColumns({"quarter": _quarter(), "n_live_days": F.lit(1)})
+            stale = arrived.select("ticker", _quarter().alias("quarter")).distinct()
+            live = days.where(~F.col("withdrawn")).join(stale, stale.columns, "left_semi")
+            self._quarters.upsert(_latest(live, "quarter"), stale.columns, stale)
 
             tickers = arrived.select("ticker").distinct()
-            affected = self._quarters.read().join(tickers, "ticker", "left_semi")
+            quarters = self._quarters.read(self._quarters.partitions_of(tickers))
+            affected = quarters.join(tickers, "ticker", "left_semi")
             self.board.upsert(_latest(affected), ["ticker"], stale=tickers)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
 
-def _latest(boards: DataFrame, *period: Column) -> DataFrame:
+def _gathered(days: DataFrame) -> DataFrame:
+    """Bring each quarter and bucket together, so that not every task writes a file for it."""
+    return days.withColumn("place", _quarter_and_bucket()).hint("rebalance", "place")
+
+
+def _latest(boards: DataFrame, *period: str) -> DataFrame:
     """Merge board rows into one per ticker, or per ticker and period."""
     return (
         boards.groupBy("ticker", *period)
@@ -94,7 +117,7 @@ def _latest(boards: DataFrame, *period: Column) -> DataFrame:
             *(F.max_by(name, "date").alias(name) for name in ("update_id", *schemas.MEASURES)),
             F.sum("n_live_days").alias("n_live_days"),
         )
-        .select(*BOARD.names)
+        .select(*BOARD.names, *period)
     )
 
 
@@ -150,7 +173,10 @@ def _hourly_activity(receipts: DataFrame) -> DataFrame:
 
 
 class RevisionAlerts(StreamJob):
-    """Append to `alerts` each update that withdraws a stored close or moves it too far, once."""
+    """Append to `alerts` each update that withdraws a stored close or moves it too far, once.
+
+    The first batch reduces the history to its daily `closes`, which later runs go on using.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, history: DataFrame, percent: float = 5
@@ -158,27 +184,25 @@ class RevisionAlerts(StreamJob):
         super().__init__(spark, output)
         self._history = history
         self._percent = percent
+        self.closes = StoredTable(spark, self.folder.claim("closes"), _CLOSES, _quarter_and_bucket())
         self.alerts = BatchedTable(spark, self.folder.claim("alerts"), ALERTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.closes.exists():
+            self.closes.replace(_gathered(daily_closes(self._history)))
         new_close = F.when(~F.col("withdrawn"), F.col("close")).alias("new_close")
         messages = batch.where(is_usable_update()).select(
             "update_id", *STOCK_DAY, "withdrawn", new_close
         )
         with stashed(self.spark, messages.distinct()) as updates:
-            # As constants, these bounds let the scans skip files that the batch cannot concern.
-            first_day, lowest_id = updates.select(
-                F.min(F.unix_date("date")), F.min("update_id")
-            ).first()
-            since = F.date_from_unix_date(F.lit(first_day).cast("int"))
+            # As a constant, this bound lets the scan skip the alerts of older messages.
+            (lowest_id,) = updates.select(F.min("update_id")).first()
             raised = self.alerts.read(batch_id).where(F.col("update_id") >= F.lit(lowest_id))
-            alerts = self._judge(updates, self._history.where(F.col("date") >= since))
+            alerts = self._judge(updates, self.closes.read(self.closes.partitions_of(updates)))
             self.alerts.append(alerts.join(raised, "update_id", "left_anti"), batch_id)
 
-    def _judge(self, updates: DataFrame, history: DataFrame) -> DataFrame:
-        days = updates.select(*STOCK_DAY).distinct()
-        concerned = join_lookup(history, days, STOCK_DAY, "left_semi")
-        stored = daily_closes(concerned).withColumnRenamed("close", "stored_close")
+    def _judge(self, updates: DataFrame, closes: DataFrame) -> DataFrame:
+        stored = closes.withColumnRenamed("close", "stored_close")
         change = percent_change(F.col("stored_close"), F.col("new_close"))
         moved = F.abs(change) > self._percent
         kind = F.when(F.col("withdrawn"), "withdrawn").when(moved, "revised")

@@ -1,21 +1,22 @@
 """Run the streaming jobs on the files that land in a folder.
 
 Each function resumes from the checkpoint in its output folder. It works through what has arrived
-and returns, or, given an interval in `every`, keeps running.
+and returns, or, given an interval in `every`, keeps running. Malformed lines of arriving delimited
+files go to `malformed/lines`, and those of a file that is looked up to `malformed_lookup`.
 """
 
-from pyspark.sql import SparkSession
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from closingbell import schemas
-from closingbell.sources.arrivals import arriving_feed, arriving_files
-from closingbell.sources.delimited import (
-    CURATED_SEPARATOR,
-    RAW_SEPARATOR,
-    read_curated_csv,
-    read_raw_csv,
-)
+from closingbell.sources.arrivals import arriving_files, arriving_lines
+from closingbell.sources.delimited import CURATED_SEPARATOR, RAW_SEPARATOR, intake
+from closingbell.sources.folders import OutputFolder
 from closingbell.sources.scratch import stash
-from closingbell.streaming.ingest import FeedIngest, QuotePreparation
+from closingbell.streaming.ingest import FeedIngest, MalformedLines, QuotePreparation
+from closingbell.streaming.job import StreamJob
 from closingbell.streaming.reports import LiveIndustryReport, LiveStockReport
 from closingbell.streaming.updates import LatestQuoteBoard, RevisionAlerts, UpdateActivity
 
@@ -24,32 +25,32 @@ def watch_raw_quotes(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Validate arriving raw quote files against a raw listing file."""
-    listings = read_raw_csv(spark, listings_path, schemas.LISTINGS)
-    quotes = arriving_files(spark, inbox, schemas.RAW_QUOTES, RAW_SEPARATOR)
-    QuotePreparation(spark, output, listings).start(quotes, every).awaitTermination()
+    listings = _lookup(spark, listings_path, schemas.LISTINGS, RAW_SEPARATOR, output)
+    job = QuotePreparation(spark, output, listings)
+    _watch_text(job, inbox, schemas.RAW_QUOTES, RAW_SEPARATOR, every)
 
 
 def watch_feed(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> None:
     """Ingest arriving feed files into listing, quote and reject tables."""
-    FeedIngest(spark, output).start(arriving_feed(spark, inbox), every).awaitTermination()
+    FeedIngest(spark, output).start(arriving_lines(spark, inbox), every).awaitTermination()
 
 
 def watch_stock_report(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Keep the stock report current from arriving curated quote files."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
-    quotes = arriving_files(spark, inbox, schemas.QUOTES, CURATED_SEPARATOR)
-    LiveStockReport(spark, output, listings).start(quotes, every).awaitTermination()
+    listings = _lookup(spark, listings_path, schemas.LISTINGS, CURATED_SEPARATOR, output)
+    job = LiveStockReport(spark, output, listings)
+    _watch_text(job, inbox, schemas.QUOTES, CURATED_SEPARATOR, every)
 
 
 def watch_industry_report(
     spark: SparkSession, listings_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Keep the industry report current from arriving curated quote files."""
-    listings = read_curated_csv(spark, listings_path, schemas.LISTINGS)
-    quotes = arriving_files(spark, inbox, schemas.QUOTES, CURATED_SEPARATOR)
-    LiveIndustryReport(spark, output, listings).start(quotes, every).awaitTermination()
+    listings = _lookup(spark, listings_path, schemas.LISTINGS, CURATED_SEPARATOR, output)
+    job = LiveIndustryReport(spark, output, listings)
+    _watch_text(job, inbox, schemas.QUOTES, CURATED_SEPARATOR, every)
 
 
 def watch_latest_quotes(
@@ -72,6 +73,33 @@ def watch_revisions(
     spark: SparkSession, quotes_path: str, inbox: str, output: str, every: str | None = None
 ) -> None:
     """Raise alerts for arriving update messages that revise the closes in curated quote files."""
-    history = stash(read_curated_csv(spark, quotes_path, schemas.QUOTES))
+    history = _lookup(spark, quotes_path, schemas.QUOTES, CURATED_SEPARATOR, output)
     updates = arriving_files(spark, inbox, schemas.QUOTE_UPDATES)
     RevisionAlerts(spark, output, history).start(updates, every).awaitTermination()
+
+
+def _lookup(spark: SparkSession, path: str, schema: StructType, sep: str, output: str) -> DataFrame:
+    """Delimited files that every batch needs, parsed once."""
+    folder = OutputFolder(spark, output, [path])
+    with intake(spark, [(path, schema)], sep, folder, name="malformed_lookup") as [rows]:
+        return stash(rows)
+
+
+def _watch_text(job: StreamJob, inbox: str, schema: StructType, sep: str, every: str | None) -> None:
+    """Run a job on the rows of arriving files, and a second stream on their malformed lines.
+
+    If either stream fails, the other is stopped and the error raised.
+    """
+    rejects = MalformedLines(job.spark, job.folder.claim("malformed"), schema, sep)
+    streams = [
+        job.start(arriving_files(job.spark, inbox, schema, sep), every),
+        rejects.start(arriving_lines(job.spark, inbox), every),
+    ]
+    with ThreadPoolExecutor(len(streams)) as pool:
+        try:
+            running = [pool.submit(stream.awaitTermination) for stream in streams]
+            for ended in wait(running, return_when=FIRST_EXCEPTION).done:
+                ended.result()
+        finally:
+            for stream in streams:
+                stream.stop()

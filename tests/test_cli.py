@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closingbell import cli, schemas
-from closingbell.plans.maintenance import StoredStockReport
+from closingbell.plans.maintenance import Store
 from closingbell.streaming.ingest import FeedIngest
 from tests import worked_example as example
 from tests.support import arrow_table, assert_same_rows, day, listing, update, written_lines
@@ -65,9 +65,11 @@ def test_the_daily_routine_on_a_store(spark, tmp_path):
     run("apply-updates", updates=tmp_path / "messages.parquet", store=store, delivery="tuesday")
 
     assert_same_rows(
-        StoredStockReport(spark, str(store)).table.read().drop("refreshed"),
+        Store(spark, str(store)).stock_report.read(),
         [*example.STOCK_REPORT, ("Q", "Quoted", 2024, 25.0, 4.0, 5.0, 100.0)],
     )
+    run("export-history", store=store, output=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/quotes/year=2024").count() == 2
     run("compact", store=store, output=tmp_path)
     assert spark.read.parquet(f"{tmp_path}/daily_quotes/year=2024").count() == 2
 

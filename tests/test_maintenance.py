@@ -1,14 +1,16 @@
 """Stored tables end up the same however their changes are batched, repeated or interrupted."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.plans import maintenance
-from closingbell.plans.maintenance import CurrentListings, QuoteHistory, StoredStockReport
+from closingbell.plans.maintenance import CurrentListings, QuoteHistory, Store
 from closingbell.queries import companies, upkeep
+from closingbell.queries import shared_sql as sql
 from closingbell.sources.stored import StoredTable
 from closingbell.sources.tables import Tables
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     listing,
     quote,
     raw_quote,
+    sql_rows,
     stopping,
     update,
 )
@@ -30,18 +33,19 @@ def tables(spark, dirty_tables):
 
 
 def test_updates_may_come_in_any_batches_and_again(spark, tables, tmp_path):
-    history, report = QuoteHistory(spark, str(tmp_path)), StoredStockReport(spark, str(tmp_path))
-    history.load(tables.quotes)
-    report.build(history.quotes(), tables.listings)
+    store = Store(spark, str(tmp_path))
+    store.create(tables.quotes, tables.listings)
 
     for part in (1, 0, 1):
         batch = tables.quote_updates.where(F.col("update_id") % 2 == part)
-        report.refresh(history.ledger.read(), batch, tables.listings)
-        history.apply_updates(batch, delivery=str(part))
+        store.apply_updates(batch, delivery=str(part))
+        if part == 0:
+            store.history.fold_updates()
 
-    quotes = history.quotes().drop("source")
+    quotes = store.history.quotes().drop("source")
     assert_matches_sql(quotes, upkeep.APPLY_QUOTE_UPDATES_SQL, tables.folder)
-    assert_matches_sql(report.table.read(), upkeep.REFRESH_STOCK_REPORT_SQL, tables.folder)
+    report = f"SELECT * EXCLUDE (refreshed) FROM ({upkeep.REFRESH_STOCK_REPORT_SQL})"
+    assert_matches_sql(store.stock_report.read(), report, tables.folder)
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/rejected_updates_*"),
         tables.quote_updates.where("ticker IS NULL OR date IS NULL"),
@@ -90,16 +94,63 @@ def test_an_old_update_undoes_neither_a_withdrawal_nor_a_download(spark, tmp_pat
 def test_a_stock_year_left_without_quotes_leaves_the_report(spark, tmp_path):
     quotes = [quote("A", "2019-05-02", 1.0), quote("A", "2020-01-02", 2.0)]
     listings = frame(spark, [listing("A")], schemas.LISTINGS)
-    history, report = QuoteHistory(spark, str(tmp_path)), StoredStockReport(spark, str(tmp_path))
-    history.load(frame(spark, quotes, schemas.QUOTES))
-    report.build(history.quotes(), listings)
-    other_year = report.table.read(["2019"]).inputFiles()
+    store = Store(spark, str(tmp_path))
+    store.create(frame(spark, quotes, schemas.QUOTES), listings)
+    other_year = store.stock_report.read(["2019"]).inputFiles()
 
     withdrawal = frame(spark, [update(1, "A", "2020-01-02", withdrawn=True)], schemas.QUOTE_UPDATES)
-    report.refresh(history.ledger.read(), withdrawal, listings)
+    store.apply_updates(withdrawal, "next")
 
-    assert report.table.read().select("year", "refreshed").collect() == [(2019, False)]
-    assert report.table.read().inputFiles() == other_year
+    for report in (store.stock_report, store.industry_report):
+        assert report.read().select("year").collect() == [(2019,)]
+    assert store.stock_report.read().inputFiles() == other_year
+
+
+def test_updates_in_every_year_and_a_new_name_leave_the_history_alone(spark, tmp_path):
+    days = [f"{year}-03-01" for year in range(2016, 2024)]
+    store = Store(spark, str(tmp_path))
+    store.create(
+        frame(spark, [quote("A", day, 1.0) for day in days], schemas.QUOTES),
+        frame(spark, [listing("A")], schemas.LISTINGS),
+    )
+    files = set((tmp_path / "history").rglob("*"))
+
+    messages = [update(at, "A", day, 2.0) for at, day in enumerate(days)]
+    store.apply_updates(frame(spark, messages, schemas.QUOTE_UPDATES), "next")
+    renaming = frame(spark, [(1, date(2024, 1, 1), *listing("A", "New"))], schemas.LISTING_UPDATES)
+    with mock.patch.object(store.history.ledger, "read", side_effect=AssertionError):
+        store.update_listings(renaming)
+
+    assert set((tmp_path / "history").rglob("*")) == files
+    assert store.stock_report.read().select("name", "max_price").collect() == [("New", 2.0)] * 8
+    store.history.fold_updates()
+    assert store.history.pending.read().isEmpty()
+    assert store.history.ledger.read().select("close").collect() == [(2.0,)] * 8
+
+
+def test_both_reports_survive_a_stop_in_each_delivery(spark, tables, tmp_path):
+    Store(spark, str(tmp_path)).create(tables.quotes, tables.listings)
+    deliveries = (
+        lambda store: store.update_listings(tables.listing_updates),
+        lambda store: store.merge_download(tables.raw_quotes, "today"),
+        lambda store: store.apply_updates(tables.quote_updates, "today"),
+    )
+    for deliver in deliveries:
+        before = Store(spark, str(tmp_path)).industry_report.read().collect()
+        with stopping(Store, "_refresh_figures"), pytest.raises(Stop):
+            deliver(Store(spark, str(tmp_path)))
+        store = Store(spark, str(tmp_path))
+        assert_same_rows(store.industry_report.read(), before)
+        deliver(store)
+
+    industries = store.industry_report.read()
+    assert_matches_sql(industries, upkeep.UPDATE_STORE_AND_REPORTS_SQL, tables.folder)
+    stocks = f"WITH {upkeep.DELIVERED_INPUTS}, quotes AS (FROM delivered), {sql.STOCK_REPORT}"
+    assert_same_rows(store.stock_report.read(), sql_rows(f"{stocks} FROM stock_report", tables.folder))
+
+    for deliver in deliveries:
+        deliver(store)
+    assert_same_rows(store.industry_report.read(), industries)
 
 
 def test_listing_changes_may_come_in_any_batches_and_again(spark, tables, tmp_path):

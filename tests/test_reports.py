@@ -7,6 +7,7 @@ import pytest
 from closingbell import schemas
 from closingbell.functions.measures import price_sum
 from closingbell.plans import feed_reports, reports, staged_reports
+from closingbell.queries import stock_reports
 from closingbell.sources.catalog import Database
 from tests import worked_example as example
 from tests.support import Stop, assert_same_rows, frame, stopping, written_lines
@@ -111,10 +112,10 @@ def test_stock_tables_resume_in_a_session_that_has_lost_its_catalog(spark, files
             spark, *files, str(output), database="resumed", **options
         )
 
-    with stopping(Database, "materialize", at_call=4), pytest.raises(Stop):
+    with stopping(Database, "materialize", at_call=2), pytest.raises(Stop):
         build()
-    finished = staged_reports.STOCK_STEPS[:3]
-    assert table_names(spark, "resumed") == set(finished)
+    finished = table_names(spark, "resumed")
+    assert finished in ({"listings", "quotes", step} for step in ("price_ranges", "stock_growth"))
     before = stored_times(output, finished)
     spark.sql("DROP DATABASE resumed CASCADE")
     for file in files:
@@ -132,7 +133,7 @@ def test_resuming_does_not_take_the_steps_of_an_older_run(spark, files, output):
 
     build()
     Path(files[1]).write_text(example.QUOTES.partition("AA;")[0])
-    with stopping(Database, "materialize", at_call=3), pytest.raises(Stop):
+    with stopping(Database, "materialize"), pytest.raises(Stop):
         build()
 
     assert_same_rows(build(resume=True), example.STOCK_REPORT[:2])
@@ -163,10 +164,24 @@ def test_a_table_stored_by_year_reads_one_year_alone(spark, files, output):
     assert (output / "history" / "year=2021").is_dir()
 
 
-def test_somebody_elses_managed_table_is_not_dropped(spark, files, output):
-    tables = Database(spark, "shared", str(output))
-    spark.range(3).write.saveAsTable("shared.quotes")
+@pytest.mark.parametrize("kind", ["managed", "external"])
+def test_somebody_elses_table_is_not_dropped(spark, files, output, tmp_path, kind):
+    tables = Database(spark, kind, str(output))
+    location = {"path": f"{tmp_path}/theirs"} if kind == "external" else {}
+    spark.range(3).write.saveAsTable(f"{kind}.quotes", **location)
 
     with pytest.raises(FileExistsError):
         tables.load_table(files[1], "quotes", schemas.QUOTES)
-    assert spark.table("shared.quotes").count() == 3
+    assert spark.table(f"{kind}.quotes").count() == 3
+
+
+def test_a_query_leaves_the_usual_database_alone(spark, dirty_tables, tmp_path):
+    spark.sql("DROP DATABASE IF EXISTS stock_reports CASCADE")
+    spark.sql("CREATE DATABASE stock_reports")
+    spark.range(3).write.saveAsTable("stock_reports.quotes", path=f"{tmp_path}/theirs")
+
+    assert stock_reports.stock_report_staged_tables(spark, dirty_tables).count() > 3
+
+    assert table_names(spark, "stock_reports") == {"quotes"}
+    assert spark.table("stock_reports.quotes").count() == 3
+    spark.sql("DROP DATABASE stock_reports CASCADE")

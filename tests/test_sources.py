@@ -36,23 +36,21 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, sep):
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize(("name", "tasks"), [('"a ""b"""', 5), ('"two\nlines"', 1)])
-def test_a_large_file_is_split_unless_fields_span_lines(spark, tmp_path, monkeypatch, name, tasks):
-    monkeypatch.setattr(delimited, "_WHOLE_FILE_BYTES", 3_000)
+def test_a_file_is_split_among_tasks(spark, tmp_path):
     file = tmp_path / "large.csv"
-    file.write_text("id;name\n" + "".join(f"{at};{name}\n" for at in range(1_000)))
+    file.write_text("id;name\n" + "".join(f'{at};"a ""b"""\n' for at in range(1_000)))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         rows = delimited.read_curated_csv(spark, str(file))
-        assert rows.rdd.getNumPartitions() == tasks
-        assert [count for _, count in rows.groupBy("name").count().collect()] == [1_000]
+        assert rows.rdd.getNumPartitions() == 5
+        assert rows.groupBy("name").count().collect() == [('a "b"', 1_000)]
 
 
 def test_a_file_in_the_other_quote_layout_is_refused(spark, tmp_path):
     file = tmp_path / "raw.csv"
     file.write_text(";".join(schemas.RAW_QUOTES.names) + "\nA;1;1;1;1;1;1;2024-01-02\n")
 
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(Exception, match="header in raw.csv does not conform"):
         delimited.read_curated_csv(spark, str(file), schemas.QUOTES).collect()
 
 
@@ -80,13 +78,29 @@ def test_an_output_replaces_only_what_the_library_wrote(spark, tmp_path):
 def test_an_earlier_result_is_set_aside_and_not_deleted(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     for rows in (3, 5):
-        spark.range(rows).write.parquet(folder.renew("result"))
+        folder.publish(spark.range(rows), "result")
 
     [earlier] = (tmp_path / "_superseded").iterdir()
     assert spark.read.parquet(str(earlier)).count() == 3
     assert spark.read.parquet(folder.claim("result")).count() == 5
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_rerun_that_fails_while_writing_leaves_the_earlier_result(spark, tmp_path, kind):
+    def publish(rows):
+        folder = OutputFolder(spark, str(tmp_path))
+        if kind == "csv":
+            return delimited.publish_csv(rows, folder, "result")
+        return folder.publish(rows, "result")
+
+    publish(spark.range(3))
+    with pytest.raises(Exception, match="half way"):
+        publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('half way')) AS id"))
+
+    assert spark.read.load(f"{tmp_path}/result", kind, header=True).count() == 3
+    assert not list((tmp_path / "_drafts").iterdir())
+
+
 def test_a_half_written_batch_is_written_again_and_a_whole_one_is_not(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), spark.range(0).schema)
     for batch_id in (0, 1):

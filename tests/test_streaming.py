@@ -1,6 +1,7 @@
 """The streaming jobs, fed in shuffled batches and stopped in the middle of one."""
 
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -106,3 +107,30 @@ def test_a_withdrawal_brings_back_the_day_before_and_at_last_clears_the_board(sp
     assert board_after(update(5, "A", new_day, withdrawn=True)) == [(1.0, 1)]
     assert board_after(update(3, "A", new_day, 3.0), update(4, None, new_day, 4.0)) == [(1.0, 1)]
     assert board_after(update(6, "A", old_day, withdrawn=True)) == []
+
+
+def test_a_backdated_message_rewrites_only_its_part_of_the_board(spark, inbox):
+    job = LatestQuoteBoard(spark, f"{inbox.parent}/out")
+    days = ("2016-01-05", "2020-07-01", "2024-01-02")
+    messages = [update(at, f"T{at // 3}", days[at % 3], 1.0) for at in range(120)]
+    before = deliver(job, inbox, schemas.QUOTE_UPDATES, *messages).inputFiles()
+    folders = set(inbox.parent.glob("out/*/data/*/part=*"))
+
+    after = deliver(job, inbox, schemas.QUOTE_UPDATES, update(999, "T7", "2016-01-06", 2.0))
+
+    written = set(inbox.parent.glob("out/*/data/*/part=*")) - folders
+    assert sorted(folder.parts[-4] for folder in written) == ["board", "days", "quarters"]
+    assert len(set(before) & set(after.inputFiles())) == len(before) - 1 == 7
+    assert after.where("ticker = 'T7'").first().n_live_days == 4
+
+
+def test_a_backdated_message_reads_only_its_part_of_the_history(spark, inbox):
+    quotes = [quote(f"T{at}", f"{year}-01-05", 1.0) for at in range(20) for year in (2016, 2023)]
+    job = RevisionAlerts(spark, f"{inbox.parent}/out", frame(spark, quotes, schemas.QUOTES))
+
+    with mock.patch.object(job.closes, "read", wraps=job.closes.read) as read:
+        alerts = deliver(job, inbox, schemas.QUOTE_UPDATES, update(1, "T7", "2016-01-05", 2.0))
+
+    assert alerts.select("kind", "perc_change").collect() == [("revised", 100.0)]
+    seen = job.closes.read(*read.call_args.args).collect()
+    assert {row.date.year for row in seen} == {2016} and len(seen) < 10
