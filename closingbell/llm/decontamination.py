@@ -91,7 +91,8 @@ def remove_contamination(found: DataFrame, max_coverage: float = 0.5) -> DataFra
         lambda start, end: text.substr(start + 1, end - start),
     )
     cleaned = F.when(F.col("n_hit") > 0, F.array_join(kept, "\n")).otherwise(text)
-    return found.where(F.col("n_hit") <= max_coverage * F.col("n_words")).withColumn("text", cleaned)
+    usable = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    return usable.withColumn("text", cleaned)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

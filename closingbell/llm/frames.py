@@ -33,7 +33,9 @@ def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]
     Columns beyond the usual ones travel under spare names, so no result of the step replaces them.
     """
     spares = spare_names(documents, *(f"extra{at}" for at in range(len(documents.columns))))
-    names = [own if own in DOCUMENT_COLUMNS else spare for own, spare in zip(documents.columns, spares)]
+    names = [
+        own if own in DOCUMENT_COLUMNS else spare for own, spare in zip(documents.columns, spares)
+    ]
     return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
 
 

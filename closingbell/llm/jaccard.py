@@ -176,7 +176,7 @@ def _members(sets: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
 
 
 def _place_in_tiles(members: DataFrame, block_sets: int) -> DataFrame:
-    """Give each set its `block`, and the blocks of its own and the adjacent bands that it `meets`."""
+    """Give each set its `block`, and the blocks that it `meets` in its own and adjacent bands."""
     needed = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES)
     numbers = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.transform(numbers, lambda number: F.struct("band", number.alias("number")))

@@ -200,7 +200,7 @@ def _smoothed(group_votes: Column, own_votes: Column, wider: Column) -> Column:
 def _host_priors(pages: DataFrame, languages: Sequence[str], crawl: Column) -> DataFrame:
     """For each host, the `host_votes` of its pages and the `wider` prior from the levels above.
 
-    A group passes one vote up, whatever its size, so that a huge host does not speak for its domain.
+    A group passes one vote up, whatever its size, so a huge host does not speak for its domain.
     """
 
     def grouped(members: DataFrame, name: str, key: Column) -> DataFrame:
@@ -246,6 +246,7 @@ def _tag_likelihoods(pages: DataFrame, languages: Sequence[str]) -> DataFrame:
     is_true = F.lit(list(languages))[F.col("at")] == F.col("tag")
     assumed = F.when(is_true, _TRUST_IN_TAGS).otherwise((1 - _TRUST_IN_TAGS) / len(languages))
     tagged = F.sum("votes").over(Window.partitionBy("at"))
-    cells = cells.withColumn("share", (F.col("votes") + _SMOOTHING * assumed) / (tagged + _SMOOTHING))
+    share = (F.col("votes") + _SMOOTHING * assumed) / (tagged + _SMOOTHING)
+    cells = cells.withColumn("share", share)
     in_order = F.sort_array(F.collect_list(F.struct("at", "share")))
     return cells.groupBy("tag").agg(in_order["share"].alias("from_tag"))

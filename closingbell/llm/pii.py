@@ -31,7 +31,9 @@ _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _STEM = 6
 _FINDINGS = "array<struct<kind: string, start: int, `end`: int, by_pattern: boolean>>"
 _ARROW_FINDINGS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+    )
 )
 
 

@@ -59,4 +59,6 @@ def pattern_spans(text: str) -> Iterator[Span]:
         return
     for kind, needed, pattern, passes in _DETECTORS:
         if needed in text:
-            yield from (Span(kind, *each.span()) for each in pattern.finditer(text) if passes(each[0]))
+            yield from (
+                Span(kind, *each.span()) for each in pattern.finditer(text) if passes(each[0])
+            )

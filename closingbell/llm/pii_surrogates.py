@@ -26,10 +26,10 @@ _PHRASES = (
         "person",
         (
             "Mr. [{last}]|Mrs. [{last}]|Ms. [{first} {last}]|Dr. [{first} {last}]|Dr. [{last}]|"
-            "Prof. [{last}]|Dear [{first} {last}],|my name is [{first} {last}]|Name: [{first} {last}]|"
-            "signed by [{first} {last}]|contact [{first} {last}]|[{first} {last}] said|"
-            "[{first} {last}], born|Herr [{last}]|Frau [{first} {last}]|Monsieur [{last}]|"
-            "Madame [{first} {last}]|Señor [{last}]|Señora [{first} {last}]"
+            "Prof. [{last}]|Dear [{first} {last}],|my name is [{first} {last}]|"
+            "Name: [{first} {last}]|signed by [{first} {last}]|contact [{first} {last}]|"
+            "[{first} {last}] said|[{first} {last}], born|Herr [{last}]|Frau [{first} {last}]|"
+            "Monsieur [{last}]|Madame [{first} {last}]|Señor [{last}]|Señora [{first} {last}]"
         ),
         "[{last}]|[{last}]|[{last}],|\n[{last}]|. [{last}]|[{first} {last}]|[{capitals}]",
     ),
@@ -45,7 +45,8 @@ _PHRASES = (
         "address",
         (
             "[{house} {last} Street]|[{house} {last} Road]|[{house} {first} {last} Avenue]|"
-            "[{house} {last} Lane]|[{house} Rue {last}]|[Calle {last} {house}]|[{last} Straße {house}]"
+            "[{house} {last} Lane]|[{house} Rue {last}]|[Calle {last} {house}]|"
+            "[{last} Straße {house}]"
         ),
         "",
     ),
@@ -78,7 +79,7 @@ _ARROW_EXAMPLE = pa.struct(
 
 
 def surrogate_examples(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """A repeatable sample of at most `max_examples` short texts with surrogates at their `spans`."""
+    """A repeatable sample of at most `max_examples` short texts, with surrogates at `spans`."""
     short = documents.where(F.octet_length("text") <= MAX_EXAMPLE_CHARS - _ROOM_FOR_PHRASES)
     sample = bounded_sample(short.select("doc_id", "text"), max_examples, "doc_id", "text")
     example = over_texts(
@@ -89,7 +90,9 @@ def surrogate_examples(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -
 
 def _write_into(text: str) -> tuple[str, list[Span]]:
     chance = random.Random(text)
-    pieces: list[tuple[str | None, str]] = [(None, each) for each in re.split(r" (?=[^\W\d])", text)]
+    pieces: list[tuple[str | None, str]] = [
+        (None, each) for each in re.split(r" (?=[^\W\d])", text)
+    ]
     for kind, introductions, mentions in chance.sample(_PHRASES, 3):
         values = _made_up_values(chance)
         again = chance.choices(mentions.split("|"), k=chance.randrange(4))
@@ -109,7 +112,9 @@ def _write_into(text: str) -> tuple[str, list[Span]]:
 def _made_up_values(chance: random.Random) -> dict[str, str | int]:
     def name() -> str:
         length = chance.randint(2, 4)
-        return "".join(chance.choice("bdklmnprstvz") + chance.choice("aeiou") for _ in range(length))
+        return "".join(
+            chance.choice("bdklmnprstvz") + chance.choice("aeiou") for _ in range(length)
+        )
 
     last = name()
     return {

@@ -193,7 +193,8 @@ def _minimise_risk(
         return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (of_good, good_slope), (of_all, all_slope) = accepted(good, weights), accepted(mixed, weights)
+        of_good, good_slope = accepted(good, weights)
+        of_all, all_slope = accepted(mixed, weights)
         slope = -prior * good_slope + _decay(weights, len(good))
         if of_all > prior * of_good:
             slope += all_slope - prior * good_slope

@@ -8,6 +8,7 @@ is copied only to the groups whose bound reaches it. Each group is then solved i
 How much the bounds save depends on how clustered the vectors are. The result never does.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,7 +137,7 @@ def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _nearest_pivot(centres: np.ndarray, place) -> Column:
+def _nearest_pivot(centres: np.ndarray, place: Callable[[pa.Array], np.ndarray]) -> Column:
     @F.arrow_udf("cell long, distance double")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
         distances = _distances(place(vectors), centres)
@@ -162,7 +163,8 @@ def _group_bounds(
     inner = ids.select("own.*").withColumn("place", place).where(F.col("place") <= k + 1).toArrow()
     if len(inner) <= k:
         return spread, spread + 2.0
-    detours = _distances(centres, centres)[:, inner["cell"].to_numpy()] + inner["distance"].to_numpy()
+    cells, distances = inner["cell"].to_numpy(), inner["distance"].to_numpy()
+    detours = _distances(centres, centres)[:, cells] + distances
     return spread, spread + np.partition(detours, k, axis=1)[:, k]
 
 
@@ -215,5 +217,5 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _rank(found: DataFrame, k: int) -> DataFrame:
     by_score = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(by_score).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

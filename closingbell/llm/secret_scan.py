@@ -37,7 +37,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
+        r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*"
+        r"[\"']?([A-Za-z0-9+/_.=-]+)",
         secret_group=2,
         min_length=6,
     ),
@@ -101,7 +102,9 @@ def find_secrets(
 
     def named(match: Column) -> Column:
         kind = F.lit([rule.kind for rule in rules])[match["rule"]]
-        return F.struct(kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end"))
+        return F.struct(
+            kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end")
+        )
 
     by_rule = F.array_compact(F.array(*(verified(*each) for each in enumerate(rules))))
     secrets = F.transform(F.sort_array(F.flatten(by_rule)), named)

@@ -58,7 +58,8 @@ def assign_shards(
     size = F.octet_length("text") + 1 if size is None else size
     text_hash = F.xxhash64(F.lit(seed), F.isnull("text"), "text")
     # A lane is a range of places within a shard, small enough for one task to number.
-    lane_bits = max(1, (_LANES_PER_PARTITION * shuffle_partitions(documents) // shards).bit_length())
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(documents)
+    lane_bits = max(1, (lanes // shards).bit_length())
     keyed = (
         documents.withColumns(
             {
@@ -101,8 +102,8 @@ def _minimax_cuts(outline: DataFrame, shards: int) -> list[int]:
         divisible = [at for at, run in enumerate(runs) if not run.is_one_group]
         nearby = set()
         for middle in (bisect_left(divisible, at) for at in following):
-            around = divisible[max(0, middle - _RUNS_BESIDE_A_CUT) : middle + _RUNS_BESIDE_A_CUT + 1]
-            nearby.update(runs[at] for at in around)
+            first, last = max(0, middle - _RUNS_BESIDE_A_CUT), middle + _RUNS_BESIDE_A_CUT
+            nearby.update(runs[at] for at in divisible[first : last + 1])
         runs = sorted([*(set(runs) - nearby), *_break_down(outline, sorted(nearby))])
     return []
 

@@ -54,7 +54,9 @@ class Field:
         spreads, and no text's result depends on the other texts of the graph.
         """
         beliefs = sum(self.by_feature.take(rows, axis=0) for rows in graph.features.T).T.copy()
-        messages = [np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges]
+        messages = [
+            np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges
+        ]
         sending = np.ones(len(graph.owners), bool)
         for _ in range(_MAX_SWEEPS):
             moved = np.zeros_like(sending)
@@ -78,12 +80,15 @@ class Field:
         surplus = _softmax(beliefs)
         surplus[labels, np.arange(len(labels))] -= 1
         used, per_node = graph.features.ravel(), graph.features.shape[1]
-        by_feature = [np.bincount(used, own.repeat(per_node), len(self.by_feature)) for own in surplus]
+        by_feature = [
+            np.bincount(used, own.repeat(per_node), len(self.by_feature)) for own in surplus
+        ]
         by_edge = []
         for ends, received, logs in zip(graph.edges, messages, self.by_edge):
             earlier, later = (_softmax(beliefs[:, ends[end]] - received[end]) for end in (0, 1))
             potentials = np.exp(logs)
-            expected = (earlier / (earlier * (potentials @ later)).sum(axis=0)) @ later.T * potentials
+            totals = (earlier * (potentials @ later)).sum(axis=0)
+            expected = (earlier / totals) @ later.T * potentials
             np.subtract.at(expected, tuple(labels[ends]), 1)
             by_edge.append(expected)
         return np.column_stack(by_feature), np.array(by_edge)

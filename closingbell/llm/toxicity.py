@@ -95,10 +95,13 @@ def fit_toxicity(
 
         def described(fold: int) -> DataFrame:
             lexicon = _learn_lexicon(uses.filter(pc.field("fold") != fold))
-            features = over_texts(lambda texts: as_lists(text_features(texts, lexicon)), "array<float>")
-            return examples.where(F.col("fold") == fold).withColumn("features", features)
+            features = over_texts(
+                lambda texts: as_lists(text_features(texts, lexicon)), "array<float>"
+            )
+            own = examples.where(F.col("fold") == fold)
+            return own.withColumn("features", features).drop("text")
 
-        sample = append_rows(*map(described, range(_FOLDS))).drop("text").toArrow().sort_by("doc_id")
+        sample = append_rows(*map(described, range(_FOLDS))).toArrow().sort_by("doc_id")
     rows = as_matrix(sample["features"], _N_FEATURES)
     toxic, folds = sample["toxic"].to_numpy(), sample["fold"].to_numpy()
     margins = np.zeros(len(rows))
@@ -153,7 +156,10 @@ def text_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
         np.bincount(holders, minlength=len(texts)),
         _proximity(is_fixed | is_learned, addresses, owners, len(texts)),
         words.totals(disguised & (is_fixed | is_learned)),
-        *(words.joined.count_bytes(each) / n_bytes for each in (_CAPITALS, _PUNCTUATION, _EMPHASIS)),
+        *(
+            words.joined.count_bytes(each) / n_bytes
+            for each in (_CAPITALS, _PUNCTUATION, _EMPHASIS)
+        ),
         np.log(n_words),
     ]
     return np.column_stack(columns).astype(np.float32)

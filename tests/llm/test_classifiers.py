@@ -45,7 +45,9 @@ def assert_scores_odd_rows(spark, score, model) -> None:
 def test_quality_and_its_prior_are_learned_without_a_bad_example(spark, good_share):
     chance = random.Random(0)
     good = {at: chance.random() < good_share for at in range(2000)}
-    rows = [(at, (prose if is_good else junk)(chance, 20 + at % 200)) for at, is_good in good.items()]
+    rows = [
+        (at, (prose if is_good else junk)(chance, 20 + at % 200)) for at, is_good in good.items()
+    ]
     trusted = [(at,) for at in range(600) if good[at]] * 2 + [(None,), (123_456,)]
     docs = documents(spark, rows + odd_rows())
     model = fit_quality(docs, frame(spark, trusted, "doc_id long"), max_unlabelled=1500)
@@ -64,7 +66,9 @@ def test_toxicity_is_learned_for_unknown_and_disguised_words(spark):
             own.insert(chance.randrange(len(own)), insult)
         rows.append((at, " ".join(own)))
     # One toxic text with many copies must not make its harmless words toxic.
-    copies = [(2000 + at, f"grzmak {' '.join(f'rider{x}z' for x in 'abcdefghij')}") for at in range(20)]
+    copies = [
+        (2000 + at, f"grzmak {' '.join(f'rider{x}z' for x in 'abcdefghij')}") for at in range(20)
+    ]
     labels = [(at, int(toxic.get(at, True))) for at, _ in rows[:1000] + copies]
     labels += [(None, 1), (1, None), (123_456, 1), (900_001, 0), (900_005, 0), labels[0]]
     docs = with_clashing_columns(documents(spark, rows + copies + odd_rows()), "toxic", "fold")
@@ -101,7 +105,10 @@ def test_isotonic_calibration_pools_what_falls():
 
 
 @pytest.mark.parametrize(
-    "query, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.92)]
+    "query, label, least", [
+        (queries.quality_scores, "quality", 0.97),
+        (queries.toxicity_scores, "toxic", 0.92),
+    ]
 )
 def test_the_queries_predict_held_out_labels_without_seeing_them(
     spark, sample_tables, tmp_path, query, label, least

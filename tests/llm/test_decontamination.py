@@ -99,7 +99,8 @@ def test_passages_are_cut_and_documents_mostly_made_of_them_go(spark):
 
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "a b")]), frame(spark, [(1, "a b")], BENCHMARK)
-    assert rows_of(find_contamination(docs, benchmark.limit(0)).select("n_words", "n_hit")) == [(2, 0)]
+    unhit = find_contamination(docs, benchmark.limit(0))
+    assert rows_of(unhit.select("n_words", "n_hit")) == [(2, 0)]
     assert find_contamination(docs.limit(0), benchmark).count() == 0
 
 

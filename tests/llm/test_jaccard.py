@@ -9,7 +9,13 @@ from closingbell.llm import queries
 from closingbell.llm.jaccard import drop_near_duplicates, jaccard_groups
 from closingbell.llm.shingles import Threshold, linked_sets, probes, spare_probes
 from closingbell.llm.tables import Corpus
-from tests.llm.corpora import assert_extras_survive, documents, odd_rows, with_clashing_columns, words
+from tests.llm.corpora import (
+    assert_extras_survive,
+    documents,
+    odd_rows,
+    with_clashing_columns,
+    words,
+)
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")

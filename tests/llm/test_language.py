@@ -19,7 +19,9 @@ PAGES = "page_id long, url string, html string"
 def model(spark):
     chance = random.Random(0)
     rows = [(lang, prose(chance, 200, lang)) for lang in ("en", "de", "fr") for _ in range(20)]
-    return fit_languages(frame(spark, [*rows, (None, "x"), ("de", None)], "lang string, text string"))
+    return fit_languages(
+        frame(spark, [*rows, (None, "x"), ("de", None)], "lang string, text string")
+    )
 
 
 def page(text: str = "", tag: str | None = None) -> str:
@@ -37,7 +39,12 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     crawl += [row for at in range(30) for row in site(f"site{at}.test", "de", None, 1)]
     furniture = f"<nav>{prose(chance, 300)}</nav><script>'</p>{prose(chance, 300)}'</script>"
     cases = [
-        ("text over tag and host", "https://big.example.com/x", page(prose(chance, 80, "fr"), "en"), "fr"),
+        (
+            "text over tag and host",
+            "https://big.example.com/x",
+            page(prose(chance, 80, "fr"), "en"),
+            "fr",
+        ),
         ("text over furniture", None, page(prose(chance, 30, "de")) + furniture, "de"),
         ("tag", None, page("", "FR-ca"), "fr"),
         ("meta tag", None, '<meta content="de" http-equiv="Content-Language">', "de"),
@@ -48,9 +55,15 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
         ("unknown tag", "https://a.example.org/", page("", "xx"), "de"),
         ("nothing", None, None, "en"),
         ("no address", "not a url", "", "en"),
-        ("very long", "https://localhost", "<!--<" * 50_000 + "-->" + prose(chance, 300_000, "fr"), "fr"),
+        (
+            "very long",
+            "https://localhost",
+            "<!--<" * 50_000 + "-->" + prose(chance, 300_000, "fr"),
+            "fr",
+        ),
     ]
-    rows = crawl + [(at, url, html) for at, (_, url, html, _) in enumerate(cases, 1)] + [(None,) * 3] * 2
+    rows = crawl + [(at, url, html) for at, (_, url, html, _) in enumerate(cases, 1)]
+    rows += [(None, None, None)] * 2
     pages = with_clashing_columns(frame(spark, rows, PAGES), "host", "lang", "votes").repartition(4)
     with settings(spark, AS_ON_A_CLUSTER):
         results = identify_languages(pages, model).collect()

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from closingbell.llm import queries
 from closingbell.llm.mixing import cycled_weights, plan_mix, take_mix
-from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_extras_survive,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import AS_ON_A_CLUSTER, executed_plan, frame, rows_of, settings
 
 WEIGHTS = "source string, weight double"

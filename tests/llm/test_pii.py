@@ -15,7 +15,13 @@ from closingbell.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from closingbell.llm.pii_surrogates import surrogate_examples
 from closingbell.llm.skip_chain import Field, Graph
 from closingbell.llm.tables import Corpus
-from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_extras_survive,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def brute_force(text: str) -> list[tuple]:
@@ -29,7 +35,9 @@ def brute_force(text: str) -> list[tuple]:
     definitions = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
     return [
@@ -52,7 +60,20 @@ def field(spark):
 
 def test_the_patterns_find_what_their_plain_forms_do():
     chance, kinds = random.Random(0), set()
-    pieces = [*"a_.@+-( é٣", "..", "1", "25", "256", "007", ".1", "1.2.3", "a@b.c", "+44", "0000", "4242"]
+    pieces = [
+        *"a_.@+-( é٣",
+        "..",
+        "1",
+        "25",
+        "256",
+        "007",
+        ".1",
+        "1.2.3",
+        "a@b.c",
+        "+44",
+        "0000",
+        "4242",
+    ]
     for _ in range(20_000):
         text = "".join(chance.choices(chance.sample(pieces, 4), k=10))
         assert list(pattern_spans(text)) == brute_force(text), text

@@ -6,12 +6,13 @@ from tests.llm.corpora import documents, junk, odd_rows, prose, with_clashing_co
 from tests.support import frame
 
 LABELS = "doc_id long, quality int, toxic int"
+BENCHMARK = "item_id long, text string"
 
 
 def write_tables(spark, folder, docs, labels, items) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, labels, LABELS).write.parquet(str(folder / "labels.parquet"))
-    frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    frame(spark, items, BENCHMARK).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -48,3 +49,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_the_script_writes_shards(spark, tmp_path):
+    docs = documents(spark, [(1, "One text."), (2, "Another text.")])
+    folder = write_tables(spark, tmp_path / "tables", docs, [], [])
+
+    corpus_pipeline.main(["--tables", folder, "--output", f"{tmp_path}/out"])
+
+    shards = spark.read.parquet(f"{tmp_path}/out/shards").groupBy("shard").count()
+    assert sorted(count for _, count in shards.collect()) == [1, 2]

@@ -62,7 +62,12 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     data = frame(spark, rows, VECTORS)
     assert rows_of(top_inner_products(data, data, 5)) == brute_force(rows, rows, 5)
     assert top_inner_products(data.limit(0), data, 5).count() == 0
-    assert top_inner_products(data, data.limit(0), 5).columns == ["query_id", "rank", "vec_id", "score"]
+    assert top_inner_products(data, data.limit(0), 5).columns == [
+        "query_id",
+        "rank",
+        "vec_id",
+        "score",
+    ]
 
 
 def test_the_query_rounds_down_and_skips_vectors_that_are_not_finite(spark, tmp_path):

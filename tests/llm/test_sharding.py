@@ -91,7 +91,9 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 
 def test_the_query_places_every_document_without_python(spark, sample_tables):
     result = queries.minimax_shards(spark, sample_tables)
-    texts = {row.doc_id: row.text.encode() for row in Corpus(spark, sample_tables).documents.collect()}
+    texts = {
+        row.doc_id: row.text.encode() for row in Corpus(spark, sample_tables).documents.collect()
+    }
     rows = result.collect()
     assert sorted((row.doc_id, row["size"], row.text_crc32) for row in rows) == sorted(
         (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
