@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given.
+
+As a script: `python corpus_pipeline.py --tables DIR --output DIR`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,10 @@ from closingbell.llm.decontamination import find_contamination, remove_contamina
 from closingbell.llm.frames import keeping_columns
 from closingbell.llm.jaccard import drop_near_duplicates
 from closingbell.llm.mixing import take_mix
-from closingbell.llm.sharding import assign_shards
+from closingbell.llm.sharding import assign_shards, write_shards
 from closingbell.llm.tables import Corpus
+from closingbell.session import build_session
+from closingbell.sources.folders import OutputFolder
 from closingbell.sources.scratch import Relay
 
 
@@ -66,8 +72,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`. Each reads what the one before stored as Parquet."""
     docs, results = Corpus(spark, sf_dir).documents, Relay()
     for _, stage in STAGES:
         docs = results.stash(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one Parquet folder for each shard to `<output>/shards`."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the result")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("closingbell corpus")
+    with OutputFolder(spark, options.output, [options.tables]).replacing("shards") as draft:
+        write_shards(run(spark, options.tables), draft)
+
+
+if __name__ == "__main__":
+    main()
