@@ -91,7 +91,7 @@ def _leading_directions(
 
 
 def _times_gram(series: DataFrame, days: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, float]:
-    """The Gram matrix times a block of vectors, and the matrix's trace, as sums over the sectors."""
+    """The Gram matrix times a block of vectors, and its trace, as sums over the sectors."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(block.size + 1)

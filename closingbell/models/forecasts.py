@@ -78,7 +78,7 @@ def _latest_year(quotes: DataFrame) -> int | None:
 def _backtest(
     examples: DataFrame, time: str, test_year: int | None, features: Sequence[str], fallback: str
 ) -> DataFrame:
-    """Score the test year with a model of the years before, or with `fallback` if there are none."""
+    """Score the test year with a model of the years before, or, lacking those, with `fallback`."""
     training = examples.where(F.year(time) < F.lit(test_year))
     forecast = fallback if training.isEmpty() else _fit(training, features)
     return examples.where(F.year(time) == F.lit(test_year)).select(

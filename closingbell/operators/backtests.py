@@ -26,7 +26,9 @@ def breakout_trades(quotes: DataFrame, lookback_days: int = 50, stop: float = 0.
         return F.struct(trades.alias("trades"), entry.alias("entry"), peak.alias("peak"))
 
     def closed(state: Column, day: Column, sold: bool) -> Column:
-        trade = F.struct(state["entry"].alias("entry"), day.alias("exit"), F.lit(sold).alias("sold"))
+        trade = F.struct(
+            state["entry"].alias("entry"), day.alias("exit"), F.lit(sold).alias("sold")
+        )
         return holding(F.array_append(state["trades"], trade), F.lit(None).cast(_DAY), F.lit(0.0))
 
     def trade(state: Column, day: Column) -> Column:

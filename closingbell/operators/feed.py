@@ -111,7 +111,7 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
 
 
 def recover_quotes(malformed: DataFrame) -> DataFrame:
-    """Add to each of the `malformed_records` whether it is `recovered`, the `repairs` and the quote.
+    """Add to `malformed_records` whether each is `recovered`, the `repairs` and the quote.
 
     Three repairs undo a missing preparation, in this order: `separator` reads commas as semicolons
     in a line without any, `layout` turns the raw layout into the curated one, and `volume` reads
@@ -133,7 +133,11 @@ def recover_quotes(malformed: DataFrame) -> DataFrame:
     )
     readable = (F.isnotnull(name) | (texts[name] == "") for name in _QUOTE_PARSERS)
     is_quote = reduce(and_, readable, F.array_size(given).eqNullSafe(_QUOTE_FIELDS))
-    applied = {"separator": has_commas, "layout": is_raw, "volume": whole["volume"] != texts["volume"]}
+    applied = {
+        "separator": has_commas,
+        "layout": is_raw,
+        "volume": whole["volume"] != texts["volume"],
+    }
     repairs = F.concat_ws(",", *(F.when(flag, name) for name, flag in applied.items()))
     results = {"repairs": repairs, **{name: F.col(name) for name in schemas.QUOTES.names}}
     return compute_once(typed, recovered=is_quote).select(

@@ -83,7 +83,9 @@ def _divide(candidates: DataFrame, cell_paths: int) -> tuple[DataFrame, list[Dat
         value = F.col("path")[month]
         # Decimal sums do not depend on the order of rows. The cut lies above the lowest value and
         # not above the highest, so it parts any paths that differ in this month.
-        mean, square = (F.avg(each.cast("decimal(24,12)")).cast("double") for each in (value, value**2))
+        mean, square = (
+            F.avg(each.cast("decimal(24,12)")).cast("double") for each in (value, value**2)
+        )
         lowest, highest = F.min(value), F.max(value)
         border = F.when((mean > lowest) & (mean <= highest), mean).otherwise(highest)
         ranking = (lowest < highest).alias("divides"), (square - mean**2).alias("variance")

@@ -70,7 +70,9 @@ def reports_with_line_audit(
     with (
         stashed(spark, identify_lines(listings.unionByName(quotes))) as lines,
         renumbered(lines, lines) as lines,
-        stashed(spark, feed.parse_lines(lines, F.col("width"), decimal_volumes=True), ["kind"]) as parsed,
+        stashed(
+            spark, feed.parse_lines(lines, F.col("width"), decimal_volumes=True), ["kind"]
+        ) as parsed,
     ):
         records = feed.route_records(parsed)
         audit, _ = together(

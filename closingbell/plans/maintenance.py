@@ -17,18 +17,18 @@ from closingbell.operators.daily import compact_quotes
 from closingbell.operators.joins import append_rows, join_lookup
 from closingbell.operators.listings import attach_company_left, distinct_tickers, filter_classified
 from closingbell.operators.sketches import monthly_ticker_sketches
-from closingbell.schemas import BOOLEAN, DOUBLE, INDUSTRY, INDUSTRY_YEAR, INT, LONG, STOCK_YEAR, TEXT
+from closingbell.schemas import DOUBLE, INDUSTRY, INDUSTRY_YEAR, INT, LONG, STOCK_YEAR, TEXT
 from closingbell.sources.folders import OutputFolder, SharedPath
 from closingbell.sources.scratch import stashed
 from closingbell.sources.stored import NO_VALUE, StoredTable
 
 _FIGURES = ("first_close", "last_close", "growth", "min_price", "max_price", "avg_volume")
 _STOCK_YEARS = schemas.layout(ticker=TEXT, year=INT, volume=LONG, **dict.fromkeys(_FIGURES, DOUBLE))
-_STALE = schemas.layout(ticker=TEXT, year=INT, industry=TEXT, sector=TEXT, requoted=BOOLEAN)
+_STALE = schemas.layout(ticker=TEXT, year=INT, industry=TEXT, sector=TEXT, requoted=schemas.BOOLEAN)
 
 
 class QuoteHistory:
-    """The quotes in `<folder>/history`, and the updates not yet folded into it in `pending_updates`.
+    """The quotes in `<folder>/history`, and updates not yet folded into it in `pending_updates`.
 
     Updates may be dated in any year, so they are kept apart and applied on reading: a delivery of
     them never rewrites the history. A download rewrites the years that it has dates in. The few
@@ -107,7 +107,7 @@ class QuoteHistory:
         self._rewrite(self.pending.partitions(), lambda ledger: ledger)
 
     def _rewrite(self, years: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold in the years' updates and make a change. A folded update left pending does nothing."""
+        """Fold in the years' updates and make a change. Folding an update again does nothing."""
         if years:
             parts, pending = [*years, NO_VALUE], self.pending.read(years)
             folded = quote_changes.apply_updates(self.ledger.read(parts), pending)
@@ -163,13 +163,16 @@ class Store:
         """Start the store, unless it has been started before."""
         if self.exists():
             return
-        together(self._spark, lambda: self.history.load(quotes), lambda: self.companies.load(listings))
+        together(
+            self._spark, lambda: self.history.load(quotes), lambda: self.companies.load(listings)
+        )
         self._years.replace(yearly.stock_years(self.history.quotes()))
         years = self._years.read()
+        industries = industry.industry_report_from_summary(self._summary(years))
         together(
             self._spark,
             lambda: self.stock_report.replace(self._stock_rows(years)),
-            lambda: self.industry_report.replace(industry.industry_report_from_summary(self._summary(years))),
+            lambda: self.industry_report.replace(industries),
         )
         self._stale.replace(self._stale.read())
 
@@ -194,7 +197,7 @@ class Store:
 
     @contextmanager
     def _changing(self, touched: DataFrame, requoted: bool) -> Iterator[None]:
-        """Note stock-years as stale under their industry so far, and refresh them after the block."""
+        """Note stock-years as stale under their industry so far, and refresh them afterwards."""
         notes = self._classified(touched).withColumn("requoted", F.lit(requoted))
         self._stale.replace(self._stale.read().unionByName(notes))
         yield
@@ -226,13 +229,14 @@ class Store:
             self.industry_report.upsert(fresh, INDUSTRY_YEAR, groups)
 
     def _classified(self, stock_years: DataFrame) -> DataFrame:
-        return attach_company_left(stock_years.select(*STOCK_YEAR), self.companies.listings(), INDUSTRY)
+        keys = stock_years.select(*STOCK_YEAR)
+        return attach_company_left(keys, self.companies.listings(), INDUSTRY)
 
     def _stock_rows(self, years: DataFrame) -> DataFrame:
         return yearly.stock_report_from_years(years, self.companies.listings())
 
     def _summary(self, years: DataFrame) -> DataFrame:
-        """An empty ticker can name no leader and belongs to no industry, as in reports from files."""
+        """An empty ticker belongs to no industry, as in reports from files."""
         named = years.where(F.col("ticker") != "")
         return industry.summary_from_years(named, self.companies.listings())
 

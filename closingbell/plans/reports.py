@@ -77,7 +77,8 @@ def reports_from_download(
 ) -> Reports:
     """Prepare a raw download, then write both reports from one scan of the curated quotes."""
     quotes, listings, _ = prepare_download(spark, listings_path, quotes_path, output, multiline)
-    return write_both_reports(quotes, listings, OutputFolder(spark, output, [listings_path, quotes_path]))
+    folder = OutputFolder(spark, output, [listings_path, quotes_path])
+    return write_both_reports(quotes, listings, folder)
 
 
 def write_both_reports(quotes: DataFrame, listings: DataFrame, folder: OutputFolder) -> Reports:

@@ -124,7 +124,10 @@ class _Run:
 
     def load(self, listings_path: str, quotes_path: str, multiline: bool) -> None:
         """Load those of the input files whose steps are pending."""
-        inputs = (listings_path, "listings", schemas.LISTINGS), (quotes_path, "quotes", schemas.QUOTES)
+        inputs = [
+            (listings_path, "listings", schemas.LISTINGS),
+            (quotes_path, "quotes", schemas.QUOTES),
+        ]
         loads = (
             partial(self._tables.load_table, path, step, schema, multiline, self.pending[step])
             for path, step, schema in inputs

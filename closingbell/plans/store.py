@@ -65,5 +65,7 @@ def compare_replicas(spark: SparkSession, store: str, output: str) -> None:
 def _open(spark: SparkSession, store: str) -> Store:
     opened = Store(spark, store)
     if not opened.exists():
-        raise FileNotFoundError(f"{store} holds no complete store; create-store makes or finishes it")
+        raise FileNotFoundError(
+            f"{store} holds no complete store; create-store makes or finishes it"
+        )
     return opened

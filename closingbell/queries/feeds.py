@@ -183,7 +183,8 @@ FROM separated LEFT JOIN repaired r USING (line_id)"""
 
 def reports_with_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both reports on the archive's files, and say what became of every line."""
-    lines, is_listings = Tables(spark, tables_dir).feed_lines, F.col("file_name").startswith("listings")
+    lines = Tables(spark, tables_dir).feed_lines
+    is_listings = F.col("file_name").startswith("listings")
     with feed_files(lines.where(is_listings), lines.where(~is_listings)) as files:
         return feed_reports.reports_with_line_audit(spark, *files, scratch_path(spark))
 

@@ -34,7 +34,9 @@ def industry_report_all_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report with every tied leader, as the last of a series of stored tables."""
     tables, database = Tables(spark, tables_dir), unused_database_name("industry_reports")
     with curated_files(tables.listings, tables.quotes) as files:
-        return staged_reports.industry_report_tables(spark, *files, scratch_path(spark), database=database, multiline=True)
+        return staged_reports.industry_report_tables(
+            spark, *files, scratch_path(spark), database=database, multiline=True
+        )
 
 
 INDUSTRY_REPORT_ALL_TIES_SQL = f"""

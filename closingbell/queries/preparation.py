@@ -16,7 +16,9 @@ def validate_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw quote, from the reduced files or, with its reason, from the quarantine."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        valid, rejected = preparation.validate_download(spark, *files, scratch_path(spark), multiline=True)
+        valid, rejected = preparation.validate_download(
+            spark, *files, scratch_path(spark), multiline=True
+        )
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -28,7 +30,9 @@ SELECT * EXCLUDE (well_formed, day) FROM checked"""
 def adjust_quote_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes, unchecked, rewritten with a year and without the adjusted close."""
     with raw_files(Tables(spark, tables_dir).raw_quotes) as [path]:
-        return preparation.adjust_quote_files(spark, path, scratch_path(spark), schemas.RAW_QUOTES, multiline=True)
+        return preparation.adjust_quote_files(
+            spark, path, scratch_path(spark), schemas.RAW_QUOTES, multiline=True
+        )
 
 
 ADJUST_QUOTE_COLUMNS_SQL = f"""
@@ -52,7 +56,8 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, typed quotes that the reports read."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        return preparation.prepare_download(spark, *files, scratch_path(spark), multiline=True).quotes
+        prepared = preparation.prepare_download(spark, *files, scratch_path(spark), multiline=True)
+    return prepared.quotes
 
 
 PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_RAW} FROM curated"
@@ -62,7 +67,8 @@ def raw_to_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go from the raw download to both yearly reports, and return the stock report."""
     tables = Tables(spark, tables_dir)
     with raw_files(tables.listings, tables.raw_quotes) as files:
-        return reports.reports_from_download(spark, *files, scratch_path(spark), multiline=True).stocks
+        both = reports.reports_from_download(spark, *files, scratch_path(spark), multiline=True)
+    return both.stocks
 
 
 RAW_TO_YEARLY_REPORTS_SQL = f"""
@@ -120,7 +126,9 @@ READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
 def cast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as read from semicolon files as text, with its numeric columns then typed."""
     with curated_files(Tables(spark, tables_dir).quotes) as files:
-        return stash(cleaning.cast_prices(delimited.read_curated_csv(spark, *files, multiline=True)))
+        return stash(
+            cleaning.cast_prices(delimited.read_curated_csv(spark, *files, multiline=True))
+        )
 
 
 CAST_PRICES_SQL = f"WITH {sql.CURATED_FILES} SELECT * REPLACE (date::TEXT AS date) FROM quotes"

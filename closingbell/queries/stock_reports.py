@@ -28,7 +28,9 @@ def stock_report_staged_tables(spark: SparkSession, tables_dir: str) -> DataFram
     """The stock report as the last of a series of stored tables."""
     tables, database = Tables(spark, tables_dir), unused_database_name("stock_reports")
     with curated_files(tables.listings, tables.quotes) as files:
-        return staged_reports.stock_report_tables(spark, *files, scratch_path(spark), database=database, multiline=True)
+        return staged_reports.stock_report_tables(
+            spark, *files, scratch_path(spark), database=database, multiline=True
+        )
 
 
 STOCK_REPORT_STAGED_TABLES_SQL = f"""

@@ -80,7 +80,8 @@ def update_store_and_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DELIVERED_INPUTS = f"""
-listings AS ({UPSERT_LISTINGS_SQL}), raw AS (FROM raw_quotes), {sql.CHECKED_RAW}, {sql.NEWEST_UPDATES},
+listings AS ({UPSERT_LISTINGS_SQL}), raw AS (FROM raw_quotes), {sql.CHECKED_RAW},
+{sql.NEWEST_UPDATES},
 merged AS (FROM curated UNION ALL FROM stock_quotes ANTI JOIN curated USING (ticker, date)),
 delivered AS (
     FROM merged ANTI JOIN newest_updates USING (ticker, date)

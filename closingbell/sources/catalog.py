@@ -52,9 +52,8 @@ class Database:
         self, path: str, name: str, schema: StructType, multiline: bool = False, stamp: str = ""
     ) -> DataFrame:
         """`materialize` semicolon files, and write their bad lines to `malformed_<name>`."""
-        files = intake(
-            self._spark, [(path, schema)], CURATED_SEPARATOR, self._folder, multiline, f"malformed_{name}"
-        )
+        inputs, rejects = [(path, schema)], f"malformed_{name}"
+        files = intake(self._spark, inputs, CURATED_SEPARATOR, self._folder, multiline, rejects)
         with self._replacing(name, schema, stamp) as draft, files as [rows]:
             rows.write.parquet(draft)
         return self.table(name)

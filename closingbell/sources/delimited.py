@@ -39,7 +39,8 @@ CURATED_SEPARATOR = ";"
 # Keeps a written file small enough for one task to read whole.
 _ROWS_PER_FILE = 500_000
 _USUAL_TYPES = {
-    field.name: field.dataType for field in (*schemas.QUOTES, *schemas.RAW_QUOTES, *schemas.LISTINGS)
+    field.name: field.dataType
+    for field in (*schemas.QUOTES, *schemas.RAW_QUOTES, *schemas.LISTINGS)
 }
 
 _log = logging.getLogger(__name__)
@@ -184,9 +185,8 @@ def _write(rows: DataFrame, path: str, sep: str, partition_by: Sequence[str]) ->
 
 def _read_back(rows: DataFrame, path: str, sep: str) -> DataFrame:
     """Files just written are well-formed and bounded, so Spark's own parser can take them whole."""
-    return rows.sparkSession.read.csv(
-        path, rows.schema, sep, header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True
-    )
+    reader = rows.sparkSession.read.options(escape='"', charToEscapeQuoteEscaping='"')
+    return reader.csv(path, rows.schema, sep, header=True, multiLine=True)
 
 
 def _read_records(
@@ -201,7 +201,8 @@ def _read_records(
 def _rows_or_error(records: DataFrame) -> DataFrame:
     complaint = F.format_string("malformed line (%s) in %s: %s", "reason", "file_name", "line_text")
     row = F.when(F.col("reason").isNotNull(), F.raise_error(complaint)).otherwise(F.col("row"))
-    return well_formed_rows(compute_once(records, checked=row).select(F.col("checked").alias("row")))
+    checked = compute_once(records, checked=row)
+    return well_formed_rows(checked.select(F.col("checked").alias("row")))
 
 
 def _text_schema(spark: SparkSession, path: str, sep: str) -> StructType:

@@ -28,7 +28,7 @@ def curated_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
 
 
 def feed_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
-    """The files that feed lines came from, with their names and order, each in one or more parts."""
+    """The files that feed lines came from, with their names and order, in parts."""
 
     def write(lines: DataFrame, path: str) -> None:
         order = ("file_name", "line_id")

@@ -91,7 +91,7 @@ class SharedPath:
 
 
 class ScratchFolder(SharedPath):
-    """A new, uniquely named folder. `discard` removes it, as does the end of its block or the run."""
+    """A new, uniquely named folder. It lasts until `discard`, or its block or the run ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/closingbell-{uuid4().hex}")

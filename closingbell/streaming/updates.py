@@ -89,7 +89,9 @@ class LatestQuoteBoard(StreamJob):
             newest = newest_updates(self._days.read(parts).unionByName(arrived))
             self._days.replace(_gathered(newest), parts)
 
-            days = self._days.read(parts).withColumns({"quarter": _quarter(), "n_live_days": F.lit(1)})
+            days = self._days.read(parts).withColumns(
+                {"quarter": _quarter(), "n_live_days": F.lit(1)}
+            )
             stale = arrived.select("ticker", _quarter().alias("quarter")).distinct()
             live = days.where(~F.col("withdrawn")).join(stale, stale.columns, "left_semi")
             self._quarters.upsert(_latest(live, "quarter"), stale.columns, stale)
@@ -184,7 +186,9 @@ class RevisionAlerts(StreamJob):
         super().__init__(spark, output)
         self._history = history
         self._percent = percent
-        self.closes = StoredTable(spark, self.folder.claim("closes"), _CLOSES, _quarter_and_bucket())
+        self.closes = StoredTable(
+            spark, self.folder.claim("closes"), _CLOSES, _quarter_and_bucket()
+        )
         self.alerts = BatchedTable(spark, self.folder.claim("alerts"), ALERTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -85,7 +85,9 @@ def _lookup(spark: SparkSession, path: str, schema: StructType, sep: str, output
         return stash(rows)
 
 
-def _watch_text(job: StreamJob, inbox: str, schema: StructType, sep: str, every: str | None) -> None:
+def _watch_text(
+    job: StreamJob, inbox: str, schema: StructType, sep: str, every: str | None
+) -> None:
     """Run a job on the rows of arriving files, and a second stream on their malformed lines.
 
     If either stream fails, the other is stopped and the error raised.

@@ -54,7 +54,9 @@ def assert_damage_is_reported(malformed) -> None:
 
 @SPLITS
 @pytest.mark.parametrize("multiline", [False, True])
-def test_passing_and_rejected_lines_make_up_the_input(spark, download, tmp_path, split_bytes, multiline):
+def test_passing_and_rejected_lines_make_up_the_input(
+    spark, download, tmp_path, split_bytes, multiline
+):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         valid, rejected = preparation.validate_download(
             spark, *download, str(tmp_path), multiline=multiline
@@ -71,7 +73,9 @@ def test_a_stream_accounts_for_every_line_too(spark, download, tmp_path, split_b
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         watchers.watch_raw_quotes(spark, *download, f"{tmp_path}/out")
 
-    counts = [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("curated", "quarantine")]
+    counts = [
+        spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("curated", "quarantine")
+    ]
     assert counts == [999 - len(DAMAGE), 1]
     assert_damage_is_reported(spark.read.parquet(f"{tmp_path}/out/malformed/lines").collect())
 
@@ -104,7 +108,11 @@ def test_inference_keeps_a_column_with_a_bad_value_as_text(spark, download, tmp_
         (reports.stock_report, "malformed"),
         (reports.industry_report, "malformed"),
         (store.create_store, "malformed"),
-        (lambda *paths: staged_reports.stock_report_tables(*paths, database="damaged"), "malformed_quotes"),
+        (
+            lambda *paths: staged_reports.stock_report_tables(
+                *paths, database="damaged"
+            ), "malformed_quotes"
+        ),
         (lambda spark, _, *paths: replicas.write_replicas(spark, *paths, factors=[1]), "malformed"),
     ],
 )
@@ -162,7 +170,10 @@ def test_exported_feed_files_keep_their_names_and_order(spark, tmp_path):
     ):
         feed_reports.summarise_feed(spark, files, str(tmp_path))
 
-    reported = [(row["file_name"], row["line_id"], row["line_text"]) for row in written_rows(tmp_path / "malformed")]
+    reported = [
+        (row["file_name"], row["line_id"], row["line_text"])
+        for row in written_rows(tmp_path / "malformed")
+    ]
     assert sorted(reported) == sorted((name, text.split()[-1], text) for _, name, text in rows)
 
 
@@ -212,6 +223,9 @@ def test_the_audit_says_what_became_of_every_line(spark, tmp_path):
     )
 
     assert [row[2] for row in rows_of(audit)] == [*listings.values(), *quotes.values()]
-    assert sorted(row["ticker"] for row in written_rows(tmp_path / "out/stock_report")) == ["A", "B"]
-    assert written_lines(tmp_path / "out/industry_report")[1:] == ["CHIPS;TECH;2020;0.0;A;0.0;A;1200"]
+    stocks = written_rows(tmp_path / "out/stock_report")
+    assert sorted(row["ticker"] for row in stocks) == ["A", "B"]
+    assert written_lines(tmp_path / "out/industry_report")[1:] == [
+        "CHIPS;TECH;2020;0.0;A;0.0;A;1200"
+    ]
     assert len(written_rows(tmp_path / "out/quarantine")) == 5

@@ -206,7 +206,8 @@ def test_sector_factors_are_the_leading_eigenvectors(spark, tables_dir):
 @pytest.mark.parametrize(("n_sectors", "n_days"), [(2_001, 70), (4, 2), (2, 1), (0, 0)])
 def test_factors_of_very_many_sectors_and_of_very_few_days(spark, n_sectors, n_days):
     returns = np.random.default_rng(1).normal(0, 0.01, (n_sectors, n_days))
-    closes, days = np.exp(np.pad(returns, ((0, 0), (1, 0))).cumsum(axis=1)), weekdays("2020-01-01", 99)
+    closes = np.exp(np.pad(returns, ((0, 0), (1, 0))).cumsum(axis=1))
+    days = weekdays("2020-01-01", n_days + 1)
     names = [f"S{at:04d}" for at in range(n_sectors)]
     quotes = [quote(name, *each) for name, own in zip(names, closes) for each in zip(days, own)]
     listings = frame(spark, [listing(name, sector=name) for name in names], schemas.LISTINGS)
@@ -254,7 +255,9 @@ def test_every_quote_is_scored_once(spark, dirty_tables):
 def test_scores_do_not_depend_on_how_the_quotes_are_spread(spark, sample_tables):
     tables = Tables(spark, sample_tables)
     spread = tables.quotes.repartition(7)
-    assert_same_rows(*(suspects.score_suspect_quotes(each, tables.listings) for each in (tables.quotes, spread)))
+    assert_same_rows(
+        *(suspects.score_suspect_quotes(each, tables.listings) for each in (tables.quotes, spread))
+    )
 
 
 def test_planted_errors_are_suspect_but_a_split_and_a_sector_dip_are_not(spark):

@@ -146,7 +146,9 @@ def test_both_reports_survive_a_stop_in_each_delivery(spark, tables, tmp_path):
     industries = store.industry_report.read()
     assert_matches_sql(industries, upkeep.UPDATE_STORE_AND_REPORTS_SQL, tables.folder)
     stocks = f"WITH {upkeep.DELIVERED_INPUTS}, quotes AS (FROM delivered), {sql.STOCK_REPORT}"
-    assert_same_rows(store.stock_report.read(), sql_rows(f"{stocks} FROM stock_report", tables.folder))
+    assert_same_rows(
+        store.stock_report.read(), sql_rows(f"{stocks} FROM stock_report", tables.folder)
+    )
 
     for deliver in deliveries:
         deliver(store)

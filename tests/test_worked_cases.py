@@ -1,4 +1,4 @@
-"""Results worked out by hand, with inputs right at the edge of each rule. All of them are made up."""
+"""Results worked out by hand, from made-up inputs right at the edge of each rule."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +24,10 @@ def daily(ticker: str, closes: list[float]) -> list[tuple]:
 
 
 def year(ticker: str, number: int, first: float, last: float, volume: int = 100) -> list[tuple]:
-    return [quote(ticker, f"{number}-01-05", first, volume), quote(ticker, f"{number}-12-05", last, 0)]
+    return [
+        quote(ticker, f"{number}-01-05", first, volume),
+        quote(ticker, f"{number}-12-05", last, 0),
+    ]
 
 
 def case(expected: list[tuple], quotes=(), listed="ABC", **tables) -> tuple[list[tuple], dict]:
@@ -54,7 +57,11 @@ CASES = {
         EDGES + EDGES[-1:],
     ),
     "boundary_close_pairs": case(
-        [("A", 2021, 4.0, 5.0, 2, 25.0), ("A", 2021, 0.0, 5.0, 1, None), ("B", 2021, 7.0, 7.0, 1, 0.0)],
+        [
+            ("A", 2021, 4.0, 5.0, 2, 25.0),
+            ("A", 2021, 0.0, 5.0, 1, None),
+            ("B", 2021, 7.0, 7.0, 1, 0.0),
+        ],
         EDGES,
     ),
     "max_drawdown": case(
@@ -143,10 +150,19 @@ CASES = {
     ),
     "stock_lifetime_summary": case(
         [("A", 2018, 2022, 4, -50.0, 2, 1, 2018, 100.0, 2022, -75.0)],
-        year("A", 2018, 2, 4) + year("A", 2019, 5, 10) + year("A", 2020, 0, 3) + year("A", 2022, 4, 1),
+        [
+            *year("A", 2018, 2, 4),
+            *year("A", 2019, 5, 10),
+            *year("A", 2020, 0, 3),
+            *year("A", 2022, 4, 1),
+        ],
     ),
     "weekday_filled_closes": case(
-        [("A", on(1), 1.0, on(1), False), ("A", on(4), 2.0, on(2), True), ("A", on(5), 3.0, on(5), False)],
+        [
+            ("A", on(1), 1.0, on(1), False),
+            ("A", on(4), 2.0, on(2), True),
+            ("A", on(5), 3.0, on(5), False),
+        ],
         daily("A", [1, 2, 0, 0, 3]),
     ),
     "monthly_bars": case(
@@ -178,14 +194,27 @@ CASES = {
         ],
     ),
     "suspected_splits": case(
-        [("A", on(2), "split", 1.25, on(1), 5.0, 4.0), ("A", on(3), "reverse", 0.8, on(2), 4.0, 5.0)],
-        raw_quotes=[raw_quote("A", str(on(at)), close, 4.0) for at, close in enumerate([5, 4, 5, 6], 1)],
+        [
+            ("A", on(2), "split", 1.25, on(1), 5.0, 4.0),
+            ("A", on(3), "reverse", 0.8, on(2), 4.0, 5.0),
+        ],
+        raw_quotes=[
+            raw_quote("A", str(on(at)), close, 4.0) for at, close in enumerate([5, 4, 5, 6], 1)
+        ],
     ),
     "same_trend_groups": case(
         [("A", 2020, -1, 1, 0, 2, "A"), ("B", 2020, -1, 1, 0, 2, "A")],
         [
-            *(row for at, last in enumerate([99.9, 110, 100]) for row in year("A", 2020 + at, 100, last)),
-            *(row for at, last in enumerate([90, 119, 109]) for row in year("B", 2020 + at, 100, last)),
+            *(
+                row
+                for at, last in enumerate([99.9, 110, 100])
+                for row in year("A", 2020 + at, 100, last)
+            ),
+            *(
+                row
+                for at, last in enumerate([90, 119, 109])
+                for row in year("B", 2020 + at, 100, last)
+            ),
             *(row for number in (2020, 2021, 2023) for row in year("C", number, 1, 1)),
         ],
     ),
@@ -198,10 +227,17 @@ CASES = {
     ),
     "exchange_top_movers": case(
         [
-            *(("X", 2021, "gainer", at, each, "Made-up Co", 100.0) for at, each in enumerate("ABCDEFGHIJ", 1)),
+            *(
+                ("X", 2021, "gainer", at, each, "Made-up Co", 100.0)
+                for at, each in enumerate("ABCDEFGHIJ", 1)
+            ),
             ("X", 2021, "loser", 1, "L", "Made-up Co", -50.0),
         ],
-        [row for each in "ABCDEFGHIJKLM" for row in year(each, 2021, 2, {"L": 1, "M": 2}.get(each, 4))],
+        [
+            row
+            for each in "ABCDEFGHIJKLM"
+            for row in year(each, 2021, 2, {"L": 1, "M": 2}.get(each, 4))
+        ],
         listed="ABCDEFGHIJKLM",
     ),
     "industry_growth_attribution": case(
@@ -221,7 +257,11 @@ CASES = {
         [
             *PEERS,
             *year("A", 2020, 1, 1, 0),
-            *(row for each, at in (("B", 2022), ("C", 2022), ("B", 2024)) for row in year(each, at, 1, 1)),
+            *(
+                row
+                for each, at in (("B", 2022), ("C", 2022), ("B", 2024))
+                for row in year(each, at, 1, 1)
+            ),
         ],
     ),
     # A change counts from the day of the year's last close, and not from the day after.
@@ -263,7 +303,11 @@ CASES = {
     ),
     "dedupe_listings": case(
         [("A", "Y", "b", "Sector:None", "OIL", False, 4, 3)],
-        stock_listings=[*[listing("A", "Z")] * 2, listing("A", None), listing("A", "b", "N/A", "OIL", "Y")],
+        stock_listings=[
+            *[listing("A", "Z")] * 2,
+            listing("A", None),
+            listing("A", "b", "N/A", "OIL", "Y"),
+        ],
     ),
     "infer_feed_field_types": case(
         [
