@@ -156,7 +156,9 @@ def _long_literals(values: list[int]) -> str:
 
 def _shard_of(key: Column, first_keys: list[int]) -> Column:
     """How many of the ascending `first_keys` the key has reached, by binary search."""
-    keys = F.expr(f"CAST(array({_long_literals(first_keys)}) AS ARRAY<BIGINT>)")
+    if not first_keys:
+        return F.lit(0)
+    keys = F.expr(f"array({_long_literals(first_keys)})")
     steps = F.lit([1 << bit for bit in range(len(first_keys).bit_length(), -1, -1)])
 
     def advance(reached: Column, step: Column) -> Column:

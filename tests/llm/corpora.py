@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,9 @@ def words(chance: random.Random, n: int, lang: str = "en") -> list[str]:
 
 
 def prose(chance: random.Random, n_words: int, lang: str = "en") -> str:
-    left, sentences = words(chance, n_words, lang), []
-    while left:
-        length = chance.randint(4, 18)
-        sentences.append(" ".join(left[:length]).capitalize() + chance.choice([". ", ". ", ".\n"]))
-        left = left[length:]
+    left, sentences = iter(words(chance, n_words, lang)), []
+    while sentence := " ".join(islice(left, chance.randint(4, 18))):
+        sentences.append(sentence.capitalize() + chance.choice([". ", ". ", ".\n"]))
     return "".join(sentences).strip()
 
 
