@@ -49,6 +49,7 @@ _N_FEATURES = len(_BYTE_CLASSES) + 6
 _PADDING_WORDS = 2
 _PADDING_BYTES = 6 * _PADDING_WORDS
 _WEIGHT_DECAY = 3e-4
+_CHANCE_OF_ERROR = 0.01
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,9 @@ def _estimate_prior(ranker: QualityModel, unseen: np.ndarray, described: DataFra
         histogram[reached] = count
     of_corpus = 1 - histogram.cumsum()[:-1] / histogram.sum()
     of_positives = 1 - np.searchsorted(margins, cut_offs) / len(margins)
-    doubt = len(margins) ** -0.5 + histogram.sum() ** -0.5
+    doubt = sum(
+        np.sqrt(np.log(4 / _CHANCE_OF_ERROR) / (2 * n)) for n in (len(margins), histogram.sum())
+    )
     best = np.argmin((of_corpus + doubt) / of_positives)
     return float(np.clip(of_corpus[best] / of_positives[best], 0.01, 1.0))
 
