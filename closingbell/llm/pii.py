@@ -10,6 +10,7 @@ neighbours but not a node of the field, which keeps the field to about a tenth o
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +71,12 @@ def find_pii(documents: DataFrame, field: Field, min_chance: float = 0.8) -> Dat
 
 def _findings(field: Field, min_chance: float, texts: pa.Array) -> pa.Array:
     tokens = _Tokens(texts)
-    labels = np.zeros_like(tokens.by_pattern)
+    labels, is_sure = np.zeros_like(tokens.by_pattern), np.zeros_like(tokens.by_pattern, bool)
     chances = field.marginals(tokens.graph())
-    labels[tokens.nodes] = chances.argmax(axis=1) * (chances.max(axis=1) >= min_chance)
+    labels[tokens.nodes] = chances.argmax(axis=1)
+    is_sure[tokens.nodes] = chances.max(axis=1) >= min_chance
     found = [[(*span, True) for span in spans] for spans in tokens.matches]
-    for text, span in tokens.spans_of(np.where(tokens.by_pattern > 0, 0, labels)):
+    for text, span in tokens.spans_of(np.where(tokens.by_pattern > 0, 0, labels), is_sure):
         found[text].append((*span, False))
     for spans in found:
         spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
@@ -107,14 +109,15 @@ class _Tokens:
                     of_text[inside] = KINDS.index(kind) + 1
         return labels
 
-    def spans_of(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
-        """Each run of words with the same label, and the number of its text."""
+    def spans_of(self, labels: np.ndarray, is_sure: np.ndarray) -> Iterator[tuple[int, Span]]:
+        """Each run of words with one label that is sure for any of them, and its text's number."""
         for text in np.unique(self._owners[labels > 0]).tolist():
-            own = labels[slice(*self._words.borders[text : text + 2])]
+            of_text = slice(*self._words.borders[text : text + 2])
+            own = labels[of_text]
             starts, ends = self._character_ranges(text)
             changes = np.flatnonzero(np.diff(own, prepend=0, append=0))
-            for first, stop in zip(changes[:-1], changes[1:]):
-                if own[first]:
+            for first, stop in pairwise(changes):
+                if own[first] and is_sure[of_text][first:stop].any():
                     yield text, Span(KINDS[own[first] - 1], int(starts[first]), int(ends[stop - 1]))
 
     def _character_ranges(self, text: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +164,9 @@ class _Tokens:
             (shape[0],),
             (shape[0], gap[-1], gap[1]),
             (shape[0], word[-1] == word[0], word[1] == word[0]),
+            (word[-1], gap[-1]),
+            (word[-2], gap[-2], shape[-1]),
+            (gap[1], word[1]),
             (shape[0], word[-1]),
             (shape[0], word[1]),
             (shape[0], word[-2], word[-1]),

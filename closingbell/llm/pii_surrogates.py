@@ -20,7 +20,8 @@ from closingbell.llm.words import over_texts
 from closingbell.sources.scratch import stash
 
 # For each kind, or None for decoys: ways to introduce it, then ways to mention it again. Square
-# brackets enclose the personal data.
+# brackets enclose the personal data. Every example gets the first two, which are hardest to tell
+# apart, and one of the others.
 _PHRASES = (
     (
         "person",
@@ -93,7 +94,7 @@ def _write_into(text: str) -> tuple[str, list[Span]]:
     pieces: list[tuple[str | None, str]] = [
         (None, each) for each in re.split(r" (?=[^\W\d])", text)
     ]
-    for kind, introductions, mentions in chance.sample(_PHRASES, 3):
+    for kind, introductions, mentions in (*_PHRASES[:2], chance.choice(_PHRASES[2:])):
         values = _made_up_values(chance)
         again = chance.choices(mentions.split("|"), k=chance.randrange(4))
         for phrase in filter(None, [chance.choice(introductions.split("|")), *again]):

@@ -16,8 +16,8 @@ from closingbell.llm.words import sorted_distinct
 
 _MAX_SWEEPS = 50
 _TOLERANCE = 0.02
-_MIN_TEXTS = 5
-_PENALTY = 0.3
+_MIN_TEXTS = 10
+_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
