@@ -138,7 +138,8 @@ def _as_matrix(series: pa.Table, calendar: np.ndarray) -> np.ndarray:
 def _pearson(x: np.ndarray, y: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation of each row of x with each of y; NaN where there is none."""
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
-    x0, y0 = np.nan_to_num(x), np.nan_to_num(y)
+    # Centring keeps the sums of a nearly constant series precise, so few pairs need a second look.
+    x0, y0 = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (x, y))
     n = has_x @ has_y.T
     sum_x, sum_y = x0 @ has_y.T, has_x @ y0.T
     squares_x, squares_y = n * (x0**2 @ has_y.T), n * (has_x @ (y0**2).T)
