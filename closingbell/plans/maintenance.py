@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.concurrency import together
+from closingbell.functions.draws import content_hash
 from closingbell.functions.nulls import all_present
 from closingbell.operators import cleaning, industry, listing_changes, quote_changes, yearly
 from closingbell.operators.daily import compact_quotes
@@ -78,9 +79,18 @@ class QuoteHistory:
             yield cleaning.curate(valid)
 
     def replace_days(self, download: DataFrame) -> None:
-        """Let validated quotes replace the stock-days that they cover."""
-        years = self.ledger.partitions_of(download)
-        self._rewrite(years, lambda ledger: quote_changes.merge_download(ledger, download))
+        """Let validated quotes replace the stock-days that they cover.
+
+        Quotes that have been merged before, as the same download, change nothing. So a download
+        that is delivered again does not undo the updates that have come since.
+        """
+        content = F.sum(content_hash(download.columns, 0).cast("decimal(38,0)"))
+        size, digest = download.agg(F.count("*"), content).first()
+        receipt = SharedPath(self._spark, self._folder.claim("merged")) / f"{size}_{digest}"
+        if not receipt.exists():
+            years = self.ledger.partitions_of(download)
+            self._rewrite(years, lambda ledger: quote_changes.merge_download(ledger, download))
+            receipt.publish_text("")
 
     def merge_download(self, raw_quotes: DataFrame, listings: DataFrame, delivery: str) -> None:
         """Validate a download and let it replace the stock-days that it covers."""
