@@ -119,7 +119,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     declared = (F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS)
     pages = pages.select("page_id", "url", "html", F.lower(F.coalesce(*declared)).alias("tag"))
     if not languages:
-        return _verdicts(pages, languages, *[F.lit(None).cast("array<double>")] * 2)
+        return _results(pages, languages, *[F.lit(None).cast("array<double>")] * 2)
 
     text = F.regexp_replace("html", _NOT_CONTENT, " ")
     evidence = over_texts(lambda texts: _weigh(texts, model), "votes array<double>, n double", text)
@@ -137,10 +137,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     neutral = F.lit([1.0] * len(languages))
     from_text = F.when(F.col("n") > 0, F.col("votes"))
     joint = _times(_times(prior, F.coalesce("from_tag", neutral)), F.coalesce(from_text, neutral))
-    return _verdicts(pages.withColumn("joint", joint), languages, F.col("joint"), from_text)
+    return _results(pages.withColumn("joint", joint), languages, F.col("joint"), from_text)
 
 
-def _verdicts(pages: DataFrame, languages: Sequence[str], joint: Column, text: Column) -> DataFrame:
+def _results(pages: DataFrame, languages: Sequence[str], joint: Column, text: Column) -> DataFrame:
     def likeliest(weights: Column) -> Column:
         position = F.array_position(weights, F.array_max(weights)).cast("int")
         return F.get(F.lit(list(languages)).cast("array<string>"), position - 1)

@@ -82,10 +82,10 @@ def fit_toxicity(
     toxic if any of its labels says so. Without examples, the model scores every text 0.
     """
     known = labels.select("doc_id", "toxic").dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    judged = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     examples = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(bounded_sample(verdicts, max_examples, "doc_id")), "doc_id")
+        .join(F.broadcast(bounded_sample(judged, max_examples, "doc_id")), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
@@ -220,7 +220,7 @@ def _learn_lexicon(uses: pa.Table) -> dict[str, float]:
     """Each word's strength: how many toxic examples it accounts for.
 
     A toxic example has one vote, which it shares among its words that clean examples rarely use,
-    round after round in proportion to their votes so far. Words that merely ride along, such as
+    again and again in proportion to their votes so far. Words that merely ride along, such as
     those of a toxic text with many copies, lose their votes to the words that recur elsewhere.
     """
     coded = uses["word"].combine_chunks().dictionary_encode()
