@@ -43,7 +43,9 @@ def split_records(text: Column, sep: str) -> Column:
     """The lines of a file, except that a well-formed record may run over several."""
     record = _record_form(re.escape(sep), never_unquoted=r"\n")
     pattern = rf"(?:\A\uFEFF)?+(?!\z)({record}\r?|[^\n]*+)(?:\n|\z)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    is_plain = text.endswith("\n") & ~text.startswith("\ufeff") & ~text.contains('"')
+    lines = F.split(F.left(text, F.length(text) - 1), "\n")
+    return F.when(is_plain, lines).otherwise(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def _record_form(mark: str, never_unquoted: str = "") -> str:

@@ -23,7 +23,7 @@ def volume_quantiles(
     """
     traded = quotes.where(F.col("year").isNotNull() & (F.col("volume") >= 0))
     estimates = F.percentile_approx("volume", list(_QUANTILES.values()), round(1 / rank_error))
-    # The sketch works in doubles, which round the very largest volumes. As volumes add up within
+    # The sketch works in doubles, which blur the very largest volumes. As volumes add up within
     # 64 bits, there are at most 1,024 of those, and they are kept beside it.
     huge = F.sort_array(F.collect_list(F.when(F.col("volume") >= _EXACT_DOUBLES, F.col("volume"))))
 

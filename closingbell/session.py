@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run many small steps with recurring code, which is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression would triple the time that plans take to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming reports hold one state row per stock and year, which belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -120,28 +120,32 @@ def parse_records(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
     A header of another layout is an error, since raw and curated quotes both have eight fields and
     their rows could be mistaken for each other.
     """
-    line = F.rtrim("line_text", F.lit("\r"))
+    text = F.col("line_text")
+    line = F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
     fields, n_fields, row = F.col("fields"), F.array_size("fields"), F.col("row")
     texts = {name: F.get(fields, at) for at, name in enumerate(schema.names)}
     values = (_typed(texts[field.name], field.dataType).alias(field.name) for field in schema)
-    typed = compute_once(compute_once(lines, fields=split_fields(line, sep)), row=F.struct(*values))
-
     unreadable = (F.when(row[name].isNull() & (text != ""), name) for name, text in texts.items())
-    bad_column = F.when(n_fields == len(schema), F.coalesce(*unreadable))
+    has_bad_value = F.isnotnull("bad_column")
     is_all_text = all(field.dataType == schemas.TEXT for field in schema)
-    may_be_header = n_fields == len(schema) if is_all_text else bad_column.isNotNull()
-    verdict = (
+    may_be_header = n_fields == len(schema) if is_all_text else has_bad_value
+    kind = (
         F.when(F.when(may_be_header, _is_header(fields, schema)), "header")
         .when(n_fields.isNull(), "bad_quoting")
         .when(n_fields != len(schema), F.when(line == "", "blank").otherwise("field_count"))
-        .when(bad_column.isNotNull(), "bad_value")
+        .when(has_bad_value, "bad_value")
+    )
+    parsed = compute_once(lines, fields=split_fields(line, sep))
+    parsed = compute_once(parsed, row=F.struct(*values))
+    parsed = compute_once(
+        parsed, bad_column=F.when(n_fields == len(schema), F.coalesce(*unreadable))
     )
-    return compute_once(typed, verdict=verdict).select(
+    return compute_once(parsed, kind=kind).select(
         *lines.columns,
-        F.nullif("verdict", F.lit("header")).alias("reason"),
-        F.when(F.col("verdict") != "blank", n_fields).alias("n_fields"),
-        bad_column.alias("bad_column"),
-        F.when(F.isnull("verdict"), row).alias("row"),
+        F.nullif("kind", F.lit("header")).alias("reason"),
+        F.when(F.col("kind") != "blank", n_fields).alias("n_fields"),
+        "bad_column",
+        F.when(F.isnull("kind"), row).alias("row"),
     )
 
 
@@ -210,7 +214,9 @@ def _text_schema(spark: SparkSession, path: str, sep: str) -> StructType:
 
 
 def _is_header(fields: Column, schema: StructType) -> Column:
-    names, stated = F.lit([name.lower() for name in schema.names]), F.transform(fields, F.lower)
+    names = F.lit([name.lower() for name in schema.names])
+    # Lower-casing with `transform` would take the whole parse out of generated code.
+    stated = F.split(F.lower(F.array_join(fields, "\n")), "\n")
     complaint = F.format_string(
         f"header in %s does not conform to {schema.names}: %s", "file_name", "line_text"
     )
