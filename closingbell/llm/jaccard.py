@@ -70,7 +70,10 @@ def jaccard_groups(
         profile = over_texts(lambda chunk: _profile(chunk, shingle_words, threshold), _PROFILE)
         with stashed(spark, with_fields(texts, profile).drop("text")) as profiles:
             rows = stash(profiles.drop("spare", "probes"))
-            neighbourhoods = connected_components(_probe_links(profiles))
+            held = profiles.select(
+                _set_number().alias("set"), "spare", F.explode("probes").alias("probe")
+            )
+            neighbourhoods = connected_components(_probe_links(held, keep(_shared_probes(held))))
         sets = keep(
             rows.where(F.col("n_shingles") > 0)
             .groupBy("fingerprint", "n_shingles", "band")
@@ -144,19 +147,22 @@ def _profile(texts: pa.Array, shingle_words: int, threshold: Threshold) -> pa.Ar
     return pa.record_batch(columns).to_struct_array()
 
 
-def _probe_links(profiles: DataFrame) -> DataFrame:
-    """Tie each set to the first holder of each probe that it shares.
-
-    A set ignores as many of its most common probes as it can spare. Partners still keep the rarest
-    probe that they share, while texts that only share boilerplate stay apart.
-    """
-    held = profiles.select(_set_number().alias("set"), "spare", F.explode("probes").alias("probe"))
-    shared = (
+def _shared_probes(held: DataFrame) -> DataFrame:
+    """The probes of several sets, with the number of their `holders` and the `first` of them."""
+    return (
         held.groupBy("probe")
         .agg(F.count("*").alias("holders"), F.min("set").alias("first"), F.max("set").alias("last"))
         .where(F.col("first") != F.col("last"))
         .drop("last")
     )
+
+
+def _probe_links(held: DataFrame, shared: DataFrame) -> DataFrame:
+    """Tie each set to the first holder of each probe that it shares.
+
+    A set ignores as many of its most common probes as it can spare. Partners still keep the rarest
+    probe that they share, while texts that only share boilerplate stay apart.
+    """
     rarest_first = F.sort_array(F.collect_set(F.struct("holders", "probe", "first")))
     needed = F.slice("firsts", 1, F.greatest(F.size("firsts") - F.col("spare"), F.lit(0)))
     return (
