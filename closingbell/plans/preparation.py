@@ -1,8 +1,7 @@
 """Turn a raw download, comma-separated files of quotes and listings, into curated data.
 
-The good and the rejected quotes are written by two scans of the download, which spares keeping a
-whole checked copy of it in between. Lines that are no quote or listing at all go to `malformed`,
-with their file, their line number, their text and the reason.
+Lines that are no quote or listing at all go to `malformed`, with their file, their line number,
+their text and the reason.
 """
 
 from contextlib import AbstractContextManager

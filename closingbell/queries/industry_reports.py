@@ -23,8 +23,8 @@ volume_leaders AS (
 def industry_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each industry's yearly growth and its two leading stocks, from semicolon files."""
     tables = Tables(spark, tables_dir)
-    with curated_files(tables.listings, tables.quotes) as files:
-        return reports.industry_report(spark, *files, multiline=True)
+    with curated_files(tables.listings, tables.quotes) as (files, multiline):
+        return reports.industry_report(spark, *files, multiline=multiline)
 
 
 INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} FROM industry_report"
@@ -33,9 +33,9 @@ INDUSTRY_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.INDUSTRY_REPORT} F
 def industry_report_all_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry report with every tied leader, as the last of a series of stored tables."""
     tables, database = Tables(spark, tables_dir), unused_database_name("industry_reports")
-    with curated_files(tables.listings, tables.quotes) as files:
+    with curated_files(tables.listings, tables.quotes) as (files, multiline):
         return staged_reports.industry_report_tables(
-            spark, *files, scratch_path(spark), database=database, multiline=True
+            spark, *files, scratch_path(spark), database=database, multiline=multiline
         )
 
 

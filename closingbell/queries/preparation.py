@@ -15,9 +15,9 @@ from closingbell.sources.tables import Tables
 def validate_raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw quote, from the reduced files or, with its reason, from the quarantine."""
     tables = Tables(spark, tables_dir)
-    with raw_files(tables.listings, tables.raw_quotes) as files:
+    with raw_files(tables.listings, tables.raw_quotes) as (files, multiline):
         valid, rejected = preparation.validate_download(
-            spark, *files, scratch_path(spark), multiline=True
+            spark, *files, scratch_path(spark), multiline=multiline
         )
     return valid.unionByName(rejected, allowMissingColumns=True)
 
@@ -29,9 +29,9 @@ SELECT * EXCLUDE (well_formed, day) FROM checked"""
 
 def adjust_quote_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes, unchecked, rewritten with a year and without the adjusted close."""
-    with raw_files(Tables(spark, tables_dir).raw_quotes) as [path]:
+    with raw_files(Tables(spark, tables_dir).raw_quotes) as ([path], multiline):
         return preparation.adjust_quote_files(
-            spark, path, scratch_path(spark), schemas.RAW_QUOTES, multiline=True
+            spark, path, scratch_path(spark), schemas.RAW_QUOTES, multiline=multiline
         )
 
 
@@ -43,8 +43,10 @@ FROM raw"""
 
 def repair_listing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listings, rewritten as semicolon files with their apostrophes restored."""
-    with raw_files(Tables(spark, tables_dir).listings) as files:
-        return preparation.repair_listing_files(spark, *files, scratch_path(spark), multiline=True)
+    with raw_files(Tables(spark, tables_dir).listings) as (files, multiline):
+        return preparation.repair_listing_files(
+            spark, *files, scratch_path(spark), multiline=multiline
+        )
 
 
 REPAIR_LISTING_NAMES_SQL = f"""
@@ -55,8 +57,10 @@ SELECT * REPLACE (replace(name, '&#39;', '''') AS name) FROM listings"""
 def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated, typed quotes that the reports read."""
     tables = Tables(spark, tables_dir)
-    with raw_files(tables.listings, tables.raw_quotes) as files:
-        prepared = preparation.prepare_download(spark, *files, scratch_path(spark), multiline=True)
+    with raw_files(tables.listings, tables.raw_quotes) as (files, multiline):
+        prepared = preparation.prepare_download(
+            spark, *files, scratch_path(spark), multiline=multiline
+        )
     return prepared.quotes
 
 
@@ -66,8 +70,10 @@ PREPARE_DATASET_SQL = f"WITH {sql.LISTING_FILES}, {sql.RAW_FILES}, {sql.CHECKED_
 def raw_to_yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go from the raw download to both yearly reports, and return the stock report."""
     tables = Tables(spark, tables_dir)
-    with raw_files(tables.listings, tables.raw_quotes) as files:
-        both = reports.reports_from_download(spark, *files, scratch_path(spark), multiline=True)
+    with raw_files(tables.listings, tables.raw_quotes) as (files, multiline):
+        both = reports.reports_from_download(
+            spark, *files, scratch_path(spark), multiline=multiline
+        )
     return both.stocks
 
 
@@ -116,8 +122,8 @@ UNKNOWN_TICKER_ROWS_SQL = "FROM raw_quotes ANTI JOIN stock_listings USING (ticke
 
 def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw quotes as read from comma-separated files with no schema given."""
-    with raw_files(Tables(spark, tables_dir).raw_quotes) as files:
-        return stash(delimited.read_raw_csv(spark, *files, multiline=True))
+    with raw_files(Tables(spark, tables_dir).raw_quotes) as (files, multiline):
+        return stash(delimited.read_raw_csv(spark, *files, multiline=multiline))
 
 
 READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
@@ -125,9 +131,9 @@ READ_RAW_CSV_SQL = f"WITH {sql.RAW_FILES} FROM raw"
 
 def cast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as read from semicolon files as text, with its numeric columns then typed."""
-    with curated_files(Tables(spark, tables_dir).quotes) as files:
+    with curated_files(Tables(spark, tables_dir).quotes) as (files, multiline):
         return stash(
-            cleaning.cast_prices(delimited.read_curated_csv(spark, *files, multiline=True))
+            cleaning.cast_prices(delimited.read_curated_csv(spark, *files, multiline=multiline))
         )
 
 

@@ -17,8 +17,8 @@ _WITH_STOCK_YEARS = f"WITH {sql.STORED_INPUTS}, {sql.STOCK_YEARS}"
 def stock_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed stock's yearly change, price range and mean volume, from semicolon files."""
     tables = Tables(spark, tables_dir)
-    with curated_files(tables.listings, tables.quotes) as files:
-        return reports.stock_report(spark, *files, multiline=True)
+    with curated_files(tables.listings, tables.quotes) as (files, multiline):
+        return reports.stock_report(spark, *files, multiline=multiline)
 
 
 STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM stock_report"
@@ -27,9 +27,9 @@ STOCK_YEARLY_REPORT_SQL = f"WITH {sql.CURATED_FILES}, {sql.STOCK_REPORT} FROM st
 def stock_report_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock report as the last of a series of stored tables."""
     tables, database = Tables(spark, tables_dir), unused_database_name("stock_reports")
-    with curated_files(tables.listings, tables.quotes) as files:
+    with curated_files(tables.listings, tables.quotes) as (files, multiline):
         return staged_reports.stock_report_tables(
-            spark, *files, scratch_path(spark), database=database, multiline=True
+            spark, *files, scratch_path(spark), database=database, multiline=multiline
         )
 
 

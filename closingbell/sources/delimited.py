@@ -13,14 +13,15 @@ malformed ones and carries on, and the plain readers stop at the first.
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from closingbell import schemas
-from closingbell.concurrency import alongside
+from closingbell.concurrency import alongside, together
 from closingbell.functions.dates import parse_date
 from closingbell.functions.feed_fields import (
     compute_once,
@@ -31,7 +32,8 @@ from closingbell.functions.feed_fields import (
 )
 from closingbell.operators.joins import append_rows
 from closingbell.sources.folders import OutputFolder
-from closingbell.sources.lines import identify_lines, numbered_defects, read_lines
+from closingbell.sources.lines import identify_lines, read_lines, renumbered
+from closingbell.sources.scratch import stashed
 
 RAW_SEPARATOR = ","
 CURATED_SEPARATOR = ";"
@@ -75,21 +77,27 @@ def intake(
     multiline: bool = False,
     name: str = "malformed",
 ) -> Iterator[list[DataFrame]]:
-    """Lend out the rows of each path, while a second scan writes the malformed lines to `name`.
+    """Lend out the rows of each path, and write the malformed lines of all of them to `name`.
 
-    Without a folder, their number and the first of them are logged as a warning.
+    Without a folder, their number and the first of them are logged as a warning. The files are
+    parsed once, into Parquet, so the rows are cheap to read again within the block.
     """
-    records = [_read_records(spark, path, schema, sep, multiline) for path, schema in inputs]
+
+    def parsed(path: str, schema: StructType) -> DataFrame:
+        records = _read_records(spark, path, schema, sep, multiline)
+        return stored.enter_context(stashed_records(records))
 
     def report() -> None:
-        with numbered_defects(append_rows(*(each.drop("row") for each in records))) as lines:
+        with malformed_lines(append_rows(*(each.drop("row") for each in records))) as lines:
             if folder:
                 publish_csv(lines, folder, name)
             elif first := lines.orderBy("file_name", "line_id").take(3):
                 _log.warning("%d malformed lines were left out, such as %s", lines.count(), first)
 
-    with alongside(spark, report):
-        yield [well_formed_rows(each) for each in records]
+    with ExitStack() as stored:
+        records = together(spark, *(partial(parsed, *each) for each in inputs))
+        with alongside(spark, report):
+            yield [well_formed_rows(each) for each in records]
 
 
 def infer_schema(spark: SparkSession, path: str, sep: str, multiline: bool = False) -> StructType:
@@ -154,6 +162,22 @@ def well_formed_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("row").isNotNull()).select("row.*")
 
 
+def stashed_records(records: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Store the result of `parse_records` for a block, with the text of malformed lines only."""
+    texts = {
+        name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "line_text")
+    }
+    return stashed(records.sparkSession, records.withColumns(texts))
+
+
+def malformed_lines(stored: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Lend out the malformed lines among `stashed_records`, with their line numbers."""
+    malformed = stored.where(F.isnotnull("reason"))
+    if malformed.count():
+        return renumbered(malformed, stored)
+    return nullcontext(malformed.drop("split").limit(0))
+
+
 def write_csv(
     rows: DataFrame, path: str, sep: str = CURATED_SEPARATOR, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,30 +1,38 @@
 """Tables as the files in which such data is delivered, so that the file jobs can run on them.
 
 Each function lends a `with` block one path per table. The rows are written unchanged, to a scratch
-folder that is removed when the block ends. A table's text may hold line breaks, so read delimited
-exports with `multiline`.
+folder that is removed when the block ends.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closingbell.concurrency import together
-from closingbell.sources.delimited import RAW_SEPARATOR, write_csv
+from closingbell.concurrency import alongside, together
+from closingbell.sources.delimited import CURATED_SEPARATOR, RAW_SEPARATOR, write_csv
 from closingbell.sources.lines import LINE_END
 from closingbell.sources.scratch import scratch_folder
 
 
-def raw_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
+class Export(NamedTuple):
+    """Delimited files, and whether they hold quoted line breaks, of which a reader must be told."""
+
+    paths: list[str]
+    multiline: bool
+
+
+def raw_files(*tables: DataFrame) -> AbstractContextManager[Export]:
     """Headed comma-separated files."""
-    return _exported(tables, lambda rows, path: write_csv(_on_all_cores(rows), path, RAW_SEPARATOR))
+    return _delimited(tables, RAW_SEPARATOR)
 
 
-def curated_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
+def curated_files(*tables: DataFrame) -> AbstractContextManager[Export]:
     """Headed semicolon files."""
-    return _exported(tables, lambda rows, path: write_csv(_on_all_cores(rows), path))
+    return _delimited(tables, CURATED_SEPARATOR)
 
 
 def feed_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
@@ -39,6 +47,19 @@ def feed_files(*tables: DataFrame) -> AbstractContextManager[list[str]]:
     return _exported(tables, write)
 
 
+@contextmanager
+def _delimited(tables: Sequence[DataFrame], sep: str) -> Iterator[Export]:
+    line_breaks = []
+
+    def write(rows: DataFrame, path: str) -> None:
+        text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+        with alongside(rows.sparkSession, lambda: write_csv(_on_all_cores(rows), path, sep)):
+            line_breaks.append(rows.where(text.contains(LINE_END)).count())
+
+    with _exported(tables, write) as paths:
+        yield Export(paths, any(line_breaks))
+
+
 @contextmanager
 def _exported(
     tables: Sequence[DataFrame], write: Callable[[DataFrame, str], object]

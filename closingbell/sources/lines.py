@@ -66,16 +66,3 @@ def renumbered(wanted: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
         numbered = join_lookup(wanted, shifts, ["split"])
         numbered = numbered.withColumn("line_id", F.col("line_id") + F.col("shift"))
         yield numbered.select(*wanted.drop("split").columns)
-
-
-@contextmanager
-def numbered_defects(lines: DataFrame) -> Iterator[DataFrame]:
-    """Lend out the lines that have a `reason`, renumbered, after one scan that stores no others."""
-    details = F.struct(*lines.drop("split").columns)
-    ends = F.array(F.min("line_id"), F.max("line_id")).alias("ends")
-    defect = F.when(F.isnotnull("reason"), details).alias("defect")
-    outline = lines.groupBy("split", defect).agg(ends)
-    with stashed(lines.sparkSession, outline) as outline:
-        defects = outline.where(F.isnotnull("defect")).select("split", "defect.*")
-        with renumbered(defects, outline.withColumn("line_id", F.explode("ends"))) as numbered:
-            yield numbered

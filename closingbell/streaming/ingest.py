@@ -8,8 +8,8 @@ from closingbell import schemas
 from closingbell.concurrency import together
 from closingbell.operators import cleaning, feed
 from closingbell.schemas import DATE, INT, LONG, TEXT
-from closingbell.sources.delimited import parse_records
-from closingbell.sources.lines import identify_lines, numbered_defects, renumbered
+from closingbell.sources.delimited import malformed_lines, parse_records, stashed_records
+from closingbell.sources.lines import identify_lines, renumbered
 from closingbell.sources.stored import BatchedTable
 from closingbell.streaming.job import StreamJob
 
@@ -65,7 +65,7 @@ class MalformedLines(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         records = parse_records(identify_lines(batch), *self._layout)
-        with numbered_defects(records.drop("row")) as malformed:
+        with stashed_records(records.drop("row")) as stored, malformed_lines(stored) as malformed:
             self.lines.append(malformed, batch_id)
 
     def result(self) -> DataFrame:
