@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, executed_plan, rows_of, settings
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -96,6 +96,7 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), {rows[1], rows[3], *odd_rows()})
     assert_extras_survive(kept)
+    assert executed_plan(kept).count("Exchange hashpartitioning(__key") == 2
 
 
 def test_an_empty_table_has_no_groups(spark):
