@@ -2,6 +2,6 @@
 
 Unless an operator says otherwise, it takes a frame of documents with an integer `doc_id` and a
 `text`, returns one row for each of them, and adds its results as columns. Input columns named like
-a result are replaced by it, and all others pass through. No other part of the library depends on
-this package.
+a result are replaced by it, and all others pass through. Texts of any length are read whole. No
+other part of the library depends on this package.
 """

@@ -51,7 +51,8 @@ def find_contamination(
 
     Null and empty texts have no words, and such items no window. An item without an id hits words
     but is not listed, and a repeated item counts once. Repeated documents each get their row. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing, and an empty corpus stays empty. Texts of any length are read
+    whole, and input columns named like a result are replaced.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -57,6 +57,7 @@ def jaccard_groups(
 
     Null and blank texts have no shingles, no links and a null `group_key`. Each row counts as a
     document, also if it repeats a row or an id. A null id links like any other but names nothing.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

@@ -114,6 +114,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     are null for a page without text or tag. Missing evidence, such as a null url or html or a tag
     that the model does not know, leaves the decision to the rest. Repeated rows each count and each
     get a result. A model without languages gives nulls, and an empty table an empty result.
+    Pages of any length are read whole.
     """
     languages = model.languages
     declared = (F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS)

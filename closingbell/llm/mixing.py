@@ -38,7 +38,9 @@ def plan_mix(
     A null source is a source like any other. A source without a positive weight gets nothing, and
     of several weights the greatest counts. Null and blank texts have size 0. `quality` defaults to
     the variety of a text's words; documents without a positive quality are taken last. Rows equal
-    in id, source and text draw the same key and are taken together. Empty in, empty out.
+    in id, source and text draw the same key and are taken together, even beyond the target.
+    An empty table stays empty. Texts of any length are read whole, and input columns named like
+    a result are replaced.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("the budget must not be negative, and max_epochs must be positive")

@@ -64,7 +64,8 @@ def find_pii(documents: DataFrame, field: Field, min_chance: float = 0.8) -> Dat
     Findings are ordered by kind as in `KINDS`, then by start. `by_pattern` tells those of the
     patterns, which always stay and may overlap across kinds, from those that the field adds because
     it gives them at least `min_chance`. Null and empty texts have none, repeated rows each get
-    theirs, and an empty table stays empty.
+    theirs, and an empty table stays empty. Texts of any length are read whole, and an input `pii`
+    is replaced.
     """
     return documents.withColumn("pii", over_texts(partial(_findings, field, min_chance), _FINDINGS))
 

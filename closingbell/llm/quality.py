@@ -98,6 +98,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add a `score` from 0 to 1 that depends on the whole text alone; higher is likelier good.
 
     Null and blank texts score 0. Repeated rows score alike, and an empty table stays empty.
+    Texts of any length are read whole, and an input `score` is replaced.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

@@ -83,7 +83,7 @@ def find_secrets(
     They are ordered by start, then as the rules are; those of different rules may overlap. `index`
     is a stored `trigram_index` of these documents. Without it, one is made for the trigrams of the
     rules. Null and empty texts have no secrets, repeated rows each get theirs, and an empty table
-    gives an empty result.
+    gives an empty result. Texts of any length are read whole, and an input `secrets` is replaced.
     """
     key, suspected = spare_names(documents, "key", "suspected")
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}

@@ -49,7 +49,8 @@ def assign_shards(
     capacity gets a shard to itself, so that one huge group leaves the rest evenly divided. With
     few groups the last shards stay empty. Slots follow a seeded hash of id and text, which scatters
     the copies of a text over their shard; repeated rows get neighbouring slots. An empty table
-    gives an empty result.
+    gives an empty result. Texts of any length are read whole, and input columns named like a
+    result are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -115,6 +115,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the calibrated chance that the text is toxic, from the whole text alone.
 
     Null and blank texts score 0. Repeated rows score alike, and an empty table stays empty.
+    Texts of any length are read whole, and an input `score` is replaced.
     """
     return documents.withColumn("score", over_texts(partial(_scores, model), "double"))
 
