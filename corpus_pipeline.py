@@ -3,6 +3,11 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given.
 
+Extra columns pass through under any name, except that the last stage replaces `size`, `shard` and
+`slot`. Texts of any length are read whole, and an empty table stays empty. Null and blank texts go
+in the first stage and repeated rows in the second; each later stage would treat them like others.
+A null id, language or source is no reason to drop a row.
+
 As a script: `python corpus_pipeline.py --tables DIR --output DIR`.
 """
 
