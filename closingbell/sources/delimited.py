@@ -242,7 +242,7 @@ def _is_header(fields: Column, schema: StructType) -> Column:
     # Lower-casing with `transform` would take the whole parse out of generated code.
     stated = F.split(F.lower(F.array_join(fields, "\n")), "\n")
     complaint = F.format_string(
-        f"header in %s does not conform to {schema.names}: %s", "file_name", "line_text"
+        "header in %s does not conform to %s: %s", "file_name", names.cast("string"), "line_text"
     )
     is_other_header = 2 * F.size(F.array_intersect(stated, names)) > len(schema)
     return F.when(stated == names, True).when(is_other_header, F.raise_error(complaint))
