@@ -105,18 +105,17 @@ def drop_near_duplicates(
     Texts without words link with nothing and stay. Rows equal in id and text stay once.
     """
     (key,) = spare_names(documents, "key")
-    alone = F.when(F.col("group_key").isNull(), F.col(key)).alias("alone")
+    row = F.struct("doc_id", "text_hash")
+    alone = F.when(F.col("group_key").isNull(), row).alias("alone")
     keepers = (
         jaccard_groups(documents, shingle_words, similarity)
-        .withColumn(key, F.concat_ws(":", "doc_id", "text_hash"))
         .groupBy("group_key", alone)
-        .agg(F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias(key))
+        .agg(F.min_by(row, F.struct(F.isnull("doc_id"), row)).alias(key))
         .select(key)
     )
-    # Repeats collapse before the shuffle. The join reuses that shuffle, as it would not for a
-    # struct key or a semi-join.
-    keyed = documents.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
-    return keyed.dropDuplicates([key]).join(keepers.hint("merge"), key).drop(key)
+    # Repeats collapse in each task before they are shuffled, so a hot row burdens no task.
+    distinct = documents.withColumn(key, _row_key()).dropDuplicates([key])
+    return distinct.join(keepers.hint("merge"), key, "left_semi").drop(key)
 
 
 def _row_key() -> Column:
