@@ -38,7 +38,7 @@ def plan_mix(
     A null source is a source like any other. A source without a positive weight gets nothing, and
     of several weights the greatest counts. Null and blank texts have size 0. `quality` defaults to
     the variety of a text's words; documents without a positive quality are taken last. Rows equal
-    in id, source and text draw the same key and are taken together, even beyond the target.
+    in id, source and text draw the same key and count as one document of their summed size.
     An empty table stays empty. Texts of any length are read whole, and input columns named like
     a result are replaced.
     """
@@ -142,10 +142,14 @@ def _targets(entries: DataFrame, weights: DataFrame, budget: float, max_epochs:
 
 
 def _last_keys(entries: DataFrame, targets: DataFrame) -> DataFrame:
-    """The greatest key that each source takes beyond its complete epochs."""
+    """The greatest key that each source takes beyond its complete epochs.
+
+    Repeats of a row share a key, which no cut and no range slice can divide. They queue as one.
+    """
     rests = targets.where(F.col("rest") > 0).select("tag", "rest")
+    draws = entries.groupBy("tag", "key").agg(F.sum("size").alias("size"))
     queued = running_totals(
-        join_lookup(entries, rests, ["tag"]), ["tag"], [F.col("key")], F.col("size")
+        join_lookup(draws, rests, ["tag"]), ["tag"], [F.col("key")], F.col("size")
     )
     fits_by_half = F.col("running") - F.col("size") / 2 < F.col("rest")
     return queued.where(fits_by_half).groupBy("tag").agg(F.max("key").alias("last_key"))

@@ -76,6 +76,14 @@ def test_quality_raises_the_chance_and_reruns_agree(spark):
     assert 1 - shares[3] == pytest.approx((1 - shares[2]) ** 3, abs=0.07)
 
 
+@pytest.mark.parametrize("budget, repeats_taken", [(0.05, 0), (0.3, 300)])
+def test_a_row_repeated_very_often_is_taken_only_if_half_of_it_fits(spark, budget, repeats_taken):
+    docs = documents(spark, [*[(0, "same")] * 300, *((at, f"word{at}") for at in range(1, 601))])
+    repeats_first = F.when(F.col("doc_id") == 0, 1e100).otherwise(1.0)
+    planned = plan_mix(docs, frame(spark, [("web", 1.0)], WEIGHTS), budget, quality=repeats_first)
+    assert rows_of(take_mix(planned).select("doc_id")) == [(0,)] * repeats_taken
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = documents(spark, ((1, "x", each) for each in [None, "😀", "￿", "a", "B", "", "a"]))
     assert dict(cycled_weights(docs, (5, 2, 1)).collect()) == {
