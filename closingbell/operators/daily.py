@@ -1,7 +1,8 @@
 """One value per stock and day: the series that all time-series work starts from.
 
 However often a ticker is quoted, its daily series is no longer than the calendar. The series come
-partitioned by ticker, so windows and aggregates per stock need no further shuffle.
+partitioned by ticker, so windows and aggregates per stock need no further shuffle. Within a
+partition they follow one another, each in date order.
 """
 
 from collections.abc import Callable

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ EMA_SPANS = (12, 26)
 RSI_DAYS = 14
 
 _STRIDE_DAYS = 10
+_BATCH_CLOSES = 50_000
 # Averages closer than this share of the long one count as level.
 _LEVEL_TOLERANCE = 1e-9
 
@@ -76,31 +78,40 @@ def exponential_trend(quotes: DataFrame) -> DataFrame:
     """Two exponential moving averages and Wilder's relative strength index for every daily close.
 
     Each value depends on the one before, which a window cannot express, so the series go through
-    pandas, many stocks to a batch.
+    pandas. A batch is measured in closes, not in stocks, so long histories do not enlarge it.
     """
     indicators = [*(f"ema_{span}" for span in EMA_SPANS), f"rsi_{RSI_DAYS}"]
     doubles = ", ".join(f"{name} double" for name in ("close", *indicators))
-    return (
-        daily_closes(quotes)
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("days"))
-        .mapInArrow(_smooth_series, f"ticker string, date date, {doubles}")
-    )
+    return daily_closes(quotes).mapInArrow(_smooth_series, f"ticker string, date date, {doubles}")
 
 
-def _smooth_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_stocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup consecutive series into batches of about `_BATCH_CLOSES` that divide no stock."""
+    held, n_new = [], 0
     for batch in batches:
-        stock = batch["days"].value_parent_indices().to_numpy()
-        date, close = batch["days"].flatten().flatten()
+        held.append(batch)
+        n_new += len(batch)
+        if n_new >= _BATCH_CLOSES:
+            days = pa.concat_batches(held)
+            last_start = pc.index(days["ticker"], days["ticker"][-1]).as_py()
+            if last_start:
+                yield days[:last_start]
+            held, n_new = [days[last_start:]], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _smooth_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_stocks(batches):
+        ticker, date, close = batch.columns
+        stock = ticker.dictionary_encode().indices.to_numpy()
         closes = close.to_pandas()
         indicators = {f"ema_{span}": _smooth(closes, stock, 2 / (span + 1)) for span in EMA_SPANS}
         change = closes.groupby(stock).diff()
         gain, loss = (_wilder_mean(side.clip(lower=0), stock) for side in (change, -change))
         indicators[f"rsi_{RSI_DAYS}"] = 100 * gain / (gain + loss)
         columns = {name: pa.Array.from_pandas(values) for name, values in indicators.items()}
-        yield pa.record_batch(
-            {"ticker": batch["ticker"].take(stock), "date": date, "close": close, **columns}
-        )
+        yield pa.record_batch({"ticker": ticker, "date": date, "close": close, **columns})
 
 
 def _smooth(values: pd.Series, stock: np.ndarray, alpha: float) -> pd.Series:
