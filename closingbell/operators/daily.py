@@ -28,9 +28,9 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def daily_closes(quotes: DataFrame) -> DataFrame:
-    """The lowest positive close per stock and day."""
-    return _daily_series(quotes.where(F.col("close") > 0), "close", F.min)
+def daily_closes(quotes: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The lowest positive close per stock and day, in so many `tasks` or as Spark sees fit."""
+    return _daily_series(quotes.where(F.col("close") > 0), "close", F.min, tasks)
 
 
 def daily_volumes(quotes: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def daily_volumes(quotes: DataFrame) -> DataFrame:
     return _daily_series(quotes.where(F.col("volume") >= 0), "volume", F.max)
 
 
-def _daily_series(quotes: DataFrame, measure: str, pick: Callable[[Column], Column]) -> DataFrame:
+def _daily_series(
+    quotes: DataFrame, measure: str, pick: Callable[[Column], Column], tasks: int | None = None
+) -> DataFrame:
     """Reduce quotes to days, then bring each stock's days together.
 
     The days cross both shuffles packed sixteen to a row, which takes half the time of a row each.
@@ -52,9 +54,9 @@ def _daily_series(quotes: DataFrame, measure: str, pick: Callable[[Column], Colu
         .agg(F.array(*slots).alias("slots"))
     )
     date = F.date_from_unix_date(F.col("pack") * _PACK_DAYS + F.col("slot"))
+    by_stock = packs.repartition(tasks, "ticker") if tasks else packs.repartition("ticker")
     return (
-        packs.repartition("ticker")
-        .sortWithinPartitions("ticker", "pack")
+        by_stock.sortWithinPartitions("ticker", "pack")
         .select("ticker", "pack", F.posexplode("slots").alias("slot", measure))
         .where(F.col(measure).isNotNull())
         .select("ticker", date.alias("date"), measure)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators.daily import by_date, close_changes, daily_closes
 from closingbell.operators.listings import attach_company, filter_classified
+from closingbell.operators.spreading import task_count
 from closingbell.schemas import INDUSTRY
 
 _DAYS_IN_52_WEEKS = 364
@@ -16,8 +17,10 @@ def market_breadth(quotes: DataFrame, listings: DataFrame) -> DataFrame:
 
     `advance_line` is the running sum of advancers less decliners.
     """
+    # Spark would size the tasks by the packed days, a small part of what the windows sort.
+    tasks = task_count(quotes.sparkSession, quotes.count())
     days = _with_52_week_range(
-        daily_closes(quotes).withColumn("previous", F.lag("close").over(by_date()))
+        daily_closes(quotes, tasks).withColumn("previous", F.lag("close").over(by_date()))
     )
     close = F.col("close")
     net_advances = F.col("advancers") - F.col("decliners")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators import spreading
 from closingbell.queries.names import named_queries
+from closingbell.sources.tables import Tables
 from tests.support import assert_same_rows, frame
 
 
@@ -66,3 +67,10 @@ def test_copies_are_counted_in_small_tasks_despite_crowded_keys(spark, small_tas
     assert_same_rows(counted, [(*row, copies) for row, copies in Counter(rows).items()])
     gathered, _ = spreading.gather(source, near or source.columns)
     assert max(Counter(gathered.select(F.spark_partition_id()).collect()).values()) < 1_000
+
+
+def test_market_breadth_takes_more_tasks_for_more_quotes(
+    spark, dirty_tables, small_tasks, plans_of
+):
+    [tasks] = re.findall(r"\(ticker#\d+, (\d+)\), REPARTITION", plans_of("market_breadth"))
+    assert int(tasks) >= Tables(spark, dirty_tables).quotes.count() / 500 > 8
