@@ -74,3 +74,8 @@ def test_market_breadth_takes_more_tasks_for_more_quotes(
 ):
     [tasks] = re.findall(r"\(ticker#\d+, (\d+)\), REPARTITION", plans_of("market_breadth"))
     assert int(tasks) >= Tables(spark, dirty_tables).quotes.count() / 500 > 8
+
+
+def test_the_years_of_all_replicas_come_from_one_shuffle(plans_of):
+    shuffles = re.findall(r"Exchange .*", plans_of("reports_across_replicas"))
+    assert shuffles and not [line for line in shuffles if "ticker#" in line and "scale" in line]
