@@ -6,7 +6,7 @@ All are `StoredTable`s: a stop in mid-change loses nothing, and a rerun complete
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -18,6 +18,7 @@ from closingbell.operators.daily import compact_quotes
 from closingbell.operators.joins import append_rows, join_lookup
 from closingbell.operators.listings import attach_company_left, distinct_tickers, filter_classified
 from closingbell.operators.sketches import monthly_ticker_sketches
+from closingbell.operators.spreading import task_count
 from closingbell.schemas import DOUBLE, INDUSTRY, INDUSTRY_YEAR, INT, LONG, STOCK_YEAR, TEXT
 from closingbell.sources.folders import OutputFolder, SharedPath
 from closingbell.sources.scratch import stashed
@@ -28,6 +29,21 @@ _STOCK_YEARS = schemas.layout(ticker=TEXT, year=INT, volume=LONG, **dict.fromkey
 _STALE = schemas.layout(ticker=TEXT, year=INT, industry=TEXT, sector=TEXT, requoted=schemas.BOOLEAN)
 
 
+def _agreed_year() -> Column:
+    year = F.year("date")
+    return F.when(F.coalesce("year", year) == year, year)
+
+
+def _in_even_tasks(ledger: DataFrame, n_rows: int) -> DataFrame:
+    """Deal about `n_rows` rows into small tasks, since writing by year sorts each task's rows.
+
+    Ranges give a task few years, and so few files. `origin` lets them divide a flooded stock-day.
+    """
+    placed = ledger.withColumns({"place": _agreed_year(), "origin": F.spark_partition_id()})
+    tasks = task_count(ledger.sparkSession, n_rows)
+    return placed.repartitionByRange(tasks, "place", *schemas.STOCK_DAY, "origin")
+
+
 class QuoteHistory:
     """The quotes in `<folder>/history`, and updates not yet folded into it in `pending_updates`.
 
@@ -43,9 +59,8 @@ class QuoteHistory:
         self._spark = spark
         self._folder = OutputFolder(spark, folder)
         year = F.year("date")
-        agreed_year = F.when(F.coalesce("year", year) == year, year)
         self.ledger = StoredTable(
-            spark, self._folder.claim("history"), quote_changes.LEDGER, agreed_year
+            spark, self._folder.claim("history"), quote_changes.LEDGER, _agreed_year()
         )
         self.pending = StoredTable(
             spark, self._folder.claim("pending_updates"), quote_changes.NEWEST_UPDATES, year
@@ -54,7 +69,7 @@ class QuoteHistory:
     def load(self, quotes: DataFrame) -> None:
         """Start the history with these quotes, unless it has been started before."""
         if not self.ledger.exists():
-            self.ledger.replace(quote_changes.as_ledger(quotes))
+            self.ledger.replace(_in_even_tasks(quote_changes.as_ledger(quotes), quotes.count()))
 
     def quotes(self, years: Sequence[int] | None = None) -> DataFrame:
         """The current quotes, or those of some years, with `source` and any `update_id`."""

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from closingbell import schemas
 from closingbell.operators import spreading
+from closingbell.plans.maintenance import QuoteHistory
 from closingbell.queries.names import named_queries
 from closingbell.sources.tables import Tables
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, quote, weekdays
 
 
 @pytest.fixture
@@ -79,3 +81,18 @@ def test_market_breadth_takes_more_tasks_for_more_quotes(
 def test_the_years_of_all_replicas_come_from_one_shuffle(plans_of):
     shuffles = re.findall(r"Exchange .*", plans_of("reports_across_replicas"))
     assert shuffles and not [line for line in shuffles if "ticker#" in line and "scale" in line]
+
+
+def rows_per_file(history):
+    return history.ledger.read().groupBy(F.input_file_name()).count().toPandas()["count"]
+
+
+def test_a_history_is_loaded_in_small_tasks(spark, small_tasks, tmp_path):
+    days = weekdays("2020-01-01", 250)
+    rows = [quote(ticker, on, 1.0) for ticker in "AAAAAAAABCDE" for on in days]
+    history = QuoteHistory(spark, str(tmp_path))
+
+    history.load(frame(spark, rows, schemas.QUOTES).coalesce(1))
+
+    assert rows_per_file(history).max() < 1_000
+    assert_same_rows(history.quotes()[schemas.QUOTES.names], rows)
