@@ -96,3 +96,12 @@ def test_a_history_is_loaded_in_small_tasks(spark, small_tasks, tmp_path):
 
     assert rows_per_file(history).max() < 1_000
     assert_same_rows(history.quotes()[schemas.QUOTES.names], rows)
+
+
+def assert_quotes_are_shuffled_before_counting(plans):
+    inputs = re.findall(r"keys=\[ticker#.* AS open#.*partial_count.*\n(.*)", plans)
+    assert inputs and all("REPARTITION_BY_NUM" in line for line in inputs)
+
+
+def test_downsampling_holds_no_whole_split(plans_of):
+    assert_quotes_are_shuffled_before_counting(plans_of("downsample"))
