@@ -105,3 +105,14 @@ def assert_quotes_are_shuffled_before_counting(plans):
 
 def test_downsampling_holds_no_whole_split(plans_of):
     assert_quotes_are_shuffled_before_counting(plans_of("downsample"))
+
+
+def test_sampling_holds_no_whole_split(plans_of):
+    assert_quotes_are_shuffled_before_counting(plans_of("sample_exact_rows"))
+
+
+def test_a_sample_does_not_depend_on_which_rows_are_crowded(spark, dirty_tables, request):
+    sample = named_queries()["sample_exact_rows"]
+    plain = sample(spark, dirty_tables).collect()
+    request.getfixturevalue("small_tasks")
+    assert_same_rows(sample(spark, dirty_tables), plain)
