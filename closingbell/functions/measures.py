@@ -17,7 +17,7 @@ def percent_change(before: Column, after: Column) -> Column:
 
 def first_price(price: str, date: str = "date") -> Column:
     """Aggregate: the lowest price on the earliest date that has one."""
-    return F.min(_dated(F.col(price), F.col(date)))["price"]
+    return F.min_by(price, _by_day_and_price(F.unix_date(date), F.col(price)))
 
 
 def last_price(price: str, date: str = "date") -> Column:
@@ -25,11 +25,25 @@ def last_price(price: str, date: str = "date") -> Column:
 
     The lowest wins at both ends, so that a period of one day shows no change.
     """
-    return -F.max(_dated(-F.col(price), F.col(date)))["price"]
+    return F.min_by(price, _by_day_and_price(-F.unix_date(date), F.col(price)))
 
 
-def _dated(price: Column, date: Column) -> Column:
-    return F.when(date.isNotNull() & price.isNotNull(), F.struct(date, price.alias("price")))
+def _by_day_and_price(day: Column, price: Column) -> Column:
+    """One number that orders by day and then exactly by price; null if either is null.
+
+    A struct would order alike, but to aggregate one Spark sorts all rows of a task. A number has a
+    fixed width, so only one for each group is held. Its digits are the day, the price's signed
+    binary exponent and its whole mantissa, so that even neighbouring doubles differ.
+    """
+    exponent = F.floor(_clamped(F.log2(F.abs(price)), -1022, 1023))
+    mantissa = (_clamped(price / F.pow(2.0, exponent), -4, 4) * 2.0**53).cast("long")
+    sign = F.when(price < 0, -1).when(price >= 0, 1)
+    leading = day.cast("long") * 4096 + sign * (exponent + 1023)
+    return leading.cast("decimal(14,0)") * 10**17 + mantissa.cast("decimal(17,0)")
+
+
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def leader(candidate: str, score: Column) -> Column:

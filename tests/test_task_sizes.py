@@ -1,9 +1,13 @@
 """No task sorts or holds a whole input split, and the means to that end change no result."""
 
 import io
+import math
 import re
+import sys
 from collections import Counter
 from contextlib import redirect_stdout
+from datetime import date
+from itertools import pairwise
 from threading import Lock
 
 import pytest
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.measures import first_price, last_price
 from closingbell.operators import spreading
 from closingbell.plans.maintenance import QuoteHistory
 from closingbell.queries.names import named_queries
@@ -116,3 +121,31 @@ def test_a_sample_does_not_depend_on_which_rows_are_crowded(spark, dirty_tables,
     plain = sample(spark, dirty_tables).collect()
     request.getfixturevalue("small_tasks")
     assert_same_rows(sample(spark, dirty_tables), plain)
+
+
+def assert_closes_are_picked_without_sorting(plans):
+    kinds = re.findall(r"(\w+)Aggregate\(keys?=\[ticker#\d+, year#.*partial_min", plans)
+    assert set(kinds) == {"Hash"}
+
+
+def test_the_lowest_close_wins_even_among_neighbouring_doubles(spark):
+    sizes = [0.0, 0.1, 12.34, sys.float_info.max, *(2.0**power for power in range(-1074, 1024))]
+    around = {math.nextafter(size, to) for size in sizes for to in (0.0, size, math.inf)}
+    pairs = list(pairwise(sorted({sign * size for size in around for sign in (1, -1)})))
+    rows = [
+        (at, on, close)
+        for at, pair in enumerate(pairs)
+        for on in (date.min, date.max)
+        for close in (pair[1], pair[0], pair[1], None)
+    ]
+    between = (date(1, 1, 2), date(9999, 12, 30), None)
+    rows += [(at, on, -math.inf) for at in range(len(pairs)) for on in between]
+
+    closes = frame(spark, rows, "pair int, date date, close double")
+    picked = closes.groupBy("pair").agg(first_price("close"), last_price("close"))
+
+    assert sorted(picked.collect()) == [(at, low, low) for at, (low, _) in enumerate(pairs)]
+
+
+def test_restatements_pick_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("report_restatements"))
