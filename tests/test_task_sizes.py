@@ -149,3 +149,7 @@ def test_the_lowest_close_wins_even_among_neighbouring_doubles(spark):
 
 def test_restatements_pick_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("report_restatements"))
+
+
+def test_the_staged_stock_report_picks_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("stock_report_staged_tables"))
