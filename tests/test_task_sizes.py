@@ -153,3 +153,7 @@ def test_restatements_pick_closes_without_sorting(plans_of):
 
 def test_the_staged_stock_report_picks_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("stock_report_staged_tables"))
+
+
+def test_the_stock_report_from_files_picks_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("stock_yearly_report"))
