@@ -9,6 +9,7 @@ from closingbell.functions.nulls import all_present
 from closingbell.functions.text import match_key
 from closingbell.operators.cleaning import parse_dates
 from closingbell.operators.listings import flag_listed
+from closingbell.operators.spreading import count_copies
 from closingbell.schemas import STOCK_DAY
 from closingbell.sources.scratch import stash
 
@@ -77,10 +78,9 @@ def quality_audit(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     )
     # Finding equal rows is the one check that has to shuffle single quotes.
     repeats = (
-        quotes.groupBy(*schemas.QUOTES.names)
-        .count()
-        .where(F.col("count") > 1)
-        .select("year", (F.col("count") - 1).alias("repeated_rows"))
+        count_copies(quotes.select(*schemas.QUOTES.names), near=["ticker"])
+        .where(F.col("copies") > 1)
+        .select("year", (F.col("copies") - 1).alias("repeated_rows"))
     )
     figures = (
         "n_quotes",

@@ -157,3 +157,7 @@ def test_the_staged_stock_report_picks_closes_without_sorting(plans_of):
 
 def test_the_stock_report_from_files_picks_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("stock_yearly_report"))
+
+
+def test_the_audit_holds_no_whole_split(plans_of):
+    assert_quotes_are_shuffled_before_counting(plans_of("quote_quality_audit"))
