@@ -161,3 +161,7 @@ def test_the_stock_report_from_files_picks_closes_without_sorting(plans_of):
 
 def test_the_audit_holds_no_whole_split(plans_of):
     assert_quotes_are_shuffled_before_counting(plans_of("quote_quality_audit"))
+
+
+def test_the_report_with_all_ties_picks_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("industry_report_all_ties"))
