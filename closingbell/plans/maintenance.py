@@ -104,7 +104,7 @@ class QuoteHistory:
         receipt = SharedPath(self._spark, self._folder.claim("merged")) / f"{size}_{digest}"
         if not receipt.exists():
             years = self.ledger.partitions_of(download)
-            self._rewrite(years, lambda ledger: quote_changes.merge_download(ledger, download))
+            self._rewrite(years, lambda rows: quote_changes.merge_download(rows, download), size)
             receipt.publish_text("")
 
     def merge_download(self, raw_quotes: DataFrame, listings: DataFrame, delivery: str) -> None:
@@ -131,12 +131,16 @@ class QuoteHistory:
         """Write the pending updates into the history, so that reading need not apply them."""
         self._rewrite(self.pending.partitions(), lambda ledger: ledger)
 
-    def _rewrite(self, years: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self, years: list[str], change: Callable[[DataFrame], DataFrame], n_added: int = 0
+    ) -> None:
         """Fold in the years' updates and make a change. Folding an update again does nothing."""
         if years:
             parts, pending = [*years, NO_VALUE], self.pending.read(years)
-            folded = quote_changes.apply_updates(self.ledger.read(parts), pending)
-            self.ledger.replace(change(folded), parts)
+            stored = self.ledger.read(parts)
+            folded = quote_changes.apply_updates(stored, pending)
+            n_rows = stored.count() + pending.count() + n_added
+            self.ledger.replace(_in_even_tasks(change(folded), n_rows), parts)
             self.pending.replace(pending.limit(0), years)
 
 

@@ -165,3 +165,16 @@ def test_the_audit_holds_no_whole_split(plans_of):
 
 def test_the_report_with_all_ties_picks_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("industry_report_all_ties"))
+
+
+def test_a_download_is_merged_in_small_tasks(spark, small_tasks, tmp_path):
+    days = weekdays("2020-01-01", 250)
+    rows = [quote(ticker, on, 2.0) for ticker in "AAAAAAAABCDE" for on in days]
+    kept, replaced = quote("Z", days[0], 1.0), quote("A", days[0], 1.0)
+    history = QuoteHistory(spark, str(tmp_path))
+    history.load(frame(spark, [kept, replaced], schemas.QUOTES))
+
+    history.replace_days(frame(spark, rows, schemas.QUOTES).coalesce(1))
+
+    assert rows_per_file(history).max() < 1_000
+    assert_same_rows(history.quotes()[schemas.QUOTES.names], [kept, *rows])
