@@ -178,3 +178,7 @@ def test_a_download_is_merged_in_small_tasks(spark, small_tasks, tmp_path):
 
     assert rows_per_file(history).max() < 1_000
     assert_same_rows(history.quotes()[schemas.QUOTES.names], [kept, *rows])
+
+
+def test_the_preview_picks_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("stock_report_preview"))
