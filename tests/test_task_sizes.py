@@ -182,3 +182,7 @@ def test_a_download_is_merged_in_small_tasks(spark, small_tasks, tmp_path):
 
 def test_the_preview_picks_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("stock_report_preview"))
+
+
+def test_the_report_with_unlisted_stocks_picks_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("stock_report_with_unlisted"))
