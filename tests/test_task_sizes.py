@@ -190,3 +190,7 @@ def test_the_report_with_unlisted_stocks_picks_closes_without_sorting(plans_of):
 
 def test_the_summary_picks_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("ticker_year_summary"))
+
+
+def test_growth_leaders_pick_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("top_growth_stock"))
