@@ -194,3 +194,7 @@ def test_the_summary_picks_closes_without_sorting(plans_of):
 
 def test_growth_leaders_pick_closes_without_sorting(plans_of):
     assert_closes_are_picked_without_sorting(plans_of("top_growth_stock"))
+
+
+def test_volume_leaders_pick_closes_without_sorting(plans_of):
+    assert_closes_are_picked_without_sorting(plans_of("top_volume_stock"))
