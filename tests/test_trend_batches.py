@@ -2,8 +2,6 @@
 
 from unittest import mock
 
-import pyarrow as pa
-
 from closingbell import schemas
 from closingbell.operators import trend
 from tests.support import assert_same_rows, frame, quote, weekdays
